@@ -74,7 +74,8 @@ def frequent_plates(tickets: DataFrame, share: float = 0.001) -> DataFrame:
     partial = plates.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(plate, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
-    merged = partial.agg(
+    # The constant key spares empty tasks the merge, which fails when it is given no sketch at all.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows")
     )
     top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_rows")

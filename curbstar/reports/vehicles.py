@@ -92,7 +92,8 @@ def concentration(facts: DataFrame, bands: int = 100) -> DataFrame:
 
     reached = placed.withColumn("band", F.explode(F.sequence(band_of("ahead"), band_of("ahead + count - 1"))))
     in_band = F.least(F.expr("ahead + count"), end_of("band")) - F.greatest("ahead", end_of("band - 1"))
-    totals = reached.groupBy("band").agg(
+    filled = reached.where(in_band > 0)
+    totals = filled.groupBy("band").agg(
         F.sum(in_band).alias("vehicles"),
         total(in_band * F.col("amount")).alias("total_fines"),
         F.min("amount").alias("min_fines"),
