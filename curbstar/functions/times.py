@@ -12,18 +12,16 @@ _DATE_SHAPE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 _TIME_SHAPE = r"\A(?:[01][0-9]|2[0-3])[0-5][0-9]"
 
 
-def _number(text: Column, start: int, length: int) -> Column:
-    return text.substr(start, length).try_cast("int")
-
-
 def parse_event_time(date: Column, time: Column) -> Column:
     """The wall-clock minute of a ticket, or null unless both texts are well formed and the date exists.
 
     Only the first four characters of the time count, read on a 24-hour clock: ``0400P`` is 04:00.
     See :func:`clock_time` for the reading that respects the letter.
     """
-    year, month, day = _number(date, 7, 4), _number(date, 1, 2), _number(date, 4, 2)
-    moment = F.try_make_timestamp_ntz(year, month, day, _number(time, 1, 2), _number(time, 3, 2), F.lit(0))
+    # Unlike the try_ functions that parse or make a time, this cast raises nothing inside on 30 February.
+    day = F.concat_ws("-", date.substr(7, 4), date.substr(1, 2), date.substr(4, 2))
+    minute = F.concat_ws(":", time.substr(1, 2), time.substr(3, 2))
+    moment = F.concat_ws(" ", day, minute).try_cast("timestamp_ntz")
     return F.when(date.rlike(_DATE_SHAPE) & time.rlike(_TIME_SHAPE), moment)
 
 

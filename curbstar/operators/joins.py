@@ -8,11 +8,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbstar.session import shuffle_partitions
 from curbstar.storage.locations import Location
 
 ROWS_PER_SALT = 20_000
-# Bounds the broadcast list of salted keys. Any key beyond them has at most 1 row in 10,000.
+# Bounds the broadcast list of salted keys. Any key beyond them has at most 1 row in 10,000, and joins unsalted.
 MAX_SALTED_KEYS = 10_000
+# Splitting a key into many more parts than there are tasks would only repeat its lookup row more often.
+_SALTS_PER_TASK = 16
 
 _BYTE_SIZE = re.compile(r"(-?[0-9]+)([kmgtp]?)b?")
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
@@ -35,10 +38,10 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how, key_source)
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files behind the rows add up to no more than ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(stored: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the files behind the rows are within ``max_bytes``, by default the session's broadcast threshold."""
     spark, files = stored.sparkSession, stored.inputFiles()
-    limit = _broadcast_threshold(spark)
+    limit = _broadcast_threshold(spark) if max_bytes is None else max_bytes
     sizes = (Location(spark, unquote(uri)).size() for uri in files)
     return bool(files) and all(size <= limit for size in accumulate(sizes))
 
@@ -58,10 +61,11 @@ def salted_join(
     A row's part follows from its content, so a retried task sends it to the same place.
     """
     keys = list(keys)
+    max_salts = F.lit(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
     frequent = F.broadcast(
         (rows if key_source is None else key_source)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), max_salts).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_SALTED_KEYS)

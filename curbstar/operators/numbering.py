@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbstar.session import shuffle_partitions
 from curbstar.storage.scratch import materialize
 
 _SLICES_PER_PARTITION = 8
@@ -27,14 +28,15 @@ class Keyed(NamedTuple):
 
 
 def fill_keys(rows: DataFrame, natural_key: Sequence[str], key: str, after: int = 0) -> Keyed:
-    """Give each row whose ``key`` is null the next number above ``after`` and above all present keys.
+    """Give each row whose ``key`` is null or absent the next number above ``after`` and above all present keys.
 
     The rows must be unique by ``natural_key``. They are numbered in the order of its hash, which spreads
     any data evenly and gives the same keys on any cluster and after any retry. The rows are read more
     than once, so cache them.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_bits = (partitions * _SLICES_PER_PARTITION).bit_length()
+    if key not in rows.columns:
+        rows = rows.withColumn(key, F.lit(None).cast("bigint"))
+    slice_bits = (shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION).bit_length()
     scatter = F.xxhash64(*natural_key)
     sliced = rows.withColumn("_slice", F.shiftrightunsigned(scatter, 64 - slice_bits).cast("int"))
     is_new = F.col(key).isNull()

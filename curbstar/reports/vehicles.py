@@ -24,7 +24,11 @@ def by_body_type(facts: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def dashboard_cube(facts: DataFrame, vehicles: DataFrame, issuers: DataFrame) -> DataFrame:
-    """Tickets, distinct vehicles and fines for every subset of quarter, agency and body type."""
+    """Tickets, distinct vehicles and fines for every subset of quarter, agency and body type.
+
+    A distinct count in a cube would shuffle every vehicle eight times. Instead, one of a vehicle's cells
+    is marked to stand for it in each subset, and the cube only adds up the marks.
+    """
     agencies = materialize(issuers.select(*ISSUER.natural_key, "issuing_agency"))
     narrow = facts.select(*PLATE, *ISSUER.natural_key, F.quarter("event_time").alias("quarter"), "fine_amount")
     cells = (
@@ -33,13 +37,29 @@ def dashboard_cube(facts: DataFrame, vehicles: DataFrame, issuers: DataFrame) ->
         .agg(*tickets_and_fines())
         .join(vehicles, PLATE)
     )
+
+    def is_first(*within: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*PLATE, *within).orderBy("quarter", "issuing_agency")) == 1
+
+    marks = {"overall": is_first(), "in_quarter": is_first("quarter"), "in_agency": is_first("issuing_agency")}
     axes = {"by_quarter": "quarter", "by_agency": "issuing_agency", "by_body_type": "vehicle_body_type"}
-    cube = cells.cube(*axes.values()).agg(
+    finest = (
+        cells.withColumns(marks)
+        .groupBy(*axes.values())
+        .agg(F.count("*").alias("in_both"), *(F.count_if(mark).alias(mark) for mark in marks), *summed_tickets_and_fines())
+    )
+    cube = finest.cube(*axes.values()).agg(
         *((F.grouping(axis) == 0).alias(flag) for flag, axis in axes.items()),
-        F.count_distinct(*PLATE).alias("vehicles"),
+        *(F.sum(mark).alias(mark) for mark in ["in_both", *marks]),
         *summed_tickets_and_fines(),
     )
-    return cube.select(*axes, *axes.values(), "tickets", "vehicles", "total_fines")
+    distinct_vehicles = (
+        F.when(F.col("by_quarter") & F.col("by_agency"), F.col("in_both"))
+        .when(F.col("by_quarter"), F.col("in_quarter"))
+        .when(F.col("by_agency"), F.col("in_agency"))
+        .otherwise(F.col("overall"))
+    )
+    return cube.select(*axes, *axes.values(), "tickets", distinct_vehicles.alias("vehicles"), "total_fines")
 
 
 def repeat_offenders(facts: DataFrame, min_tickets: int = 5, span_days: int = 30) -> DataFrame:

@@ -5,11 +5,12 @@ other non-empty line is a record. A record needs only its file's header, so reco
 lie, however large the file.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbstar.functions.evaluation import once
 from curbstar.functions.measures import or_zero
-from curbstar.functions.text import NUMBER_SHAPE, clean_header, csv_fields, strict_integer
+from curbstar.functions.text import INTEGER_SHAPE, NUMBER_SHAPE, clean_header, csv_fields, strict_integer
 from curbstar.operators.joins import lookup_join
 from curbstar.schemas import BIGINT, TEXT, TEXT_LINES, TICKET_COLUMNS, TICKETS, schema_of
 from curbstar.storage.locations import Location
@@ -21,7 +22,7 @@ CSV_REJECTS = TableSpec(
     schema_of(line_id=BIGINT, file_name=TEXT, line_no=BIGINT, reason=TEXT, bad_column=TEXT, line=TEXT),
 )
 
-_INTEGER_COLUMNS = {field.name: field.dataType for field in TICKETS if field.dataType != TEXT}
+_INTEGER_COLUMNS = [field.name for field in TICKETS if field.dataType != TEXT]
 # Each type holds all values of the ones before it.
 _WIDENING_TYPES = ["int", "bigint", "double", "string"]
 _INT_RANGE = (-(2**31), 2**31 - 1)
@@ -35,11 +36,6 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where("line_no != 1 AND line != ''")
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    # Exploding an array of one keeps Spark from repeating the split in every filter on a field.
-    return records.withColumn("fields", F.explode(F.array(csv_fields(F.col("line")))))
-
-
 def header_fields(lines: DataFrame) -> DataFrame:
     """Each header field with its position from 1, its clean name and whether tickets have such a column."""
     fields = _headers(lines).select(
@@ -64,6 +60,23 @@ def _layouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _bound_fields() -> Column:
+    """A generator of a record's typed columns, its ``field_count``, and ``has_`` each of its integers.
+
+    As a plain projection this would be generated as one method, too long for the JVM to compile.
+    """
+    columns = ["size(fields) AS field_count"]
+    for index, name in enumerate(TICKET_COLUMNS):
+        text = f"get(fields, positions[{index}])"
+        if name in _INTEGER_COLUMNS:
+            number = f"try_cast({text} AS {TICKETS[name].dataType.simpleString()})"
+            columns.append(f"if({text} RLIKE r'{INTEGER_SHAPE}', {number}, NULL) AS {name}")
+            columns.append(f"{text} != '' AS has_{name}")
+        else:
+            columns.append(f"if({text} != '', {text}, NULL) AS {name}")
+    return F.expr(f"inline(transform(array(fields), fields -> struct({', '.join(columns)})))")
+
+
 def parse_records(lines: DataFrame, scratch: Location | None = None) -> DataFrame:
     """Every record with the 43 typed ticket columns, and a ``reason`` that is null if the record is good.
 
@@ -71,19 +84,16 @@ def parse_records(lines: DataFrame, scratch: Location | None = None) -> DataFram
     of ``no_header``, ``field_count``, ``bad_number`` (which names a ``bad_column``) and ``no_summons``.
     """
     records = lookup_join(_records(lines), materialize(_layouts(lines), scratch), ["file_name"], "left")
-    texts = _with_fields(records).selectExpr(
-        *TEXT_LINES.names,
-        "CASE WHEN width IS NULL THEN 'no_header' WHEN width != size(fields) THEN 'field_count' END AS misfit",
-        *(f"nullif(get(fields, positions[{index}]), '') AS {name}" for index, name in enumerate(TICKET_COLUMNS)),
-    )
-    numbers = {name: strict_integer(F.col(name), kind) for name, kind in _INTEGER_COLUMNS.items()}
-    offenders = [F.when(F.col(name).isNotNull() & number.isNull(), name) for name, number in numbers.items()]
-    typed = texts.withColumns({**numbers, "bad_column": F.when(F.isnull("misfit"), F.coalesce(*offenders))})
-    reason = F.coalesce(
-        "misfit",
-        F.when(F.isnotnull("bad_column"), "bad_number").when(F.isnull("summons_number"), "no_summons"),
+    typed = records.withColumn("fields", csv_fields(F.col("line"))).select(*lines.columns, "width", _bound_fields())
+    offenders = " ".join(f"WHEN has_{name} AND {name} IS NULL THEN '{name}'" for name in _INTEGER_COLUMNS)
+    checked = typed.selectExpr("*", f"if(width = field_count, CASE {offenders} END, NULL) AS bad_column")
+    reason = (
+        F.when(F.isnull("width"), "no_header")
+        .when(F.col("width") != F.col("field_count"), "field_count")
+        .when(F.isnotnull("bad_column"), "bad_number")
+        .when(F.isnull("summons_number"), "no_summons")
     )
-    return typed.withColumn("reason", reason).drop("misfit")
+    return checked.withColumn("reason", reason).selectExpr(*lines.columns, *TICKET_COLUMNS, "reason", "bad_column")
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -104,7 +114,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     headers = _headers(lines).withColumn("width", F.size(csv_fields(F.col("header"))))
     records = lookup_join(_records(lines), materialize(headers), ["file_name"]).where("line != header")
     values = (
-        _with_fields(records)
+        records.withColumn("fields", once(csv_fields(F.col("line"))))
         .where("size(fields) = width")
         .select("file_name", F.posexplode("fields").alias("position", "value"))
         .where("value != ''")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstar import schemas
+from curbstar.functions.times import year_and_month
+from curbstar.operators.copies import FINGERPRINT, with_fingerprint
 from curbstar.operators.joins import lookup_join
-from curbstar.star.dimensions import DIMENSIONS, KEY_COLUMNS, Dimension
-from curbstar.star.staging import stage, timed
+from curbstar.star.dimensions import DIMENSIONS, KEY_COLUMNS, TIME, Dimension
+from curbstar.star.staging import priced, timed
 from curbstar.storage.tables import TableSpec
 
 FACTS = TableSpec("fact_tickets", schemas.FACT_TICKETS, partition_by=("year", "month"))
@@ -16,24 +18,37 @@ UNKNOWN_MEMBER = -1
 
 Members = Mapping[Dimension, DataFrame]
 
+# The ticket columns that no fact keeps. They matter only for telling copies from differing tickets.
+_UNKEPT = [name for name in schemas.TICKET_COLUMNS if name not in (*FACTS.schema.names, *KEY_COLUMNS)]
+
 
 def _resolve_keys(tickets: DataFrame, fines: DataFrame, members: Members, how: str) -> DataFrame:
-    rows, key_source = stage(tickets, fines), timed(tickets)
+    """The staged tickets with their fines and surrogate keys, less the columns that no fact keeps.
+
+    Those columns shrink to a fingerprint before the first shuffle. The details that are only carried
+    along travel as one struct, which keeps the code generated for five joins small enough to be compiled.
+    """
+    with_time = timed(tickets)
+    details = [name for name in tickets.columns if name not in (*_UNKEPT, *KEY_COLUMNS)]
+    kept = [*KEY_COLUMNS, "event_time", *FINGERPRINT, f"struct({', '.join(details)}) AS details"]
+    rows = with_fingerprint(with_time, _UNKEPT).selectExpr(*kept).distinct()
     for dimension in DIMENSIONS:
         keys = members[dimension].select(*dimension.natural_key, dimension.surrogate_key)
-        rows = lookup_join(rows, keys, dimension.natural_key, how, key_source=key_source)
-    return rows
+        key_source = with_time if dimension is TIME else tickets
+        rows = lookup_join(rows, keys, dimension.natural_key, how, key_source)
+    rows = priced(rows, fines).withColumns(year_and_month("event_time"))
+    return rows.select("*", "details.*").drop("details", *FINGERPRINT)
 
 
 def build_facts(tickets: DataFrame, fines: DataFrame, members: Members) -> DataFrame:
     """The fact rows of one delivery. A ticket with a null in a natural key finds no member and is left out."""
-    return _resolve_keys(tickets, fines, members, "inner").select(*FACTS.schema.names)
+    return _resolve_keys(tickets, fines, members, "inner").selectExpr(*FACTS.schema.names)
 
 
 def with_unknown_members(tickets: DataFrame, fines: DataFrame, members: Members) -> DataFrame:
-    """Every staged ticket with its surrogate keys, -1 for those that the dimensions cannot supply yet.
+    """Every staged ticket with its natural and surrogate keys, -1 for those that are not known yet.
 
-    ``unresolved`` lists those dimensions, so that a later run knows what to repair.
+    ``unresolved`` lists the dimensions that lag behind, so that a later run knows what to repair.
     """
     rows = _resolve_keys(tickets, fines, members, "left")
     lagging = [F.when(F.isnull(dimension.surrogate_key), dimension.name) for dimension in DIMENSIONS]

@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbstar.functions.evaluation import once
 from curbstar.functions.times import parse_event_time, year_and_month
 from curbstar.operators.copies import drop_copies
+from curbstar.operators.joins import fits_broadcast
 from curbstar.schemas import TICKET_COLUMNS
 from curbstar.star.dimensions import KEY_COLUMNS
 
+_SMALL_PRICE_LIST_BYTES = 1 << 20
+
 
 def ticket_time() -> Column:
     """A raw ticket's event time, null if it has no valid one."""
@@ -27,16 +31,18 @@ def all_filled(columns: Sequence[str]) -> Column:
 
 def timed(tickets: DataFrame) -> DataFrame:
     """The tickets that have a valid ``event_time``, with it and its ``year`` and ``month``."""
-    with_time = tickets.withColumn("event_time", ticket_time()).where("event_time IS NOT NULL")
+    with_time = tickets.withColumn("event_time", once(ticket_time())).where("event_time IS NOT NULL")
     return with_time.withColumns(year_and_month("event_time"))
 
 
 def priced(tickets: DataFrame, fines: DataFrame) -> DataFrame:
     """The tickets with the ``fine_amount`` of their code; null if the price list lacks it.
 
-    Spark broadcasts the price list once it has checked its size.
+    A price list is broadcast if its files are small, and otherwise left to Spark's choice of join.
     """
     prices = fines.select(F.col("code").alias("_code"), "fine_amount")
+    if fits_broadcast(fines, _SMALL_PRICE_LIST_BYTES):
+        prices = F.broadcast(prices)
     return tickets.join(prices, F.col("violation_code") == F.col("_code"), "left").drop("_code")
 
 
