@@ -1,5 +1,7 @@
 """Control over how often Spark evaluates an expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(value: Column) -> Column:
     costly parsing. It does not do that with a generator, so the value is exploded from an array of one.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

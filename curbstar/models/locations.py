@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbstar.functions.evaluation import let, once
 from curbstar.functions.text import tidy
 from curbstar.models.linkage import UNKNOWN_STREET
 from curbstar.operators.joins import lookup_join
@@ -52,22 +53,26 @@ STREET_TYPES = {
 MAX_NAME_LENGTH = 60
 
 _ADDRESS_TEXT = ["house_number", "street_name", "intersecting_street"]
+ADDRESS = ["violation_precinct", "street_code1", *_ADDRESS_TEXT]
 _PLACE = ["kind", "precinct", "street_code", "street", "house_number", "cross_street"]
 
 
 def standard_street(name: str) -> Column:
     """A street name in upper case, without full stops and extra spaces, its type abbreviated."""
-    text = tidy(F.translate(name, ".", ""))
-    last_word = F.substring_index(text, " ", -1)
     abbreviations = F.create_map(*(F.lit(word) for pair in STREET_TYPES.items() for word in pair))
-    stem = F.left(text, F.length(text) - F.length(last_word))
-    return F.coalesce(F.concat(stem, F.try_element_at(abbreviations, last_word)), text)
+
+    def abbreviated(text: Column) -> Column:
+        last_word = F.substring_index(text, " ", -1)
+        stem = text.substr(F.lit(1), F.length(text) - F.length(last_word))
+        return F.coalesce(F.concat(stem, F.try_element_at(abbreviations, last_word)), text)
+
+    return let(tidy(F.replace(name, F.lit("."))), abbreviated)
 
 
 def _as_written(rows: DataFrame) -> DataFrame:
     """Add the street and its code as each row states them."""
     code = F.nullif("street_code1", F.lit(UNKNOWN_STREET))
-    return rows.withColumns({"_street": standard_street("street_name"), "_code": code})
+    return rows.withColumn("_street", once(standard_street("street_name"))).withColumn("_code", code)
 
 
 @dataclass(frozen=True)
@@ -80,7 +85,9 @@ class StreetDirectory:
     @classmethod
     def learn(cls, addresses: DataFrame) -> "StreetDirectory":
         """Learn from addresses with their number of ``tickets``."""
-        complete = _as_written(addresses).where("_code IS NOT NULL AND _street IS NOT NULL")
+        streets = addresses.groupBy("violation_precinct", "street_code1", "street_name")
+        written = _as_written(streets.agg(F.sum("tickets").alias("tickets")))
+        complete = written.where("_code IS NOT NULL AND _street IS NOT NULL")
         votes = complete.groupBy("_code", "_street", "violation_precinct").agg(F.sum("tickets").alias("votes"))
         names = materialize(best_per_key(votes, ["_code"], ["votes"], ["_street", "violation_precinct"]))
         candidates = names.groupBy("_street", "violation_precinct").agg(
@@ -122,8 +129,7 @@ class StreetDirectory:
 
 def store_locations(table: Table, facts: DataFrame) -> StreetDirectory:
     """Replace the ``DIM_LOCATION`` table by the facts' places, and return the directory that found them."""
-    written = facts.groupBy("violation_precinct", "street_code1", *_ADDRESS_TEXT)
-    addresses = materialize(written.agg(F.count("*").alias("tickets")))
+    addresses = materialize(facts.groupBy(*ADDRESS).agg(F.count("*").alias("tickets")))
     directory = StreetDirectory.learn(addresses)
     places = directory.with_place(addresses).groupBy("place").agg(F.sum("tickets").alias("tickets"))
     table.replace(number_in_order(places.select("place.*", "tickets"), _PLACE, "location_sk"))

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstar.models import forecast, linkage, locations, payment_odds, peers, spellings
+from curbstar.reports.vehicles import by_body_type
 from curbstar.sources.inputs import Inputs
 from curbstar.star.dimensions import VEHICLE
 from curbstar.star.staging import fact_rows, loadable, priced, timed
-from curbstar.storage.scratch import work_folder
+from curbstar.storage.scratch import materialize, work_folder
 from curbstar.storage.tables import Table
 
 PAYMENT_CUTOFF = date(2023, 4, 1)
@@ -31,6 +32,15 @@ def standardize_vehicle_spellings(spark: SparkSession, data_dir: str) -> DataFra
     return spellings.learn_spellings(Inputs(spark, data_dir).tickets())
 
 
+def tickets_by_standard_body_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets, vehicles and fines by body type, with all the learnt spellings of a type counted as one."""
+    inputs = Inputs(spark, data_dir)
+    tickets = inputs.tickets()
+    learnt = materialize(spellings.learn_spellings(tickets, ["vehicle_body_type"]))
+    members = spellings.apply_spellings(VEHICLE.members(timed(tickets)), learnt, ["vehicle_body_type"])
+    return by_body_type(priced(fact_rows(tickets), inputs.fines()), members)
+
+
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one member for each real place at which a fact was written, and return the members."""
     table = Table(work_folder(spark, "dimension"), locations.DIM_LOCATION)
@@ -38,6 +48,16 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def fact_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact with the key of its place in a newly stored location dimension."""
+    tickets = Inputs(spark, data_dir).tickets()
+    facts = materialize(fact_rows(tickets).select("summons_number", "event_time", *locations.ADDRESS))
+    table = Table(work_folder(spark, "dimension"), locations.DIM_LOCATION)
+    directory = locations.store_locations(table, facts)
+    located = locations.with_location_key(facts, directory, table.read())
+    return located.select("summons_number", "event_time", "location_sk")
+
+
 def predict_ticket_payment(spark: SparkSession, data_dir: str, cutoff: date = PAYMENT_CUTOFF) -> DataFrame:
     """Each bill from the cutoff on with its chance of being paid, as learnt from the earlier bills."""
     inputs = Inputs(spark, data_dir)

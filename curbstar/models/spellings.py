@@ -4,6 +4,8 @@ No dictionary is needed: if vehicles ticketed as ``GY`` are otherwise mostly tic
 are one colour. A repainted car or a misread plate casts one stray vote and is outvoted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,21 +18,23 @@ from curbstar.star.dimensions import VEHICLE
 from curbstar.star.staging import all_filled
 from curbstar.storage.scratch import materialize
 
-ATTRIBUTES = ["vehicle_body_type", "vehicle_make", "vehicle_color"]
+ATTRIBUTES = ("vehicle_body_type", "vehicle_make", "vehicle_color")
 
 _PLATE = list(VEHICLE.natural_key)
 # A word is a spelling without its differences in case and spacing.
 _WORD = ["attribute", "word"]
 
 
-def learn_spellings(tickets: DataFrame, min_vehicles: int = 2, min_agreement: float = 0.6) -> DataFrame:
+def learn_spellings(
+    tickets: DataFrame, attributes: Sequence[str] = ATTRIBUTES, min_vehicles: int = 2, min_agreement: float = 0.6
+) -> DataFrame:
     """Every ``spelling`` of each ``attribute`` with its ``standard``: the most used word of that meaning.
 
     A word is a variant of a more common one if at least ``min_vehicles`` say so, and at least
     ``min_agreement`` of all vehicles that were ticketed under it and under some other word.
     ``supporting_vehicles`` counts the former.
     """
-    cells = tickets.unpivot(_PLATE, ATTRIBUTES, "attribute", "spelling")
+    cells = tickets.unpivot(_PLATE, list(attributes), "attribute", "spelling")
     counted = cells.groupBy(*_PLATE, "attribute", "spelling").agg(F.count("*").alias("tickets"))
     sightings = materialize(counted.withColumn("word", tidy("spelling")).where("word IS NOT NULL"))
     spellings = materialize(sightings.groupBy(*_WORD, "spelling").agg(F.sum("tickets").alias("tickets")))
@@ -77,10 +81,10 @@ def _favourite_partners(sightings: DataFrame) -> DataFrame:
     return tallies.select(*_WORD, "winner.*", "voters")
 
 
-def apply_spellings(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+def apply_spellings(rows: DataFrame, spellings: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Tickets or vehicle members with standard spellings from a stored table; unknown ones stay."""
     standardized = rows
-    for attribute in ATTRIBUTES:
+    for attribute in attributes:
         own = spellings.where(F.col("attribute") == attribute)
         lookup = own.select(F.col("spelling").alias(attribute), "standard")
         found = lookup_join(standardized, lookup, [attribute], "left", key_source=rows)

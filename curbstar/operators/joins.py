@@ -27,6 +27,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     key_source: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join rows to a lookup that is unique by ``keys``: inner, left, left_semi or left_anti.
 
@@ -35,7 +36,7 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, key_source)
+    return salted_join(rows, lookup, keys, how, key_source, spread_by)
 
 
 def fits_broadcast(stored: DataFrame, max_bytes: int | None = None) -> bool:
@@ -46,32 +47,36 @@ def fits_broadcast(stored: DataFrame, max_bytes: int | None = None) -> bool:
     return bool(files) and all(size <= limit for size in accumulate(sizes))
 
 
+def frequent_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT, most: int = MAX_SALTED_KEYS
+) -> DataFrame:
+    """Up to ``most`` keys with too many rows for one task, each with its number of parts as ``_salts``."""
+    max_salts = F.lit(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    counted = rows.groupBy(*keys).agg(F.least(F.ceil(F.count("*") / rows_per_salt), max_salts).alias("_salts"))
+    return counted.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(most)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     key_source: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffle join in which each frequent key is split into parts of about ``rows_per_salt`` rows.
 
     Only the lookup rows of frequent keys are repeated, once for each part. Frequencies are counted in
     ``key_source`` where that is cheaper to read than ``rows``; they affect the balance, never the result.
-    A row's part follows from its content, so a retried task sends it to the same place.
+
+    A row's part follows from its content, so a retried task sends it to the same place. All columns count
+    unless ``spread_by`` names some, which leaves Spark free to prune the others.
     """
     keys = list(keys)
-    max_salts = F.lit(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
-    frequent = F.broadcast(
-        (rows if key_source is None else key_source)
-        .groupBy(*keys)
-        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), max_salts).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_SALTED_KEYS)
-    )
+    frequent = F.broadcast(frequent_keys(rows if key_source is None else key_source, keys, rows_per_salt))
     salts = F.coalesce("_salts", F.lit(1))
-    scatter = F.xxhash64(*rows.columns)
+    scatter = F.xxhash64(*(spread_by or rows.columns))
     # A null key matches nothing, so such rows may go anywhere.
     unmatchable = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
     salt = F.when(unmatchable, scatter).when(salts > 1, F.pmod(scatter, salts)).otherwise(0)

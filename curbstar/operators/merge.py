@@ -37,10 +37,15 @@ def upsert(
     return _match(stored, offered, keys, "full").selectExpr(*map(merged, stored.columns))
 
 
-def mark_known(stored: DataFrame, offered: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The offered rows with a flag for keys that are stored. A key with a null in it is never known."""
-    known = stored.select(*keys, F.lit(True).alias(name))
-    return offered.join(known, list(keys), "left").fillna({name: False})
+def supersede(stored: DataFrame, offered: DataFrame, keys: Sequence[str], keep: Collection[str] = ()) -> DataFrame:
+    """The offered rows alone, ``was_known`` where their key is stored. A key with a null is never known.
+
+    Known rows take the columns in ``keep`` from the stored ones.
+    """
+    known = stored.select(*keys, F.lit(True).alias("was_known"), *(F.col(name).alias(f"_{name}") for name in keep))
+    kept = {name: F.when(F.col("was_known"), F.col(f"_{name}")).otherwise(F.col(name)) for name in keep}
+    marked = offered.join(known, list(keys), "left").fillna({"was_known": False})
+    return marked.withColumns(kept).select(*offered.columns, "was_known")
 
 
 def add_versions(history: DataFrame, offered: DataFrame, keys: Sequence[str], batch_no: int) -> DataFrame:

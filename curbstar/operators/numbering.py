@@ -15,6 +15,7 @@ from curbstar.session import shuffle_partitions
 from curbstar.storage.scratch import materialize
 
 _SLICES_PER_PARTITION = 8
+_MAX_SLICE_BITS = 17
 # monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
@@ -36,7 +37,7 @@ def fill_keys(rows: DataFrame, natural_key: Sequence[str], key: str, after: int
     """
     if key not in rows.columns:
         rows = rows.withColumn(key, F.lit(None).cast("bigint"))
-    slice_bits = (shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION).bit_length()
+    slice_bits = min((shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION).bit_length(), _MAX_SLICE_BITS)
     scatter = F.xxhash64(*natural_key)
     sliced = rows.withColumn("_slice", F.shiftrightunsigned(scatter, 64 - slice_bits).cast("int"))
     is_new = F.col(key).isNull()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from curbstar.operators.conform import conform
-from curbstar.operators.merge import add_versions, mark_known, unseen, upsert
+from curbstar.operators.merge import add_versions, supersede, unseen, upsert
 from curbstar.operators.numbering import Keyed, fill_keys
 from curbstar.schemas import INT, schema_of
 from curbstar.star.dimensions import Dimension
@@ -65,7 +65,7 @@ def snapshot_dimension(table: Table, dimension: Dimension, timed: DataFrame) ->
     """
     offered = dimension.members(timed)
     stored = table.read() if table.exists() else offered.limit(0)
-    with _keyed(mark_known(stored, offered, dimension.natural_key, "was_known"), dimension) as keyed:
+    with _keyed(supersede(stored, offered, dimension.natural_key, dimension.fixed), dimension) as keyed:
         return table.replace(keyed.rows)
 
 

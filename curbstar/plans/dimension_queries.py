@@ -12,9 +12,9 @@ from curbstar.plans import dimension_loads
 from curbstar.session import side_by_side
 from curbstar.sources.inputs import INITIAL_BATCH, Inputs
 from curbstar.star.dimensions import DIMENSIONS, ISSUER, TIME, VEHICLE, VIOLATION, Dimension
-from curbstar.star.facts import with_unknown_members
+from curbstar.star.facts import SURROGATE_KEYS, Members, repair_members, with_unknown_members
 from curbstar.star.staging import stage, timed
-from curbstar.storage.scratch import work_folder
+from curbstar.storage.scratch import materialize, work_folder
 from curbstar.storage.tables import Table
 
 
@@ -37,6 +37,20 @@ def _merged(inputs: Inputs, dimension: Dimension) -> DataFrame:
     return traced.select(*table.spec.schema.names, first_batch.alias("first_batch"), "initial_sk")
 
 
+def _snapshots(inputs: Inputs, dimension: Dimension) -> DataFrame:
+    """The dimension as stored after each batch, when every delivery replaces it."""
+    table = Table(work_folder(inputs.spark, "snapshots"), dimension_loads.snapshot_spec(dimension))
+    snapshots = []
+    for batch_no, tickets in inputs.each_delivery():
+        stored = dimension_loads.snapshot_dimension(table, dimension, timed(tickets)).read()
+        snapshots.append(stored.select(F.lit(batch_no).alias("batch_no"), "*"))
+    return stack(snapshots).where(F.col("batch_no") != INITIAL_BATCH)
+
+
+def _resolutions(rows: DataFrame) -> DataFrame:
+    return rows.select("batch_no", "summons_number", "event_time", *SURROGATE_KEYS, "unresolved", "fine_amount")
+
+
 def stage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly tickets ready for loading: with event time and fine, without copies and untimed rows."""
     inputs = Inputs(spark, data_dir)
@@ -85,12 +99,17 @@ def append_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle dimension after each batch, when every delivery replaces it as a full snapshot."""
-    table = Table(work_folder(spark, "snapshots"), dimension_loads.snapshot_spec(VEHICLE))
-    snapshots = []
-    for batch_no, tickets in Inputs(spark, data_dir).each_delivery():
-        stored = dimension_loads.snapshot_dimension(table, VEHICLE, timed(tickets)).read()
-        snapshots.append(stored.select(F.lit(batch_no).alias("batch_no"), "*"))
-    return stack(snapshots).where(F.col("batch_no") != INITIAL_BATCH)
+    return _snapshots(Inputs(spark, data_dir), VEHICLE)
+
+
+def replace_dim_violation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violation dimension after each batch, when every delivery replaces it as a full snapshot."""
+    return _snapshots(Inputs(spark, data_dir), VIOLATION)
+
+
+def replace_dim_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issuer dimension after each full snapshot. An officer who was in the last one keeps their agency."""
+    return _snapshots(Inputs(spark, data_dir), ISSUER)
 
 
 def vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +132,23 @@ def fact_with_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged batch ticket resolved against the yearly dimensions, with -1 where they lag behind."""
     inputs = Inputs(spark, data_dir)
     members = side_by_side(spark, lambda dimension: _seeded(inputs, dimension).read(), DIMENSIONS)
-    keys = [dimension.surrogate_key for dimension in DIMENSIONS]
-    return with_unknown_members(inputs.batches(), inputs.fines(), members).select(
-        "batch_no", "summons_number", "event_time", *keys, "unresolved", "fine_amount"
-    )
+    return _resolutions(with_unknown_members(inputs.batches(), inputs.fines(), members))
+
+
+def repair_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the batch tickets ahead of their members, let the dimensions catch up, and fill in the keys.
+
+    Only a natural key with a null in it still points at the unknown member afterwards.
+    """
+    inputs = Inputs(spark, data_dir)
+    tables = side_by_side(spark, lambda dimension: _seeded(inputs, dimension), DIMENSIONS)
+
+    def members() -> Members:
+        return {dimension: table.read() for dimension, table in tables.items()}
+
+    def catch_up(dimension: Dimension) -> None:
+        dimension_loads.merge_dimension(tables[dimension], dimension, timed(inputs.batches()))
+
+    early = materialize(with_unknown_members(inputs.batches(), inputs.fines(), members()))
+    side_by_side(spark, catch_up, DIMENSIONS)
+    return _resolutions(repair_members(early, members()))

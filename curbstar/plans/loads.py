@@ -31,10 +31,18 @@ def build_star(star: Star, tickets: DataFrame, fines: DataFrame) -> None:
     facts = star.facts.draft(build_facts(tickets, fines, members))
     for draft in (*drafts.values(), facts):
         draft.publish()
-    star.register()
+    star.define_names()
     log.info("built the star at %s", star.location.path)
 
 
+def is_applied(star: Star, load_id: str) -> bool:
+    """Whether the named load has taken effect. Its facts are written last, so they decide."""
+    applied = star.facts.has_change(load_id)
+    if applied:
+        log.info("load %s has been applied before", load_id)
+    return applied
+
+
 @dataclass(frozen=True)
 class BatchLoad:
     """One delivery to be applied to a stored star, exactly once for each ``load_id``.
@@ -51,21 +59,25 @@ class BatchLoad:
     policy: FactPolicy = append_all
 
     def run(self) -> None:
-        if self.star.facts.has_change(self.load_id):
-            log.info("load %s has been applied before", self.load_id)
-        else:
-            self.merge_dimensions()
-            self.write_facts()
-        self.star.register()
+        """Do whatever of the load is still to be done."""
+        if is_applied(self.star, self.load_id):
+            self.star.refresh_names()
+            return
+        self.merge_dimensions()
+        self.write_facts()
+        self.star.refresh_names([self.star.facts])
 
     def merge_dimensions(self) -> None:
+        """Merge the four dimensions, and update their names so that SQL finds a member before its facts."""
         rows, tables = timed(self.tickets), self.star.dimensions
         added = side_by_side(
             self.star.spark, lambda dimension: merge_dimension(tables[dimension], dimension, rows), tables
         )
+        self.star.refresh_names(tables.values())
         for dimension, keys in added.items():
             log.info("load %s added %d members to %s", self.load_id, len(keys), dimension.table.name)
 
     def write_facts(self) -> None:
+        """Resolve the tickets against the stored dimensions, and store the facts as the policy says."""
         facts = build_facts(self.tickets, self.fines, self.star.members())
         self.policy(self.star.facts, facts, self.load_id)

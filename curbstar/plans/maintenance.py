@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbstar.functions.measures import total
 from curbstar.operators.joins import lookup_join
 from curbstar.star.dimensions import VIOLATION
-from curbstar.star.facts import FACTS
+from curbstar.star.facts import FACT_IDENTITY, FACTS
 from curbstar.star.staging import priced
 from curbstar.star.store import Star
 from curbstar.storage.scratch import materialize
@@ -46,7 +46,7 @@ def compact(star: Star, max_files: int = MAX_FILES, min_rows_per_file: int = MIN
             targets[month.year, month.month] = needed
     if targets:
         star.facts.replace_partitions(_one_task_per_file(star, targets), targets, rebalance=False)
-        star.register()
+        star.refresh_names([star.facts])
     after = partition_sizes(star.facts.read()).withColumnRenamed("files", "files_after")
     return after.join(before.select(*_MONTH, F.col("files").alias("files_before")), _MONTH).select(
         *_MONTH, "fact_rows", "total_fines", "files_before", "files_after"
@@ -76,7 +76,7 @@ def reprice(star: Star, fines: DataFrame) -> DataFrame:
     )
 
     def with_new_fine(facts: DataFrame) -> DataFrame:
-        listed = lookup_join(facts, prices, [VIOLATION.surrogate_key], "left")
+        listed = lookup_join(facts, prices, [VIOLATION.surrogate_key], "left", spread_by=FACT_IDENTITY)
         return listed.withColumn("new_fine", F.coalesce("listed_fine", "fine_amount"))
 
     changed = ~F.equal_null("new_fine", "fine_amount")
@@ -93,7 +93,7 @@ def reprice(star: Star, fines: DataFrame) -> DataFrame:
     if months:
         updated = with_new_fine(star.facts.read_partitions(months)).withColumn("fine_amount", F.col("new_fine"))
         star.facts.replace_partitions(updated, months)
-        star.register()
+        star.refresh_names([star.facts])
     after = star.facts.read().groupBy(*_MONTH)
     totals = after.agg(F.count("*").alias("fact_rows"), total("fine_amount").alias("new_total"))
     return totals.join(effect, _MONTH).select(

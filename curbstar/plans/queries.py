@@ -17,6 +17,7 @@ from curbstar.sources.inputs import Inputs
 from curbstar.star.facts import FACTS
 from curbstar.star.staging import loadable
 from curbstar.star.store import Star
+from curbstar.star.views import create_flat_view
 from curbstar.storage.catalog import quoted
 from curbstar.storage.scratch import work_folder
 from curbstar.storage.tables import Table
@@ -69,7 +70,7 @@ def fact_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an analyst sees in the named view over the five tables: each fact with all its attributes."""
-    return spark.table(seeded_star(Inputs(spark, data_dir)).create_flat_view())
+    return spark.table(create_flat_view(seeded_star(Inputs(spark, data_dir))))
 
 
 def initial_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,14 +80,16 @@ def repeated_summonses(deliveries: DataFrame) -> DataFrame:
         )
         .where("row_count > 1")
     )
-    disputed = repeated.where("versions > 1").select("summons_number")
-    cells = lookup_join(deliveries, disputed, ["summons_number"], "left_semi").selectExpr(
-        "summons_number",
-        f"posexplode(array({', '.join(f'string({name})' for name in TICKET_COLUMNS)})) AS (position, value)",
+    disputed = materialize(repeated.where("versions > 1").select("summons_number"))
+    changed = ", ".join(
+        f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
+        for name in TICKET_COLUMNS
+    )
+    changes = (
+        lookup_join(deliveries, disputed, ["summons_number"], "left_semi")
+        .groupBy("summons_number")
+        .agg(F.expr(f"concat_ws(',', {changed}) AS changed_columns"))
     )
-    differing = cells.distinct().groupBy("summons_number", "position").count().where("count > 1")
-    names = F.transform(F.sort_array(F.collect_list("position")), lambda at: F.lit(list(TICKET_COLUMNS))[at])
-    changes = differing.groupBy("summons_number").agg(F.array_join(names, ",").alias("changed_columns"))
     return repeated.join(changes, "summons_number", "left").fillna({"changed_columns": ""})
 
 

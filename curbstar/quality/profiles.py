@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstar.functions.measures import or_zero
+from curbstar.operators.joins import lookup_join
 from curbstar.star.dimensions import Dimension
+from curbstar.storage.scratch import materialize
 
 
 def _cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -43,6 +45,35 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return _for_every_column(figures, rows.columns, "column_name").fillna(0, counts)
 
 
+def column_drift(deliveries: DataFrame, baseline: int) -> DataFrame:
+    """How far each column of each delivery departs from the same column in batch number ``baseline``.
+
+    ``unseen_share`` of the rows have a value that the baseline lacks, null being a value. ``distance`` is
+    the share of rows that would have to change for the two distributions to agree. It is near 1 for
+    identifiers and dates, so compare it with that of earlier deliveries.
+    """
+    columns = [name for name in deliveries.columns if name != "batch_no"]
+    sizes = materialize(deliveries.groupBy("batch_no").agg(F.count("*").alias("rows")))
+    counts = _cells(deliveries, columns, ["batch_no"]).groupBy("batch_no", "position", "value").count()
+    is_baseline, share = F.col("batch_no") == baseline, F.col("count") / F.col("rows")
+    # A value has one row for each delivery here, however often it occurs.
+    usual = or_zero(F.max(F.when(is_baseline, share)).over(Window.partitionBy("position", "value")))
+    compared = lookup_join(counts, sizes, ["batch_no"], key_source=deliveries).withColumn("usual", usual)
+
+    def share_where(condition: Column) -> Column:
+        return or_zero(_sum_where(condition)) / F.sum("count")
+
+    return (
+        compared.where(~is_baseline)
+        .groupBy("batch_no", F.lit(columns)[F.col("position")].alias("column_name"))
+        .agg(
+            share_where(F.isnull("value")).alias("null_share"),
+            share_where(F.col("usual") == 0).alias("unseen_share"),
+            F.sum(F.greatest(share - F.col("usual"), F.lit(0))).alias("distance"),
+        )
+    )
+
+
 def attribute_conflicts(timed: DataFrame, dimension: Dimension) -> DataFrame:
     """For each attribute, how many members have tickets that disagree on it or never state it."""
     keys, attributes = dimension.natural_key, dimension.attributes

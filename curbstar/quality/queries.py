@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbstar.operators.stack import stack
 from curbstar.quality import deliveries, profiles
-from curbstar.sources.inputs import Inputs
-from curbstar.star.dimensions import TICKET_DIMENSIONS
+from curbstar.sources.inputs import INITIAL_BATCH, Inputs
+from curbstar.star.dimensions import KEY_COLUMNS, TICKET_DIMENSIONS
 from curbstar.star.staging import timed
 from curbstar.storage.scratch import work_folder
 from curbstar.storage.tables import Table
@@ -21,8 +21,7 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that the loads leave out, and list each one's time, keys and reason."""
     quarantine = Table(work_folder(spark, "quarantine"), deliveries.LOAD_REJECTS)
     stored = quarantine.replace(deliveries.rejected_rows(Inputs(spark, data_dir).deliveries())).read()
-    keys = [name for dimension in TICKET_DIMENSIONS for name in dimension.natural_key]
-    return stored.select("batch_no", "summons_number", "issue_date", "violation_time", *keys, "reason")
+    return stored.select("batch_no", "summons_number", "issue_date", "violation_time", *KEY_COLUMNS, "reason")
 
 
 def repeated_summons_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +55,11 @@ def profile_ticket_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_columns(Inputs(spark, data_dir).tickets())
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's columns against the yearly file's, to catch a feed that has changed before it is loaded."""
+    return profiles.column_drift(Inputs(spark, data_dir).deliveries(), INITIAL_BATCH)
+
+
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one row for each key hides: the members whose tickets disagree on an attribute."""
     rows = timed(Inputs(spark, data_dir).tickets())

@@ -43,11 +43,8 @@ def dashboard_cube(facts: DataFrame, vehicles: DataFrame, issuers: DataFrame) ->
 
     marks = {"overall": is_first(), "in_quarter": is_first("quarter"), "in_agency": is_first("issuing_agency")}
     axes = {"by_quarter": "quarter", "by_agency": "issuing_agency", "by_body_type": "vehicle_body_type"}
-    finest = (
-        cells.withColumns(marks)
-        .groupBy(*axes.values())
-        .agg(F.count("*").alias("in_both"), *(F.count_if(mark).alias(mark) for mark in marks), *summed_tickets_and_fines())
-    )
+    marked = [F.count("*").alias("in_both"), *(F.count_if(mark).alias(mark) for mark in marks)]
+    finest = cells.withColumns(marks).groupBy(*axes.values()).agg(*marked, *summed_tickets_and_fines())
     cube = finest.cube(*axes.values()).agg(
         *((F.grouping(axis) == 0).alias(flag) for flag, axis in axes.items()),
         *(F.sum(mark).alias(mark) for mark in ["in_both", *marks]),

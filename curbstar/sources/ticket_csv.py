@@ -98,7 +98,7 @@ def parse_records(lines: DataFrame, scratch: Location | None = None) -> DataFram
 
 def good_records(parsed: DataFrame) -> DataFrame:
     """The tickets among parsed records, each with the line and file it came from."""
-    return parsed.where("reason IS NULL").select("line_id", "file_name", *TICKET_COLUMNS)
+    return parsed.where("reason IS NULL").selectExpr("line_id", "file_name", *TICKET_COLUMNS)
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:

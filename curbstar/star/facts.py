@@ -15,6 +15,9 @@ from curbstar.storage.tables import TableSpec
 
 FACTS = TableSpec("fact_tickets", schemas.FACT_TICKETS, partition_by=("year", "month"))
 UNKNOWN_MEMBER = -1
+SURROGATE_KEYS = tuple(dimension.surrogate_key for dimension in DIMENSIONS)
+# A few narrow columns that tell nearly any two facts apart.
+FACT_IDENTITY = ("summons_number", *SURROGATE_KEYS)
 
 Members = Mapping[Dimension, DataFrame]
 
@@ -22,7 +25,38 @@ Members = Mapping[Dimension, DataFrame]
 _UNKEPT = [name for name in schemas.TICKET_COLUMNS if name not in (*FACTS.schema.names, *KEY_COLUMNS)]
 
 
-def _resolve_keys(tickets: DataFrame, fines: DataFrame, members: Members, how: str) -> DataFrame:
+def build_facts(tickets: DataFrame, fines: DataFrame, members: Members) -> DataFrame:
+    """The fact rows of one delivery. A ticket with a null in a natural key finds no member and is left out."""
+    return _resolved(tickets, fines, members, "inner").selectExpr(*FACTS.schema.names)
+
+
+def with_unknown_members(tickets: DataFrame, fines: DataFrame, members: Members) -> DataFrame:
+    """Every staged ticket with its natural and surrogate keys, -1 for those that are not known yet.
+
+    ``unresolved`` lists the dimensions that lag behind, for :func:`repair_members` to make good.
+    """
+    return _mark_unknown(_resolved(tickets, fines, members, "left"))
+
+
+def repair_members(early: DataFrame, members: Members) -> DataFrame:
+    """Look up again those stored rows of :func:`with_unknown_members` that came before their members."""
+    is_complete = F.col("unresolved") == ""
+    rows = waiting = early.where(~is_complete).drop(*SURROGATE_KEYS)
+    for dimension in DIMENSIONS:
+        rows = _with_key(rows, dimension, members, "left", key_source=waiting)
+    return early.where(is_complete).unionByName(_mark_unknown(rows))
+
+
+def with_members(facts: DataFrame, members: Members) -> DataFrame:
+    """Stored facts with the natural keys and attributes that their surrogate keys stand for."""
+    rows = facts.drop(*KEY_COLUMNS)
+    for dimension, stored in members.items():
+        described = stored.drop(*FACTS.partition_by)
+        rows = lookup_join(rows, described, [dimension.surrogate_key], key_source=facts, spread_by=FACT_IDENTITY)
+    return rows
+
+
+def _resolved(tickets: DataFrame, fines: DataFrame, members: Members, how: str) -> DataFrame:
     """The staged tickets with their fines and surrogate keys, less the columns that no fact keeps.
 
     Those columns shrink to a fingerprint before the first shuffle. The details that are only carried
@@ -33,34 +67,16 @@ def _resolve_keys(tickets: DataFrame, fines: DataFrame, members: Members, how: s
     kept = [*KEY_COLUMNS, "event_time", *FINGERPRINT, f"struct({', '.join(details)}) AS details"]
     rows = with_fingerprint(with_time, _UNKEPT).selectExpr(*kept).distinct()
     for dimension in DIMENSIONS:
-        keys = members[dimension].select(*dimension.natural_key, dimension.surrogate_key)
-        key_source = with_time if dimension is TIME else tickets
-        rows = lookup_join(rows, keys, dimension.natural_key, how, key_source)
+        rows = _with_key(rows, dimension, members, how, key_source=with_time if dimension is TIME else tickets)
     rows = priced(rows, fines).withColumns(year_and_month("event_time"))
     return rows.select("*", "details.*").drop("details", *FINGERPRINT)
 
 
-def build_facts(tickets: DataFrame, fines: DataFrame, members: Members) -> DataFrame:
-    """The fact rows of one delivery. A ticket with a null in a natural key finds no member and is left out."""
-    return _resolve_keys(tickets, fines, members, "inner").selectExpr(*FACTS.schema.names)
-
+def _with_key(rows: DataFrame, dimension: Dimension, members: Members, how: str, key_source: DataFrame) -> DataFrame:
+    keys = members[dimension].select(*dimension.natural_key, dimension.surrogate_key)
+    return lookup_join(rows, keys, dimension.natural_key, how, key_source)
 
-def with_unknown_members(tickets: DataFrame, fines: DataFrame, members: Members) -> DataFrame:
-    """Every staged ticket with its natural and surrogate keys, -1 for those that are not known yet.
 
-    ``unresolved`` lists the dimensions that lag behind, so that a later run knows what to repair.
-    """
-    rows = _resolve_keys(tickets, fines, members, "left")
+def _mark_unknown(rows: DataFrame) -> DataFrame:
     lagging = [F.when(F.isnull(dimension.surrogate_key), dimension.name) for dimension in DIMENSIONS]
-    return rows.withColumn("unresolved", F.concat_ws(",", *lagging)).fillna(
-        UNKNOWN_MEMBER, [dimension.surrogate_key for dimension in DIMENSIONS]
-    )
-
-
-def with_natural_keys(facts: DataFrame, members: Members) -> DataFrame:
-    """Stored facts with the event time and natural keys that their surrogate keys stand for."""
-    rows = facts.drop(*KEY_COLUMNS)
-    for dimension, stored in members.items():
-        keys = stored.select(dimension.surrogate_key, *dimension.natural_key)
-        rows = lookup_join(rows, keys, [dimension.surrogate_key], key_source=facts)
-    return rows
+    return rows.withColumn("unresolved", F.concat_ws(",", *lagging)).fillna(UNKNOWN_MEMBER, SURROGATE_KEYS)

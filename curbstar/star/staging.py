@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.functions.evaluation import once
-from curbstar.functions.times import parse_event_time, year_and_month
+from curbstar.functions.times import clock_time, parse_event_time, year_and_month
 from curbstar.operators.copies import drop_copies
 from curbstar.operators.joins import fits_broadcast
 from curbstar.schemas import TICKET_COLUMNS
@@ -35,6 +35,13 @@ def timed(tickets: DataFrame) -> DataFrame:
     return with_time.withColumns(year_and_month("event_time"))
 
 
+def on_true_clock(tickets: DataFrame) -> DataFrame:
+    """Raw tickets with their valid times in 24-hour form: ``0400P`` becomes ``1600P`` and so loads as 16:00."""
+    time = F.col("violation_time")
+    hour = F.lpad(F.hour(clock_time(ticket_time(), time)).cast("string"), 2, "0")
+    return tickets.withColumn("violation_time", F.coalesce(F.overlay(time, hour, 1), time))
+
+
 def priced(tickets: DataFrame, fines: DataFrame) -> DataFrame:
     """The tickets with the ``fine_amount`` of their code; null if the price list lacks it.
 

@@ -1,16 +1,17 @@
 """A stored star: five tables under one location, and their names in the catalog."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstar.session import side_by_side
-from curbstar.star.dimensions import DIMENSIONS, KEY_COLUMNS, TICKET_DIMENSIONS, TIME
-from curbstar.star.facts import FACTS, Members, with_natural_keys
+from curbstar.star.dimensions import DIMENSIONS, KEY_COLUMNS, Dimension
+from curbstar.star.facts import FACTS, Members, with_members
 from curbstar.storage import catalog
 from curbstar.storage.locations import Location
 from curbstar.storage.tables import Table
 
 DEFAULT_DATABASE = "parking"
-FLAT_VIEW = "tickets_flat"
 
 
 class Star:
@@ -30,39 +31,28 @@ class Star:
     def tables(self) -> list[Table]:
         return [*self.dimensions.values(), self.facts]
 
-    def members(self) -> Members:
+    def members(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> Members:
         """The stored rows of each dimension."""
-        return {dimension: table.read() for dimension, table in self.dimensions.items()}
+        return {dimension: self.dimensions[dimension].read() for dimension in dimensions}
+
+    def ticket_facts(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+        """The stored facts with the columns of their members: what the reports take as input.
 
-    def ticket_facts(self) -> DataFrame:
-        """The stored facts with their event times and natural keys: what the reports take as input."""
-        return with_natural_keys(self.facts.read(), self.members())
+        Each dimension costs a join, so name only those that a report needs.
+        """
+        return with_members(self.facts.read(), self.members(dimensions))
 
     def fact_listing(self) -> DataFrame:
         """Each stored fact in business terms: its number, time, natural keys, fine and partition."""
-        return self.ticket_facts().select(
-            "summons_number", "event_time", *KEY_COLUMNS, "fine_amount", *FACTS.partition_by
-        )
+        columns = ["summons_number", "event_time", *KEY_COLUMNS, "fine_amount", *FACTS.partition_by]
+        return self.ticket_facts().select(*columns)
 
-    def register(self) -> None:
-        """Point the five table names in the star's database at what is stored now."""
+    def define_names(self) -> None:
+        """Drop the five table names in the star's database, and define them over what is stored now."""
         catalog.create_database(self.database, self.location)
         side_by_side(self.spark, lambda table: catalog.define_table(table, self.database), self.tables)
 
-    def create_flat_view(self) -> str:
-        """Define a view of each fact with all attributes of its four members, and return its name."""
-        view = catalog.quoted(self.database, FLAT_VIEW)
-        attributes = ", ".join(
-            f"{dimension.table.name}.{name}"
-            for dimension in (TIME, *TICKET_DIMENSIONS)
-            for name in dimension.columns
-        )
-        joins = " ".join(
-            f"JOIN {catalog.quoted(self.database, dimension.table.name)} USING ({dimension.surrogate_key})"
-            for dimension in DIMENSIONS
-        )
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {view} AS SELECT summons_number, fine_amount, {attributes} "
-            f"FROM {catalog.quoted(self.database, FACTS.name)} {joins}"
-        )
-        return view
+    def refresh_names(self, tables: Iterable[Table] | None = None) -> None:
+        """Let the names of the given tables, by default of all five, show what is stored now."""
+        catalog.create_database(self.database, self.location)
+        side_by_side(self.spark, lambda table: catalog.refresh_table(table, self.database), tables or self.tables)

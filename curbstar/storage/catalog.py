@@ -1,5 +1,9 @@
 """Names for stored tables in the session's catalog, so that they can be queried with SQL."""
 
+import json
+
+from pyspark.sql import SparkSession
+
 from curbstar.storage.locations import Location
 from curbstar.storage.tables import Table
 
@@ -9,33 +13,56 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _uri_literal(location: Location) -> str:
-    uri = location.file_system.makeQualified(location.hadoop_path).toString()
-    return "'" + uri.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def create_database(database: str, location: Location) -> None:
     """Create the database unless it exists."""
-    location.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_uri_literal(location)}")
+    location.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(location.uri)}")
 
 
 def define_table(table: Table, database: str) -> None:
-    """Drop the table's name and define it anew as an external table over the current version.
-
-    A managed table of that name is refused, since dropping it would delete its data.
-    """
-    spark, name = table.spark, quoted(database, table.spec.name)
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
+    """Drop the table's name and define it anew as an external table over the current version."""
+    spark, spec, name = table.spark, table.spec, quoted(database, table.spec.name)
+    if _registered_location(spark, name):
         spark.sql(f"DROP TABLE {name}")
-    spec = table.spec
     partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
     spark.sql(
         f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING {spec.file_format} {partitioning} "
-        f"LOCATION {_uri_literal(table.current().folder)}"
+        f"LOCATION {_literal(table.current().folder.uri)}"
     )
     if spec.partition_by:
-        spark.catalog.recoverPartitions(name)
-        # Without a recorded size, Spark takes a partitioned table for huge and never broadcasts it.
-        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+        _sync_partitions(spark, name)
+
+
+def refresh_table(table: Table, database: str) -> None:
+    """Bring the table's name up to date after a load, without dropping it under running queries.
+
+    The name is defined if it is missing, or if its partitions belong to another version.
+    """
+    spark, name, current = table.spark, quoted(database, table.spec.name), table.current().folder.uri
+    registered = _registered_location(spark, name)
+    if registered and not table.spec.partition_by:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(current)}")
+        spark.catalog.refreshTable(name)
+    elif registered == current:
+        _sync_partitions(spark, name)
+    else:
+        define_table(table, database)
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _registered_location(spark: SparkSession, name: str) -> str | None:
+    """Where the name points, if it exists. A managed table is refused: dropping it would delete its data."""
+    if not spark.catalog.tableExists(name):
+        return None
+    description = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    if description["type"] != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table")
+    return description["location"]
+
+
+def _sync_partitions(spark: SparkSession, name: str) -> None:
+    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    # Without a recorded size, Spark takes a partitioned table for huge and never broadcasts it.
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")

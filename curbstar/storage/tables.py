@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -100,12 +99,6 @@ class Table:
         values = ", ".join(f"({', '.join(f'{value:d}' for value in partition)})" for partition in partitions)
         return self.read().where(f"({', '.join(self.spec.partition_by)}) IN ({values})" if values else "false")
 
-    def file_counts(self) -> Counter[Partition]:
-        """The number of data files in each partition."""
-        depth = len(self.spec.partition_by)
-        folders = (path.split("/")[-depth - 1 : -1] for path in self.read().inputFiles())
-        return Counter(tuple(int(level.partition("=")[2]) for level in folder) for folder in folders)
-
     def draft(self, rows: DataFrame) -> Version:
         """Write the next version without publishing it. The rows may be computed from the current one."""
         version = self._version(max(self._version_numbers(), default=0) + 1)

@@ -111,6 +111,6 @@ def load_continuously(
             started.add(batch_no)
             if not star.facts.has_change(load_id):
                 BatchLoad(star, part, fines, load_id, policy).run()
-        star.register()
+        star.refresh_names()
 
     return replace(landing, after_commit=apply_landed, result=star.fact_listing)

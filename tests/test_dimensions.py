@@ -1,4 +1,5 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from curbstar.plans import dimension_queries as queries
 from curbstar.plans.dimension_loads import draft_dimension, merge_dimension
 from curbstar.sources.inputs import Inputs
 from curbstar.star.dimensions import DIMENSIONS, ISSUER, TIME, VEHICLE, VIOLATION
-from curbstar.star.staging import timed
+from curbstar.star.staging import on_true_clock, timed
 from curbstar.storage.tables import Table
 from tests.support import bag, final_plan, ticket, tickets, values
 
@@ -58,19 +59,34 @@ def test_merged_dimension_keeps_old_keys_and_continues_them(spark, data, job, na
     assert all(row.initial_sk == (row[key] if row.first_batch == 0 else None) for row in rows)
 
 
-def test_snapshots_are_numbered_afresh(spark, data):
-    snapshots = queries.replace_dim_vehicle(spark, data.folder)
-    data.assert_meets_spec(snapshots.drop("vehicle_sk"), "plans", "vehicle_snapshots")
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (queries.replace_dim_vehicle, "vehicle"),
+        (queries.replace_dim_violation, "violation"),
+        (queries.replace_dim_issuer, "issuer"),
+    ],
+)
+def test_snapshots_are_numbered_afresh(spark, data, job, name):
+    snapshots, key = job(spark, data.folder), f"{name}_sk"
+    data.assert_meets_spec(snapshots.drop(key), "plans", f"{name}_snapshots")
     keys = defaultdict(list)
     for row in snapshots.collect():
-        keys[row.batch_no].append(row.vehicle_sk)
+        keys[row.batch_no].append(row[key])
     assert all(sorted(batch) == list(range(1, len(batch) + 1)) for batch in keys.values())
 
 
-def test_unresolved_keys_point_at_the_unknown_member(spark, data):
-    facts = queries.fact_with_unknown_members(spark, data.folder)
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [
+        (queries.fact_with_unknown_members, "unresolved_dimensions"),
+        (queries.repair_unknown_members, "dimensions_with_null_keys"),
+    ],
+)
+def test_unresolved_keys_point_at_the_unknown_member(spark, data, job, spec):
+    facts = job(spark, data.folder)
     keys = {dimension.name: dimension.surrogate_key for dimension in DIMENSIONS}
-    data.assert_meets_spec(facts.drop(*keys.values()), "plans", "unresolved_dimensions")
+    data.assert_meets_spec(facts.drop(*keys.values()), "plans", spec)
     for row in facts.collect():
         assert all(row[key] == -1 if name in row.unresolved else row[key] >= 1 for name, key in keys.items())
 
@@ -82,6 +98,15 @@ def test_the_latest_ticket_is_chosen_by_time_and_not_by_date_text(spark):
         ticket(1, issue_date="06/30/2023", vehicle_color="NEW"),
     )
     assert values(VEHICLE.members(timed(rows)), "vehicle_color") == ["NEW"]
+    by_date_text = replace(VEHICLE, precedence=("issue_date",))
+    assert values(by_date_text.members(timed(rows)), "vehicle_color") == ["OLD"]
+
+
+def test_times_on_the_true_clock_load_as_their_clock_times(spark, awkward):
+    rewritten = on_true_clock(Inputs(spark, awkward.folder).tickets())
+    expected = awkward.query("SELECT clock_time FROM deliveries WHERE batch_no = 0 AND clock_time IS NOT NULL")
+    assert bag(timed(rewritten), "event_time") == Counter(expected)
+    assert bag(on_true_clock(rewritten)) == bag(rewritten)
 
 
 def test_a_missing_description_counts_as_the_shortest(spark):

@@ -11,7 +11,8 @@ from curbstar.plans.loads import BatchLoad, build_star
 from curbstar.quality.integrity import check_integrity
 from curbstar.sources.inputs import Inputs
 from curbstar.star.dimensions import ISSUER, VEHICLE
-from tests.support import PRICES, bag, frame, ticket, tickets, values, write_parquet
+from curbstar.star.views import create_flat_view
+from tests.support import PRICES, bag, final_plan, frame, ticket, tickets, values, write_parquet
 
 AUGUST, SEPTEMBER = "08/01/2022", "09/01/2022"
 
@@ -100,6 +101,29 @@ def test_policy_spares_other_months_and_ignores_a_repeated_delivery(spark, star,
     assert contents(star) == before
 
 
+def test_named_tables_have_the_members_before_the_facts_arrive(spark, star, fines):
+    build_star(star, tickets(spark, ticket(1)), fines)
+    view = create_flat_view(star)
+    load = BatchLoad(star, tickets(spark, ticket(2, plate_id="NEW", issue_date="01/01/2024")), fines, "later")
+    load.merge_dimensions()
+    assert values(spark.table(f"{star.database}.dim_vehicle"), "plate_id") == ["AAA111", "NEW"]
+    assert values(spark.table(f"{star.database}.dim_time"), "year") == [2022, 2024]
+    assert values(spark.table(view), "plate_id") == ["AAA111"]
+    load.run()
+    assert values(spark.table(view), "plate_id") == ["AAA111", "NEW"]
+
+
+def test_the_flat_view_spreads_hot_members_and_prunes_months(spark, star, fines, configure):
+    one_vehicle = tickets(spark, ticket(0)).withColumn("summons_number", F.expr("explode(sequence(1L, 200000L))"))
+    build_star(star, one_vehicle.union(tickets(spark, ticket(0, plate_id="RARE", issue_date=AUGUST))), fines)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    flat = spark.table(create_flat_view(star))
+    assert dict(flat.groupBy("plate_id").count().collect()) == {"AAA111": 200_000, "RARE": 1}
+    assert max(values(flat.groupBy(F.spark_partition_id()).count(), "count")) < 100_000
+    assert "PartitionFilters: [isnotnull(month" in final_plan(flat.where("month = 8"))
+
+
 def test_a_failed_rebuild_leaves_the_earlier_star(spark, star, fines):
     build_star(star, tickets(spark, ticket(1)), fines)
     before = contents(star)

@@ -27,7 +27,9 @@ def test_groups_equal_those_found_by_brute_force(spark, data, job, spec):
     "job",
     [
         queries.standardize_vehicle_spellings,
+        queries.tickets_by_standard_body_type,
         queries.dim_location,
+        queries.fact_locations,
         queries.predict_ticket_payment,
         queries.forecast_daily_tickets,
         queries.cluster_officers,
@@ -76,7 +78,8 @@ def test_forecast_beats_the_weekday_mean_without_seeing_the_future(spark, sample
     rows = queries.forecast_daily_tickets(spark, sample.folder).collect()
 
     codes = {code for code, day in counts if history.first <= day <= history.last}
-    assert sorted(row[:2] for row in rows) == sorted((code, date(2023, 6, day)) for code in codes for day in range(1, 31))
+    june = [date(2023, 6, day) for day in range(1, 31)]
+    assert sorted(row[:2] for row in rows) == sorted((code, day) for code in codes for day in june)
     assert all(row.actual == counts[row[:2]] and row.forecast >= 0 for row in rows)
     means = {
         (code, weekday): np.mean([counts[code, day] for day in past if day.weekday() == weekday])
@@ -163,6 +166,20 @@ def test_spellings_in_realistic_tickets_keep_different_colours_apart(spark, samp
     assert dict(learnt.select("spelling", "standard").collect()).items() >= expected.items()
 
 
+def test_body_types_are_reported_under_their_standard_spelling(spark, tmp_path):
+    sightings = {"A": ["SALN", "SALN", "SAL"], "B": ["SALN", "SALN", "SAL"], "C": [" saln"], "D": ["VAN"], "E": [None]}
+    rows = [
+        ticket(number, plate_id=plate, vehicle_body_type=body)
+        for plate, bodies in sightings.items()
+        for number, body in enumerate(bodies)
+    ]
+    folder = DataSet.create(tmp_path, tickets=rows, violation_fines=PRICES).folder
+    report = queries.tickets_by_standard_body_type(spark, folder)
+    assert bag(report, "vehicle_body_type", "tickets", "vehicles", "total_fines") == Counter(
+        [("SALN", 7, 3, 350), ("VAN", 1, 1, 50), (None, 1, 1, 50)]
+    )
+
+
 def test_addresses_of_one_place_share_a_location(spark, home):
     # Each inner list is one made-up place as written on several tickets: precinct, code, house, street, cross street.
     places = [
@@ -195,3 +212,6 @@ def test_every_fact_has_exactly_one_location(spark, data):
     assert [(sum(row.tickets for row in members),)] == data.query("SELECT count(*) FROM facts")
     assert sorted(row.location_sk for row in members) == list(range(1, len(members) + 1))
     assert len({row[1:-1] for row in members}) == len(members)
+    assert Counter(values(queries.fact_locations(spark, data.folder), "location_sk")) == {
+        row.location_sk: row.tickets for row in members
+    }

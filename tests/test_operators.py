@@ -134,7 +134,12 @@ def test_upsert_updates_adds_and_keeps(spark):
         "key string, latest string, fixed string",
     )
     assert bag(upsert(stored, offered, ["key"], keep=["fixed"])) == Counter(
-        [(1, "known", None, None), (2, "absent", "old", "first"), (3, None, "new", "first"), (None, "new", "new", "later")]
+        [
+            (1, "known", None, None),
+            (2, "absent", "old", "first"),
+            (3, None, "new", "first"),
+            (None, "new", "new", "later"),
+        ]
     )
     assert values(unseen(stored, offered, ["key"]), "key") == ["new"]
 

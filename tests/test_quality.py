@@ -4,6 +4,7 @@ import pytest
 
 from curbstar.quality import queries
 from curbstar.quality.integrity import check_integrity
+from curbstar.quality.profiles import column_drift
 from curbstar.star.dimensions import TIME, VEHICLE
 from tests.support import bag, frame
 
@@ -17,6 +18,7 @@ CHECKS = [
     queries.late_ticket_report,
     queries.profile_ticket_columns,
     queries.dimension_conflicts,
+    queries.delivery_drift,
 ]
 
 
@@ -33,3 +35,11 @@ def test_integrity_check_finds_each_kind_of_damage(spark):
         TIME: frame(spark, [], "time_sk bigint"),
     }
     assert bag(check_integrity(facts, members)) == Counter([("vehicle", 5, 2, 3, 2), ("time", 0, 0, 5, 0)])
+
+
+def test_drift_is_zero_for_the_same_mix_and_one_for_other_values(spark):
+    colors = {0: ["RED", "BLUE"], 1: ["RED", "BLUE"] * 3, 2: ["RED", "RED", "RED", None], 3: ["red"]}
+    rows = frame(spark, [(n, color) for n in colors for color in colors[n]], "batch_no int, color string")
+    assert bag(column_drift(rows, baseline=0)) == Counter(
+        [(1, "color", 0, 0, 0), (2, "color", 0.25, 0.25, 0.5), (3, "color", 0, 1, 1)]
+    )

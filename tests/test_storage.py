@@ -124,12 +124,36 @@ def test_the_catalog_follows_the_stored_table(spark, home, table):
     assert values(spark.table("following.monthly"), "id") == [41]
 
 
-def test_a_managed_table_is_never_dropped(spark, home, table):
-    catalog.create_database("guarded", home / "managed")
-    spark.range(3).write.saveAsTable("guarded.monthly")
+@pytest.mark.parametrize("spec", [MONTHLY, TableSpec("flat", SCHEMA)])
+def test_a_refresh_shows_changes_without_dropping_the_name(spark, home, spec):
+    table, name = Table(home, spec), f"refreshed.{spec.name}"
+    table.replace(rows(spark, 11, 21))
+    catalog.create_database("refreshed", home)
+    catalog.refresh_table(table, "refreshed")
+    spark.sql(f"COMMENT ON TABLE {name} IS 'kept'")
+    assert values(spark.table(name), "id") == [11, 21]
+
+    if spec.partition_by:
+        table.replace_partitions(rows(spark, 12, 31), [(2023, 2)])
+    else:
+        table.replace(rows(spark, 11, 12, 31))
+    catalog.refresh_table(table, "refreshed")
+    assert values(spark.table(name), "id") == [11, 12, 31]
+    assert spark.catalog.getTable(name).description == "kept"
+
+    table.replace(rows(spark, 41))
+    catalog.refresh_table(table, "refreshed")
+    assert values(spark.table(name), "id") == [41]
+
+
+@pytest.mark.parametrize("register", [catalog.define_table, catalog.refresh_table])
+def test_a_managed_table_is_never_dropped(spark, home, table, register):
+    database = f"guarded_{register.__name__}"
+    catalog.create_database(database, home / "managed")
+    spark.range(3).write.saveAsTable(f"{database}.monthly")
     with pytest.raises(ValueError, match="not an external table"):
-        catalog.define_table(table, "guarded")
-    assert spark.table("guarded.monthly").count() == 3
+        register(table, database)
+    assert spark.table(f"{database}.monthly").count() == 3
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_is_removed(spark):
