@@ -30,7 +30,7 @@ def drop_copies(rows: DataFrame, columns: Sequence[str], within: Sequence[str])
     """Keep one of the rows that agree in ``within`` and in the fingerprint of ``columns``.
 
     Unlike ``distinct``, this lets Spark prune before the shuffle: a report that needs three columns of
-    a wide row moves those three, and a stream remembers a few numbers for each row. Put an identifier in
-    ``within``; two rows can then be confused only if they share it and all 128 bits.
+    a wide row moves those three. Put an identifier in ``within``; two rows can then be confused only if they
+    share it and all 128 bits.
     """
     return with_fingerprint(rows, columns).dropDuplicates([*within, *FINGERPRINT]).drop(*FINGERPRINT)

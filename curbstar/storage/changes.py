@@ -1,35 +1,22 @@
 """Appends and partition replacements that take effect exactly once, wherever a run stops.
 
-Spark first writes the new files beside the table. A note then records which files are to move in and
-which partitions out. Before the note exists the table is untouched; once it exists, any later run can
-finish the moves. Replaced partitions are set aside, not deleted. One writer at a time is assumed.
+Spark first writes the new files beside the table. A note then lists the files that are to move in and out.
+Before the note exists the table is untouched; once it exists, whoever opens the table finishes the moves.
+Spark gives every file a name of its own, so no move can be made twice, and none relies on renaming a folder
+in one step, which object stores cannot do. Replaced files are set aside, not deleted.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from curbstar.storage.locations import Location
 
 _CHANGE_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
-def check_change_id(change_id: str) -> str:
-    """Return the id if it can serve as a folder name."""
-    if not _CHANGE_ID.fullmatch(change_id):
-        raise ValueError(f"{change_id!r} is not a plain name of letters, digits, '_', '.' and '-'")
-    return change_id
-
-
-def partition_folders(folder: Location, depth: int) -> list[str]:
-    """Relative paths such as ``year=2023/month=7``; the one path ``""`` for an unpartitioned table."""
-    paths = [""]
-    for _ in range(depth):
-        paths = [f"{path}/{name}".lstrip("/") for path in paths for name in (folder / path).list_names()]
-    return paths
-
-
 class ChangeLog:
     """The named changes to one folder of data files with ``depth`` levels of partitions."""
 
@@ -37,62 +24,69 @@ class ChangeLog:
         self._folder = folder
         self._depth = depth
         self._changes = folder / "_changes"
-        self._pending = self._changes / "_pending.json"
+        self._pending = self._changes / "_pending"
 
     def contains(self, change_id: str) -> bool:
         """Whether the change has taken effect."""
+        if not _CHANGE_ID.fullmatch(change_id):
+            raise ValueError(f"{change_id!r} is not a plain name of letters, digits, '_', '.' and '-'")
         self.finish_pending()
-        return (self._changes / check_change_id(change_id) / "applied.json").exists()
+        return (self._changes / change_id / "applied.json").exists()
 
-    def apply(
-        self, change_id: str, write: Callable[[Location], None], replacing: Collection[str] | None
-    ) -> None:
+    def apply(self, change_id: str, write: Callable[[Location], None], replacing: Collection[str] | None) -> None:
         """Move in the files that ``write`` produces, unless the change has taken effect before.
 
         ``replacing`` names the partitions whose present files go; ``None`` means those that get new files.
         """
         if self.contains(change_id):
             return
-        attempt = f"attempt-{uuid.uuid4().hex}"
-        staged = self._changes / change_id / attempt
+        staged = self._changes / change_id / f"attempt-{uuid.uuid4().hex}"
         write(staged)
-        written = partition_folders(staged, self._depth)
-        doomed = written if replacing is None else replacing
+        partitions = [""]
+        for _ in range(self._depth):
+            partitions = _entries(staged, partitions)
         note = {
-            "change_id": change_id,
-            "attempt": attempt,
-            "written": written,
-            "replaced": [partition for partition in doomed if (self._folder / partition).exists()],
+            "attempt": staged.name,
+            "incoming": _entries(staged, partitions),
+            "outgoing": _entries(self._folder, partitions if replacing is None else replacing),
         }
         draft = staged / "_note.json"
         draft.write_text(json.dumps(note))
-        draft.move_to(self._pending)
+        draft.move_to(self._pending / change_id)
         self.finish_pending()
 
     def finish_pending(self) -> None:
-        """Carry out the moves of a noted change, skipping those that an earlier run has made."""
-        if not self._pending.exists():
-            return
-        note = json.loads(self._pending.read_text())
-        home = self._changes / note["change_id"]
-        for partition in note["replaced"]:
-            set_aside = home / "replaced" / partition
-            if not set_aside.exists():
-                (self._folder / partition).move_to(set_aside)
-        for partition in note["written"]:
-            _move_in(home / note["attempt"] / partition, self._folder / partition)
-        self._pending.move_to(home / "applied.json")
+        """Carry out the moves of a noted change, skipping those that have been made already."""
+        for change_id in self._pending.list_names():
+            pending, home = self._pending / change_id, self._changes / change_id
+            note = json.loads(pending.read_text())
+            _move_files(note["outgoing"], self._folder, home / "replaced" / uuid.uuid4().hex)
+            _move_files(note["incoming"], home / note["attempt"], self._folder)
+            _move_once(pending, home / "applied.json")
 
     def set_aside(self) -> list[Location]:
-        """The folders that hold replaced partitions."""
+        """The folders that hold replaced files."""
         self.finish_pending()
         folders = (self._changes / change_id / "replaced" for change_id in self._changes.list_names())
         return [folder for folder in folders if folder.exists()]
 
 
-def _move_in(staged: Location, live: Location) -> None:
-    if not live.exists():
-        staged.move_to(live)
-        return
-    for name in staged.list_names():
-        (staged / name).move_to(live / name)
+def _entries(root: Location, folders: Iterable[str]) -> list[str]:
+    """What lies in the folders, as paths from ``root`` such as ``year=2023/month=7``. The folder "" is the root."""
+    return [f"{folder}/{name}".lstrip("/") for folder in folders for name in (root / folder).list_names()]
+
+
+def _move_files(paths: Iterable[str], source: Location, target: Location) -> None:
+    """Move many files at a time, since each move mostly waits for the file system."""
+    with ThreadPoolExecutor() as pool:
+        moves = [pool.submit(_move_once, source / path, target / path) for path in paths]
+    for move in moves:
+        move.result()
+
+
+def _move_once(source: Location, target: Location) -> None:
+    try:
+        source.move_to(target)
+    except OSError:
+        if source.exists() and not target.exists():
+            raise

@@ -54,6 +54,8 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that is still free."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
         if target.exists():
             raise FileExistsError(target.path)
         self.file_system.mkdirs(target.hadoop_path.getParent())

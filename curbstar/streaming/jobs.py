@@ -1,70 +1,85 @@
 """The streaming jobs. Each takes streams and the place for its output and checkpoint."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from curbstar.functions.measures import total
+from curbstar.functions.measures import summed_tickets_and_fines
 from curbstar.functions.times import day_of
+from curbstar.operators.copies import FINGERPRINT, with_fingerprint
 from curbstar.operators.ranking import best_row
 from curbstar.plans.fact_writes import FactPolicy, append_all
 from curbstar.plans.loads import BatchLoad
-from curbstar.reports.payments import SUMMONS, entries
+from curbstar.reports.payments import SUMMONS
 from curbstar.schemas import BIGINT, TEXT, TICKET_COLUMNS, TOTAL, WALL_TIME, schema_of
 from curbstar.star.dimensions import VEHICLE
-from curbstar.star.staging import all_filled, priced, timed, without_copies
+from curbstar.star.staging import all_filled, priced, timed
 from curbstar.star.store import Star
 from curbstar.storage.locations import Location
 from curbstar.storage.tables import Table, TableSpec
-from curbstar.streaming.runner import StreamJob, append_to_folder, publish_aggregate
+from curbstar.streaming.runner import ARRIVAL, StreamJob, append_to_folder, fold_into_table, land
+from curbstar.streaming.sightings import first_sightings
 
 DAILY_FINES = TableSpec(
-    "daily_fines", schema_of(ticket_date=DateType(), issuing_agency=TEXT, tickets=BIGINT, total_fines=TOTAL)
+    "daily_fines",
+    schema_of(ticket_date=DateType(), issuing_agency=TEXT, tickets=BIGINT, total_fines=TOTAL, arrival=BIGINT),
 )
 VEHICLE_STATE = TableSpec(
-    "vehicle_state", schema_of(VEHICLE.member_schema, first_time=WALL_TIME, last_time=WALL_TIME)
+    "vehicle_state",
+    schema_of(VEHICLE.member_schema, first_time=WALL_TIME, last_time=WALL_TIME, last_summons=BIGINT, arrival=BIGINT),
 )
 
 
-def _first_sightings(tickets: DataFrame, fines: DataFrame) -> DataFrame:
-    """Each timed ticket once, priced. The state holds a summons number and a fingerprint for each."""
-    return priced(without_copies(timed(tickets.select(*TICKET_COLUMNS))), fines)
+def _new_tickets(tickets: DataFrame, fines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of each timed ticket once, priced. The state holds its summons number and fingerprint."""
+    marked = with_fingerprint(timed(tickets), TICKET_COLUMNS).selectExpr(*columns, *FINGERPRINT)
+    return priced(first_sightings(marked, [SUMMONS, *FINGERPRINT]).drop(*FINGERPRINT), fines)
 
 
 def stage_continuously(tickets: DataFrame, fines: DataFrame, home: Location) -> StreamJob:
     """Append each staged ticket to its year and month, unless the same row has come at any time before."""
-    return append_to_folder(_first_sightings(tickets, fines), home, ("year", "month"))
+    month = ("year", "month")
+    return append_to_folder(_new_tickets(tickets, fines, [*TICKET_COLUMNS, "event_time", *month]), home, month)
 
 
 def track_daily_fines(tickets: DataFrame, fines: DataFrame, home: Location) -> StreamJob:
     """Keep each agency's daily tickets and fines current. A late ticket updates its own day."""
-    dated = _first_sightings(tickets, fines).withColumn("ticket_date", day_of("event_time"))
-    counts = dated.groupBy("ticket_date", "issuing_agency", "fine_amount").count()
+    new = _new_tickets(tickets, fines, [SUMMONS, "event_time", "issuing_agency", "violation_code"])
+    singles = new.select(
+        day_of("event_time").alias("ticket_date"),
+        "issuing_agency",
+        F.lit(1).cast(BIGINT).alias("tickets"),
+        F.col("fine_amount").alias("total_fines"),
+    )
 
-    def totals(state: DataFrame) -> DataFrame:
-        return state.groupBy("key.ticket_date", "key.issuing_agency").agg(
-            F.sum("value.count").alias("tickets"),
-            total(F.col("value.count") * F.col("key.fine_amount")).alias("total_fines"),
-        )
+    def totals(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy("ticket_date", "issuing_agency")
+        return days.agg(*summed_tickets_and_fines(), F.max(ARRIVAL).alias(ARRIVAL))
 
-    return publish_aggregate(counts, Table(home, DAILY_FINES), totals)
+    return fold_into_table(singles, Table(home, DAILY_FINES), totals)
 
 
 def track_vehicles(tickets: DataFrame, home: Location) -> StreamJob:
-    """Keep each vehicle's attributes as on its latest ticket. A late ticket never overwrites newer ones."""
-    sightings = timed(tickets).where(all_filled(VEHICLE.natural_key))
-    extremes = sightings.groupBy(*VEHICLE.natural_key).agg(
-        F.min("event_time"), best_row(VEHICLE.precedence, ["event_time", *VEHICLE.attributes])
-    )
+    """Keep each vehicle's attributes as on its latest ticket. A late ticket never overwrites newer ones.
 
-    def vehicles(state: DataFrame) -> DataFrame:
-        return state.selectExpr(
-            "key.*", "value.max.*", "value.min AS first_time", "value.max.event_time AS last_time"
+    The table also holds that ticket's summons number, which settles a tie with one that arrives later.
+    """
+    columns = [*VEHICLE.columns, "event_time AS first_time", "event_time AS last_time", f"{SUMMONS} AS last_summons"]
+    singles = timed(tickets).where(all_filled(VEHICLE.natural_key)).selectExpr(*columns)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        vehicles = rows.groupBy(*VEHICLE.natural_key).agg(
+            best_row([], ["last_time", "last_summons", *VEHICLE.attributes]).alias("ticket"),
+            F.min("first_time").alias("first_time"),
+            F.max(ARRIVAL).alias(ARRIVAL),
         )
+        return vehicles.select("*", "ticket.*").drop("ticket")
 
-    return publish_aggregate(extremes, Table(home, VEHICLE_STATE), vehicles)
+    job = fold_into_table(singles, Table(home, VEHICLE_STATE), latest)
+    return replace(job, result=lambda: job.result().drop("last_summons"))
 
 
 def match_payments(tickets: DataFrame, payments: DataFrame, home: Location, within_days: int = 30) -> StreamJob:
@@ -75,9 +90,10 @@ def match_payments(tickets: DataFrame, payments: DataFrame, home: Location, with
     """
     period_days = within_days + 1
     issue_period = F.floor(F.unix_date(day_of("event_time")) / period_days)
-    issued = timed(tickets).select(SUMMONS, "event_time").dropDuplicates()
+    issued = first_sightings(timed(tickets).select(SUMMONS, "event_time"), [SUMMONS, "event_time"])
     waiting = issued.withColumn("period", F.explode(F.array(issue_period, issue_period + 1)))
-    paid = entries(payments.where(all_filled([SUMMONS])).select("payment_id", SUMMONS, "paid_at", "amount"))
+    entries = payments.where(all_filled([SUMMONS])).select("payment_id", SUMMONS, "paid_at", "amount")
+    paid = first_sightings(entries, ["payment_id"])
     arriving = paid.withColumn("period", F.floor(F.unix_date(day_of("paid_at")) / period_days))
 
     deadline = F.col("event_time") + F.make_dt_interval(F.lit(within_days))
@@ -94,23 +110,23 @@ def load_continuously(
     one named load. Should a delivery's files straggle in, the later part is loaded too, less the rows
     that the earlier parts already had.
     """
-    # In a stream the current time is that of the trigger, and it is the same when the trigger is replayed.
-    stamped = batches.withColumn("arrival", F.unix_millis(F.current_timestamp()))
-    landing = append_to_folder(stamped, star.location / "arrivals", ("batch_no", "arrival"))
+    landing = land(batches, star.location / "arrivals", ("batch_no",))
 
     def apply_landed() -> None:
         landed = landing.result()
         started = set()
-        for arrival, batch_no in sorted(landed.select("arrival", "batch_no").distinct().collect()):
+        for arrival, batch_no in sorted(landed.select(ARRIVAL, "batch_no").distinct().collect()):
             delivery = landed.where(F.col("batch_no") == batch_no)
-            part = delivery.where(F.col("arrival") == arrival).select(*TICKET_COLUMNS)
+            part = delivery.where(F.col(ARRIVAL) == arrival).select(*TICKET_COLUMNS)
             load_id = f"batch-{batch_no}"
             if batch_no in started:
-                part = part.subtract(delivery.where(F.col("arrival") < arrival).select(*TICKET_COLUMNS))
+                part = part.subtract(delivery.where(F.col(ARRIVAL) < arrival).select(*TICKET_COLUMNS))
                 load_id += f"-{arrival}"
             started.add(batch_no)
             if not star.facts.has_change(load_id):
                 BatchLoad(star, part, fines, load_id, policy).run()
         star.refresh_names()
+        for table in star.dimensions.values():
+            table.discard_own_versions()
 
     return replace(landing, after_commit=apply_landed, result=star.fact_listing)

@@ -1,20 +1,25 @@
 """Reading files as a stream, and running a stream together with the batch step that follows its commits."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbstar.storage.locations import Location
 from curbstar.storage.tables import Table
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-# State outgrows the heap at scale; RocksDB keeps it on disk and uploads only each commit's changes.
+ARRIVAL = "arrival"
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # State outgrows the heap at scale; RocksDB keeps it on disk and uploads only each commit's changes.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for a metric costs a read before every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -92,23 +97,32 @@ def append_to_folder(rows: DataFrame, home: Location, partition_by: tuple[str, .
     return StreamJob(spark, writer, stored)
 
 
-def publish_aggregate(
-    aggregate: DataFrame, table: Table, present: Callable[[DataFrame], DataFrame]
-) -> StreamJob:
-    """A job that keeps a streaming aggregate current in a stored table.
+def land(rows: DataFrame, home: Location, partition_by: tuple[str, ...] = ()) -> StreamJob:
+    """A job that stores each trigger's rows under the time of their ``arrival``, for a batch step to pick up."""
+    # In a stream the current time is that of the trigger, and it is the same when the trigger is replayed.
+    stamped = rows.withColumn(ARRIVAL, F.unix_millis(F.current_timestamp()))
+    return append_to_folder(stamped, home, (*partition_by, ARRIVAL))
 
-    A file sink can only append, and without a watermark no group is ever final. So the aggregate lives in
-    the checkpoint, and after a commit Spark's state reader copies it into a new version of the table.
-    ``present`` turns that reader's ``key`` and ``value`` structs into the table's columns.
-    """
-    spark, checkpoint = table.spark, table.location / "_checkpoint"
-    writer = aggregate.writeStream.outputMode("update").format("noop")
 
-    def publish() -> None:
-        if (checkpoint / "commits").list_names():
-            table.replace(present(spark.read.format("statestore").load(checkpoint.path)))
+def fold_into_table(rows: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame]) -> StreamJob:
+    """A job that keeps a running aggregate current in a stored table.
+
+    ``rows`` have the table's columns but for ``arrival``. ``combine`` makes one row of all that share a key
+    and keeps their greatest ``arrival``. So the table itself tells how far it has got, and a step that is
+    repeated adds nothing twice.
+    """
+    landing = land(rows, table.location / "_arrivals")
+
+    def fold() -> None:
+        landed = landing.result()
+        if not table.exists():
+            table.replace(combine(landed))
+            return
+        stored = table.read()
+        (reached,) = stored.agg(F.max(ARRIVAL)).first()
+        new = landed.where(F.col(ARRIVAL) > (reached or 0))
+        if not new.isEmpty():
+            table.replace(combine(stored.unionByName(new)))
             table.discard_own_versions()
-        elif not table.exists():
-            table.replace(spark.createDataFrame([], table.spec.schema))
 
-    return StreamJob(spark, writer.option("checkpointLocation", checkpoint.path), table.read, publish)
+    return replace(landing, after_commit=fold, result=lambda: table.read().drop(ARRIVAL))

@@ -66,7 +66,7 @@ def test_the_fact_table_keeps_the_details_of_each_ticket(spark, awkward):
 
 
 def test_a_merge_keeps_keys_and_agency_and_an_old_load_is_not_applied_again(spark, star, fines):
-    build_star(star, tickets(spark, ticket(1, issuing_agency="POL"), ticket(2, plate_id="ABSENT")), fines)
+    build_star(star, tickets(spark, ticket(1, plate_id="ABSENT"), ticket(2, issuing_agency="POL")), fines)
     keys = bag(star.dimensions[VEHICLE].read(), "plate_id", "vehicle_sk")
     first = BatchLoad(star, tickets(spark, ticket(3, issuing_agency="TRF", issuer_squad="A")), fines, "first")
     first.run()

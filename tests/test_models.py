@@ -12,7 +12,7 @@ from curbstar.sources.inputs import Inputs
 from curbstar.star.staging import fact_rows, priced
 from curbstar.storage.scratch import materialize
 from curbstar.storage.tables import Table
-from tests.support import bag, frame, ticket, tickets, values
+from tests.support import PRICES, DataSet, bag, frame, ticket, tickets, values
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"], indirect=True)

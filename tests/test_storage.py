@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -104,6 +105,24 @@ def test_a_change_survives_a_stop_at_any_move(spark, home, table, monkeypatch, m
     assert values(reopened.read(), "id") == [12, 31, 32]
 
 
+@pytest.mark.parametrize("direction", ["replaced", "attempt"])
+def test_a_change_survives_a_stop_between_the_copy_and_the_delete_of_a_move(spark, table, monkeypatch, direction):
+    move = Location.move_to
+
+    def copy_and_stop(source, target):
+        """The first half of a move on an object store."""
+        if not (source.name.endswith(".parquet") and f"/change/{direction}" in source.path + target.path):
+            return move(source, target)
+        Path(target.path).parent.mkdir(parents=True, exist_ok=True)
+        shutil.copy(source.path, target.path)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(Location, "move_to", copy_and_stop)
+        table.replace_partitions(rows(spark, 12), change_id="change")
+    assert values(table.read(), "id") == [12, 21, 31]
+
+
 def test_superseded_folders_are_listed_and_only_own_versions_removed(spark, home, table):
     foreign = table.current().folder
     writer = Table(home, MONTHLY)

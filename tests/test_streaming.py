@@ -8,8 +8,9 @@ from curbstar.plans.loads import build_star
 from curbstar.sources.inputs import Inputs
 from curbstar.streaming import jobs, queries
 from curbstar.streaming.runner import read_stream
+from curbstar.streaming.sightings import thin_out
 from tests.awkward_data import awkward_tables
-from tests.support import ticket, tickets, values, write_parquet
+from tests.support import bag, final_plan, ticket, tickets, values, write_parquet
 
 STATEFUL_JOBS = {
     "staged_batch_rows": lambda rows, ledger, fines, home: jobs.stage_continuously(rows, fines, home),
@@ -77,6 +78,17 @@ def test_stream_resumes_and_does_not_depend_on_how_it_is_cut(spark, awkward, inb
     awkward.assert_meets_spec(result, "streaming", spec)
 
 
+def test_copies_are_thinned_out_before_any_shuffle(spark):
+    key = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS key"
+    rows = spark.range(0, 60_000, numPartitions=2).selectExpr("id", key)
+    thinned = thin_out(rows, ["key"])
+    copies = bag(thinned, "key")
+    assert copies.keys() == bag(rows, "key").keys()
+    assert max(copies.values()) == 6
+    assert bag(thinned) <= bag(rows)
+    assert "Exchange" not in final_plan(thinned)
+
+
 def test_streamed_load_makes_up_for_a_stop_and_takes_stragglers_once(spark, inbox, star, fines):
     build_star(star, tickets(spark, ticket(1)), fines)
 
@@ -91,6 +103,19 @@ def test_streamed_load_makes_up_for_a_stop_and_takes_stragglers_once(spark, inbo
     assert values(job().catch_up(), "summons_number") == [1, 2, 3]
 
 
+def test_totals_make_up_for_a_stop_and_count_no_arrival_twice(inbox, home, fines):
+    def job():
+        return jobs.track_daily_fines(inbox.stream(), fines, home)
+
+    inbox.deliver([ticket(1)])
+    assert values(job().catch_up(), "total_fines") == [50]
+    inbox.deliver([ticket(1), ticket(2)])
+    assert values(replace(job(), after_commit=lambda: None).catch_up(), "total_fines") == [50]
+    inbox.deliver([ticket(3)])
+    assert values(job().catch_up(), "total_fines") == [150]
+    assert values(job().catch_up(), "total_fines") == [150]
+
+
 def test_a_running_stream_keeps_its_table_current(inbox, home):
     job = jobs.track_vehicles(inbox.stream(), home)
     arrivals = [ticket(1, vehicle_color="RED"), ticket(2, vehicle_color="BLUE", issue_date="07/05/2022")]
