@@ -5,7 +5,7 @@ other non-empty line is a record. A record needs only its file's header, so reco
 lie, however large the file.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.functions.evaluation import once
@@ -60,21 +60,19 @@ def _layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _bound_fields() -> Column:
-    """A generator of a record's typed columns, its ``field_count``, and ``has_`` each of its integers.
+def _typed_columns() -> list[str]:
+    """SQL for the ticket columns among a record's ``fields``, and for which of the integers are ``written``."""
+    texts = {name: f"get(fields, get(positions, {index}))" for index, name in enumerate(TICKET_COLUMNS)}
 
-    As a plain projection this would be generated as one method, too long for the JVM to compile.
-    """
-    columns = ["size(fields) AS field_count"]
-    for index, name in enumerate(TICKET_COLUMNS):
-        text = f"get(fields, positions[{index}])"
+    def value(name: str) -> str:
+        text, kind = texts[name], TICKETS[name].dataType.simpleString()
         if name in _INTEGER_COLUMNS:
-            number = f"try_cast({text} AS {TICKETS[name].dataType.simpleString()})"
-            columns.append(f"if({text} RLIKE r'{INTEGER_SHAPE}', {number}, NULL) AS {name}")
-            columns.append(f"{text} != '' AS has_{name}")
-        else:
-            columns.append(f"if({text} != '', {text}, NULL) AS {name}")
-    return F.expr(f"inline(transform(array(fields), fields -> struct({', '.join(columns)})))")
+            return f"if({text} RLIKE r'{INTEGER_SHAPE}', try_cast({text} AS {kind}), NULL) AS {name}"
+        return f"if({text} != '', {text}, NULL) AS {name}"
+
+    # The lambda also keeps this projection out of whole-stage code, where it is too long for the JVM to compile.
+    integers = ", ".join(texts[name] for name in _INTEGER_COLUMNS)
+    return [*map(value, TICKET_COLUMNS), f"transform(array({integers}), text -> text != '') AS written"]
 
 
 def parse_records(lines: DataFrame, scratch: Location | None = None) -> DataFrame:
@@ -84,16 +82,19 @@ def parse_records(lines: DataFrame, scratch: Location | None = None) -> DataFram
     of ``no_header``, ``field_count``, ``bad_number`` (which names a ``bad_column``) and ``no_summons``.
     """
     records = lookup_join(_records(lines), materialize(_layouts(lines), scratch), ["file_name"], "left")
-    typed = records.withColumn("fields", csv_fields(F.col("line"))).select(*lines.columns, "width", _bound_fields())
-    offenders = " ".join(f"WHEN has_{name} AND {name} IS NULL THEN '{name}'" for name in _INTEGER_COLUMNS)
-    checked = typed.selectExpr("*", f"if(width = field_count, CASE {offenders} END, NULL) AS bad_column")
+    split = records.withColumn("fields", csv_fields(F.col("line")))
+    typed = split.selectExpr(*TEXT_LINES.names, "width = size(fields) AS fits_header", *_typed_columns())
+    offenders = " ".join(
+        f"WHEN written[{index}] AND {name} IS NULL THEN '{name}'" for index, name in enumerate(_INTEGER_COLUMNS)
+    )
     reason = (
-        F.when(F.isnull("width"), "no_header")
-        .when(F.col("width") != F.col("field_count"), "field_count")
+        F.when(F.isnull("fits_header"), "no_header")
+        .when(~F.col("fits_header"), "field_count")
         .when(F.isnotnull("bad_column"), "bad_number")
         .when(F.isnull("summons_number"), "no_summons")
     )
-    return checked.withColumn("reason", reason).selectExpr(*lines.columns, *TICKET_COLUMNS, "reason", "bad_column")
+    checked = typed.withColumn("bad_column", F.expr(f"if(fits_header, CASE {offenders} END, NULL)"))
+    return checked.withColumn("reason", once(reason)).drop("fits_header", "written")
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
