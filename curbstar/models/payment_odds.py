@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from curbstar.functions.measures import or_zero
 from curbstar.functions.times import start_of_day
 from curbstar.operators.ranking import best_row
-from curbstar.reports.payments import SUMMONS, bills, receipts
+from curbstar.reports.payments import bills, receipts
+from curbstar.schemas import SUMMONS
 from curbstar.storage.scratch import materialize
 
 _TICKET_TRAITS = ["registration_state", "plate_type", "issuing_agency"]

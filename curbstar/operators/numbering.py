@@ -28,25 +28,30 @@ class Keyed(NamedTuple):
     last_key: int
 
 
-def fill_keys(rows: DataFrame, natural_key: Sequence[str], key: str, after: int = 0) -> Keyed:
+def fill_keys(
+    rows: DataFrame, natural_key: Sequence[str], key: str, after: int = 0, slice_by: Column | None = None
+) -> Keyed:
     """Give each row whose ``key`` is null or absent the next number above ``after`` and above all present keys.
 
-    The rows must be unique by ``natural_key``. They are numbered in the order of its hash, which spreads
-    any data evenly and gives the same keys on any cluster and after any retry. The rows are read more
-    than once, so cache them.
+    The rows must be unique by ``natural_key``. They are numbered by slice and then by that key, which gives
+    the same numbers on any cluster and after any retry. By default the slices are ranges of the key's hash,
+    which spreads any data evenly; ``slice_by`` gives other ones as integers. The rows are read more than
+    once, so cache them.
     """
     if key not in rows.columns:
         rows = rows.withColumn(key, F.lit(None).cast("bigint"))
-    slice_bits = min((shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION).bit_length(), _MAX_SLICE_BITS)
-    scatter = F.xxhash64(*natural_key)
-    sliced = rows.withColumn("_slice", F.shiftrightunsigned(scatter, 64 - slice_bits).cast("int"))
-    is_new = F.col(key).isNull()
+    order = list(natural_key)
+    if slice_by is None:
+        bits = min((shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION).bit_length(), _MAX_SLICE_BITS)
+        scatter = F.xxhash64(*natural_key)
+        slice_by, order = F.shiftrightunsigned(scatter, 64 - bits).cast("int"), [scatter, *order]
+    sliced, is_new = rows.withColumn("_slice", slice_by), F.col(key).isNull()
 
     census = sliced.groupBy("_slice").agg(F.count_if(is_new), F.max(key)).collect()
     sizes = {number: new for number, new, _ in census}
     taken = max([after, *(greatest for _, _, greatest in census if greatest is not None)])
 
-    position = F.row_number().over(Window.partitionBy("_slice").orderBy(scatter, *natural_key))
+    position = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
     numbered = sliced.where(is_new).withColumn(key, _slice_offset(sizes, taken) + position).drop("_slice")
     added = sum(sizes.values())
     return Keyed(rows.where(~is_new).unionByName(numbered), added, taken + added)
@@ -74,6 +79,7 @@ def _range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def _slice_offset(sizes: Mapping[int, int], start: int = 0) -> Column:
-    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+    first, last = min(sizes, default=0), max(sizes, default=0)
+    offsets = accumulate((sizes.get(number, 0) for number in range(first, last)), initial=start)
     # One text literal, which Spark folds into a constant array; a list would cost a JVM call per element.
-    return F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")[F.col("_slice")]
+    return F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")[F.col("_slice") - first]

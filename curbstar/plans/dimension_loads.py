@@ -23,7 +23,7 @@ MIN_MEMBERS_PER_FILE = 100_000
 def _keyed(members: DataFrame, dimension: Dimension, after: int = 0) -> Iterator[Keyed]:
     """The members, each with a surrogate key, in no more partitions than their number warrants."""
     with cached(members):
-        keyed = fill_keys(members, dimension.natural_key, dimension.surrogate_key, after)
+        keyed = fill_keys(members, dimension.natural_key, dimension.surrogate_key, after, dimension.key_slices())
         files = 1 + (keyed.last_key - after) // MIN_MEMBERS_PER_FILE
         yield keyed._replace(rows=keyed.rows.coalesce(files))
 

@@ -1,57 +1,62 @@
 """What a batch's facts do to the stored ones. Each policy makes one named change to the fact table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from curbstar.operators.joins import lookup_join
+from curbstar.schemas import SUMMONS
+from curbstar.storage.locations import Location
 from curbstar.storage.scratch import materialize, temporary_folder
 from curbstar.storage.tables import Table
 
-FactPolicy = Callable[[Table, DataFrame, str], None]
 
-_SUMMONS = ["summons_number"]
+class BatchFacts(NamedTuple):
+    """A batch's fact rows, and their summons numbers, copies included, which cost far less to compute."""
 
+    rows: DataFrame
+    numbers: DataFrame
 
-def append_all(table: Table, facts: DataFrame, load_id: str) -> None:
+
+FactPolicy = Callable[[Table, BatchFacts, str], None]
+
+
+def append_all(table: Table, facts: BatchFacts, load_id: str) -> None:
     """Append every fact: a ticket that is sent in several deliveries is stored each time."""
-    table.append(facts, load_id)
+    table.append(facts.rows, load_id)
 
 
-def append_new(table: Table, facts: DataFrame, load_id: str) -> None:
+def append_new(table: Table, facts: BatchFacts, load_id: str) -> None:
     """Append only the facts whose summons number is not stored yet."""
     with temporary_folder(table.spark) as scratch:
-        facts = materialize(facts, scratch)
-        known = materialize(_stored_places(table, facts), scratch)
-        table.append(lookup_join(facts, _numbers(known), _SUMMONS, "left_anti"), load_id)
+        known = _already_stored(table, facts, [SUMMONS], scratch)
+        table.append(lookup_join(facts.rows, known, [SUMMONS], "left_anti", key_source=facts.numbers), load_id)
 
 
-def upsert_by_summons(table: Table, facts: DataFrame, load_id: str) -> None:
+def upsert_by_summons(table: Table, facts: BatchFacts, load_id: str) -> None:
     """Let the facts replace all stored ones with the same summons number, in whatever month those lie.
 
     Only partitions that lose a fact are rewritten; the others at most gain a file.
     """
     with temporary_folder(table.spark) as scratch:
-        facts = materialize(facts, scratch)
-        outdated = materialize(_stored_places(table, facts), scratch)
-        partitions = outdated.select(*table.spec.partition_by).distinct().collect()
-        kept = lookup_join(table.read_partitions(partitions), _numbers(outdated), _SUMMONS, "left_anti")
-        table.replace_partitions(kept.unionByName(facts), partitions, load_id)
+        outdated = _already_stored(table, facts, [SUMMONS, *table.spec.partition_by], scratch)
+        partitions = outdated.drop(SUMMONS).distinct().collect()
+        numbers = outdated.select(SUMMONS).distinct()
+        kept = lookup_join(table.read_partitions(partitions), numbers, [SUMMONS], "left_anti")
+        table.replace_partitions(kept.unionByName(facts.rows), partitions, load_id)
 
 
-def replace_months(table: Table, facts: DataFrame, load_id: str) -> None:
+def replace_months(table: Table, facts: BatchFacts, load_id: str) -> None:
     """Restate exactly the months in which the batch has a fact."""
-    table.replace_partitions(facts, change_id=load_id)
-
-
-def _numbers(facts: DataFrame) -> DataFrame:
-    return facts.select(*_SUMMONS).distinct()
+    table.replace_partitions(facts.rows, change_id=load_id)
 
 
-def _stored_places(table: Table, facts: DataFrame) -> DataFrame:
-    """The batch's summons numbers that are stored already, with their partitions.
+def _already_stored(table: Table, facts: BatchFacts, columns: Sequence[str], scratch: Location) -> DataFrame:
+    """The distinct ``columns`` of the stored facts that bear one of the batch's summons numbers.
 
-    This reads one column of the fact table, and the result is usually small enough to broadcast.
+    The numbers of a usual batch can be broadcast, and then the fact table is not shuffled.
     """
-    stored = table.read().select(*_SUMMONS, *table.spec.partition_by)
-    return lookup_join(stored, _numbers(facts), _SUMMONS, "left_semi").distinct()
+    numbers = materialize(facts.numbers.distinct(), scratch)
+    matches = lookup_join(table.read().select(*columns), numbers, [SUMMONS], "left_semi")
+    return materialize(matches.distinct(), scratch)

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from curbstar.plans.dimension_loads import draft_dimension, merge_dimension
-from curbstar.plans.fact_writes import FactPolicy, append_all
+from curbstar.plans.fact_writes import BatchFacts, FactPolicy, append_all
+from curbstar.schemas import SUMMONS
 from curbstar.session import side_by_side
 from curbstar.star.facts import build_facts
-from curbstar.star.staging import timed
+from curbstar.star.staging import loadable, timed
 from curbstar.star.store import Star
 
 log = logging.getLogger(__name__)
@@ -79,5 +80,5 @@ class BatchLoad:
 
     def write_facts(self) -> None:
         """Resolve the tickets against the stored dimensions, and store the facts as the policy says."""
-        facts = build_facts(self.tickets, self.fines, self.star.members())
-        self.policy(self.star.facts, facts, self.load_id)
+        rows = build_facts(self.tickets, self.fines, self.star.members())
+        self.policy(self.star.facts, BatchFacts(rows, loadable(self.tickets).select(SUMMONS)), self.load_id)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from curbstar.functions.times import day_of
-from curbstar.reports.payments import SUMMONS, bills
-from curbstar.schemas import INT, schema_of
+from curbstar.reports.payments import bills
+from curbstar.schemas import INT, SUMMONS, schema_of
 from curbstar.star.dimensions import VEHICLE
 from curbstar.star.staging import all_filled
 from curbstar.storage.tables import TableSpec

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from curbstar.functions.measures import as_total, or_zero, ratio, total
 from curbstar.functions.times import day_of, month_number, start_of_day, year_and_month
-
-SUMMONS = "summons_number"
+from curbstar.schemas import SUMMONS
 
 # The greatest age in days of each band; older bills fall in the last one.
 AGE_BANDS = {"1-30": 30, "31-90": 90, "91-180": 180, "181-365": 365}

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from curbstar import schemas
-from curbstar.functions.times import calendar_attributes
+from curbstar.functions.times import calendar_attributes, month_number
 from curbstar.operators.ranking import best_per_key
 from curbstar.storage.tables import TableSpec
 
@@ -50,6 +50,10 @@ class Dimension:
         """Whether a member, once stored, can never change."""
         return False
 
+    def key_slices(self) -> Column | None:
+        """Bounded slices in whose order new members are numbered, if the natural key has any."""
+        return None
+
     def members(self, timed: DataFrame) -> DataFrame:
         """The members that tickets with an event time offer, without surrogate keys.
 
@@ -66,6 +70,10 @@ class TimeDimension(Dimension):
     def append_only(self) -> bool:
         return True
 
+    def key_slices(self) -> Column:
+        """Months. Keys that rise with time keep the table small enough to broadcast."""
+        return month_number("event_time")
+
     def members(self, timed: DataFrame) -> DataFrame:
         return timed.select("event_time").distinct().withColumns(calendar_attributes("event_time"))
 

@@ -40,6 +40,9 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self.file_system.getFileStatus(self.hadoop_path).isFile()
+
     def size(self) -> int:
         """The bytes in this file."""
         return self.file_system.getFileStatus(self.hadoop_path).getLen()

@@ -1,7 +1,8 @@
 """The streaming jobs. Each takes streams and the place for its output and checkpoint."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,7 @@ from curbstar.operators.copies import FINGERPRINT, with_fingerprint
 from curbstar.operators.ranking import best_row
 from curbstar.plans.fact_writes import FactPolicy, append_all
 from curbstar.plans.loads import BatchLoad
-from curbstar.reports.payments import SUMMONS
-from curbstar.schemas import BIGINT, TEXT, TICKET_COLUMNS, TOTAL, WALL_TIME, schema_of
+from curbstar.schemas import BIGINT, SUMMONS, TEXT, TICKET_COLUMNS, TOTAL, WALL_TIME, schema_of
 from curbstar.star.dimensions import VEHICLE
 from curbstar.star.staging import all_filled, priced, timed
 from curbstar.star.store import Star
@@ -101,32 +101,38 @@ def match_payments(tickets: DataFrame, payments: DataFrame, home: Location, with
     return append_to_folder(matches.select("payment_id", SUMMONS, "event_time", "paid_at", "amount"), home)
 
 
-def load_continuously(
-    batches: DataFrame, fines: DataFrame, star: Star, policy: FactPolicy = append_all
-) -> StreamJob:
-    """Apply each arriving delivery to the stored star exactly once, by ascending ``batch_no``.
-
-    The stream lands rows under their delivery and the time of their arrival; each landed part is then
-    one named load. Should a delivery's files straggle in, the later part is loaded too, less the rows
-    that the earlier parts already had.
-    """
+def load_continuously(batches: DataFrame, fines: DataFrame, star: Star, policy: FactPolicy = append_all) -> StreamJob:
+    """Apply each arriving delivery to the stored star exactly once, by ascending ``batch_no``."""
     landing = land(batches, star.location / "arrivals", ("batch_no",))
 
     def apply_landed() -> None:
-        landed = landing.result()
-        started = set()
-        for arrival, batch_no in sorted(landed.select(ARRIVAL, "batch_no").distinct().collect()):
-            delivery = landed.where(F.col("batch_no") == batch_no)
-            part = delivery.where(F.col(ARRIVAL) == arrival).select(*TICKET_COLUMNS)
-            load_id = f"batch-{batch_no}"
-            if batch_no in started:
-                part = part.subtract(delivery.where(F.col(ARRIVAL) < arrival).select(*TICKET_COLUMNS))
-                load_id += f"-{arrival}"
-            started.add(batch_no)
+        for load_id, tickets in _landed_loads(landing.result()):
             if not star.facts.has_change(load_id):
-                BatchLoad(star, part, fines, load_id, policy).run()
+                BatchLoad(star, tickets(), fines, load_id, policy).run()
         star.refresh_names()
         for table in star.dimensions.values():
             table.discard_own_versions()
 
     return replace(landing, after_commit=apply_landed, result=star.fact_listing)
+
+
+def _landed_loads(landed: DataFrame) -> Iterator[tuple[str, Callable[[], DataFrame]]]:
+    """The name of each load in order of arrival, and a way to get its tickets.
+
+    Should a delivery's files straggle in, each later part is a load too, less the rows that the earlier
+    parts had. Rows without a ``batch_no`` are a delivery of their own each time.
+    """
+
+    def tickets(batch_no: int | None, arrival: int, straggling: bool) -> DataFrame:
+        delivery = landed.where(F.col("batch_no").eqNullSafe(batch_no)).drop("batch_no")
+        part = delivery.where(F.col(ARRIVAL) == arrival).drop(ARRIVAL)
+        if not straggling:
+            return part
+        return part.distinct().subtract(delivery.where(F.col(ARRIVAL) < arrival).drop(ARRIVAL).distinct())
+
+    started = set()
+    for arrival, batch_no in landed.select(ARRIVAL, "batch_no").distinct().sort(ARRIVAL, "batch_no").collect():
+        straggling = batch_no is not None and batch_no in started
+        started.add(batch_no)
+        delivery = f"arrival-{arrival}" if batch_no is None else f"batch-{batch_no}"
+        yield f"{delivery}-{arrival}" if straggling else delivery, partial(tickets, batch_no, arrival, straggling)

@@ -27,7 +27,8 @@ def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The Parquet files at ``path`` as a stream, oldest first. ``path`` is a folder or a single file."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # Spark takes a single file only if it is told not to look for partition folders.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", Location(spark, path).is_file())
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(path)

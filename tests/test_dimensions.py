@@ -122,6 +122,11 @@ def test_members_are_found_from_their_own_columns_with_one_shuffle(spark, sample
     assert "street_name" not in plan
 
 
+def test_time_keys_rise_with_time(spark, awkward):
+    minutes = queries.dim_time(spark, awkward.folder).orderBy("event_time").collect()
+    assert [row.time_sk for row in minutes] == list(range(1, len(minutes) + 1))
+
+
 def test_appending_times_leaves_stored_files_alone(spark, home):
     table = Table(home, TIME.table)
     before = draft_dimension(table, TIME, timed(tickets(spark, ticket(1)))).publish().read().inputFiles()

@@ -7,7 +7,7 @@ from curbstar import schemas
 from curbstar.plans.loads import build_star
 from curbstar.sources.inputs import Inputs
 from curbstar.streaming import jobs, queries
-from curbstar.streaming.runner import read_stream
+from curbstar.streaming.runner import append_to_folder, read_stream
 from curbstar.streaming.sightings import thin_out
 from tests.awkward_data import awkward_tables
 from tests.support import bag, final_plan, ticket, tickets, values, write_parquet
@@ -101,6 +101,14 @@ def test_streamed_load_makes_up_for_a_stop_and_takes_stragglers_once(spark, inbo
     assert values(job().catch_up(), "summons_number") == [1, 2]
     inbox.deliver([ticket(2, batch_no=1), ticket(3, batch_no=1)])
     assert values(job().catch_up(), "summons_number") == [1, 2, 3]
+    inbox.deliver([ticket(4, batch_no=None)])
+    assert values(job().catch_up(), "summons_number") == [1, 2, 3, 4]
+
+
+def test_a_stream_takes_batch_numbers_from_partition_folders(spark, home, tmp_path):
+    write_parquet(tmp_path / "inbox" / "batch_no=7" / "part.parquet", [ticket(1)], schemas.TICKETS)
+    stream = read_stream(spark, str(tmp_path / "inbox"), schemas.TICKET_BATCHES)
+    assert values(append_to_folder(stream, home).catch_up(), "batch_no") == [7]
 
 
 def test_totals_make_up_for_a_stop_and_count_no_arrival_twice(inbox, home, fines):
