@@ -4,14 +4,17 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbstar import schemas
 from curbstar.plans import fact_writes, maintenance
-from curbstar.plans.file_loads import CsvDelivery, Delivery, ParquetDelivery, load_incremental, load_initial
+from curbstar.plans.file_loads import csv_quarantine, load_incremental, load_initial
+from curbstar.quality import deliveries
 from curbstar.quality.integrity import check_integrity
 from curbstar.reports import stored
 from curbstar.session import get_session
+from curbstar.sources.deliveries import CsvDelivery, Delivery, ParquetDelivery
 from curbstar.sources.inputs import read_parquet
 from curbstar.star.store import DEFAULT_DATABASE, Star
 from curbstar.star.views import create_flat_view
@@ -36,79 +39,93 @@ REPORTS = {
 _ROWS_SHOWN = 100
 
 
-def initial_load(star: Star, options: Namespace) -> None:
+def audit(spark: SparkSession, options: Namespace) -> None:
+    """Account for every row of a delivery without loading it."""
+    with _delivery(options).opened(spark) as (tickets, fines, malformed):
+        if options.rejects:
+            deliveries.rejected_rows(tickets).write.parquet(options.rejects)
+        counts = deliveries.audit(tickets, fines, per=())
+        _deliver(counts.withColumn("malformed_records", F.lit(0 if malformed is None else malformed.count())), options)
+
+
+def initial_load(spark: SparkSession, options: Namespace) -> None:
     """Build the star from a first delivery, replacing whatever it held."""
-    load_initial(star, _delivery(options))
+    load_initial(_star(spark, options), _delivery(options))
 
 
-def incremental_load(star: Star, options: Namespace) -> None:
+def incremental_load(spark: SparkSession, options: Namespace) -> None:
     """Apply a later delivery. After a failure, run the same command again."""
-    load_incremental(star, _delivery(options), options.load_id, POLICIES[options.policy])
+    load_incremental(_star(spark, options), _delivery(options), options.load_id, POLICIES[options.policy])
 
 
-def stream_load(star: Star, options: Namespace) -> None:
+def stream_load(spark: SparkSession, options: Namespace) -> None:
     """Apply the numbered batches that arrive in a folder as Parquet files."""
-    batches = read_stream(star.spark, options.batches, schemas.TICKET_BATCHES)
-    job = load_continuously(batches, _prices(star, options), star, POLICIES[options.policy])
+    batches = read_stream(spark, options.batches, schemas.TICKET_BATCHES)
+    job = load_continuously(batches, _prices(spark, options), _star(spark, options), POLICIES[options.policy])
     if options.follow:
         job.follow(options.follow)
     else:
         job.catch_up()
 
 
-def compact(star: Star, options: Namespace) -> None:
+def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the months of the fact table that have too many files."""
-    _deliver(maintenance.compact(star, options.max_files), options)
+    _deliver(maintenance.compact(_star(spark, options), options.max_files), options)
 
 
-def reprice(star: Star, options: Namespace) -> None:
+def reprice(spark: SparkSession, options: Namespace) -> None:
     """Set the stored fines from a newer price list."""
-    _deliver(maintenance.reprice(star, _prices(star, options)), options)
+    _deliver(maintenance.reprice(_star(spark, options), _prices(spark, options)), options)
 
 
-def check(star: Star, options: Namespace) -> int:
+def check(spark: SparkSession, options: Namespace) -> int:
     """Look for repeated surrogate keys and orphaned facts, and exit with 1 if there are any."""
+    star = _star(spark, options)
     with cached(check_integrity(star.facts.read(), star.members())) as findings:
         _deliver(findings, options)
         return 0 if findings.where("repeated_keys + orphan_facts > 0").isEmpty() else 1
 
 
-def superseded(star: Star, options: Namespace) -> None:
-    """List the old versions and replaced partitions that a retention policy may remove."""
-    for table in star.tables:
+def superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the old versions and replaced files that a retention policy may remove."""
+    for table in _star(spark, options).tables:
         for folder in table.superseded():
             print(folder.path)
 
 
-def report(star: Star, options: Namespace) -> None:
+def report(spark: SparkSession, options: Namespace) -> None:
     """Report the stored tickets and their fines."""
-    _deliver(REPORTS[options.name](star), options)
+    _deliver(REPORTS[options.name](_star(spark, options)), options)
 
 
-def recovery(star: Star, options: Namespace) -> None:
+def recovery(spark: SparkSession, options: Namespace) -> None:
     """Report how much of each agency's fines has been recovered."""
-    ledger = read_parquet(star.spark, options.payments, schemas.PAYMENTS)
-    _deliver(stored.recovery_by_agency(star, ledger), options)
+    ledger = read_parquet(spark, options.payments, schemas.PAYMENTS)
+    _deliver(stored.recovery_by_agency(_star(spark, options), ledger), options)
 
 
-def sql(star: Star, options: Namespace) -> None:
-    """Run a query over the five tables and the view tickets_flat."""
-    star.refresh_names()
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a query over the five tables, the view tickets_flat and the table csv_rejects."""
+    star, before = _star(spark, options), spark.catalog.currentDatabase()
+    star.refresh_names([table for table in (*star.tables, csv_quarantine(star)) if table.exists()])
     create_flat_view(star)
-    before = star.spark.catalog.currentDatabase()
-    star.spark.catalog.setCurrentDatabase(star.database)
+    spark.catalog.setCurrentDatabase(star.database)
     try:
-        _deliver(star.spark.sql(options.query), options)
+        _deliver(spark.sql(options.query), options)
     finally:
-        star.spark.catalog.setCurrentDatabase(before)
+        spark.catalog.setCurrentDatabase(before)
+
+
+def _star(spark: SparkSession, options: Namespace) -> Star:
+    return Star(spark, options.star, options.database)
 
 
 def _delivery(options: Namespace) -> Delivery:
     return FORMATS[options.format](options.tickets, options.fines, options.true_clock)
 
 
-def _prices(star: Star, options: Namespace) -> DataFrame:
-    return FORMATS[options.format].read_prices(star.spark, options.fines)
+def _prices(spark: SparkSession, options: Namespace) -> DataFrame:
+    return FORMATS[options.format].read_prices(spark, options.fines)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -119,9 +136,9 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    place, prices, tickets, policy, output = (ArgumentParser(add_help=False) for _ in range(5))
-    place.add_argument("--star", required=True, help="the folder that holds the five tables")
-    place.add_argument("--database", default=DEFAULT_DATABASE, help="the database of their names (%(default)s)")
+    star, prices, tickets, policy, output = (ArgumentParser(add_help=False) for _ in range(5))
+    star.add_argument("--star", required=True, help="the folder that holds the five tables")
+    star.add_argument("--database", default=DEFAULT_DATABASE, help="the database of their names (%(default)s)")
     prices.add_argument("--fines", required=True, help="the price list; of several CSV files, the last by name counts")
     prices.add_argument("--format", choices=FORMATS, default="csv", help="of --tickets and --fines (%(default)s)")
     tickets.add_argument("--tickets", required=True, help="a ticket file, a folder of them, or a pattern")
@@ -132,28 +149,31 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="curbstar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[[Star, Namespace], int | None], *shared: ArgumentParser) -> ArgumentParser:
+    def command(run: Callable[[SparkSession, Namespace], int | None], *shared: ArgumentParser) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
-        own = commands.add_parser(name, parents=[place, *shared], help=run.__doc__, description=run.__doc__)
+        own = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
         return own
 
-    command(initial_load, tickets, prices)
-    command(incremental_load, tickets, prices, policy).add_argument(
+    command(audit, tickets, prices, output).add_argument(
+        "--rejects", help="a new folder for the tickets that cannot become facts, each with its reason"
+    )
+    command(initial_load, star, tickets, prices)
+    command(incremental_load, star, tickets, prices, policy).add_argument(
         "--load-id", required=True, help="the delivery's name; each name takes effect once"
     )
-    streaming = command(stream_load, prices, policy)
+    streaming = command(stream_load, star, prices, policy)
     streaming.add_argument("--batches", required=True, help="the folder in which the batches arrive")
     streaming.add_argument("--follow", type=int, metavar="SECONDS", help="keep running, and look this often")
-    command(compact, output).add_argument(
+    command(compact, star, output).add_argument(
         "--max-files", type=int, default=maintenance.MAX_FILES, help="in each month (%(default)s)"
     )
-    command(reprice, prices, output)
-    command(check, output)
-    command(superseded)
-    command(report, output).add_argument("name", choices=REPORTS)
-    command(recovery, output).add_argument("--payments", required=True, help="the payment ledger, as Parquet")
-    command(sql, output).add_argument("query")
+    command(reprice, star, prices, output)
+    command(check, star, output)
+    command(superseded, star)
+    command(report, star, output).add_argument("name", choices=REPORTS)
+    command(recovery, star, output).add_argument("--payments", required=True, help="the payment ledger, as Parquet")
+    command(sql, star, output).add_argument("query")
     return parser
 
 
@@ -162,4 +182,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("curbstar").setLevel(logging.INFO)
-    return options.run(Star(get_session(), options.star, options.database), options) or 0
+    return options.run(get_session(), options) or 0

@@ -41,6 +41,12 @@ def clock_time(event_time: Column, time: Column) -> Column:
     )
 
 
+def in_24_hour_form(time: Column) -> Column:
+    """A time's text with the hour of its clock time: ``0400P`` becomes ``1600P``. Invalid text stays."""
+    hour = F.hour(clock_time(parse_event_time(F.lit("01/01/1970"), time), time))
+    return F.coalesce(F.overlay(time, F.lpad(hour.cast("string"), 2, "0"), 1), time)
+
+
 def day_of(time: str) -> Column:
     """The calendar date of a wall-clock time."""
     return F.col(time).cast("date")

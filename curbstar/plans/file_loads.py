@@ -1,99 +1,30 @@
-"""The loads as a scheduler calls them: with the locations of the input files and of the star."""
+"""The loads as a scheduler calls them: with the locations of the input files and of the star.
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+Malformed CSV records go to the table ``csv_rejects`` beside the star's own.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from curbstar import schemas
 from curbstar.plans.fact_writes import FactPolicy, append_all
 from curbstar.plans.loads import BatchLoad, build_star, is_applied
-from curbstar.sources.fine_csv import newest_price_list
-from curbstar.sources.inputs import read_parquet
-from curbstar.sources.text_files import read_lines, read_small_files
-from curbstar.sources.ticket_csv import CSV_REJECTS, bad_records, good_records, parse_records
-from curbstar.star.staging import on_true_clock
+from curbstar.sources.deliveries import Delivery
+from curbstar.sources.ticket_csv import CSV_REJECTS
 from curbstar.star.store import Star
-from curbstar.storage.locations import Location
-from curbstar.storage.scratch import materialize, temporary_folder
 from curbstar.storage.tables import Table
 
 
-@dataclass(frozen=True)
-class Delivery(ABC):
-    """Ticket files, and the price list that applies to them.
-
-    With ``true_clock`` the A or P after a time is respected. Choose alike for all deliveries to one star.
-    """
-
-    tickets_path: str
-    fines_path: str
-    true_clock: bool = False
-
-    @staticmethod
-    @abstractmethod
-    def read_prices(spark: SparkSession, path: str) -> DataFrame:
-        """One ``fine_amount`` for each ``code``."""
-
-    @abstractmethod
-    def _read_tickets(self, star: Star, load_id: str | None, scratch: Location) -> DataFrame:
-        """The tickets under their declared schema."""
-
-    @contextmanager
-    def opened(self, star: Star, load_id: str | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The tickets and fines, for the length of the named load or else of an initial one."""
-        fines = self.read_prices(star.spark, self.fines_path)
-        with temporary_folder(star.spark) as scratch:
-            tickets = self._read_tickets(star, load_id, scratch)
-            yield on_true_clock(tickets) if self.true_clock else tickets, fines
-
-
-class ParquetDelivery(Delivery):
-    """Typed tickets and a typed price list."""
-
-    @staticmethod
-    def read_prices(spark: SparkSession, path: str) -> DataFrame:
-        """A code that is priced twice would double its tickets, so it is refused."""
-        fines = read_parquet(spark, path, schemas.FINES)
-        repeated = fines.groupBy("code").count().where("code IS NOT NULL AND count > 1").first()
-        if repeated:
-            raise ValueError(f"{path} lists code {repeated.code} more than once")
-        return fines
-
-    def _read_tickets(self, star: Star, load_id: str | None, scratch: Location) -> DataFrame:
-        return read_parquet(star.spark, self.tickets_path, schemas.TICKETS)
-
-
-class CsvDelivery(Delivery):
-    """Raw ticket CSV files, priced by the newest of some price list CSV files."""
-
-    @staticmethod
-    def read_prices(spark: SparkSession, path: str) -> DataFrame:
-        return newest_price_list(read_small_files(spark, path))
-
-    def _read_tickets(self, star: Star, load_id: str | None, scratch: Location) -> DataFrame:
-        """Malformed records go to the table ``csv_rejects`` beside the star's own.
-
-        The text is parsed once into Parquet, from which each of the five tables reads only its columns.
-        """
-        parsed = parse_records(read_lines(star.spark, self.tickets_path, scratch), scratch)
-        text_of_rejects = F.when(F.isnotnull("reason"), F.col("line"))
-        parsed = materialize(parsed.withColumn("line", text_of_rejects), scratch)
-        quarantine = Table(star.location, CSV_REJECTS)
-        if load_id is None:
-            quarantine.replace(bad_records(parsed))
-        else:
-            quarantine.append(bad_records(parsed), load_id)
-        return good_records(parsed).drop("line_id", "file_name")
+def csv_quarantine(star: Star) -> Table:
+    """The malformed records of all CSV deliveries since the star was built."""
+    return Table(star.location, CSV_REJECTS)
 
 
 def load_initial(star: Star, delivery: Delivery) -> None:
     """Build the star from the delivery's files, replacing whatever it held."""
-    with delivery.opened(star) as (tickets, fines):
+    quarantine = csv_quarantine(star)
+    with delivery.opened(star.spark) as (tickets, fines, malformed):
         build_star(star, tickets, fines)
+        if malformed is not None:
+            quarantine.replace(malformed)
+        elif quarantine.exists():
+            quarantine.replace(quarantine.read().limit(0))
 
 
 def load_incremental(star: Star, delivery: Delivery, load_id: str, policy: FactPolicy = append_all) -> None:
@@ -104,5 +35,7 @@ def load_incremental(star: Star, delivery: Delivery, load_id: str, policy: FactP
     if is_applied(star, load_id):
         star.refresh_names()
         return
-    with delivery.opened(star, load_id) as (tickets, fines):
+    with delivery.opened(star.spark) as (tickets, fines, malformed):
+        if malformed is not None:
+            csv_quarantine(star).append(malformed, load_id)
         BatchLoad(star, tickets, fines, load_id, policy).run()

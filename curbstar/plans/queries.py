@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from curbstar.functions.measures import total
 from curbstar.operators.stack import stack
 from curbstar.plans import fact_writes, maintenance
-from curbstar.plans.file_loads import CsvDelivery, ParquetDelivery, load_incremental, load_initial
+from curbstar.plans.file_loads import load_incremental, load_initial
 from curbstar.plans.loads import BatchLoad, build_star
 from curbstar.schemas import INT
+from curbstar.sources.deliveries import CsvDelivery, ParquetDelivery
 from curbstar.sources.fine_csv import newest_price_list
 from curbstar.sources.inputs import Inputs
 from curbstar.star.facts import FACTS

@@ -1,5 +1,7 @@
 """What each delivery brings and what a load makes of it. All functions take raw tickets with a ``batch_no``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,23 +37,23 @@ def rejected_rows(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("reason", _reject_reason()).where("reason IS NOT NULL").distinct()
 
 
-def audit(deliveries: DataFrame, fines: DataFrame) -> DataFrame:
-    """Account for every row of each delivery as a copy, untimed, short of a key, or loaded."""
+def audit(deliveries: DataFrame, fines: DataFrame, per: Sequence[str] = ("batch_no",)) -> DataFrame:
+    """Account for every row as a copy, untimed, short of a key, or loaded. ``per`` tells the deliveries apart."""
     outcome = (
         F.when(ticket_time().isNull(), "bad_time").when(all_filled(KEY_COLUMNS), "fact").otherwise("null_key")
     )
     distinct = (
         with_fingerprint(deliveries, TICKET_COLUMNS)
-        .groupBy("batch_no", "summons_number", *FINGERPRINT, "violation_code", outcome.alias("outcome"))
+        .groupBy(*per, "summons_number", *FINGERPRINT, "violation_code", outcome.alias("outcome"))
         .agg(F.count("*").alias("copies"))
     )
     is_fact, fine = F.col("outcome") == "fact", F.col("fine_amount")
     return (
         priced(distinct, fines)
-        .groupBy("batch_no")
+        .groupBy(*per)
         .agg(
-            F.sum("copies").alias("rows_read"),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
+            or_zero(F.sum("copies")).alias("rows_read"),
+            or_zero(F.sum(F.col("copies") - 1)).alias("repeated_rows"),
             F.count_if(F.col("outcome") == "bad_time").alias("bad_time_rows"),
             F.count_if(F.col("outcome") == "null_key").alias("null_key_rows"),
             F.count_if(is_fact).alias("fact_rows"),

@@ -4,6 +4,8 @@ All cameras share one issuer code, so one "officer" can have a large part of all
 therefore aggregates before it joins or opens a window.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,18 +22,22 @@ OFFICER = list(ISSUER.natural_key)
 _CHAIN_OF_COMMAND = ["issuing_agency", "issuer_command", "issuer_squad"]
 
 
-def by_officer(facts: DataFrame, issuers: DataFrame) -> DataFrame:
-    """Each officer's unit, tickets, fines and days of activity, ranked by tickets across the force."""
-    days = facts.groupBy(*OFFICER, day_of("event_time")).agg(
+def by_officer(facts: DataFrame, issuers: DataFrame, key: Sequence[str] = ISSUER.natural_key) -> DataFrame:
+    """Each officer's unit, tickets, fines and days of activity, ranked by tickets across the force.
+
+    ``key`` ties the facts to the issuers.
+    """
+    days = facts.groupBy(*key, day_of("event_time")).agg(
         *tickets_and_fines(), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
     )
-    activity = days.groupBy(*OFFICER).agg(
+    activity = days.groupBy(*key).agg(
         *summed_tickets_and_fines(),
         F.count("*").alias("active_days"),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
     )
-    officers = materialize(issuers.select(*OFFICER, *_CHAIN_OF_COMMAND).join(activity, OFFICER))
+    measures = activity.drop(*key).columns
+    officers = materialize(issuers.join(activity, list(key)).select(*OFFICER, *_CHAIN_OF_COMMAND, *measures))
     levels = total_before(officers.groupBy("tickets").count(), [F.desc("tickets")], "count", "ahead")
     ranks = levels.select("tickets", (F.col("ahead") + 1).alias("ticket_rank"))
     return lookup_join(officers, ranks, ["tickets"]).select(*officers.columns, "ticket_rank")

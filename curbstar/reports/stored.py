@@ -17,12 +17,12 @@ def by_time_of_year(star: Star) -> DataFrame:
 
 def by_officer(star: Star) -> DataFrame:
     """Tickets, fines and activity of each officer, ranked across the force."""
-    return officers.by_officer(star.ticket_facts([ISSUER, TIME]), star.dimensions[ISSUER].read())
+    return officers.by_officer(star.ticket_facts([TIME]), star.dimensions[ISSUER].read(), [ISSUER.surrogate_key])
 
 
 def by_vehicle_type(star: Star) -> DataFrame:
     """Tickets, vehicles and fines by body type."""
-    return vehicles.by_body_type(star.ticket_facts([VEHICLE]), star.dimensions[VEHICLE].read())
+    return vehicles.by_body_type(star.facts.read(), star.dimensions[VEHICLE].read(), [VEHICLE.surrogate_key])
 
 
 def by_violation(star: Star) -> DataFrame:

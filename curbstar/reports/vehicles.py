@@ -1,5 +1,7 @@
 """Which vehicles get the tickets. Facts are summed for each vehicle first, so fleet plates skew nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ from curbstar.storage.scratch import materialize
 PLATE = list(VEHICLE.natural_key)
 
 
-def by_body_type(facts: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Tickets, vehicles and fines for each body type, as the vehicle dimension records it."""
-    per_vehicle = facts.groupBy(*PLATE).agg(*tickets_and_fines()).join(vehicles, PLATE)
+def by_body_type(facts: DataFrame, vehicles: DataFrame, key: Sequence[str] = VEHICLE.natural_key) -> DataFrame:
+    """Tickets, vehicles and fines for each body type, as the vehicle dimension records it under ``key``."""
+    per_vehicle = facts.groupBy(*key).agg(*tickets_and_fines()).join(vehicles, list(key))
     tickets, fines = summed_tickets_and_fines()
     totals = per_vehicle.groupBy("vehicle_body_type").agg(tickets, F.count("*").alias("vehicles"), fines)
     compared = with_grand_total(totals, "tickets", "all_tickets")

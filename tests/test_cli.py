@@ -67,11 +67,19 @@ def loaded(spark, tmp_path_factory):
     return Console(spark, tmp_path_factory.mktemp("loaded")).seeded()
 
 
+def test_an_audit_accounts_for_every_record(spark, console, tmp_path):
+    counts, rejects = str(tmp_path / "counts"), str(tmp_path / "rejects")
+    assert main(["audit", *console.delivery(YEARLY), "--output", counts, "--rejects", rejects]) == 0
+    outcomes = ["malformed_records", "rows_read", "repeated_rows", "bad_time_rows", "fact_rows", "unpriced_facts"]
+    assert bag(spark.read.parquet(counts), *outcomes) == Counter([(1, 4, 1, 1, 2, 1)])
+    assert bag(spark.read.parquet(rejects), "summons_number", "reason") == Counter([(3, "bad_time")])
+
+
 def test_the_initial_load_stores_good_records_and_quarantines_bad_ones(spark, loaded):
     facts = loaded.result("sql", "SELECT summons_number, hour, fine_amount, unregistered_vehicle FROM tickets_flat")
     assert bag(facts) == Counter([(1, 4, 50, 0), (2, 9, None, None)])
-    rejects = spark.read.parquet(f"{loaded.star.location.path}/csv_rejects/*")
-    assert bag(rejects, "line_no", "reason", "line") == Counter([(6, "field_count", "4,cut short")])
+    rejects = loaded.result("sql", "SELECT line_no, reason, line FROM csv_rejects")
+    assert bag(rejects) == Counter([(6, "field_count", "4,cut short")])
     assert spark.catalog.currentDatabase() == "default"
 
 

@@ -1,16 +1,17 @@
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from curbstar.operators.numbering import fill_keys
 from curbstar.plans import dimension_queries as queries
 from curbstar.plans.dimension_loads import draft_dimension, merge_dimension
 from curbstar.sources.inputs import Inputs
 from curbstar.star.dimensions import DIMENSIONS, ISSUER, TIME, VEHICLE, VIOLATION
-from curbstar.star.staging import on_true_clock, timed
+from curbstar.star.staging import timed
 from curbstar.storage.tables import Table
-from tests.support import bag, final_plan, ticket, tickets, values
+from tests.support import bag, final_plan, lose_executors, ticket, tickets, values
 
 
 @pytest.mark.parametrize(
@@ -102,13 +103,6 @@ def test_the_latest_ticket_is_chosen_by_time_and_not_by_date_text(spark):
     assert values(by_date_text.members(timed(rows)), "vehicle_color") == ["OLD"]
 
 
-def test_times_on_the_true_clock_load_as_their_clock_times(spark, awkward):
-    rewritten = on_true_clock(Inputs(spark, awkward.folder).tickets())
-    expected = awkward.query("SELECT clock_time FROM deliveries WHERE batch_no = 0 AND clock_time IS NOT NULL")
-    assert bag(timed(rewritten), "event_time") == Counter(expected)
-    assert bag(on_true_clock(rewritten)) == bag(rewritten)
-
-
 def test_a_missing_description_counts_as_the_shortest(spark):
     rows = tickets(spark, *(ticket(1, violation_description=text) for text in ["", None, "long"]))
     assert values(VIOLATION.members(timed(rows)), "violation_description") == [None]
@@ -139,6 +133,18 @@ def test_appending_times_leaves_stored_files_alone(spark, home):
     assert all("/year=2022/" in path and path.endswith(".orc") for path in after)
 
 
+def test_keys_hold_when_executors_are_lost_between_counting_and_numbering(spark, awkward, monkeypatch):
+    undisturbed = bag(queries.merge_dim_vehicle(spark, awkward.folder))
+
+    def count_then_lose(*arguments):
+        keyed = fill_keys(*arguments)
+        lose_executors(spark)
+        return keyed
+
+    monkeypatch.setattr("curbstar.plans.dimension_loads.fill_keys", count_then_lose)
+    assert bag(queries.merge_dim_vehicle(spark, awkward.folder)) == undisturbed
+
+
 def test_a_failed_merge_leaves_the_dimension_intact(spark, home):
     table = Table(home, VEHICLE.table)
     before = bag(draft_dimension(table, VEHICLE, timed(tickets(spark, ticket(1)))).publish().read())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbstar.functions.text import clean_header, csv_fields, strict_integer, tidy
-from curbstar.functions.times import calendar_attributes, clock_time, parse_event_time
+from curbstar.functions.times import calendar_attributes, clock_time, in_24_hour_form, parse_event_time
 from curbstar.schemas import INT
 from tests.support import frame
 
@@ -45,6 +45,12 @@ def test_clock_time_applies_the_marker(spark):
     assert applied(spark, hour, expected) == expected
 
 
+def test_24_hour_form_changes_only_the_hour_of_valid_times(spark):
+    unchanged = ["1600P", "0015A", "1215P", "0400", "1260P", "43A", "", None]
+    expected = {"0400P": "1600P", "0400pm": "1600pm", "1215A": "0015A", **{time: time for time in unchanged}}
+    assert applied(spark, in_24_hour_form, expected) == expected
+
+
 def test_calendar_attributes_hold_on_a_day_that_the_time_zone_skipped(spark, configure):
     configure("spark.sql.session.timeZone", "Pacific/Apia")
     times = frame(spark, [(datetime(2011, 12, 30, 5, 0),), (datetime(2023, 1, 1, 0, 0),)], "at timestamp_ntz")

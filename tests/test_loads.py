@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from curbstar import schemas
 from curbstar.plans import fact_writes, maintenance, queries
-from curbstar.plans.file_loads import ParquetDelivery, load_initial
+from curbstar.plans.file_loads import load_initial
 from curbstar.plans.loads import BatchLoad, build_star
 from curbstar.quality.integrity import check_integrity
+from curbstar.sources.deliveries import ParquetDelivery
 from curbstar.sources.inputs import Inputs
 from curbstar.star.dimensions import ISSUER, VEHICLE
 from curbstar.star.views import create_flat_view

@@ -6,7 +6,7 @@ import pytest
 
 from curbstar import schemas
 from curbstar.plans.queries import seeded_star
-from curbstar.reports import estimates, officers, payments, periods, queries, vehicles
+from curbstar.reports import estimates, officers, payments, periods, queries, stored, vehicles
 from curbstar.sources.inputs import Inputs
 from curbstar.star.dimensions import ISSUER, VEHICLE
 from curbstar.star.staging import fact_rows, priced
@@ -50,12 +50,15 @@ def test_reports_on_a_stored_star_equal_those_on_raw_tickets(spark, awkward):
     inputs = Inputs(spark, awkward.folder)
     star = seeded_star(inputs)
     facts, members = star.ticket_facts(), star.members()
-    for spec, report in {
-        "tickets_by_time_of_year": periods.by_time_of_year(facts),
-        "tickets_by_officer": officers.by_officer(facts, members[ISSUER]),
-        "tickets_by_vehicle_type": vehicles.by_body_type(facts, members[VEHICLE]),
-        "recovery_by_issue_month": payments.recovery_curve(facts, inputs.payments()),
-    }.items():
+    for spec, report in [
+        ("tickets_by_time_of_year", periods.by_time_of_year(facts)),
+        ("tickets_by_time_of_year", stored.by_time_of_year(star)),
+        ("tickets_by_officer", officers.by_officer(facts, members[ISSUER])),
+        ("tickets_by_officer", stored.by_officer(star)),
+        ("tickets_by_vehicle_type", vehicles.by_body_type(facts, members[VEHICLE])),
+        ("tickets_by_vehicle_type", stored.by_vehicle_type(star)),
+        ("recovery_by_issue_month", payments.recovery_curve(facts, inputs.payments())),
+    ]:
         awkward.assert_meets_spec(report, "reports", spec)
 
 
