@@ -44,10 +44,12 @@ def score_new_bills(facts: DataFrame, payments: DataFrame, cutoff: datetime.date
     labelled = materialize(labelled_bills(facts, payments))
     is_old = F.col("issued") < start_of_day(cutoff)
     # Bills with equal features and outcome become one weighted row, so iterations never rescan the bills.
+    # Their order is fixed because it decides the last digits of the fit.
     examples = materialize(
         labelled.where(is_old)
         .groupBy(*_FEATURES, F.col("paid").cast("double").alias("label"))
         .agg(F.count("*").cast("double").alias("weight"))
+        .sortWithinPartitions(*_FEATURES, "label")
     )
     seen, paid = examples.agg(or_zero(F.sum("weight")), or_zero(F.sum(F.expr("weight * label")))).first()
     new = labelled.where(~is_old)

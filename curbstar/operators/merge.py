@@ -13,18 +13,25 @@ def _match(stored: DataFrame, offered: DataFrame, keys: Sequence[str], how: str)
     return left.alias("offered").join(right.alias("stored"), condition, how)
 
 
+def _differs(columns: Sequence[str]) -> str:
+    """SQL over a match: whether a row is offered that is new or differs in one of the columns."""
+    same = " AND ".join(f"stored.{name} <=> offered.{name}" for name in [*columns, "_here"])
+    return f"(offered._here IS NOT NULL AND NOT ({same}))"
+
+
 def unseen(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The offered rows whose key is not stored yet."""
     return _match(stored, offered, keys, "left_anti").drop("_here")
 
 
 def upsert(
-    stored: DataFrame, offered: DataFrame, keys: Sequence[str], keep: Collection[str] = ()
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], keep: Collection[str] = (), flag: str | None = None
 ) -> DataFrame:
     """Stored rows updated from the offer, plus the new ones. Rows that are not offered stay.
 
     An offered null overwrites. Columns in ``keep`` are set when a key is added and never after.
     Columns that the offer lacks, such as a surrogate key, stay as stored and are null in new rows.
+    ``flag`` names an extra column that marks the new and the changed rows.
     """
     offered_columns = offered.columns
 
@@ -34,7 +41,8 @@ def upsert(
         first, second = ("stored", "offered") if name in keep else ("offered", "stored")
         return f"if({first}._here, {first}.{name}, {second}.{name}) AS {name}"
 
-    return _match(stored, offered, keys, "full").selectExpr(*map(merged, stored.columns))
+    flags = [f"{_differs([name for name in offered_columns if name not in keep])} AS {flag}"] if flag else []
+    return _match(stored, offered, keys, "full").selectExpr(*map(merged, stored.columns), *flags)
 
 
 def supersede(stored: DataFrame, offered: DataFrame, keys: Sequence[str], keep: Collection[str] = ()) -> DataFrame:
@@ -57,8 +65,7 @@ def add_versions(history: DataFrame, offered: DataFrame, keys: Sequence[str], ba
     """
     columns = offered.columns
     before, after = (", ".join(f"{side}.{name}" for name in columns) for side in ("stored", "offered"))
-    differs = " OR ".join(f"NOT stored.{name} <=> offered.{name}" for name in [*columns, "_here"])
-    changed = f"offered._here AND ({differs})"
+    changed = _differs(columns)
     old = f"struct({before}, version_no, from_batch, if({changed}, {batch_no:d}, NULL) AS to_batch)"
     new = (
         f"struct({after}, coalesce(version_no, 0) + 1 AS version_no, "

@@ -38,7 +38,7 @@ def merge_dimension(table: Table, dimension: Dimension, timed: DataFrame) -> ran
     """Merge a batch into the stored dimension, and return the surrogate keys of the members it added.
 
     Known members keep their key and take the batch's attributes; absent members stay. So stored facts
-    keep their meaning, and merging the same batch again changes nothing.
+    keep their meaning, and merging the same batch again writes nothing.
     """
     stored, offered = table.read(), dimension.members(timed)
     if dimension.append_only:
@@ -47,8 +47,10 @@ def merge_dimension(table: Table, dimension: Dimension, timed: DataFrame) -> ran
             if keyed.added:
                 table.append(keyed.rows)
     else:
-        with _keyed(upsert(stored, offered, dimension.natural_key, dimension.fixed), dimension) as keyed:
-            table.replace(keyed.rows)
+        merged = upsert(stored, offered, dimension.natural_key, dimension.fixed, flag="changed")
+        with _keyed(merged, dimension) as keyed:
+            if keyed.added or not merged.where("changed").isEmpty():
+                table.replace(keyed.rows)
     return range(keyed.last_key - keyed.added + 1, keyed.last_key + 1)
 
 

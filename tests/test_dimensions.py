@@ -133,6 +133,15 @@ def test_appending_times_leaves_stored_files_alone(spark, home):
     assert all("/year=2022/" in path and path.endswith(".orc") for path in after)
 
 
+def test_a_dimension_is_rewritten_only_if_the_batch_changes_it(spark, home):
+    table = Table(home, ISSUER.table)
+    seeded = draft_dimension(table, ISSUER, timed(tickets(spark, ticket(1, issuer_squad="A")))).publish()
+    merge_dimension(table, ISSUER, timed(tickets(spark, ticket(2, issuer_squad="A", issuing_agency="TRF"))))
+    assert table.current().folder.path == seeded.folder.path
+    merge_dimension(table, ISSUER, timed(tickets(spark, ticket(3))))
+    assert values(table.read(), "issuer_squad") == [None]
+
+
 def test_keys_hold_when_executors_are_lost_between_counting_and_numbering(spark, awkward, monkeypatch):
     undisturbed = bag(queries.merge_dim_vehicle(spark, awkward.folder))
 
