@@ -21,11 +21,9 @@ MIN_MEMBERS_PER_FILE = 100_000
 
 @contextmanager
 def _keyed(members: DataFrame, dimension: Dimension, after: int = 0) -> Iterator[Keyed]:
-    """The members, each with a surrogate key, in no more partitions than their number warrants."""
+    """The members, each with a surrogate key. They are computed once, though counted before they are numbered."""
     with cached(members):
-        keyed = fill_keys(members, dimension.natural_key, dimension.surrogate_key, after, dimension.key_slices())
-        files = 1 + (keyed.last_key - after) // MIN_MEMBERS_PER_FILE
-        yield keyed._replace(rows=keyed.rows.coalesce(files))
+        yield fill_keys(members, dimension.natural_key, dimension.surrogate_key, after, dimension.key_slices())
 
 
 def draft_dimension(table: Table, dimension: Dimension, timed: DataFrame) -> Version:
@@ -50,7 +48,8 @@ def merge_dimension(table: Table, dimension: Dimension, timed: DataFrame) -> ran
         merged = upsert(stored, offered, dimension.natural_key, dimension.fixed, flag="changed")
         with _keyed(merged, dimension) as keyed:
             if keyed.added or not merged.where("changed").isEmpty():
-                table.replace(keyed.rows)
+                # Cached rows keep one partition for each shuffle task, however few they are.
+                table.replace(keyed.rows.coalesce(1 + keyed.last_key // MIN_MEMBERS_PER_FILE))
     return range(keyed.last_key - keyed.added + 1, keyed.last_key + 1)
 
 
@@ -78,7 +77,7 @@ def history_spec(dimension: Dimension) -> TableSpec:
 
 
 def update_history(table: Table, dimension: Dimension, timed: DataFrame, batch_no: int) -> None:
-    """Record a new version of each member whose attributes the batch changes. Safe to repeat."""
+    """Record a new version of each member whose attributes the batch changes. The last batch may be repeated."""
     offered = dimension.members(timed)
     history = table.read() if table.exists() else conform(offered.limit(0), table.spec.schema)
     table.replace(add_versions(history, offered, dimension.natural_key, batch_no))

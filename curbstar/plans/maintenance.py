@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.functions.measures import total
-from curbstar.operators.joins import lookup_join
+from curbstar.operators.joins import fits_broadcast, lookup_join
 from curbstar.star.dimensions import VIOLATION
 from curbstar.star.facts import FACT_IDENTITY, FACTS
 from curbstar.star.staging import priced
@@ -92,7 +92,8 @@ def reprice(star: Star, fines: DataFrame) -> DataFrame:
     months = effect.where("changed_rows > 0").select(*_MONTH).collect()
     if months:
         updated = with_new_fine(star.facts.read_partitions(months)).withColumn("fine_amount", F.col("new_fine"))
-        star.facts.replace_partitions(updated, months)
+        # After a broadcast join the facts still lie by month, and need no shuffle.
+        star.facts.replace_partitions(updated, months, rebalance=not fits_broadcast(prices))
         star.refresh_names([star.facts])
     after = star.facts.read().groupBy(*_MONTH)
     totals = after.agg(F.count("*").alias("fact_rows"), total("fine_amount").alias("new_total"))

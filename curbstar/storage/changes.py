@@ -33,22 +33,28 @@ class ChangeLog:
         self.finish_pending()
         return (self._changes / change_id / "applied.json").exists()
 
-    def apply(self, change_id: str, write: Callable[[Location], None], replacing: Collection[str] | None) -> None:
+    def apply(
+        self,
+        change_id: str,
+        write: Callable[[Location], None],
+        partitions: Collection[str] | None = (),
+        files: Collection[str] = (),
+    ) -> None:
         """Move in the files that ``write`` produces, unless the change has taken effect before.
 
-        ``replacing`` names the partitions whose present files go; ``None`` means those that get new files.
+        They replace ``files`` and all that lies in ``partitions``, where ``None`` means those that get new files.
         """
         if self.contains(change_id):
             return
         staged = self._changes / change_id / f"attempt-{uuid.uuid4().hex}"
         write(staged)
-        partitions = [""]
+        written = [""]
         for _ in range(self._depth):
-            partitions = _entries(staged, partitions)
+            written = _entries(staged, written)
         note = {
             "attempt": staged.name,
-            "incoming": _entries(staged, partitions),
-            "outgoing": _entries(self._folder, partitions if replacing is None else replacing),
+            "incoming": _entries(staged, written),
+            "outgoing": [*files, *_entries(self._folder, written if partitions is None else partitions)],
         }
         draft = staged / "_note.json"
         draft.write_text(json.dumps(note))

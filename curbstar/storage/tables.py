@@ -10,8 +10,10 @@ import re
 import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbstar.operators.conform import conform
@@ -34,16 +36,22 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
 
     def folder_of(self, partition: Partition) -> str:
+        """The partition's path within the table, such as ``year=2023/month=7``."""
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
 
-    def write(self, rows: DataFrame, folder: Location, rebalance: bool = True) -> None:
-        """Write rows to a new folder, binding their columns by name.
+    def file_of_row(self) -> Column:
+        """The path within the table of the file from which a row is read."""
+        return F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by))
 
-        Rebalancing gives small partitions one file and spreads a large one over as many tasks as it needs.
-        """
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out so that a small partition gets one file, and a large one as many tasks as it needs."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def write(self, rows: DataFrame, folder: Location, rebalance: bool = True) -> None:
+        """Write rows to a new folder, binding their columns by name."""
         rows = conform(rows, self.schema)
-        if rebalance and self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        if rebalance:
+            rows = self.rebalanced(rows)
         rows.write.format(self.file_format).partitionBy(*self.partition_by).save(folder.path)
 
 
@@ -59,17 +67,19 @@ class Version:
         return ChangeLog(self.folder, len(self.spec.partition_by))
 
     def is_published(self) -> bool:
+        """Whether the version is complete and meant to be read."""
         return (self.folder / _PUBLISHED).exists()
 
     def publish(self) -> Version:
+        """Make this the table's current version."""
         (self.folder / _PUBLISHED).write_text()
         return self
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later appends and later versions do not show in the result."""
+    def read(self, paths: Collection[str] = ("",)) -> DataFrame:
+        """The rows stored now, by default all. Later appends and later versions do not show in the result."""
         self.changes.finish_pending()
         reader = self.folder.spark.read.format(self.spec.file_format).schema(self.spec.schema)
-        return reader.load(self.folder.path)
+        return reader.load([(self.folder / path).path for path in paths], basePath=self.folder.path)
 
 
 class Table:
@@ -82,6 +92,7 @@ class Table:
         self._own_versions: list[Version] = []
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return any(version.is_published() for version in self._versions())
 
     def current(self) -> Version:
@@ -92,8 +103,13 @@ class Table:
         raise FileNotFoundError(f"no table has been stored at {self.location.path}")
 
     def read(self) -> DataFrame:
+        """The rows of the current version."""
         return self.current().read()
 
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of the given files, named as by ``TableSpec.file_of_row``."""
+        return self.current().read(files)
+
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of the given partitions; the others are not scanned."""
         values = ", ".join(f"({', '.join(f'{value:d}' for value in partition)})" for partition in partitions)
@@ -124,19 +140,21 @@ class Table:
         """Empty the given partitions, by default those that the rows fall in, and add the rows."""
         if partitions is None and not self.spec.partition_by:
             raise ValueError(f"{self.spec.name} has no partitions; replace the whole table")
+        folders = None if partitions is None else [self.spec.folder_of(partition) for partition in partitions]
         version = self.current() if self.exists() else self.replace(rows.limit(0))
-        version.changes.apply(
-            change_id or uuid.uuid4().hex,
-            lambda folder: self.spec.write(rows, folder, rebalance),
-            None if partitions is None else [self.spec.folder_of(partition) for partition in partitions],
-        )
+        write = partial(self.spec.write, rows, rebalance=rebalance)
+        version.changes.apply(change_id or uuid.uuid4().hex, write, partitions=folders)
+
+    def replace_files(self, rows: DataFrame, files: Collection[str], change_id: str) -> None:
+        """Replace the given files by the rows, which are written from the tasks in which they lie."""
+        self.current().changes.apply(change_id, partial(self.spec.write, rows, rebalance=False), files=files)
 
     def has_change(self, change_id: str) -> bool:
         """Whether the named change has taken effect since the table was last replaced."""
         return self.current().changes.contains(change_id)
 
     def superseded(self) -> list[Location]:
-        """Older versions and replaced partitions: the folders that a retention policy may remove."""
+        """Older versions and replaced files: the folders that a retention policy may remove."""
         current = self.current()
         older = [version.folder for version in self._versions() if version.folder.name < current.folder.name]
         return older + current.changes.set_aside()

@@ -1,8 +1,8 @@
 """The streaming jobs. Each takes streams and the place for its output and checkpoint."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,13 +102,18 @@ def match_payments(tickets: DataFrame, payments: DataFrame, home: Location, with
 
 
 def load_continuously(batches: DataFrame, fines: DataFrame, star: Star, policy: FactPolicy = append_all) -> StreamJob:
-    """Apply each arriving delivery to the stored star exactly once, by ascending ``batch_no``."""
+    """Apply each arriving delivery to the stored star exactly once, by ascending ``batch_no``.
+
+    Should a delivery's files straggle in, each later part is a load too, less the rows that the earlier
+    parts had. Rows without a ``batch_no`` are a delivery of their own each time.
+    """
     landing = land(batches, star.location / "arrivals", ("batch_no",))
 
     def apply_landed() -> None:
-        for load_id, tickets in _landed_loads(landing.result()):
-            if not star.facts.has_change(load_id):
-                BatchLoad(star, tickets(), fines, load_id, policy).run()
+        landed = landing.result()
+        for part in _landed_parts(landed):
+            if not star.facts.has_change(part.load_id):
+                BatchLoad(star, part.tickets(landed), fines, part.load_id, policy).run()
         star.refresh_names()
         for table in star.dimensions.values():
             table.discard_own_versions()
@@ -116,23 +121,29 @@ def load_continuously(batches: DataFrame, fines: DataFrame, star: Star, policy:
     return replace(landing, after_commit=apply_landed, result=star.fact_listing)
 
 
-def _landed_loads(landed: DataFrame) -> Iterator[tuple[str, Callable[[], DataFrame]]]:
-    """The name of each load in order of arrival, and a way to get its tickets.
+class _Part(NamedTuple):
+    """What one trigger has landed of one delivery."""
 
-    Should a delivery's files straggle in, each later part is a load too, less the rows that the earlier
-    parts had. Rows without a ``batch_no`` are a delivery of their own each time.
-    """
+    batch_no: int | None
+    arrival: int
+    straggling: bool
+
+    @property
+    def load_id(self) -> str:
+        if self.batch_no is None:
+            return f"arrival-{self.arrival}"
+        return f"batch-{self.batch_no}-{self.arrival}" if self.straggling else f"batch-{self.batch_no}"
+
+    def tickets(self, landed: DataFrame) -> DataFrame:
+        delivery = landed.where(F.col("batch_no").eqNullSafe(self.batch_no)).drop("batch_no")
+        own = delivery.where(F.col(ARRIVAL) == self.arrival).drop(ARRIVAL)
+        if not self.straggling:
+            return own
+        return own.distinct().subtract(delivery.where(F.col(ARRIVAL) < self.arrival).drop(ARRIVAL).distinct())
 
-    def tickets(batch_no: int | None, arrival: int, straggling: bool) -> DataFrame:
-        delivery = landed.where(F.col("batch_no").eqNullSafe(batch_no)).drop("batch_no")
-        part = delivery.where(F.col(ARRIVAL) == arrival).drop(ARRIVAL)
-        if not straggling:
-            return part
-        return part.distinct().subtract(delivery.where(F.col(ARRIVAL) < arrival).drop(ARRIVAL).distinct())
 
+def _landed_parts(landed: DataFrame) -> Iterator[_Part]:
     started = set()
     for arrival, batch_no in landed.select(ARRIVAL, "batch_no").distinct().sort(ARRIVAL, "batch_no").collect():
-        straggling = batch_no is not None and batch_no in started
+        yield _Part(batch_no, arrival, straggling=batch_no is not None and batch_no in started)
         started.add(batch_no)
-        delivery = f"arrival-{arrival}" if batch_no is None else f"batch-{batch_no}"
-        yield f"{delivery}-{arrival}" if straggling else delivery, partial(tickets, batch_no, arrival, straggling)

@@ -102,6 +102,19 @@ def test_policy_spares_other_months_and_ignores_a_repeated_delivery(spark, star,
     assert contents(star) == before
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_an_upsert_rewrites_only_the_files_that_lose_a_fact(spark, star, fines, configure, threshold):
+    build_star(star, tickets(spark, ticket(1), ticket(2)), fines)
+    first = files_of_month(star, 7)
+    BatchLoad(star, tickets(spark, ticket(3), ticket(4)), fines, "new", fact_writes.upsert_by_summons).run()
+    both = files_of_month(star, 7)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    BatchLoad(star, tickets(spark, ticket(3, issue_date=AUGUST)), fines, "fix", fact_writes.upsert_by_summons).run()
+    assert bag(star.facts.read(), "summons_number", "month") == Counter([(1, 7), (2, 7), (3, 8), (4, 7)])
+    assert files_of_month(star, 7) & both == first != both
+
+
 def test_named_tables_have_the_members_before_the_facts_arrive(spark, star, fines):
     build_star(star, tickets(spark, ticket(1)), fines)
     view = create_flat_view(star)
