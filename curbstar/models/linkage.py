@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstar.operators.components import connected_components
-from curbstar.operators.joins import lookup_join
+from curbstar.operators.joins import distinct_lookup, lookup_join
 from curbstar.star.dimensions import VEHICLE
 from curbstar.star.staging import all_filled
 from curbstar.storage.scratch import materialize
@@ -50,12 +50,12 @@ def zones(tickets: DataFrame) -> DataFrame:
     components = connected_components(links)
 
     def with_zone(rows: DataFrame) -> DataFrame:
-        found = lookup_join(rows, components, ["node"], "left")
+        found = distinct_lookup(rows, components, ["node"], "left")
         return found.withColumn("zone_code", F.coalesce("component", "node"))
 
     ticketed = with_zone(anchored.select("summons_number", "node")).groupBy("zone_code")
     volumes = materialize(ticketed.agg(F.count_distinct("summons_number").alias("zone_tickets")))
-    zoned = with_zone(links.select(F.col("street_code").alias("node")).distinct())
+    zoned = with_zone(links.select(F.col("street_code").alias("node")))
     return lookup_join(zoned, volumes, ["zone_code"]).select(
         F.col("node").alias("street_code"),
         "zone_code",

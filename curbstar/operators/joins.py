@@ -39,6 +39,18 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how, key_source, spread_by)
 
 
+def distinct_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """The distinct rows of :func:`lookup_join`, for rows of which any number may be copies of one.
+
+    No salt can part copies, so they are dropped before a shuffle join.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how).distinct()
+    if set(rows.columns) == set(keys):
+        return rows.distinct().join(lookup, list(keys), how)
+    return salted_join(rows.distinct(), lookup, keys, how, key_source=rows)
+
+
 def fits_broadcast(stored: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether the files behind the rows are within ``max_bytes``, by default the session's broadcast threshold."""
     spark, files = stored.sparkSession, stored.inputFiles()

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from curbstar.operators.joins import fits_broadcast, lookup_join
+from curbstar.operators.joins import distinct_lookup, fits_broadcast, lookup_join
 from curbstar.schemas import SUMMONS
 from curbstar.storage.locations import Location
 from curbstar.storage.scratch import materialize, temporary_folder
@@ -62,5 +62,4 @@ def _already_stored(table: Table, facts: BatchFacts, columns: Sequence[Column |
     The numbers of a usual batch can be broadcast, and then the fact table is not shuffled.
     """
     numbers = materialize(facts.numbers.distinct(), scratch)
-    matches = lookup_join(table.read().select(*columns), numbers, [SUMMONS], "left_semi")
-    return materialize(matches.distinct(), scratch)
+    return materialize(distinct_lookup(table.read().select(*columns), numbers, [SUMMONS], "left_semi"), scratch)

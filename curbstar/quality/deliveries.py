@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from curbstar.functions.measures import or_zero, total
 from curbstar.functions.times import calendar_attributes, is_real_date
 from curbstar.operators.copies import FINGERPRINT, with_fingerprint
-from curbstar.operators.joins import lookup_join
+from curbstar.operators.joins import distinct_lookup
 from curbstar.operators.ranking import best_per_key
 from curbstar.operators.stack import stack
-from curbstar.schemas import INT, TEXT, TICKET_COLUMNS, TICKETS, schema_of
+from curbstar.schemas import INT, SUMMONS, TEXT, TICKET_COLUMNS, TICKETS, schema_of
 from curbstar.sources.inputs import INITIAL_BATCH
 from curbstar.star.dimensions import DIMENSIONS, KEY_COLUMNS, LATEST_TICKET, TICKET_DIMENSIONS, Dimension
 from curbstar.star.staging import all_filled, fact_rows, priced, ticket_time, timed, without_copies
@@ -44,7 +44,7 @@ def audit(deliveries: DataFrame, fines: DataFrame, per: Sequence[str] = ("batch_
     )
     distinct = (
         with_fingerprint(deliveries, TICKET_COLUMNS)
-        .groupBy(*per, "summons_number", *FINGERPRINT, "violation_code", outcome.alias("outcome"))
+        .groupBy(*per, SUMMONS, *FINGERPRINT, "violation_code", outcome.alias("outcome"))
         .agg(F.count("*").alias("copies"))
     )
     is_fact, fine = F.col("outcome") == "fact", F.col("fine_amount")
@@ -70,29 +70,31 @@ def repeated_summonses(deliveries: DataFrame) -> DataFrame:
     Fingerprints settle the many plain copies; only numbers with several versions are compared column by
     column.
     """
+    high, low = FINGERPRINT
     repeated = materialize(
         with_fingerprint(deliveries, TICKET_COLUMNS)
-        .groupBy("summons_number")
+        .groupBy(SUMMONS)
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct(*FINGERPRINT).alias("versions"),
             F.count_distinct("batch_no").alias("deliveries"),
             F.min("batch_no").alias("first_batch"),
             F.max("batch_no").alias("last_batch"),
+            ((F.min(high) != F.max(high)) | (F.min(low) != F.max(low))).alias("disputed"),
         )
         .where("row_count > 1")
     )
-    disputed = materialize(repeated.where("versions > 1").select("summons_number"))
+    disputed = materialize(repeated.where("disputed").select(SUMMONS))
     changed = ", ".join(
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
         for name in TICKET_COLUMNS
     )
     changes = (
-        lookup_join(deliveries, disputed, ["summons_number"], "left_semi")
-        .groupBy("summons_number")
-        .agg(F.expr(f"concat_ws(',', {changed}) AS changed_columns"))
+        distinct_lookup(deliveries.drop("batch_no"), disputed, [SUMMONS], "left_semi")
+        .groupBy(SUMMONS)
+        .agg(F.count("*").alias("versions"), F.expr(f"concat_ws(',', {changed}) AS changed_columns"))
     )
-    return repeated.join(changes, "summons_number", "left").fillna({"changed_columns": ""})
+    report = repeated.join(changes, SUMMONS, "left").fillna({"versions": 1, "changed_columns": ""})
+    return report.select(SUMMONS, "row_count", "versions", "deliveries", "first_batch", "last_batch", "changed_columns")
 
 
 def price_coverage(deliveries: DataFrame, fines: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def key_matches(deliveries: DataFrame) -> DataFrame:
 
 def latest_tickets(deliveries: DataFrame) -> DataFrame:
     """Each delivery's high-water mark: its latest ticket, with the calendar attributes of its time."""
-    latest = best_per_key(timed(deliveries), ["batch_no"], LATEST_TICKET, ["summons_number", "event_time"])
+    latest = best_per_key(timed(deliveries), ["batch_no"], LATEST_TICKET, [SUMMONS, "event_time"])
     return latest.withColumns(calendar_attributes("event_time"))
 
 
@@ -159,8 +161,8 @@ def late_tickets(deliveries: DataFrame) -> DataFrame:
     """Each later batch's facts by month: sent before, late for a month that is loaded already, or fresh."""
     month = ["year", "month"]
     # Grouping first leaves a summons one row for each delivery and month, which bounds its window.
-    sendings = fact_rows(deliveries, per=["batch_no"]).groupBy("summons_number", "batch_no", *month).count()
-    is_known = F.col("batch_no") > F.min("batch_no").over(Window.partitionBy("summons_number"))
+    sendings = fact_rows(deliveries, per=["batch_no"]).groupBy(SUMMONS, "batch_no", *month).count()
+    is_known = F.col("batch_no") > F.min("batch_no").over(Window.partitionBy(SUMMONS))
     months = (
         sendings.withColumn("known", F.when(is_known, F.col("count")).otherwise(0))
         .groupBy("batch_no", *month)

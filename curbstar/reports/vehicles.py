@@ -14,6 +14,7 @@ from curbstar.star.dimensions import ISSUER, VEHICLE
 from curbstar.storage.scratch import materialize
 
 PLATE = list(VEHICLE.natural_key)
+_TICKET_IDENTITY = ["summons_number", "event_time", *PLATE]
 
 
 def by_body_type(facts: DataFrame, vehicles: DataFrame, key: Sequence[str] = VEHICLE.natural_key) -> DataFrame:
@@ -32,10 +33,9 @@ def dashboard_cube(facts: DataFrame, vehicles: DataFrame, issuers: DataFrame) ->
     is marked to stand for it in each subset, and the cube only adds up the marks.
     """
     agencies = materialize(issuers.select(*ISSUER.natural_key, "issuing_agency"))
-    narrow = facts.select(*PLATE, *ISSUER.natural_key, F.quarter("event_time").alias("quarter"), "fine_amount")
     cells = (
-        lookup_join(narrow, agencies, ISSUER.natural_key)
-        .groupBy(*PLATE, "quarter", "issuing_agency")
+        lookup_join(facts.drop("issuing_agency"), agencies, ISSUER.natural_key, spread_by=_TICKET_IDENTITY)
+        .groupBy(*PLATE, F.quarter("event_time").alias("quarter"), "issuing_agency")
         .agg(*tickets_and_fines())
         .join(vehicles, PLATE)
     )

@@ -12,6 +12,7 @@ from curbstar.quality.integrity import check_integrity
 from curbstar.sources.deliveries import ParquetDelivery
 from curbstar.sources.inputs import Inputs
 from curbstar.star.dimensions import ISSUER, VEHICLE
+from curbstar.star.facts import build_facts
 from curbstar.star.views import create_flat_view
 from tests.support import PRICES, bag, final_plan, frame, ticket, tickets, values, write_parquet
 
@@ -66,6 +67,16 @@ def test_the_fact_table_keeps_the_details_of_each_ticket(spark, awkward):
     awkward.assert_meets_spec(details, "plans", "fact_details")
 
 
+def test_facts_are_built_with_one_time_parse_and_one_narrow_shuffle(spark, sample, configure):
+    configure("spark.sql.debug.maxToStringFields", "200")
+    inputs = Inputs(spark, sample.folder)
+    plan = final_plan(build_facts(inputs.tickets(), inputs.fines(), queries.seeded_star(inputs).members()))
+    (shuffle,) = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "vehicle_make" not in shuffle
+    assert plan.count("BroadcastHashJoin") == 5
+    assert plan.count("RLIKE(issue_date") == 1
+
+
 def test_a_merge_keeps_keys_and_agency_and_an_old_load_is_not_applied_again(spark, star, fines):
     build_star(star, tickets(spark, ticket(1, plate_id="ABSENT"), ticket(2, issuing_agency="POL")), fines)
     keys = bag(star.dimensions[VEHICLE].read(), "plate_id", "vehicle_sk")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbstar.operators.components import connected_components
 from curbstar.operators.conform import conform
 from curbstar.operators.copies import drop_copies
-from curbstar.operators.joins import fits_broadcast, lookup_join, salted_join
+from curbstar.operators.joins import distinct_lookup, fits_broadcast, lookup_join, salted_join
 from curbstar.operators.merge import add_versions, unseen, upsert
 from curbstar.operators.numbering import fill_keys, number_in_order, total_before
 from curbstar.operators.ranking import best_per_key, top_per_group
@@ -112,6 +112,16 @@ def test_salted_join_spreads_a_hot_key(spark, many_tasks, hot_key):
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1400
 
 
+@pytest.mark.parametrize("columns", [["key"], ["key", "note"]])
+def test_distinct_lookup_sends_no_copies_into_the_join(spark, many_tasks, columns):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 4, id) AS key", "id % 2 AS note").select(columns)
+    lookup = spark.range(0, 900, 4).toDF("key")
+    found = distinct_lookup(rows, lookup, ["key"], "left_semi")
+    assert bag(found) == bag(rows.join(lookup, "key").distinct())
+    plan = final_plan(found)
+    assert plan.index("SortMergeJoin") < plan.index("HashAggregate")
+
+
 def test_only_stored_rows_within_the_threshold_are_broadcast(spark, configure, home):
     rows = spark.range(1000)
     stored = materialize(rows, home)
