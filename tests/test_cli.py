@@ -115,7 +115,8 @@ def test_a_load_takes_effect_once_and_is_then_compacted_and_repriced(console, ca
     assert console.run("superseded") == 0
     folders = [line.removeprefix(f"{console.star.location.path}/") for line in capsys.readouterr().out.splitlines()]
     tables = Counter(folder.partition("/")[0] for folder in folders)
-    assert tables == {"dim_vehicle": 1, "dim_violation": 1, "dim_issuer": 1, "fact_tickets": 2}
+    # The batch changes no violation and no issuer, so those tables are not rewritten.
+    assert tables == {"dim_vehicle": 1, "fact_tickets": 2}
 
 
 def test_arrived_batches_are_loaded_by_the_chosen_policy(console):
