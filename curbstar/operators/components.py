@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.operators.joins import lookup_join
+from curbstar.storage.locations import Location
 from curbstar.storage.scratch import materialize, temporary_folder
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, within: Location | None = None) -> DataFrame:
     """For each ``node`` that is linked to another: its ``component``'s smallest node, and its ``size``.
 
     ``links`` has two columns of one orderable type, without nulls. Direction and repeats do not matter.
-    The result is stored, so it can serve as the lookup side of a join.
+    The result is stored, in ``within`` if given, so it can serve as the lookup side of a join.
     """
     with temporary_folder(links.sparkSession) as scratch:
         edges = materialize(_simplified(links.toDF("a", "b")), scratch)
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         while renamings:
             labels = materialize(_renamed(renamings.pop(), "leader", labels), scratch)
         summaries = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-        return materialize(lookup_join(labels, materialize(summaries, scratch), ["leader"]).drop("leader"))
+        return materialize(lookup_join(labels, materialize(summaries, scratch), ["leader"]).drop("leader"), within)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -65,14 +65,17 @@ class Location:
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_text(self, text: str = "") -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file; an existing one is never overwritten."""
         stream = self.file_system.create(self.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:
