@@ -1,5 +1,7 @@
 """Reading corpus tables, and carrying decisions about documents back to their rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,17 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.struct("*").alias("row"))
 
 
+def with_fields(rows: DataFrame, result: Column) -> DataFrame:
+    """The rows with the fields of the struct ``result`` as columns, which replace any of the same name."""
+    return unpacked(rows.select(F.struct("*").alias("row"), result.alias("result")).select("row", "result.*"))
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """The fields of the struct ``row``, with the other columns added to them or in their place."""
+    row = reduce(lambda row, name: row.withField(name, F.col(name)), rows.drop("row").columns, F.col("row"))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def join_by_key(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join :func:`keyed` documents to a narrow table with ``KEY``, without sorting the texts."""
     return keyed(docs).join(decisions.hint("shuffle_hash"), KEY, how)
@@ -41,6 +54,21 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return join_by_key(docs, keys.select(KEY).distinct(), "left_anti").select("row.*")
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
+    """All rows whose ``columns`` occur in ``wanted``, and some others, found without a shuffle of ``rows``.
+
+    This is a Bloom filter of at most 2**20 words, however many rows are wanted; more of them only let more through.
+    """
+    scatter = F.xxhash64(*columns)
+    word = F.shiftrightunsigned(scatter, 44).alias("filter_word")
+    positions = (F.shiftright(scatter, by).bitwiseAND(63).cast("int") for by in (0, 6))
+    first, second = (F.call_function("shiftleft", F.expr("1L"), position) for position in positions)
+    bits = first.bitwiseOR(second)
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "filter_word")
+    return probed.where(F.col("filter_bits").bitwiseAND(bits) == bits).select(rows.columns)
+
+
 def held_out(folds: int) -> Column:
     """Whether the document is in the one of ``folds`` parts that models must not learn from, or has no id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))

@@ -1,14 +1,29 @@
 """The corpus operators as jobs over a folder of Parquet tables: ``documents``, ``benchmark`` and ``pages``."""
 
 import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from curbstar.llm import bpe, html_text, simhash
-from curbstar.llm.corpus import read_table
-from curbstar.llm.vocabularies import ByteRanks
+from curbstar.llm import bpe, chat, decontamination, html_text, language_id, line_dedup, lm_scoring, quality, simhash
+from curbstar.llm.corpus import held_out, read_table
+from curbstar.llm.lattice import UnigramModel
+from curbstar.llm.vocabularies import ByteRanks, PieceModel
+
+SCORING_FOLDS = 10
+LANGUAGE_FOLDS = 5
+
+_ROWS_PER_BATCH = 1000
+_CHAT_DIGESTS = (
+    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "formatted_chars bigint, n_tokens bigint, n_attachments bigint"
+)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +32,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that resemble earlier ones, and the numbers of those lines."""
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.withColumn("n_removed_lines", F.size("removed_lines").cast("bigint"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     vocabulary = ByteRanks.load()
@@ -28,12 +49,73 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a benchmark item or a paraphrase of one, and which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.mark_contaminated(docs, benchmark)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and its length."""
     pages = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repetition, whether it is kept, and its tokeniser fertility."""
+    assessed = quality.assess_quality(read_table(spark, data_dir, "documents"), PieceModel.load(), ByteRanks.load())
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "band_group", *quality.MIN_SPREADS)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a word model and a subword lattice, learnt from nine tenths."""
+    model = UnigramModel.from_vocabulary(PieceModel.load())
+    return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), held_out(SCORING_FOLDS), model)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and its probability, learnt from four fifths of the documents."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(LANGUAGE_FOLDS))
+    model = language_id.fit_languages(docs.where("NOT held_out"))
+    return language_id.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def chat_digests(formatted: DataFrame) -> DataFrame:
+    """Read formatted conversations back, and give each one's counts and digests of its turns and its trained text.
+
+    A digest needs the segments in order, so they stream through one task, a batch at a time.
+    """
+    schema = StructType.fromDDL(_CHAT_DIGESTS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments = (segment for batch in batches for segment in batch.to_pylist())
+        rows = ({"conv_id": key, **_digest_segments(group)} for key, group in groupby(segments, itemgetter("conv_id")))
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    return in_order.mapInArrow(digest, schema)
+
+
 def _digest_ids(token_ids: pa.Array) -> pa.Array:
     digests = (hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids)
     return pa.array(digests, pa.string())
+
+
+def _digest_segments(segments: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments"), 0)
+    for segment in segments:
+        for role, text in chat.read_turns(segment["text"]):
+            turns.update(f"{role}\n{text}\n".encode())
+            counts["n_turns"] += 1
+        for span in segment["loss_spans"]:
+            trained = chat.unescape(segment["text"][span["start"] : span["end"]])
+            loss.update(trained.encode())
+            counts["loss_chars"] += len(trained)
+        counts["formatted_chars"] += len(segment["text"])
+        counts["n_tokens"] += segment["n_tokens"]
+        counts["n_attachments"] += len(segment["attachments"])
+    return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}

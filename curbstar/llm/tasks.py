@@ -85,3 +85,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of the ranges ``[start, start + length)``, one range after the other."""
     ends = np.cumsum(lengths, dtype=np.int64)
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def widened(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """The batch with nulls for the schema's other columns, so that one pass can return two kinds of rows."""
+    present = batch.schema.names
+    columns = [batch[field.name] if field.name in present else pa.nulls(len(batch), field.type) for field in schema]
+    return pa.record_batch(columns, schema=schema)

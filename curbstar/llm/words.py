@@ -24,6 +24,9 @@ class Words(NamedTuple):
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def of(self, text: int) -> np.ndarray:
+        return self.hashes[self.offsets[text] : self.offsets[text + 1]]
+
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and the offsets between which each text lies."""
