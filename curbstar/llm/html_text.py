@@ -34,9 +34,10 @@ _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile("[.,;:!?،؟।、。！，？]")
 
-# The share of a figure that passes between a box and the box around it, and between a box and the whole page.
-_BOX_DECAY = 0.5
-_PAGE_DECAY = 0.3
+# The share of a figure that passes into a box within, out to the box around, and to or from the whole page.
+_INWARD, _OUTWARD, _PAGE_WIDE = 0.5, 0.35, 0.3
+# A title is short and often has a box of its own, so its score is raised.
+_TITLE_BOOST = 2.5
 
 
 @dataclass
@@ -84,7 +85,7 @@ def path_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, floa
         if path not in furniture and (total.link_chars <= MAX_LINK_SHARE * total.chars or _is_title(path, in_article))
     }
     smoothed = _smoothed(paths, figures, in_article)
-    return {path: math.prod(smoothed[path]) ** 0.25 for path in figures}
+    return {path: math.prod(smoothed[path]) ** 0.25 * (_TITLE_BOOST if path.tag == "h1" else 1) for path in figures}
 
 
 def _figures(total: _Totals) -> tuple[float, ...]:
@@ -103,15 +104,15 @@ def _smoothed(
     """Raise each figure to that of any other path, less the decay on the way there: up the tree, then down."""
     smoothed = defaultdict(lambda: (0.0,) * 4, figures)
 
-    def decay(path: TagPath) -> float:
-        if path in in_article:
+    def passing(path: TagPath, share: float) -> float:
+        """Prose elements, and all elements of an article, are no boxes; a table cell with blocks in it is one."""
+        if path in in_article or (path.tag in PROSE_TAGS and not (path.tag == "td" and path.children)):
             return 1.0
-        if path.tag in PROSE_TAGS and not (path.tag == "td" and path.children):
-            return 1.0
-        return _BOX_DECAY if path.parent.parent else _PAGE_DECAY
+        return share if path.parent.parent else _PAGE_WIDE
 
-    steps = [(path, path.parent, decay(path)) for path in paths[1:]]
-    for source, target, share in [*reversed(steps), *((parent, path, share) for path, parent, share in steps)]:
+    upwards = [(path, path.parent, passing(path, _OUTWARD)) for path in reversed(paths[1:])]
+    downwards = [(path.parent, path, passing(path, _INWARD)) for path in paths[1:]]
+    for source, target, share in upwards + downwards:
         if source in smoothed:
             smoothed[target] = tuple(max(own, share * other) for own, other in zip(smoothed[target], smoothed[source]))
     return smoothed
