@@ -19,8 +19,6 @@ from curbstar.functions.times import day_of
 from curbstar.storage.scratch import materialize
 
 _DAYS_IN_YEAR = 365.25
-# A yearly wave fitted to less history than this would extrapolate noise.
-_MIN_DAYS_FOR_SEASON = 270
 # A violation's own weekday pattern counts half once it has this many tickets on that weekday.
 _PRIOR_TICKETS = 200.0
 _RIDGE = 0.01
@@ -39,20 +37,20 @@ class Period(NamedTuple):
         return F.explode(F.sequence(F.lit(self.first), F.lit(self.last))).alias("ticket_date")
 
 
-def _calendar_features(history: Period) -> Column:
+def _calendar_features(seasonal: bool) -> Column:
     features = [(F.weekday("ticket_date") == weekday).cast("double") for weekday in range(1, 7)]
-    if (history.last - history.first).days >= _MIN_DAYS_FOR_SEASON:
+    if seasonal:
         angle = F.unix_date("ticket_date") * (2 * math.pi / _DAYS_IN_YEAR)
         features += [F.sin(angle), F.cos(angle)]
     return array_to_vector(F.array(*features))
 
 
-def _city_forecast(past: DataFrame, history: Period, horizon: Period) -> DataFrame:
+def _city_forecast(past: DataFrame, history: Period, horizon: Period, seasonal: bool) -> DataFrame:
     one_row = past.sparkSession.range(1, numPartitions=1)
     quiet_days = one_row.select(history.each_day(), F.lit(0).alias("tickets"))
     days = quiet_days.unionByName(past.drop("violation_code")).groupBy("ticket_date")
     totals = materialize(days.agg(F.sum("tickets").alias("label")))
-    features = _calendar_features(history)
+    features = _calendar_features(seasonal)
     regression = GeneralizedLinearRegression(family="poisson", regParam=_RIDGE, predictionCol="city_tickets")
     model = regression.fit(totals.withColumn("features", features))
     return model.transform(one_row.select(horizon.each_day()).withColumn("features", features))
@@ -70,10 +68,11 @@ def _weekday_shares(past: DataFrame) -> DataFrame:
     return cells.select("violation_code", "weekday", share.alias("share"))
 
 
-def forecast_violations(facts: DataFrame, history: Period, horizon: Period) -> DataFrame:
+def forecast_violations(facts: DataFrame, history: Period, horizon: Period, seasonal: bool = True) -> DataFrame:
     """For each code seen in ``history`` and each day of ``horizon``, the ``forecast`` and ``actual`` count.
 
-    Only facts within ``history`` influence the forecast.
+    Only facts within ``history`` influence the forecast. The yearly wave is fitted unless ``seasonal`` is
+    turned off, which suits a history of a few months, where it would follow noise.
     """
     dated = facts.withColumn("ticket_date", day_of("event_time"))
     daily = materialize(dated.groupBy("violation_code", "ticket_date").agg(F.count("*").alias("tickets")))
@@ -81,7 +80,7 @@ def forecast_violations(facts: DataFrame, history: Period, horizon: Period) -> D
     if past.isEmpty():
         return past.withColumnRenamed("tickets", "actual").withColumn("forecast", F.lit(0.0))
 
-    city = _city_forecast(past, history, horizon).withColumn("weekday", F.weekday("ticket_date"))
+    city = _city_forecast(past, history, horizon, seasonal).withColumn("weekday", F.weekday("ticket_date"))
     expected = _weekday_shares(past).join(city, "weekday")
     return expected.join(daily, ["violation_code", "ticket_date"], "left").select(
         "violation_code",

@@ -1,11 +1,11 @@
 """A location dimension: one member for each real place behind the facts' free-text addresses.
 
 A place is an ``address`` (street and house number), a ``corner`` (two streets in either order), a whole
-``street``, or ``unknown`` within a precinct. Streets are told apart by their code, since names recur across
-the city. A missing code or name is filled in from what other tickets say about the same street.
+``street``, or ``unknown`` within a precinct. Streets, and so corners, are told apart by their codes, since names
+recur across the city. A missing code or name is filled in where other tickets leave only one choice.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ DIM_LOCATION = TableSpec(
         street_code=INT,
         street=TEXT,
         house_number=TEXT,
+        cross_street_code=INT,
         cross_street=TEXT,
         tickets=BIGINT,
     ),
@@ -49,12 +50,11 @@ STREET_TYPES = {
     "STREET": "ST",
     "TERRACE": "TER",
 }
-# Officers also use the cross-street field for notes; text longer than this is no street name.
-MAX_NAME_LENGTH = 60
 
+_STREET_CODES = ["street_code1", "street_code2", "street_code3"]
 _ADDRESS_TEXT = ["house_number", "street_name", "intersecting_street"]
-ADDRESS = ["violation_precinct", "street_code1", *_ADDRESS_TEXT]
-_PLACE = ["kind", "precinct", "street_code", "street", "house_number", "cross_street"]
+ADDRESS = ["violation_precinct", *_STREET_CODES, *_ADDRESS_TEXT]
+_PLACE = ["kind", "precinct", "street_code", "street", "house_number", "cross_street_code", "cross_street"]
 
 
 def standard_street(name: str) -> Column:
@@ -77,35 +77,59 @@ def _as_written(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StreetDirectory:
-    """What tickets agree on: each code's usual name and precinct, and the names that imply one code."""
+    """What tickets agree on.
+
+    That is each code's usual name and precinct, the names that imply one code in a precinct, all known names, and
+    the corners that are the only one to fit a corner with fewer codes.
+    """
 
     names: DataFrame
     codes: DataFrame
+    streets: DataFrame
+    corners: DataFrame | None = None
 
     @classmethod
     def learn(cls, addresses: DataFrame) -> "StreetDirectory":
         """Learn from addresses with their number of ``tickets``."""
         streets = addresses.groupBy("violation_precinct", "street_code1", "street_name")
-        written = _as_written(streets.agg(F.sum("tickets").alias("tickets")))
-        complete = written.where("_code IS NOT NULL AND _street IS NOT NULL")
-        votes = complete.groupBy("_code", "_street", "violation_precinct").agg(F.sum("tickets").alias("votes"))
+        written = _as_written(streets.agg(F.sum("tickets").alias("tickets"))).where("_street IS NOT NULL")
+        votes = written.where("_code IS NOT NULL").groupBy("_code", "_street", "violation_precinct")
+        votes = votes.agg(F.sum("tickets").alias("votes"))
         names = materialize(best_per_key(votes, ["_code"], ["votes"], ["_street", "violation_precinct"]))
-        candidates = names.groupBy("_street", "violation_precinct").agg(
-            F.min("_code").alias("_implied_code"), F.count("*").alias("namesakes")
+        directory = cls(
+            names.toDF("_code", "_usual_street", "_usual_precinct"),
+            _only_choices(names, ["_street", "violation_precinct"], "_code", "_implied_code"),
+            materialize(written.selectExpr("_street AS _cross", "true AS _is_learnt").distinct()),
         )
-        codes = candidates.where("namesakes = 1").drop("namesakes")
-        return cls(names.toDF("_code", "_usual_street", "_usual_precinct"), codes)
+        corners = materialize(directory._with_parts(addresses).select("_corner").dropna().distinct())
+        return replace(directory, corners=materialize(_completions(corners)))
 
     def with_place(self, rows: DataFrame) -> DataFrame:
-        """Add the ``place`` that each row's address stands for."""
+        """Add each row's ``place``, and as ``location_note`` any text that stands in for a cross street."""
+        parts = lookup_join(self._with_parts(rows), self.corners, ["_corner"], "left")
+        corner = F.coalesce("_completed", "_corner")
+        is_corner, is_coded = F.isnotnull("_corner"), F.isnotnull(F.coalesce(corner["code"], corner["cross_code"]))
+        precinct = F.when(~is_coded, F.coalesce("_usual_precinct", "violation_precinct"))
+        place = F.struct(
+            F.col("_kind").alias("kind"),
+            precinct.alias("precinct"),
+            F.when(is_corner, corner["code"]).otherwise(F.col("_code")).alias("street_code"),
+            F.when(is_corner, corner["street"]).otherwise(F.col("_street")).alias("street"),
+            F.when(F.col("_kind") == "address", F.col("_house")).alias("house_number"),
+            corner["cross_code"].alias("cross_street_code"),
+            corner["cross"].alias("cross_street"),
+        )
+        note = F.when(F.isnull("_cross"), F.col("intersecting_street"))
+        return parts.select(*rows.columns, place.alias("place"), note.alias("location_note"))
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add the street, house, cross street and ``_kind``, and for a corner the ``_corner`` as far as it is known."""
         coded = lookup_join(_as_written(rows), self.codes, ["_street", "violation_precinct"], "left")
         coded = coded.withColumn("_code", F.coalesce("_code", "_implied_code"))
-        is_name = F.length("intersecting_street") <= MAX_NAME_LENGTH
-        parts = lookup_join(coded, self.names, ["_code"], "left").withColumns(
+        parts = self._with_cross_street(lookup_join(coded, self.names, ["_code"], "left")).withColumns(
             {
                 "_street": F.coalesce("_usual_street", "_street"),
                 "_house": F.when(F.col("house_number").rlike("[0-9]"), tidy("house_number")),
-                "_cross": F.when(is_name, standard_street("intersecting_street")),
             }
         )
         kind = (
@@ -114,17 +138,52 @@ class StreetDirectory:
             .when(F.col("_cross") != F.col("_street"), "corner")
             .otherwise("street")
         )
-        # Cameras note neither precinct nor code, so a corner is known by its two names alone.
-        is_corner = F.col("_kind") == "corner"
-        place = F.struct(
-            F.col("_kind").alias("kind"),
-            F.when(~is_corner, F.coalesce("_usual_precinct", "violation_precinct")).alias("precinct"),
-            F.when(~is_corner, F.col("_code")).alias("street_code"),
-            F.when(is_corner, F.least("_street", "_cross")).otherwise(F.col("_street")).alias("street"),
-            F.when(F.col("_kind") == "address", F.col("_house")).alias("house_number"),
-            F.when(is_corner, F.greatest("_street", "_cross")).alias("cross_street"),
-        )
-        return parts.withColumn("_kind", kind).select(*rows.columns, place.alias("place"))
+        in_order = F.when(F.col("_street") < F.col("_cross"), _corner("_street", "_code", "_cross", "_cross_code"))
+        corner = in_order.otherwise(_corner("_cross", "_cross_code", "_street", "_code"))
+        return parts.withColumn("_kind", kind).withColumn("_corner", F.when(F.col("_kind") == "corner", corner))
+
+    def _with_cross_street(self, rows: DataFrame) -> DataFrame:
+        """Add ``_cross`` and its code: that of the row's two cross codes which bears its name, or else the implied one.
+
+        Officers also write notes in this field. A text is a street if it is a known name or ends in a street type.
+        """
+        rows = rows.withColumn("_cross", once(standard_street("intersecting_street")))
+        rows = lookup_join(rows, self.streets, ["_cross"], "left")
+        implied = self.codes.toDF("_cross", "violation_precinct", "_implied_cross_code")
+        rows, stated = lookup_join(rows, implied, ["_cross", "violation_precinct"], "left"), []
+        for code in _STREET_CODES[1:]:
+            rows = lookup_join(rows, self.names.select("_code", "_usual_street").toDF(code, f"_{code}"), [code], "left")
+            stated.append(F.when(F.col(f"_{code}") == F.col("_cross"), F.col(code)))
+        is_street = F.col("_is_learnt") | F.substring_index("_cross", " ", -1).isin(*STREET_TYPES.values())
+        code = F.coalesce(*stated, "_implied_cross_code")
+        return rows.withColumns({"_cross": F.when(is_street, F.col("_cross")), "_cross_code": code})
+
+
+def _corner(street: str, code: str, cross: str, cross_code: str) -> Column:
+    fields = f"{street} AS street, int({code}) AS code, {cross} AS `cross`, int({cross_code}) AS cross_code"
+    return F.expr(f"struct({fields})")
+
+
+def _only_choices(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """The keys that exactly one of the rows has, with its ``value`` as ``name``."""
+    counted = rows.groupBy(*keys).agg(F.min(value).alias(name), F.count("*").alias("_choices"))
+    return counted.where("_choices = 1").drop("_choices")
+
+
+def _completions(corners: DataFrame) -> DataFrame:
+    """For each ``_corner`` that lacks a code, the better known one that is ``_completed``, if only one fits.
+
+    Cameras note no code at all, so their corners are completed from the names alone.
+    """
+    street, code, cross, cross_code = (f"_corner.{field}" for field in ("street", "code", "cross", "cross_code"))
+    halves = F.array(_corner(street, code, cross, "NULL"), _corner(street, "NULL", cross, cross_code))
+    whole = corners.where(f"{code} IS NOT NULL AND {cross_code} IS NOT NULL")
+    by_half = whole.select(F.col("_corner").alias("known"), F.explode(halves).alias("partial"))
+    by_half = _only_choices(by_half, ["partial"], "known", "_completed").toDF("_corner", "_completed")
+
+    distinct = corners.where(f"coalesce({code}, {cross_code}) IS NOT NULL").join(by_half, "_corner", "left_anti")
+    by_names = distinct.select(F.col("_corner").alias("known"), _corner(street, "NULL", cross, "NULL").alias("partial"))
+    return by_half.union(_only_choices(by_names, ["partial"], "known", "_completed"))
 
 
 def store_locations(table: Table, facts: DataFrame) -> StreetDirectory:
@@ -137,6 +196,6 @@ def store_locations(table: Table, facts: DataFrame) -> StreetDirectory:
 
 
 def with_location_key(facts: DataFrame, directory: StreetDirectory, locations: DataFrame) -> DataFrame:
-    """The facts with a ``location_sk`` from the stored dimension in place of their three address texts."""
+    """The facts with a stored ``location_sk`` and any ``location_note`` in place of their three address texts."""
     keys = locations.select(F.struct(*_PLACE).alias("place"), "location_sk")
     return lookup_join(directory.with_place(facts).drop(*_ADDRESS_TEXT), keys, ["place"], "left").drop("place")

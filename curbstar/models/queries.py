@@ -49,13 +49,13 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fact with the key of its place in a newly stored location dimension."""
+    """Each fact with the key of its place in a newly stored location dimension, and any note on that place."""
     tickets = Inputs(spark, data_dir).tickets()
     facts = materialize(fact_rows(tickets).select("summons_number", "event_time", *locations.ADDRESS))
     table = Table(work_folder(spark, "dimension"), locations.DIM_LOCATION)
     directory = locations.store_locations(table, facts)
     located = locations.with_location_key(facts, directory, table.read())
-    return located.select("summons_number", "event_time", "location_sk")
+    return located.select("summons_number", "event_time", "location_sk", "location_note")
 
 
 def predict_ticket_payment(spark: SparkSession, data_dir: str, cutoff: date = PAYMENT_CUTOFF) -> DataFrame:

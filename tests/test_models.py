@@ -122,8 +122,8 @@ def test_officer_clusters_are_tight_and_their_distances_exact(spark, data):
 def test_planted_outliers_are_flagged_for_the_right_reason(spark):
     draw, rows = random.Random(0), []
 
-    def patrol(officer, codes, days=20, hours=range(8, 16)):
-        for _ in range(100):
+    def patrol(officer, codes, days=20, hours=range(8, 16), count=100):
+        for _ in range(count):
             day, time = f"07/{draw.randint(1, days):02}/2022", f"{draw.choice(hours):02}30"
             work = {"violation_code": draw.choice(codes), "issue_date": day, "violation_time": time}
             rows.append(ticket(len(rows), issuer_code=officer, **work))
@@ -133,9 +133,18 @@ def test_planted_outliers_are_flagged_for_the_right_reason(spark):
     patrol(101, [1, 2, 3], days=2)
     patrol(102, [4, 5, 6], hours=range(3))
     patrol(103, [1, 2, 9, 9, 9])
+    patrol(104, [1, 2, 3], count=3)
 
-    flagged = peers.unusual_officers(fact_rows(tickets(spark, *rows))).where("flagged")
-    assert bag(flagged, "issuer_code", "reason") == Counter([(101, "volume"), (102, "hours"), (103, "mix")])
+    scored = peers.unusual_officers(fact_rows(tickets(spark, *rows)), groups=2)
+    expected = [(101, "volume"), (102, "hours"), (103, "mix"), (104, "volume")]
+    assert bag(scored.where("flagged"), "issuer_code", "reason") == Counter(expected)
+
+
+def test_every_officer_is_scored_and_few_are_flagged(spark, sample):
+    scored = queries.flag_unusual_officers(spark, sample.folder).where("score >= 0")
+    officers = sample.query("SELECT DISTINCT issuer_code, issuer_precinct FROM facts")
+    assert bag(scored, "issuer_code", "issuer_precinct") == Counter(officers)
+    assert np.mean(values(scored, "flagged")) < 0.1
 
 
 def test_spellings_follow_the_votes_of_vehicles(spark):
@@ -207,6 +216,26 @@ def test_addresses_of_one_place_share_a_location(spark, home):
     assert [members[key].kind for _, key in sorted(located)] == ["address"] * 3 + ["corner", "street", "unknown"]
 
 
+def test_corners_are_told_apart_by_codes_and_notes_from_streets_by_content(spark, home):
+    long_names, note = [f"{'Very ' * 20}{end} Road" for end in "AB"], "behind the kiosk"
+    # Each inner list is one made-up place: precinct, code, code of the cross street, street, cross street.
+    places = [
+        [(10, 11, 12, "Oak St", "Elm Rd"), (10, 12, 0, "Elm Rd", "Oak St"), (10, 11, 0, "Oak St", "Elm Rd" + " " * 80)],
+        [(77, 22, 0, "Oak St", "Elm Rd")],
+        [(0, 0, 0, "Oak St", "Elm Rd")],
+        [(10, 11, 31, "Oak St", "Broadway"), (30, 31, 0, "Broadway", "Oak St"), (0, 0, 0, "Oak St", "Broadway")],
+        *([(10, 11, 0, "Oak St", name)] for name in long_names),
+        [(10, 11, 0, "Oak St", note), (10, 11, 0, "Oak St", None)],
+    ]
+    names = ["violation_precinct", "street_code1", "street_code2", "street_name", "intersecting_street"]
+    rows = [ticket(number, **dict(zip(names, written))) for number, place in enumerate(places) for written in place]
+    facts, table = fact_rows(tickets(spark, *rows)), Table(home, locations.DIM_LOCATION)
+
+    located = locations.with_location_key(facts, locations.store_locations(table, facts), table.read()).collect()
+    assert sorted(key for _, key in {(row.summons_number, row.location_sk) for row in located}) == list(range(1, 8))
+    assert [row.location_note for row in located if row.location_note] == [note]
+
+
 def test_every_fact_has_exactly_one_location(spark, data):
     members = queries.dim_location(spark, data.folder).collect()
     assert [(sum(row.tickets for row in members),)] == data.query("SELECT count(*) FROM facts")
