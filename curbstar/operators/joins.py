@@ -1,14 +1,14 @@
 """Many-to-one joins that hold up when the lookup side is large and a single key has most of the rows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbstar.session import shuffle_partitions
+from curbstar.session import shuffle_partitions, side_by_side
 from curbstar.storage.locations import Location
 
 ROWS_PER_SALT = 20_000
@@ -16,6 +16,10 @@ ROWS_PER_SALT = 20_000
 MAX_SALTED_KEYS = 10_000
 # Splitting a key into many more parts than there are tasks would only repeat its lookup row more often.
 _SALTS_PER_TASK = 16
+# A key that needs salting has some hundred rows even in this share of them.
+_SAMPLED_SHARE = 0.01
+# Files can pack any number of regular rows into a few bytes, so each row counts as at least this many.
+_MIN_ROW_BYTES = 8
 
 _BYTE_SIZE = re.compile(r"(-?[0-9]+)([kmgtp]?)b?")
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
@@ -39,6 +43,25 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how, key_source, spread_by)
 
 
+def lookup_joins(
+    rows: DataFrame,
+    lookups: Mapping[tuple[str, ...], DataFrame],
+    how: str,
+    key_source: DataFrame,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """A :func:`lookup_join` for each set of keys. One pass over ``key_source`` finds the frequent keys for all."""
+    fits = side_by_side(rows.sparkSession, lambda keys: fits_broadcast(lookups[keys]), lookups)
+    shuffled = [keys for keys in lookups if not fits[keys]]
+    frequent = _frequent_in_sample(key_source, shuffled) if shuffled else {}
+    for keys, lookup in lookups.items():
+        if fits[keys]:
+            rows = rows.join(F.broadcast(lookup), list(keys), how)
+        else:
+            rows = _join_with_salts(rows, lookup, list(keys), how, frequent[keys], spread_by)
+    return rows
+
+
 def distinct_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The distinct rows of :func:`lookup_join`, for rows of which any number may be copies of one.
 
@@ -52,19 +75,18 @@ def distinct_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 
 
 def fits_broadcast(stored: DataFrame, max_bytes: int | None = None) -> bool:
-    """Whether the files behind the rows are within ``max_bytes``, by default the session's broadcast threshold."""
+    """Whether the rows, by their files and by their number, are within ``max_bytes`` or the session's threshold."""
     spark, files = stored.sparkSession, stored.inputFiles()
     limit = _broadcast_threshold(spark) if max_bytes is None else max_bytes
     sizes = (Location(spark, unquote(uri)).size() for uri in files)
-    return bool(files) and all(size <= limit for size in accumulate(sizes))
+    return bool(files) and all(size <= limit for size in accumulate(sizes)) and stored.count() * _MIN_ROW_BYTES <= limit
 
 
 def frequent_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT, most: int = MAX_SALTED_KEYS
 ) -> DataFrame:
     """Up to ``most`` keys with too many rows for one task, each with its number of parts as ``_salts``."""
-    max_salts = F.lit(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
-    counted = rows.groupBy(*keys).agg(F.least(F.ceil(F.count("*") / rows_per_salt), max_salts).alias("_salts"))
+    counted = rows.groupBy(*keys).agg(_salts_needed(rows.sparkSession, rows_per_salt))
     return counted.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(most)
 
 
@@ -85,9 +107,35 @@ def salted_join(
     A row's part follows from its content, so a retried task sends it to the same place. All columns count
     unless ``spread_by`` names some, which leaves Spark free to prune the others.
     """
-    keys = list(keys)
-    frequent = F.broadcast(frequent_keys(rows if key_source is None else key_source, keys, rows_per_salt))
-    salts = F.coalesce("_salts", F.lit(1))
+    frequent = frequent_keys(rows if key_source is None else key_source, keys, rows_per_salt)
+    return _join_with_salts(rows, lookup, list(keys), how, frequent, spread_by)
+
+
+def _salts_needed(spark: SparkSession, rows_per_salt: float) -> Column:
+    most = F.lit(_SALTS_PER_TASK * shuffle_partitions(spark))
+    return F.least(F.ceil(F.count("*") / rows_per_salt), most).alias("_salts")
+
+
+def _frequent_in_sample(rows: DataFrame, key_sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], DataFrame]:
+    """Estimates of :func:`frequent_keys` for several sets of keys, collected so that both sides of a join agree."""
+    spark, columns = rows.sparkSession, sorted(set().union(*key_sets))
+    sample = rows.select(columns).sample(_SAMPLED_SHARE, seed=0)
+    counted = sample.groupingSets(key_sets, *columns).agg(
+        F.grouping_id().alias("_left_out"), _salts_needed(spark, ROWS_PER_SALT * _SAMPLED_SHARE)
+    )
+    frequent = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS * len(key_sets))
+    fixed = spark.createDataFrame(frequent.toArrow(), frequent.schema)
+
+    def left_out(keys: Sequence[str]) -> int:
+        return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in keys)
+
+    return {keys: fixed.where(F.col("_left_out") == left_out(keys)).select(*keys, "_salts") for keys in key_sets}
+
+
+def _join_with_salts(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, frequent: DataFrame, spread_by: Sequence[str]
+) -> DataFrame:
+    frequent, salts = F.broadcast(frequent), F.coalesce("_salts", F.lit(1))
     scatter = F.xxhash64(*(spread_by or rows.columns))
     # A null key matches nothing, so such rows may go anywhere.
     unmatchable = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))

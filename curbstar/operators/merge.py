@@ -1,10 +1,25 @@
 """Ways to merge offered rows into stored ones. Both sides are unique by key, so no key can be hot."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbstar.operators.bloom import KeyFilter
+from curbstar.storage.scratch import cached
+
+
+@contextmanager
+def split_by_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The stored rows that the batch may name, and all others, neither of them shuffled.
+
+    Only the former need to be merged, so the shuffle of a merge follows the size of the batch, not of the table.
+    """
+    in_batch = KeyFilter(batch, keys)
+    with cached(in_batch.words):
+        yield in_batch.passing(stored), in_batch.failing(stored)
+
 
 def _match(stored: DataFrame, offered: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join ``offered`` to ``stored`` under those aliases, null matching null; ``_here`` marks each side."""

@@ -6,6 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more parts that have the same columns, in any column order."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), parts)
+def stack(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more parts by column name. With ``fill_missing``, a column that a part lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=fill_missing), parts)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from curbstar.operators.conform import conform
-from curbstar.operators.merge import add_versions, supersede, unseen, upsert
+from curbstar.operators.merge import add_versions, split_by_keys, supersede, unseen, upsert
 from curbstar.operators.numbering import Keyed, fill_keys
 from curbstar.schemas import INT, schema_of
 from curbstar.star.dimensions import Dimension
@@ -18,6 +17,8 @@ from curbstar.storage.tables import Table, TableSpec, Version
 
 MIN_MEMBERS_PER_FILE = 100_000
 
+_OPEN = (0,)
+
 
 @contextmanager
 def _keyed(members: DataFrame, dimension: Dimension, after: int = 0) -> Iterator[Keyed]:
@@ -36,21 +37,43 @@ def merge_dimension(table: Table, dimension: Dimension, timed: DataFrame) -> ran
     """Merge a batch into the stored dimension, and return the surrogate keys of the members it added.
 
     Known members keep their key and take the batch's attributes; absent members stay. So stored facts
-    keep their meaning, and merging the same batch again writes nothing.
+    keep their meaning, and merging the same batch again writes nothing. Members that the batch does not
+    name are copied from file to file, and neither shuffled nor cached.
     """
-    stored, offered = table.read(), dimension.members(timed)
+    stored, offered, key = table.read(), dimension.members(timed), dimension.natural_key
+    taken = last_key(table, dimension)
     if dimension.append_only:
-        (last_key,) = stored.agg(F.max(dimension.surrogate_key)).first()
-        with _keyed(unseen(stored, offered, dimension.natural_key), dimension, last_key or 0) as keyed:
+        with _keyed(unseen(stored, offered, key), dimension, taken) as keyed:
             if keyed.added:
                 table.append(keyed.rows)
     else:
-        merged = upsert(stored, offered, dimension.natural_key, dimension.fixed, flag="changed")
-        with _keyed(merged, dimension) as keyed:
-            if keyed.added or not merged.where("changed").isEmpty():
-                # Cached rows keep one partition for each shuffle task, however few they are.
-                table.replace(keyed.rows.coalesce(1 + keyed.last_key // MIN_MEMBERS_PER_FILE))
-    return range(keyed.last_key - keyed.added + 1, keyed.last_key + 1)
+        with split_by_keys(stored, timed, key) as (named, others):
+            merged = upsert(named, offered, key, dimension.fixed, flag="changed")
+            with _keyed(merged, dimension, taken) as keyed:
+                if keyed.added or not merged.where("changed").isEmpty():
+                    rows = others.unionByName(keyed.rows.drop("changed"))
+                    table.replace(_in_files(rows, keyed.last_key), last_key=keyed.last_key)
+    return range(taken + 1, keyed.last_key + 1)
+
+
+def last_key(table: Table, dimension: Dimension) -> int:
+    """The greatest surrogate key that the dimension has ever given out, even if its member is gone."""
+    recorded = table.properties().get("last_key")
+    if recorded is not None and not dimension.append_only:
+        return recorded
+    (greatest,) = table.read().agg(F.max(dimension.surrogate_key)).first()
+    return max(recorded or 0, greatest or 0)
+
+
+def restate_members(table: Table, dimension: Dimension, members: DataFrame) -> None:
+    """Replace the dimension by some of its members. The keys of the others are never given out again."""
+    taken = last_key(table, dimension)
+    table.replace(_in_files(members, taken), last_key=taken)
+
+
+def _in_files(members: DataFrame, count: int) -> DataFrame:
+    """Keep each rewrite from adding small files to those that it read."""
+    return members.coalesce(1 + count // MIN_MEMBERS_PER_FILE)
 
 
 def snapshot_spec(dimension: Dimension) -> TableSpec:
@@ -72,12 +95,18 @@ def snapshot_dimension(table: Table, dimension: Dimension, timed: DataFrame) ->
 
 def history_spec(dimension: Dimension) -> TableSpec:
     """The table that :func:`update_history` keeps."""
-    schema = schema_of(dimension.member_schema, version_no=INT, from_batch=INT, to_batch=INT)
-    return TableSpec(f"{dimension.name}_history", schema)
+    schema = schema_of(dimension.member_schema, version_no=INT, from_batch=INT, to_batch=INT, closed=INT)
+    return TableSpec(f"{dimension.name}_history", schema, partition_by=("closed",))
 
 
 def update_history(table: Table, dimension: Dimension, timed: DataFrame, batch_no: int) -> None:
-    """Record a new version of each member whose attributes the batch changes. The last batch may be repeated."""
-    offered = dimension.members(timed)
-    history = table.read() if table.exists() else conform(offered.limit(0), table.spec.schema)
-    table.replace(add_versions(history, offered, dimension.natural_key, batch_no))
+    """Record a new version of each member whose attributes the batch changes, once for each batch.
+
+    Only the partition of open versions is rewritten. Those that the batch closes are appended to the other.
+    """
+    offered, key = dimension.members(timed), dimension.natural_key
+    history = table.read_partitions([_OPEN]) if table.exists() else table.spec.no_rows(table.spark)
+    with split_by_keys(history, timed, key) as (named, others):
+        versions = add_versions(named.drop("closed"), offered, key, batch_no)
+        rows = versions.withColumn("closed", F.isnotnull("to_batch").cast(INT)).unionByName(others)
+        table.replace_partitions(rows, [_OPEN], f"batch-{batch_no}", rebalance=False)

@@ -117,7 +117,7 @@ def vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Table(work_folder(spark, "history"), dimension_loads.history_spec(VEHICLE))
     for batch_no, tickets in Inputs(spark, data_dir).each_delivery():
         dimension_loads.update_history(table, VEHICLE, timed(tickets), batch_no)
-    return table.read()
+    return table.read().drop("closed")
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

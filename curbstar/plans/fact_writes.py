@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from curbstar.operators.joins import distinct_lookup, fits_broadcast, lookup_join
+from curbstar.operators.joins import distinct_lookup, lookup_join
+from curbstar.operators.merge import split_by_keys
 from curbstar.schemas import SUMMONS
 from curbstar.storage.locations import Location
 from curbstar.storage.scratch import materialize, temporary_folder
@@ -37,18 +38,17 @@ def append_new(table: Table, facts: BatchFacts, load_id: str) -> None:
 def upsert_by_summons(table: Table, facts: BatchFacts, load_id: str) -> None:
     """Let the facts replace all stored ones with the same summons number, in whatever month those lie.
 
-    Only the files that lose a fact are rewritten.
+    Only the months that lose a fact are rewritten.
     """
     spec = table.spec
     with temporary_folder(table.spark) as scratch:
-        outdated = _already_stored(table, facts, [SUMMONS, spec.file_of_row().alias("file")], scratch)
-        files = [row.file for row in outdated.select("file").distinct().collect()]
+        outdated = _already_stored(table, facts, [SUMMONS, *spec.partition_by], scratch)
+        months = outdated.select(*spec.partition_by).distinct().collect()
         numbers = outdated.select(SUMMONS).distinct()
-        kept = lookup_join(table.read_files(files), numbers, [SUMMONS], "left_anti")
-        # After a broadcast join the kept facts still lie by month, and need no shuffle.
-        if not fits_broadcast(numbers):
-            kept = spec.rebalanced(kept)
-        table.replace_files(kept.unionByName(spec.rebalanced(facts.rows)), files, load_id)
+        with split_by_keys(table.read_partitions(months), outdated, [SUMMONS]) as (named, others):
+            changed = lookup_join(named, numbers, [SUMMONS], "left_anti").unionByName(facts.rows)
+            # The other facts still lie by month, and need no shuffle.
+            table.replace_partitions(others.unionByName(spec.rebalanced(changed)), months, load_id, rebalance=False)
 
 
 def replace_months(table: Table, facts: BatchFacts, load_id: str) -> None:
@@ -56,7 +56,7 @@ def replace_months(table: Table, facts: BatchFacts, load_id: str) -> None:
     table.replace_partitions(facts.rows, change_id=load_id)
 
 
-def _already_stored(table: Table, facts: BatchFacts, columns: Sequence[Column | str], scratch: Location) -> DataFrame:
+def _already_stored(table: Table, facts: BatchFacts, columns: Sequence[str], scratch: Location) -> DataFrame:
     """The distinct ``columns`` of the stored facts that bear one of the batch's summons numbers.
 
     The numbers of a usual batch can be broadcast, and then the fact table is not shuffled.

@@ -4,27 +4,28 @@ Malformed CSV records go to the table ``csv_rejects`` beside the star's own.
 """
 
 from curbstar.plans.fact_writes import FactPolicy, append_all
-from curbstar.plans.loads import BatchLoad, build_star, is_applied
+from curbstar.plans.loads import BatchLoad, fill_build, resume_if_applied
 from curbstar.sources.deliveries import Delivery
 from curbstar.sources.ticket_csv import CSV_REJECTS
+from curbstar.star.staging import on_clock
 from curbstar.star.store import Star
 from curbstar.storage.tables import Table
 
 
 def csv_quarantine(star: Star) -> Table:
     """The malformed records of all CSV deliveries since the star was built."""
-    return Table(star.location, CSV_REJECTS)
+    return star.side_table(CSV_REJECTS)
 
 
-def load_initial(star: Star, delivery: Delivery) -> None:
-    """Build the star from the delivery's files, replacing whatever it held."""
-    quarantine = csv_quarantine(star)
-    with delivery.opened(star.spark) as (tickets, fines, malformed):
-        build_star(star, tickets, fines)
+def load_initial(star: Star, delivery: Delivery, true_clock: bool = False) -> None:
+    """Build the star from the delivery's files, replacing whatever it held in one step.
+
+    With ``true_clock`` this and every later load respects the A or P after a time.
+    """
+    with delivery.opened(star.spark) as (tickets, fines, malformed), star.rebuilding(true_clock=true_clock) as build:
+        fill_build(build, on_clock(tickets, true_clock), fines)
         if malformed is not None:
-            quarantine.replace(malformed)
-        elif quarantine.exists():
-            quarantine.replace(quarantine.read().limit(0))
+            Table(build.folder, CSV_REJECTS).replace(malformed)
 
 
 def load_incremental(star: Star, delivery: Delivery, load_id: str, policy: FactPolicy = append_all) -> None:
@@ -32,8 +33,7 @@ def load_incremental(star: Star, delivery: Delivery, load_id: str, policy: FactP
 
     The files of a load that has taken effect are not read again, so they may be gone by then.
     """
-    if is_applied(star, load_id):
-        star.refresh_names()
+    if resume_if_applied(star, load_id):
         return
     with delivery.opened(star.spark) as (tickets, fines, malformed):
         if malformed is not None:

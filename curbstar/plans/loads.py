@@ -10,37 +10,47 @@ from curbstar.plans.fact_writes import BatchFacts, FactPolicy, append_all
 from curbstar.schemas import SUMMONS
 from curbstar.session import side_by_side
 from curbstar.star.facts import build_facts
-from curbstar.star.staging import loadable, timed
-from curbstar.star.store import Star
+from curbstar.star.staging import loadable, on_clock, timed
+from curbstar.star.store import Build, Star
 
 log = logging.getLogger(__name__)
 
 
-def build_star(star: Star, tickets: DataFrame, fines: DataFrame) -> None:
+def build_star(star: Star, tickets: DataFrame, fines: DataFrame, true_clock: bool = False) -> None:
     """Store the four dimensions and the facts of one delivery, replacing whatever the star held.
 
-    All five tables are written before the first is published, so a job that fails on the way leaves an
-    earlier star as it was.
+    One marker publishes all five tables, so wherever a job stops, the star is wholly old or wholly new.
+    With ``true_clock`` this and every later load respects the A or P after a time.
     """
-    rows = timed(tickets)
-    drafts = side_by_side(
-        star.spark,
-        lambda dimension: draft_dimension(star.dimensions[dimension], dimension, rows),
-        star.dimensions,
+    with star.rebuilding(true_clock=true_clock) as build:
+        fill_build(build, on_clock(tickets, true_clock), fines)
+
+
+def fill_build(build: Build, tickets: DataFrame, fines: DataFrame) -> None:
+    """Write the five tables of an empty build."""
+    rows, tables = timed(tickets), build.dimensions
+    side_by_side(
+        rows.sparkSession, lambda dimension: draft_dimension(tables[dimension], dimension, rows).publish(), tables
     )
-    members = {dimension: draft.read() for dimension, draft in drafts.items()}
-    facts = star.facts.draft(build_facts(tickets, fines, members))
-    for draft in (*drafts.values(), facts):
-        draft.publish()
-    star.define_names()
-    log.info("built the star at %s", star.location.path)
+    build.facts.replace(build_facts(tickets, fines, build.members()))
+    log.info("built the star at %s", build.folder.path)
+
 
+def batch_load_id(batch_no: int) -> str:
+    """The name under which a numbered batch is loaded."""
+    return f"batch-{batch_no}"
 
-def is_applied(star: Star, load_id: str) -> bool:
-    """Whether the named load has taken effect. Its facts are written last, so they decide."""
+
+def resume_if_applied(star: Star, load_id: str) -> bool:
+    """Whether the named load has taken effect, in which case its last steps are made good.
+
+    Its facts are written last, so they decide.
+    """
     applied = star.facts.has_change(load_id)
     if applied:
         log.info("load %s has been applied before", load_id)
+        star.facts.current().changes.finish_moves()
+        star.refresh_names()
     return applied
 
 
@@ -61,8 +71,7 @@ class BatchLoad:
 
     def run(self) -> None:
         """Do whatever of the load is still to be done."""
-        if is_applied(self.star, self.load_id):
-            self.star.refresh_names()
+        if resume_if_applied(self.star, self.load_id):
             return
         self.merge_dimensions()
         self.write_facts()
@@ -70,7 +79,7 @@ class BatchLoad:
 
     def merge_dimensions(self) -> None:
         """Merge the four dimensions, and update their names so that SQL finds a member before its facts."""
-        rows, tables = timed(self.tickets), self.star.dimensions
+        rows, tables = timed(self.star.on_its_clock(self.tickets)), self.star.dimensions
         added = side_by_side(
             self.star.spark, lambda dimension: merge_dimension(tables[dimension], dimension, rows), tables
         )
@@ -80,5 +89,5 @@ class BatchLoad:
 
     def write_facts(self) -> None:
         """Resolve the tickets against the stored dimensions, and store the facts as the policy says."""
-        rows = build_facts(self.tickets, self.fines, self.star.members())
+        rows = build_facts(self.star.on_its_clock(self.tickets), self.fines, self.star.members())
         self.policy(self.star.facts, BatchFacts(rows, loadable(self.tickets).select(SUMMONS)), self.load_id)

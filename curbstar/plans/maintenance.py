@@ -1,7 +1,7 @@
-"""Upkeep of the stored fact table. A failure at any point loses no row."""
+"""Upkeep of the stored fact table. Each month is switched in one step, so a failure loses or doubles no row."""
 
 from itertools import accumulate
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,38 +15,51 @@ from curbstar.star.store import Star
 from curbstar.storage.scratch import materialize
 
 MAX_FILES = 10
+TARGET_FILE_BYTES = 256 << 20
 MIN_ROWS_PER_FILE = 100_000
 
 _MONTH = list(FACTS.partition_by)
 
 
 def partition_sizes(facts: DataFrame) -> DataFrame:
-    """The rows, fines and data files in each month of the stored facts."""
-    per_file = facts.groupBy(*_MONTH, "_metadata.file_path").agg(
+    """The rows, fines, data files and bytes in each month of the stored facts."""
+    per_file = facts.groupBy(*_MONTH, "_metadata.file_path", "_metadata.file_size").agg(
         F.count("*").alias("rows"), F.sum("fine_amount").alias("fines")
     )
     return per_file.groupBy(*_MONTH).agg(
-        F.sum("rows").alias("fact_rows"), total("fines").alias("total_fines"), F.count("*").alias("files")
+        F.sum("rows").alias("fact_rows"),
+        total("fines").alias("total_fines"),
+        F.count("*").alias("files"),
+        F.sum("file_size").alias("bytes"),
     )
 
 
-def compact(star: Star, max_files: int = MAX_FILES, min_rows_per_file: int = MIN_ROWS_PER_FILE) -> DataFrame:
+def compact(
+    star: Star,
+    max_files: int | None = None,
+    min_rows_per_file: int = MIN_ROWS_PER_FILE,
+    target_bytes: int | None = TARGET_FILE_BYTES,
+) -> DataFrame:
     """Rewrite each month that has more files than it needs, and report all months afterwards.
 
-    A month gets one file for every ``min_rows_per_file`` rows or part thereof, up to ``max_files``. Each
-    file is written by its own task, so raise ``max_files`` with the size of the largest month.
+    A month needs a file for every ``target_bytes``, but no more than one for every ``min_rows_per_file`` rows or
+    part thereof, nor more than ``max_files``. One whose files have half the target size on average is spared,
+    unless it exceeds ``max_files``. Each new file is written by its own task.
     """
-    if max_files < 1 or min_rows_per_file < 1:
-        raise ValueError("max_files and min_rows_per_file must be at least 1")
+    if any(limit is not None and limit < 1 for limit in (max_files, min_rows_per_file, target_bytes)):
+        raise ValueError("max_files, min_rows_per_file and target_bytes must be at least 1")
+    star.facts.current().changes.finish_moves()
     before = materialize(partition_sizes(star.facts.read()))
     targets = {}
     for month in before.collect():
-        needed = min(max_files, ceil(month.fact_rows / min_rows_per_file))
-        if needed < month.files:
+        by_size = ceil(month.bytes / target_bytes) if target_bytes else inf
+        needed = min(by_size, ceil(month.fact_rows / min_rows_per_file), max_files or inf)
+        well_sized = target_bytes and month.files <= min(2 * month.bytes / target_bytes, max_files or inf)
+        if needed < month.files and not well_sized:
             targets[month.year, month.month] = needed
     if targets:
         star.facts.replace_partitions(_one_task_per_file(star, targets), targets, rebalance=False)
-        star.refresh_names([star.facts])
+    star.refresh_names([star.facts])
     after = partition_sizes(star.facts.read()).withColumnRenamed("files", "files_after")
     return after.join(before.select(*_MONTH, F.col("files").alias("files_before")), _MONTH).select(
         *_MONTH, "fact_rows", "total_fines", "files_before", "files_after"
@@ -94,7 +107,7 @@ def reprice(star: Star, fines: DataFrame) -> DataFrame:
         updated = with_new_fine(star.facts.read_partitions(months)).withColumn("fine_amount", F.col("new_fine"))
         # After a broadcast join the facts still lie by month, and need no shuffle.
         star.facts.replace_partitions(updated, months, rebalance=not fits_broadcast(prices))
-        star.refresh_names([star.facts])
+    star.refresh_names([star.facts])
     after = star.facts.read().groupBy(*_MONTH)
     totals = after.agg(F.count("*").alias("fact_rows"), total("fine_amount").alias("new_total"))
     return totals.join(effect, _MONTH).select(

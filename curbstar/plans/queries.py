@@ -10,7 +10,7 @@ from curbstar.functions.measures import total
 from curbstar.operators.stack import stack
 from curbstar.plans import fact_writes, maintenance
 from curbstar.plans.file_loads import load_incremental, load_initial
-from curbstar.plans.loads import BatchLoad, build_star
+from curbstar.plans.loads import BatchLoad, batch_load_id, build_star
 from curbstar.schemas import INT
 from curbstar.sources.deliveries import CsvDelivery, ParquetDelivery
 from curbstar.sources.fine_csv import newest_price_list
@@ -49,10 +49,11 @@ def _batch_loads(
     star: Star, inputs: Inputs, policy: fact_writes.FactPolicy = fact_writes.append_all
 ) -> list[BatchLoad]:
     fines = inputs.fines()
-    return [BatchLoad(star, rows, fines, f"batch-{number}", policy) for number, rows in inputs.each_batch()]
+    return [BatchLoad(star, rows, fines, batch_load_id(number), policy) for number, rows in inputs.each_batch()]
 
 
-def _loaded_star(inputs: Inputs, policy: fact_writes.FactPolicy) -> Star:
+def loaded_star(inputs: Inputs, policy: fact_writes.FactPolicy) -> Star:
+    """A new star that holds the yearly tickets and all batches."""
     star = seeded_star(inputs)
     for load in _batch_loads(star, inputs, policy):
         load.run()
@@ -101,17 +102,17 @@ def initial_load_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each batch to the seeded star, appending all its facts, and list the facts."""
-    return _loaded_star(Inputs(spark, data_dir), fact_writes.append_all).fact_listing()
+    return loaded_star(Inputs(spark, data_dir), fact_writes.append_all).fact_listing()
 
 
 def incremental_load_new_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each batch, appending only facts with unknown summons numbers, and list the facts."""
-    return _loaded_star(Inputs(spark, data_dir), fact_writes.append_new).fact_listing()
+    return loaded_star(Inputs(spark, data_dir), fact_writes.append_new).fact_listing()
 
 
 def upsert_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each batch so that a summons keeps only the facts of its latest delivery, and list the facts."""
-    return _loaded_star(Inputs(spark, data_dir), fact_writes.upsert_by_summons).fact_listing()
+    return loaded_star(Inputs(spark, data_dir), fact_writes.upsert_by_summons).fact_listing()
 
 
 def incremental_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +162,7 @@ def overwrite_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the small files that the batches leave in the fact table, and report each month."""
-    return maintenance.compact(_loaded_star(Inputs(spark, data_dir), fact_writes.append_all))
+    return maintenance.compact(loaded_star(Inputs(spark, data_dir), fact_writes.append_all), maintenance.MAX_FILES)
 
 
 def reprice_facts(spark: SparkSession, data_dir: str) -> DataFrame:

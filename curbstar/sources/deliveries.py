@@ -7,16 +7,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbstar import schemas
-from curbstar.functions.times import in_24_hour_form
 from curbstar.sources.fine_csv import newest_price_list
 from curbstar.sources.inputs import read_parquet
-from curbstar.sources.text_files import read_lines, read_small_files
-from curbstar.sources.ticket_csv import bad_records, good_records, parse_records
+from curbstar.sources.text_files import read_small_files
+from curbstar.sources.ticket_csv import parse_files
 from curbstar.storage.locations import Location
-from curbstar.storage.scratch import materialize, temporary_folder
+from curbstar.storage.scratch import temporary_folder
 
 
 class Contents(NamedTuple):
@@ -29,14 +27,10 @@ class Contents(NamedTuple):
 
 @dataclass(frozen=True)
 class Delivery(ABC):
-    """Where the files lie.
-
-    With ``true_clock`` the A or P after a time is respected. Choose alike for all deliveries to one star.
-    """
+    """Where the files lie."""
 
     tickets_path: str
     fines_path: str
-    true_clock: bool = False
 
     @staticmethod
     @abstractmethod
@@ -53,8 +47,6 @@ class Delivery(ABC):
         fines = self.read_prices(spark, self.fines_path)
         with temporary_folder(spark) as scratch:
             tickets, malformed = self._read_tickets(scratch)
-            if self.true_clock:
-                tickets = tickets.withColumn("violation_time", in_24_hour_form(F.col("violation_time")))
             yield Contents(tickets, fines, malformed)
 
 
@@ -83,8 +75,4 @@ class CsvDelivery(Delivery):
         return newest_price_list(read_small_files(spark, path))
 
     def _read_tickets(self, scratch: Location) -> tuple[DataFrame, DataFrame]:
-        """The text is parsed once into Parquet, from which each of the five tables reads only its columns."""
-        parsed = parse_records(read_lines(scratch.spark, self.tickets_path, scratch), scratch)
-        text_of_rejects = F.when(F.isnotnull("reason"), F.col("line"))
-        parsed = materialize(parsed.withColumn("line", text_of_rejects), scratch)
-        return good_records(parsed).drop("line_id", "file_name"), bad_records(parsed)
+        return parse_files(self.tickets_path, scratch)

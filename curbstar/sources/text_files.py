@@ -10,38 +10,50 @@ from curbstar.storage.locations import Location
 from curbstar.storage.scratch import materialize
 
 
-def _is_archive(path: str) -> bool:
+def is_archive(path: str) -> bool:
+    """Whether the path is a Parquet table of text rather than the text itself."""
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str, scratch: Location | None = None) -> DataFrame:
-    """One row for each line, with its file and its number in that file. Lines end in LF, CRLF or CR.
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file, folder or pattern, each with its file and its ``split`` of that file.
 
-    A path ending in ``.parquet`` is a table of such rows. Anything else is a text file, a folder or a
-    pattern; a large file is read by many tasks, and their line counts add up to the line numbers.
+    Lines end in LF, CRLF or CR, and ``line_id`` counts up within a split. How Spark splits the files depends on
+    the executors at hand, so the ids hold only once the rows are stored.
     """
-    if _is_archive(path):
-        return read_parquet(spark, path, schemas.TEXT_LINES)
-    # How Spark splits the files depends on the executors at hand, so the split is fixed by storing it.
-    lines = materialize(
-        spark.read.text(path).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("line"),
-        ),
-        scratch,
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
     )
-    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("line_id").alias("last"))
+
+
+def first_lines(scanned: DataFrame) -> DataFrame:
+    """Each file's first ``line``."""
+    return scanned.where("split = 0").groupBy("file_name").agg(F.min_by("line", "line_id").alias("line"))
+
+
+def with_line_numbers(some: DataFrame, stored: DataFrame, scratch: Location | None = None) -> DataFrame:
+    """Some rows of a stored scan with their ``line_no``, for which the line counts of the splits are added up."""
+    splits = stored.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("line_id").alias("last"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.select("file_name", "split", (last_line_no - F.col("last")).alias("shift"))
-    shifted = lookup_join(lines, materialize(shifts, scratch), ["file_name", "split"])
-    return shifted.withColumn("line_no", F.col("line_id") + F.col("shift")).select(*schemas.TEXT_LINES.names)
+    shifted = lookup_join(some, materialize(shifts, scratch), ["file_name", "split"])
+    return shifted.withColumn("line_no", F.col("line_id") + F.col("shift")).drop("split", "shift")
+
+
+def read_lines(spark: SparkSession, path: str, scratch: Location | None = None) -> DataFrame:
+    """One row for each line of an archive or of text files, with its file and its number in that file."""
+    if is_archive(path):
+        return read_parquet(spark, path, schemas.TEXT_LINES)
+    lines = materialize(scan_lines(spark, path), scratch)
+    return with_line_numbers(lines, lines, scratch).select(*schemas.TEXT_LINES.names)
 
 
 def read_small_files(spark: SparkSession, path: str) -> DataFrame:
     """One row for each file, with its whole content. A path ending in ``.parquet`` is a table of such rows."""
-    if _is_archive(path):
+    if is_archive(path):
         return read_parquet(spark, path, schemas.TEXT_FILES)
     return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content")

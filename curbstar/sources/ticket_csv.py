@@ -1,6 +1,6 @@
 """Ticket CSV whose header spelling and column order differ from file to file.
 
-All functions take lines as ``line_id, file_name, line_no, line``. Line 1 of a file is its header and every
+Lines come as ``line_id, file_name, line_no, line``. Line 1 of a file is its header and every
 other non-empty line is a record. A record needs only its file's header, so records are parsed where they
 lie, however large the file.
 """
@@ -12,7 +12,8 @@ from curbstar.functions.evaluation import once
 from curbstar.functions.measures import or_zero
 from curbstar.functions.text import INTEGER_SHAPE, NUMBER_SHAPE, clean_header, csv_fields, strict_integer
 from curbstar.operators.joins import lookup_join
-from curbstar.schemas import BIGINT, TEXT, TEXT_LINES, TICKET_COLUMNS, TICKETS, schema_of
+from curbstar.schemas import BIGINT, TEXT, TICKET_COLUMNS, TICKETS, schema_of
+from curbstar.sources.text_files import first_lines, is_archive, read_lines, scan_lines, with_line_numbers
 from curbstar.storage.locations import Location
 from curbstar.storage.scratch import materialize
 from curbstar.storage.tables import TableSpec
@@ -51,9 +52,9 @@ def header_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def _layouts(headers: DataFrame) -> DataFrame:
     """Each file's field count, and the position from 0 of each ticket column in it; -1 if it is absent."""
-    named = _headers(lines).withColumn("names", F.transform(csv_fields(F.col("header")), clean_header))
+    named = headers.withColumn("names", F.transform(csv_fields(F.col("header")), clean_header))
     positions = F.transform(F.lit(list(TICKET_COLUMNS)), lambda name: F.array_position("names", name) - 1)
     return named.select(
         "file_name", F.size("names").alias("width"), positions.cast("array<int>").alias("positions")
@@ -81,9 +82,32 @@ def parse_records(lines: DataFrame, scratch: Location | None = None) -> DataFram
     Empty fields and absent columns are null and nothing is trimmed. The reason is the first that applies
     of ``no_header``, ``field_count``, ``bad_number`` (which names a ``bad_column``) and ``no_summons``.
     """
-    records = lookup_join(_records(lines), materialize(_layouts(lines), scratch), ["file_name"], "left")
+    return _parse(_records(lines), _headers(lines), scratch)
+
+
+def parse_files(path: str, scratch: Location) -> tuple[DataFrame, DataFrame]:
+    """The tickets and the malformed records of CSV files, or of an archive of their lines.
+
+    The text is parsed as it is scanned and stored once, as Parquet, from which each later job reads only its
+    columns. Only the malformed records keep their text and get a line number.
+    """
+    if is_archive(path):
+        parsed = parse_records(read_lines(scratch.spark, path), scratch)
+    else:
+        lines = scan_lines(scratch.spark, path)
+        parsed = _parse(lines, first_lines(lines).withColumnRenamed("line", "header"), scratch)
+    stored = materialize(parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))), scratch)
+    malformed = stored.where("reason IS NOT NULL")
+    if not is_archive(path):
+        # Headers and empty lines never pass for tickets, and are told from malformed records here.
+        malformed = _records(with_line_numbers(malformed, stored, scratch))
+    return good_records(stored).drop("line_id", "file_name"), bad_records(malformed)
+
+
+def _parse(lines: DataFrame, headers: DataFrame, scratch: Location | None) -> DataFrame:
+    records = lookup_join(lines, materialize(_layouts(headers), scratch), ["file_name"], "left")
     split = records.withColumn("fields", csv_fields(F.col("line")))
-    typed = split.selectExpr(*TEXT_LINES.names, "width = size(fields) AS fits_header", *_typed_columns())
+    typed = split.selectExpr(*lines.columns, "width = size(fields) AS fits_header", *_typed_columns())
     offenders = " ".join(
         f"WHEN written[{index}] AND {name} IS NULL THEN '{name}'" for index, name in enumerate(_INTEGER_COLUMNS)
     )

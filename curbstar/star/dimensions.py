@@ -99,7 +99,7 @@ ISSUER = Dimension(
 )
 TIME = TimeDimension(
     "time",
-    TableSpec("dim_time", schemas.DIM_TIME, file_format="orc", partition_by=("year",)),
+    TableSpec("dim_time", schemas.DIM_TIME, file_format="orc", partition_by=("year",), small=True),
     natural_key=("event_time",),
 )
 

@@ -1,6 +1,6 @@
 """The fact table: staged tickets whose natural keys are replaced by the dimensions' surrogate keys."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from curbstar import schemas
 from curbstar.functions.times import year_and_month
 from curbstar.operators.copies import FINGERPRINT, with_fingerprint
-from curbstar.operators.joins import lookup_join
-from curbstar.star.dimensions import DIMENSIONS, KEY_COLUMNS, TIME, Dimension
+from curbstar.operators.joins import lookup_joins
+from curbstar.star.dimensions import DIMENSIONS, KEY_COLUMNS, Dimension
 from curbstar.star.staging import priced, timed
 from curbstar.storage.tables import TableSpec
 
@@ -41,19 +41,14 @@ def with_unknown_members(tickets: DataFrame, fines: DataFrame, members: Members)
 def repair_members(early: DataFrame, members: Members) -> DataFrame:
     """Look up again those stored rows of :func:`with_unknown_members` that came before their members."""
     is_complete = F.col("unresolved") == ""
-    rows = waiting = early.where(~is_complete).drop(*SURROGATE_KEYS)
-    for dimension in DIMENSIONS:
-        rows = _with_key(rows, dimension, members, "left", key_source=waiting)
-    return early.where(is_complete).unionByName(_mark_unknown(rows))
+    waiting = early.where(~is_complete).drop(*SURROGATE_KEYS)
+    return early.where(is_complete).unionByName(_mark_unknown(_with_keys(waiting, members, "left", waiting)))
 
 
-def with_members(facts: DataFrame, members: Members) -> DataFrame:
+def with_members(facts: DataFrame, members: Members, identity: Sequence[str] = FACT_IDENTITY) -> DataFrame:
     """Stored facts with the natural keys and attributes that their surrogate keys stand for."""
-    rows = facts.drop(*KEY_COLUMNS)
-    for dimension, stored in members.items():
-        described = stored.drop(*FACTS.partition_by)
-        rows = lookup_join(rows, described, [dimension.surrogate_key], key_source=facts, spread_by=FACT_IDENTITY)
-    return rows
+    described = {(dimension.surrogate_key,): stored.drop(*FACTS.partition_by) for dimension, stored in members.items()}
+    return lookup_joins(facts.drop(*KEY_COLUMNS), described, "inner", key_source=facts, spread_by=identity)
 
 
 def _resolved(tickets: DataFrame, fines: DataFrame, members: Members, how: str) -> DataFrame:
@@ -66,15 +61,13 @@ def _resolved(tickets: DataFrame, fines: DataFrame, members: Members, how: str)
     details = [name for name in tickets.columns if name not in (*_UNKEPT, *KEY_COLUMNS)]
     kept = [*KEY_COLUMNS, "event_time", *FINGERPRINT, f"struct({', '.join(details)}) AS details"]
     rows = with_fingerprint(with_time, _UNKEPT).selectExpr(*kept).distinct()
-    for dimension in DIMENSIONS:
-        rows = _with_key(rows, dimension, members, how, key_source=with_time if dimension is TIME else tickets)
-    rows = priced(rows, fines).withColumns(year_and_month("event_time"))
+    rows = priced(_with_keys(rows, members, how, with_time), fines).withColumns(year_and_month("event_time"))
     return rows.select("*", "details.*").drop("details", *FINGERPRINT)
 
 
-def _with_key(rows: DataFrame, dimension: Dimension, members: Members, how: str, key_source: DataFrame) -> DataFrame:
-    keys = members[dimension].select(*dimension.natural_key, dimension.surrogate_key)
-    return lookup_join(rows, keys, dimension.natural_key, how, key_source)
+def _with_keys(rows: DataFrame, members: Members, how: str, key_source: DataFrame) -> DataFrame:
+    keys = {each.natural_key: members[each].select(*each.natural_key, each.surrogate_key) for each in DIMENSIONS}
+    return lookup_joins(rows, keys, how, key_source)
 
 
 def _mark_unknown(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstar.functions.evaluation import once
-from curbstar.functions.times import parse_event_time, year_and_month
+from curbstar.functions.times import in_24_hour_form, parse_event_time, year_and_month
 from curbstar.operators.copies import drop_copies
 from curbstar.operators.joins import fits_broadcast
 from curbstar.schemas import TICKET_COLUMNS
@@ -24,6 +24,11 @@ def ticket_time() -> Column:
     return parse_event_time(F.col("issue_date"), F.col("violation_time"))
 
 
+def on_clock(tickets: DataFrame, true_clock: bool) -> DataFrame:
+    """With ``true_clock``, the tickets with times rewritten so that the A or P counts: ``0400P`` is then 16:00."""
+    return tickets.withColumn("violation_time", in_24_hour_form(F.col("violation_time"))) if true_clock else tickets
+
+
 def all_filled(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))

@@ -1,46 +1,107 @@
 """A stored star: five tables under one location, and their names in the catalog."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstar.session import side_by_side
 from curbstar.star.dimensions import DIMENSIONS, KEY_COLUMNS, Dimension
 from curbstar.star.facts import FACTS, Members, with_members
+from curbstar.star.staging import on_clock
 from curbstar.storage import catalog
+from curbstar.storage.editions import Editions, properties_of, publish
 from curbstar.storage.locations import Location
-from curbstar.storage.tables import Table
+from curbstar.storage.tables import Table, TableSpec
 
 DEFAULT_DATABASE = "parking"
 
 
+class Build:
+    """The folder of all that descends from one initial load, and so shares its surrogate keys."""
+
+    def __init__(self, folder: Location) -> None:
+        self.folder = folder
+        self.dimensions = {dimension: Table(folder, dimension.table) for dimension in DIMENSIONS}
+        self.facts = Table(folder, FACTS)
+        self.tables = [*self.dimensions.values(), self.facts]
+
+    def members(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> Members:
+        return {dimension: self.dimensions[dimension].read() for dimension in dimensions}
+
+
 class Star:
     """The star at ``location``. All of its state is in files there, so any session can open it.
 
-    One job at a time may write to a star.
+    Its tables are those of its newest complete build. One job at a time may write to a star.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> None:
         self.spark = spark
         self.location = Location(spark, location)
         self.database = database
-        self.dimensions = {dimension: Table(self.location, dimension.table) for dimension in DIMENSIONS}
-        self.facts = Table(self.location, FACTS)
+        self._builds = Editions(self.location, "build")
+        self._build = Build(self.location)
+
+    @property
+    def build(self) -> Build:
+        folder = self._builds.current()
+        if folder and folder.path != self._build.folder.path:
+            self._build = Build(folder)
+        return self._build
+
+    @property
+    def dimensions(self) -> dict[Dimension, Table]:
+        return self.build.dimensions
+
+    @property
+    def facts(self) -> Table:
+        return self.build.facts
 
     @property
     def tables(self) -> list[Table]:
-        return [*self.dimensions.values(), self.facts]
+        """The four dimensions and then the facts."""
+        return self.build.tables
+
+    def side_table(self, spec: TableSpec) -> Table:
+        """A further table that belongs to the current build, and is gone with it."""
+        return Table(self.build.folder, spec)
+
+    def properties(self) -> dict:
+        """The choices that the current build was made with."""
+        return properties_of(self.build.folder)
+
+    def on_its_clock(self, tickets: DataFrame) -> DataFrame:
+        """The tickets with their times read as the initial load read them."""
+        return on_clock(tickets, self.properties().get("true_clock", False))
+
+    @contextmanager
+    def rebuilding(self, **properties: object) -> Iterator[Build]:
+        """An empty build, which replaces the current one in a single step if the block ends well.
+
+        The build before is removed if this very object made it. Any other is left for a retention policy.
+        """
+        build = Build(self._builds.begin())
+        yield build
+        publish(build.folder, properties)
+        self.define_names()
+        self._builds.discard_own()
+
+    def superseded(self) -> list[Location]:
+        """Older builds, older versions and replaced partitions: the folders that a retention policy may remove."""
+        return self._builds.superseded() + [folder for table in self.tables for folder in table.superseded()]
 
     def members(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> Members:
         """The stored rows of each dimension."""
-        return {dimension: self.dimensions[dimension].read() for dimension in dimensions}
+        return self.build.members(dimensions)
 
     def ticket_facts(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
         """The stored facts with the columns of their members: what the reports take as input.
 
         Each dimension costs a join, so name only those that a report needs.
         """
-        return with_members(self.facts.read(), self.members(dimensions))
+        build = self.build
+        return with_members(build.facts.read(), build.members(dimensions))
 
     def fact_listing(self) -> DataFrame:
         """Each stored fact in business terms: its number, time, natural keys, fine and partition."""
@@ -48,11 +109,18 @@ class Star:
         return self.ticket_facts().select(*columns)
 
     def define_names(self) -> None:
-        """Drop the five table names in the star's database, and define them over what is stored now."""
+        """Drop the star's table names, and define the five over what is stored now.
+
+        The facts lose their name first and get it last, so SQL can never join them to another build's members.
+        """
         catalog.create_database(self.database, self.location)
-        side_by_side(self.spark, lambda table: catalog.define_table(table, self.database), self.tables)
+        catalog.drop_names_within(self.database, self.location, first=FACTS.name)
+        *dimensions, facts = self.tables
+        side_by_side(self.spark, lambda table: catalog.define_table(table, self.database), dimensions)
+        catalog.define_table(facts, self.database)
 
     def refresh_names(self, tables: Iterable[Table] | None = None) -> None:
         """Let the names of the given tables, by default of all five, show what is stored now."""
-        catalog.create_database(self.database, self.location)
+        if not catalog.points_into(self.database, FACTS.name, self.facts.location):
+            self.define_names()
         side_by_side(self.spark, lambda table: catalog.refresh_table(table, self.database), tables or self.tables)

@@ -5,7 +5,10 @@ import json
 from pyspark.sql import SparkSession
 
 from curbstar.storage.locations import Location
-from curbstar.storage.tables import Table
+from curbstar.storage.tables import Table, Version
+
+# The table property that says up to which change the catalog knows the partitions.
+_KNOWN_CHANGE = "curbstar.change"
 
 
 def quoted(*parts: str) -> str:
@@ -19,17 +22,23 @@ def create_database(database: str, location: Location) -> None:
 
 
 def define_table(table: Table, database: str) -> None:
-    """Drop the table's name and define it anew as an external table over the current version."""
-    spark, spec, name = table.spark, table.spec, quoted(database, table.spec.name)
-    if _registered_location(spark, name):
-        spark.sql(f"DROP TABLE {name}")
+    """Drop the table's name and define it anew as an external table over the current version.
+
+    Partitions are registered under a draft name first, so the name never stands for a part of the table.
+    """
+    spark, spec, version = table.spark, table.spec, table.current()
+    name = quoted(database, spec.name)
+    draft = quoted(database, f"{spec.name}__draft") if spec.partition_by else name
     partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+    _drop(spark, draft)
     spark.sql(
-        f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING {spec.file_format} {partitioning} "
-        f"LOCATION {_literal(table.current().folder.uri)}"
+        f"CREATE TABLE {draft} ({spec.schema.toDDL()}) USING {spec.file_format} {partitioning} "
+        f"LOCATION {_literal(version.folder.uri)}"
     )
     if spec.partition_by:
-        _sync_partitions(spark, name)
+        _update_partitions(draft, version, known_change=-1)
+        _drop(spark, name)
+        spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
 def refresh_table(table: Table, database: str) -> None:
@@ -37,32 +46,75 @@ def refresh_table(table: Table, database: str) -> None:
 
     The name is defined if it is missing, or if its partitions belong to another version.
     """
-    spark, name, current = table.spark, quoted(database, table.spec.name), table.current().folder.uri
-    registered = _registered_location(spark, name)
+    spark, name, version = table.spark, quoted(database, table.spec.name), table.current()
+    registered = _describe_external(spark, name)
     if registered and not table.spec.partition_by:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(current)}")
-        spark.catalog.refreshTable(name)
-    elif registered == current:
-        _sync_partitions(spark, name)
+        if registered["location"] != version.folder.uri:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(version.folder.uri)}")
+    elif registered and registered["location"] == version.folder.uri:
+        _update_partitions(name, version, int(registered.get("table_properties", {}).get(_KNOWN_CHANGE, -1)))
     else:
         define_table(table, database)
+    spark.catalog.refreshTable(name)
+
+
+def points_into(database: str, table_name: str, folder: Location) -> bool:
+    """Whether the name is that of an external table somewhere within the folder."""
+    description = _describe(folder.spark, quoted(database, table_name))
+    return description.get("type") == "EXTERNAL" and description["location"].startswith(f"{folder.uri}/")
+
+
+def drop_names_within(database: str, folder: Location, first: str) -> None:
+    """Drop the names of all external tables within the folder, beginning with ``first``. Their files stay."""
+    listed = folder.spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
+    for name in sorted((row.tableName for row in listed if not row.isTemporary), key=lambda name: name != first):
+        if points_into(database, name, folder):
+            folder.spark.sql(f"DROP TABLE {quoted(database, name)}")
 
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _registered_location(spark: SparkSession, name: str) -> str | None:
-    """Where the name points, if it exists. A managed table is refused: dropping it would delete its data."""
+def _describe(spark: SparkSession, name: str) -> dict:
     if not spark.catalog.tableExists(name):
-        return None
-    description = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-    if description["type"] != "EXTERNAL":
+        return {}
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+
+
+def _describe_external(spark: SparkSession, name: str) -> dict:
+    """What the catalog says of the name, if anything. A managed table is refused: dropping it deletes its data."""
+    description = _describe(spark, name)
+    if description and description["type"] != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table")
-    return description["location"]
+    return description
+
+
+def _drop(spark: SparkSession, name: str) -> None:
+    if _describe_external(spark, name):
+        spark.sql(f"DROP TABLE {name}")
 
 
-def _sync_partitions(spark: SparkSession, name: str) -> None:
-    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    # Without a recorded size, Spark takes a partitioned table for huge and never broadcasts it.
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+def _update_partitions(name: str, version: Version, known_change: int) -> None:
+    """Add, switch or drop the partitions that were placed after ``known_change``, each in one step."""
+    spark, layout = version.folder.spark, version.changes.layout()
+    if layout.number == known_change:
+        return
+    placed = {partition: place.folder for partition, place in layout.partitions.items() if place.placed > known_change}
+    registered = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()} if placed else set()
+    additions, alterations = [], []
+    for partition, folder in placed.items():
+        clause = f"PARTITION ({partition.replace('/', ', ')})"
+        if folder is None:
+            alterations.append(f"DROP IF EXISTS {clause}")
+        elif partition in registered:
+            alterations.append(f"{clause} SET LOCATION {_literal((version.folder / folder).uri)}")
+        else:
+            additions.append(f"{clause} LOCATION {_literal((version.folder / folder).uri)}")
+    if additions:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
+    for alteration in alterations:
+        spark.sql(f"ALTER TABLE {name} {alteration}")
+    if version.spec.small:
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_KNOWN_CHANGE}' = '{layout.number:d}')")

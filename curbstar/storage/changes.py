@@ -1,98 +1,130 @@
 """Appends and partition replacements that take effect exactly once, wherever a run stops.
 
-Spark first writes the new files beside the table. A note then lists the files that are to move in and out.
-Before the note exists the table is untouched; once it exists, whoever opens the table finishes the moves.
-Spark gives every file a name of its own, so no move can be made twice, and none relies on renaming a folder
-in one step, which object stores cannot do. Replaced files are set aside, not deleted.
+Spark first writes the new files to a folder of their own. One numbered note then says where every partition
+lies from now on; before it exists, the table is untouched. A new or replaced partition stays where it was
+written, so a catalog can switch to it in one step and stored files never move. Only files that are added to an
+existing partition move, after the note, and until they have they are read where they were written.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from curbstar.storage.locations import Location
 
 _CHANGE_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_MOVING, _DONE = "moving", "done"
+
+
+class Placement(NamedTuple):
+    """A partition's folder in the table, none once it is emptied, and the changes that last placed and altered it."""
+
+    folder: str | None
+    placed: int = 0
+    altered: int = 0
+
+
+class Layout(NamedTuple):
+    """A table after change ``number``. Partitions are named like ``year=2023/month=7``, or "" if there is just one.
+
+    ``staged`` is the folder that the change wrote, ``extended`` the partitions that get files from it, and
+    ``vacated`` the folders that it put out of use.
+    """
+
+    number: int
+    partitions: dict[str, Placement]
+    staged: str = ""
+    extended: Collection[str] = ()
+    vacated: Collection[str] = ()
 
 
 class ChangeLog:
     """The named changes to one folder of data files with ``depth`` levels of partitions."""
 
     def __init__(self, folder: Location, depth: int) -> None:
-        self._folder = folder
-        self._depth = depth
-        self._changes = folder / "_changes"
-        self._pending = self._changes / "_pending"
+        self._folder, self._depth = folder, depth
+        # A note's name is the change's number, its id and whether its files are still moving.
+        self._notes = folder / "_notes"
+
+    def ids(self) -> set[str]:
+        """The changes that have taken effect."""
+        return {name.partition(".")[2].rpartition(".")[0] for name in self._notes.list_names()}
 
     def contains(self, change_id: str) -> bool:
-        """Whether the change has taken effect."""
         if not _CHANGE_ID.fullmatch(change_id):
             raise ValueError(f"{change_id!r} is not a plain name of letters, digits, '_', '.' and '-'")
-        self.finish_pending()
-        return (self._changes / change_id / "applied.json").exists()
-
-    def apply(
-        self,
-        change_id: str,
-        write: Callable[[Location], None],
-        partitions: Collection[str] | None = (),
-        files: Collection[str] = (),
-    ) -> None:
-        """Move in the files that ``write`` produces, unless the change has taken effect before.
-
-        They replace ``files`` and all that lies in ``partitions``, where ``None`` means those that get new files.
+        return change_id in self.ids()
+
+    def layout(self) -> Layout:
+        if note := self._last_note():
+            return _read(note)
+        return Layout(0, {partition: Placement(partition) for partition in self._folder.list_paths(self._depth)})
+
+    def paths(self) -> list[Location]:
+        """The folders and files that hold the table's rows now."""
+        if not (note := self._last_note()):
+            return [self._folder]
+        layout = _read(note)
+        folders = [self._folder / place.folder for place in layout.partitions.values() if place.folder is not None]
+        return folders + ([source for source, _ in self._open_moves(layout)] if note.name.endswith(_MOVING) else [])
+
+    def apply(self, change_id: str, write: Callable[[Location], None], replaced: Collection[str] | None = ()) -> None:
+        """Take in the files that ``write`` produces, unless the change has taken effect before.
+
+        They replace all that lies in the partitions ``replaced``, where ``None`` means those that get new files.
         """
+        self.finish_moves()
         if self.contains(change_id):
             return
-        staged = self._changes / change_id / f"attempt-{uuid.uuid4().hex}"
-        write(staged)
-        written = [""]
-        for _ in range(self._depth):
-            written = _entries(staged, written)
-        note = {
-            "attempt": staged.name,
-            "incoming": _entries(staged, written),
-            "outgoing": [*files, *_entries(self._folder, written if partitions is None else partitions)],
-        }
-        draft = staged / "_note.json"
-        draft.write_text(json.dumps(note))
-        draft.move_to(self._pending / change_id)
-        self.finish_pending()
-
-    def finish_pending(self) -> None:
-        """Carry out the moves of a noted change, skipping those that have been made already."""
-        for change_id in self._pending.list_names():
-            pending, home = self._pending / change_id, self._changes / change_id
-            note = json.loads(pending.read_text())
-            _move_files(note["outgoing"], self._folder, home / "replaced" / uuid.uuid4().hex)
-            _move_files(note["incoming"], home / note["attempt"], self._folder)
-            _move_once(pending, home / "applied.json")
-
-    def set_aside(self) -> list[Location]:
-        """The folders that hold replaced files."""
-        self.finish_pending()
-        folders = (self._changes / change_id / "replaced" for change_id in self._changes.list_names())
+        before, staged = self.layout(), f"_changes/{uuid.uuid4().hex}"
+        write(self._folder / staged)
+        written = set((self._folder / staged).list_paths(self._depth))
+        replaced = written if replaced is None else set(replaced)
+        present = {partition for partition, place in before.partitions.items() if place.folder is not None}
+
+        number, partitions, extended = before.number + 1, dict(before.partitions), (written & present) - replaced
+        for partition in written | (replaced & present):
+            if partition in extended:
+                partitions[partition] = partitions[partition]._replace(altered=number)
+            else:
+                folder = f"{staged}/{partition}" if partition in written else None
+                partitions[partition] = Placement(folder, number, number)
+        vacated = [before.partitions[partition].folder for partition in sorted(replaced & present)]
+        after = Layout(number, partitions, staged, sorted(extended), vacated)
+        (self._notes / f"{number:09d}.{change_id}.{_MOVING}").write_whole(json.dumps(after._asdict()))
+        self.finish_moves()
+
+    def finish_moves(self) -> None:
+        """Move the last change's files into the partitions that they extend, if that is still to be done."""
+        note = self._last_note()
+        if note and note.name.endswith(_MOVING):
+            # Many files move at a time, since each move mostly waits for the file system.
+            with ThreadPoolExecutor() as pool:
+                list(pool.map(lambda move: Location.move_to(*move), self._open_moves(_read(note))))
+            note.move_to(self._notes / (note.name.removesuffix(_MOVING) + _DONE))
+
+    def vacated(self) -> list[Location]:
+        """The folders that hold replaced partitions."""
+        layouts = (_read(self._notes / name) for name in self._notes.list_names())
+        folders = (self._folder / folder for layout in layouts for folder in layout.vacated)
         return [folder for folder in folders if folder.exists()]
 
+    def _last_note(self) -> Location | None:
+        # A store that renames by copying can leave both names of a note, and then the moves are done.
+        name = max(self._notes.list_names(), key=lambda name: (name[:9], name.endswith(_DONE)), default=None)
+        return name and self._notes / name
 
-def _entries(root: Location, folders: Iterable[str]) -> list[str]:
-    """What lies in the folders, as paths from ``root`` such as ``year=2023/month=7``. The folder "" is the root."""
-    return [f"{folder}/{name}".lstrip("/") for folder in folders for name in (root / folder).list_names()]
-
-
-def _move_files(paths: Iterable[str], source: Location, target: Location) -> None:
-    """Move many files at a time, since each move mostly waits for the file system."""
-    with ThreadPoolExecutor() as pool:
-        moves = [pool.submit(_move_once, source / path, target / path) for path in paths]
-    for move in moves:
-        move.result()
+    def _open_moves(self, layout: Layout) -> Iterator[tuple[Location, Location]]:
+        """Spark gives every file a name of its own, so one that is at its target has moved, even if a copy is left."""
+        for partition in layout.extended:
+            source = self._folder / layout.staged / partition
+            target = self._folder / layout.partitions[partition].folder
+            yield from ((source / name, target / name) for name in source.list_names() if not (target / name).exists())
 
 
-def _move_once(source: Location, target: Location) -> None:
-    try:
-        source.move_to(target)
-    except OSError:
-        if source.exists() and not target.exists():
-            raise
+def _read(note: Location) -> Layout:
+    layout = Layout(**json.loads(note.read_text()))
+    return layout._replace(partitions={name: Placement(*place) for name, place in layout.partitions.items()})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,10 @@ class Location:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self.spark, f"{self.path}/{child}")
+        inner = Location(self.spark, f"{self.path}/{child}")
+        # Handing these down saves several calls into the JVM for every file.
+        inner.file_system, inner._path_class = self.file_system, self._path_class
+        return inner
 
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
@@ -24,9 +28,13 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @cached_property
+    def _path_class(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
 
     @cached_property
     def file_system(self):
@@ -55,6 +63,13 @@ class Location:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def list_paths(self, depth: int) -> list[str]:
+        """What lies ``depth`` levels down, as paths such as ``year=2023/month=7``. At depth 0 that is the path ""."""
+        paths = [""]
+        for _ in range(depth):
+            paths = [f"{path}/{name}".lstrip("/") for path in paths for name in (self / path).list_names()]
+        return paths
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that is still free."""
         if not self.exists():
@@ -76,6 +91,12 @@ class Location:
     def write_text(self, text: str = "") -> None:
         self.write_bytes(text.encode())
 
+    def write_whole(self, text: str) -> None:
+        """Create a small file in one step, so that nobody finds it half written."""
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        draft.write_text(text)
+        draft.move_to(self)
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:

@@ -39,12 +39,14 @@ def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:
     """Write the rows once as Parquet and return them as read back.
 
     This cuts the lineage as a checkpoint does, and later steps also get column pruning and a true size
-    on which to base a broadcast.
+    on which to base a broadcast. Unless they are put ``within`` a folder, the files go when the application ends.
     """
     spark = rows.sparkSession
-    path = ((within or shared_folder(spark)) / f"rows_{uuid.uuid4().hex}").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = (within or shared_folder(spark)) / f"rows_{uuid.uuid4().hex}"
+    rows.write.parquet(folder.path)
+    if not within:
+        folder.file_system.deleteOnExit(folder.hadoop_path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -6,42 +6,45 @@ So a table is replaced by writing a new numbered folder and marking it as publis
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbstar.operators.conform import conform
 from curbstar.storage.changes import ChangeLog
+from curbstar.storage.editions import Editions, properties_of, publish
 from curbstar.storage.locations import Location
 
 Partition = tuple[int, ...]
 
-_VERSION_NAME = re.compile(r"v([0-9]+)")
-_PUBLISHED = "_PUBLISHED"
-
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table looks like. Partition columns are integers and come last in the schema."""
+    """What a table looks like. Partition columns are integers and come last in the schema.
+
+    The catalog records the size of a partitioned table only if it is ``small``, so that SQL can broadcast it.
+    """
 
     name: str
     schema: StructType
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    small: bool = False
 
     def folder_of(self, partition: Partition) -> str:
         """The partition's path within the table, such as ``year=2023/month=7``."""
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
 
-    def file_of_row(self) -> Column:
-        """The path within the table of the file from which a row is read."""
-        return F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by))
+    def partition_of(self, folder: str) -> Partition:
+        """The inverse of :meth:`folder_of`."""
+        return tuple(int(level.partition("=")[2]) for level in folder.split("/") if level)
+
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        return conform(spark.range(0).select(), self.schema)
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """The rows dealt out so that a small partition gets one file, and a large one as many tasks as it needs."""
@@ -66,20 +69,17 @@ class Version:
     def changes(self) -> ChangeLog:
         return ChangeLog(self.folder, len(self.spec.partition_by))
 
-    def is_published(self) -> bool:
-        """Whether the version is complete and meant to be read."""
-        return (self.folder / _PUBLISHED).exists()
-
-    def publish(self) -> Version:
-        """Make this the table's current version."""
-        (self.folder / _PUBLISHED).write_text()
+    def publish(self, **properties: object) -> Version:
+        """Make this the table's current version, in the same step as the values that describe it."""
+        publish(self.folder, properties)
         return self
 
-    def read(self, paths: Collection[str] = ("",)) -> DataFrame:
-        """The rows stored now, by default all. Later appends and later versions do not show in the result."""
-        self.changes.finish_pending()
+    def read(self) -> DataFrame:
+        """The rows stored now. Later changes and later versions do not show in the result."""
         reader = self.folder.spark.read.format(self.spec.file_format).schema(self.spec.schema)
-        return reader.load([(self.folder / path).path for path in paths], basePath=self.folder.path)
+        # Partitions that different changes wrote lie in different folders, which Spark accepts only if told to.
+        reader = reader.options(basePath=self.folder.path, ignoreInvalidPartitionPaths=True)
+        return reader.load([location.path for location in self.changes.paths()])
 
 
 class Table:
@@ -89,26 +89,31 @@ class Table:
         self.spark = root.spark
         self.spec = spec
         self.location = root / spec.name
-        self._own_versions: list[Version] = []
+        self._versions = Editions(self.location, "v")
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return any(version.is_published() for version in self._versions())
+        return self._versions.current() is not None
 
     def current(self) -> Version:
         """The newest published version."""
-        for version in self._versions():
-            if version.is_published():
-                return version
+        if folder := self._versions.current():
+            return Version(self.spec, folder)
         raise FileNotFoundError(f"no table has been stored at {self.location.path}")
 
+    def properties(self) -> dict:
+        """The values that the current version, if any, was published with."""
+        folder = self._versions.current()
+        return properties_of(folder) if folder else {}
+
     def read(self) -> DataFrame:
         """The rows of the current version."""
         return self.current().read()
 
-    def read_files(self, files: Collection[str]) -> DataFrame:
-        """The rows of the given files, named as by ``TableSpec.file_of_row``."""
-        return self.current().read(files)
+    def partitions(self) -> list[Partition]:
+        """The partitions that hold rows."""
+        placements = self.current().changes.layout().partitions
+        return [self.spec.partition_of(name) for name, place in placements.items() if place.folder is not None]
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of the given partitions; the others are not scanned."""
@@ -117,14 +122,13 @@ class Table:
 
     def draft(self, rows: DataFrame) -> Version:
         """Write the next version without publishing it. The rows may be computed from the current one."""
-        version = self._version(max(self._version_numbers(), default=0) + 1)
+        version = Version(self.spec, self._versions.begin())
         self.spec.write(rows, version.folder)
-        self._own_versions.append(version)
         return version
 
-    def replace(self, rows: DataFrame) -> Version:
+    def replace(self, rows: DataFrame, **properties: object) -> Version:
         """Replace all rows and partitions. If the write fails, the table stays as it was."""
-        return self.draft(rows).publish()
+        return self.draft(rows).publish(**properties)
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add rows, creating the table if need be. A ``change_id`` that was used before adds nothing."""
@@ -143,38 +147,19 @@ class Table:
         folders = None if partitions is None else [self.spec.folder_of(partition) for partition in partitions]
         version = self.current() if self.exists() else self.replace(rows.limit(0))
         write = partial(self.spec.write, rows, rebalance=rebalance)
-        version.changes.apply(change_id or uuid.uuid4().hex, write, partitions=folders)
-
-    def replace_files(self, rows: DataFrame, files: Collection[str], change_id: str) -> None:
-        """Replace the given files by the rows, which are written from the tasks in which they lie."""
-        self.current().changes.apply(change_id, partial(self.spec.write, rows, rebalance=False), files=files)
+        version.changes.apply(change_id or uuid.uuid4().hex, write, folders)
 
     def has_change(self, change_id: str) -> bool:
         """Whether the named change has taken effect since the table was last replaced."""
         return self.current().changes.contains(change_id)
 
     def superseded(self) -> list[Location]:
-        """Older versions and replaced files: the folders that a retention policy may remove."""
-        current = self.current()
-        older = [version.folder for version in self._versions() if version.folder.name < current.folder.name]
-        return older + current.changes.set_aside()
+        """Older versions and replaced partitions: the folders that a retention policy may remove."""
+        return self._versions.superseded() + self.current().changes.vacated()
 
-    def discard_own_versions(self, keep: int = 2) -> None:
-        """Remove all but the newest of the versions that this very object has written.
+    def discard_own_versions(self) -> None:
+        """Remove the superseded versions that this very object has written, but for the last, which may be in use.
 
         A long-running job calls this so that its snapshots do not pile up.
         """
-        while len(self._own_versions) > keep:
-            folder = self._own_versions.pop(0).folder
-            folder.file_system.delete(folder.hadoop_path, True)
-
-    def _version(self, number: int) -> Version:
-        return Version(self.spec, self.location / f"v{number:09d}")
-
-    def _version_numbers(self) -> list[int]:
-        matches = map(_VERSION_NAME.fullmatch, self.location.list_names())
-        return [int(match[1]) for match in matches if match]
-
-    def _versions(self) -> Iterator[Version]:
-        """All versions, newest first."""
-        return map(self._version, sorted(self._version_numbers(), reverse=True))
+        self._versions.discard_own(spare=1)

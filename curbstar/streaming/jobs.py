@@ -2,6 +2,9 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import groupby
+from math import ceil
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,8 +16,9 @@ from curbstar.functions.times import day_of
 from curbstar.operators.copies import FINGERPRINT, with_fingerprint
 from curbstar.operators.ranking import best_row
 from curbstar.plans.fact_writes import FactPolicy, append_all
-from curbstar.plans.loads import BatchLoad
+from curbstar.plans.loads import BatchLoad, batch_load_id
 from curbstar.schemas import BIGINT, SUMMONS, TEXT, TICKET_COLUMNS, TOTAL, WALL_TIME, schema_of
+from curbstar.session import shuffle_partitions
 from curbstar.star.dimensions import VEHICLE
 from curbstar.star.staging import all_filled, priced, timed
 from curbstar.star.store import Star
@@ -24,13 +28,14 @@ from curbstar.streaming.runner import ARRIVAL, StreamJob, append_to_folder, fold
 from curbstar.streaming.sightings import first_sightings
 
 DAILY_FINES = TableSpec(
-    "daily_fines",
-    schema_of(ticket_date=DateType(), issuing_agency=TEXT, tickets=BIGINT, total_fines=TOTAL, arrival=BIGINT),
+    "daily_fines", schema_of(ticket_date=DateType(), issuing_agency=TEXT, tickets=BIGINT, total_fines=TOTAL)
 )
 VEHICLE_STATE = TableSpec(
-    "vehicle_state",
-    schema_of(VEHICLE.member_schema, first_time=WALL_TIME, last_time=WALL_TIME, last_summons=BIGINT, arrival=BIGINT),
+    "vehicle_state", schema_of(VEHICLE.member_schema, first_time=WALL_TIME, last_time=WALL_TIME, last_summons=BIGINT)
 )
+PAYMENT_SALTS = 4
+
+_TASKS_PER_MONTH_FILE = 8
 
 
 def _new_tickets(tickets: DataFrame, fines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,10 +44,17 @@ def _new_tickets(tickets: DataFrame, fines: DataFrame, columns: Sequence[str]) -
     return priced(first_sightings(marked, [SUMMONS, *FINGERPRINT]).drop(*FINGERPRINT), fines)
 
 
-def stage_continuously(tickets: DataFrame, fines: DataFrame, home: Location) -> StreamJob:
-    """Append each staged ticket to its year and month, unless the same row has come at any time before."""
+def stage_continuously(
+    tickets: DataFrame, fines: DataFrame, home: Location, files_per_month: int | None = None
+) -> StreamJob:
+    """Append each staged ticket to its year and month, unless the same row has come at any time before.
+
+    A trigger writes a month through at most ``files_per_month`` tasks, by default an eighth of the session's.
+    """
     month = ("year", "month")
-    return append_to_folder(_new_tickets(tickets, fines, [*TICKET_COLUMNS, "event_time", *month]), home, month)
+    files = files_per_month or ceil(shuffle_partitions(home.spark) / _TASKS_PER_MONTH_FILE)
+    staged = _new_tickets(tickets, fines, [*TICKET_COLUMNS, "event_time", *month])
+    return append_to_folder(staged.repartition(*month, F.pmod(F.xxhash64(*TICKET_COLUMNS), F.lit(files))), home, month)
 
 
 def track_daily_fines(tickets: DataFrame, fines: DataFrame, home: Location) -> StreamJob:
@@ -54,12 +66,10 @@ def track_daily_fines(tickets: DataFrame, fines: DataFrame, home: Location) -> S
         F.lit(1).cast(BIGINT).alias("tickets"),
         F.col("fine_amount").alias("total_fines"),
     )
-
-    def totals(rows: DataFrame) -> DataFrame:
-        days = rows.groupBy("ticket_date", "issuing_agency")
-        return days.agg(*summed_tickets_and_fines(), F.max(ARRIVAL).alias(ARRIVAL))
-
-    return fold_into_table(singles, Table(home, DAILY_FINES), totals)
+    day = ["ticket_date", "issuing_agency"]
+    return fold_into_table(
+        singles, Table(home, DAILY_FINES), day, lambda rows: rows.groupBy(day).agg(*summed_tickets_and_fines())
+    )
 
 
 def track_vehicles(tickets: DataFrame, home: Location) -> StreamJob:
@@ -74,19 +84,21 @@ def track_vehicles(tickets: DataFrame, home: Location) -> StreamJob:
         vehicles = rows.groupBy(*VEHICLE.natural_key).agg(
             best_row([], ["last_time", "last_summons", *VEHICLE.attributes]).alias("ticket"),
             F.min("first_time").alias("first_time"),
-            F.max(ARRIVAL).alias(ARRIVAL),
         )
         return vehicles.select("*", "ticket.*").drop("ticket")
 
-    job = fold_into_table(singles, Table(home, VEHICLE_STATE), latest)
+    job = fold_into_table(singles, Table(home, VEHICLE_STATE), VEHICLE.natural_key, latest)
     return replace(job, result=lambda: job.result().drop("last_summons"))
 
 
-def match_payments(tickets: DataFrame, payments: DataFrame, home: Location, within_days: int = 30) -> StreamJob:
+def match_payments(
+    tickets: DataFrame, payments: DataFrame, home: Location, within_days: int = 30, salts: int = PAYMENT_SALTS
+) -> StreamJob:
     """Append each payment made within so many days of its ticket, whichever of the two arrives first.
 
     The join key includes a period of that length. A ticket waits in its own period and the next, so a
-    heavily reused summons number is spread out and meets only payments that are near in time.
+    heavily reused summons number is spread out and meets only payments that are near in time. Within a period
+    its payments are dealt over ``salts`` tasks, and the ticket waits in each. Keep both numbers when resuming.
     """
     period_days = within_days + 1
     issue_period = F.floor(F.unix_date(day_of("event_time")) / period_days)
@@ -96,8 +108,11 @@ def match_payments(tickets: DataFrame, payments: DataFrame, home: Location, with
     paid = first_sightings(entries, ["payment_id"])
     arriving = paid.withColumn("period", F.floor(F.unix_date(day_of("paid_at")) / period_days))
 
+    waiting = waiting.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    arriving = arriving.withColumn("salt", F.pmod(F.hash("payment_id"), F.lit(salts)))
     deadline = F.col("event_time") + F.make_dt_interval(F.lit(within_days))
-    matches = waiting.join(arriving, [SUMMONS, "period"]).where(F.col("paid_at").between(F.col("event_time"), deadline))
+    in_time = F.col("paid_at").between(F.col("event_time"), deadline)
+    matches = waiting.join(arriving, [SUMMONS, "period", "salt"]).where(in_time)
     return append_to_folder(matches.select("payment_id", SUMMONS, "event_time", "paid_at", "amount"), home)
 
 
@@ -106,14 +121,22 @@ def load_continuously(batches: DataFrame, fines: DataFrame, star: Star, policy:
 
     Should a delivery's files straggle in, each later part is a load too, less the rows that the earlier
     parts had. Rows without a ``batch_no`` are a delivery of their own each time.
+
+    Arrivals belong to the build for which they came, so a rebuilt star gets only those that come after.
     """
-    landing = land(batches, star.location / "arrivals", ("batch_no",))
+    build = star.build.folder
+    landing = land(batches.withColumn("build", F.lit(build.name)), star.location / "arrivals", ("build", "batch_no"))
+    progress = build / "applied_arrivals"
 
     def apply_landed() -> None:
-        landed = landing.result()
-        for part in _landed_parts(landed):
-            if not star.facts.has_change(part.load_id):
+        if star.build.folder.name != build.name:
+            raise RuntimeError(f"the star at {star.location.path} has been rebuilt; start the stream anew")
+        landed = landing.result().where(F.col("build") == build.name).drop("build")
+        reached = max(map(int, progress.list_names()), default=-1)
+        for arrival, parts in groupby(_parts_after(reached, landed), attrgetter("arrival")):
+            for part in parts:
                 BatchLoad(star, part.tickets(landed), fines, part.load_id, policy).run()
+            (progress / str(arrival)).write_text()
         star.refresh_names()
         for table in star.dimensions.values():
             table.discard_own_versions()
@@ -132,7 +155,7 @@ class _Part(NamedTuple):
     def load_id(self) -> str:
         if self.batch_no is None:
             return f"arrival-{self.arrival}"
-        return f"batch-{self.batch_no}-{self.arrival}" if self.straggling else f"batch-{self.batch_no}"
+        return batch_load_id(self.batch_no) + (f"-{self.arrival}" if self.straggling else "")
 
     def tickets(self, landed: DataFrame) -> DataFrame:
         delivery = landed.where(F.col("batch_no").eqNullSafe(self.batch_no)).drop("batch_no")
@@ -142,8 +165,9 @@ class _Part(NamedTuple):
         return own.distinct().subtract(delivery.where(F.col(ARRIVAL) < self.arrival).drop(ARRIVAL).distinct())
 
 
-def _landed_parts(landed: DataFrame) -> Iterator[_Part]:
-    started = set()
-    for arrival, batch_no in landed.select(ARRIVAL, "batch_no").distinct().sort(ARRIVAL, "batch_no").collect():
-        yield _Part(batch_no, arrival, straggling=batch_no is not None and batch_no in started)
-        started.add(batch_no)
+def _parts_after(reached: int, landed: DataFrame) -> Iterator[_Part]:
+    """The parts of the later arrivals, in order. Both filters are on partitions, so other files are not opened."""
+    new = landed.where(F.col(ARRIVAL) > reached)
+    for arrival, batch_no in new.select(ARRIVAL, "batch_no").distinct().sort(ARRIVAL, "batch_no").collect():
+        earlier = landed.where((F.col("batch_no") == batch_no) & (F.col(ARRIVAL) < arrival))
+        yield _Part(batch_no, arrival, straggling=not earlier.isEmpty())

@@ -1,13 +1,16 @@
 """Reading files as a stream, and running a stream together with the batch step that follows its commits."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from curbstar.operators.merge import split_by_keys
 from curbstar.storage.locations import Location
 from curbstar.storage.tables import Table
 
@@ -99,31 +102,37 @@ def append_to_folder(rows: DataFrame, home: Location, partition_by: tuple[str, .
 
 
 def land(rows: DataFrame, home: Location, partition_by: tuple[str, ...] = ()) -> StreamJob:
-    """A job that stores each trigger's rows under the time of their ``arrival``, for a batch step to pick up."""
-    # In a stream the current time is that of the trigger, and it is the same when the trigger is replayed.
-    stamped = rows.withColumn(ARRIVAL, F.unix_millis(F.current_timestamp()))
+    """A job that stores each trigger's rows under the number of their ``arrival``, for a batch step to pick up.
+
+    That is the micro-batch's number, which rises across restarts and is the same in a replay, whatever the clock says.
+    """
+
+    def trigger_number(marks: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(marks))
+
+    stamped = rows.withColumn(ARRIVAL, F.arrow_udf(trigger_number, "bigint")(F.lit(True)))
     return append_to_folder(stamped, home, (*partition_by, ARRIVAL))
 
 
-def fold_into_table(rows: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame]) -> StreamJob:
+def fold_into_table(
+    rows: DataFrame, table: Table, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> StreamJob:
     """A job that keeps a running aggregate current in a stored table.
 
-    ``rows`` have the table's columns but for ``arrival``. ``combine`` makes one row of all that share a key
-    and keeps their greatest ``arrival``. So the table itself tells how far it has got, and a step that is
-    repeated adds nothing twice.
+    ``rows`` have the table's columns, and ``combine`` makes one row of all that share their ``keys``. Each version
+    of the table is published with the last arrival that it holds, so a step that is repeated adds nothing twice.
     """
     landing = land(rows, table.location / "_arrivals")
 
     def fold() -> None:
-        landed = landing.result()
+        new = landing.result().where(F.col(ARRIVAL) > table.properties().get("last_arrival", -1))
+        (reached,) = new.agg(F.max(ARRIVAL)).first()
         if not table.exists():
-            table.replace(combine(landed))
-            return
-        stored = table.read()
-        (reached,) = stored.agg(F.max(ARRIVAL)).first()
-        new = landed.where(F.col(ARRIVAL) > (reached or 0))
-        if not new.isEmpty():
-            table.replace(combine(stored.unionByName(new)))
+            table.replace(combine(new), last_arrival=-1 if reached is None else reached)
+        elif reached is not None:
+            with split_by_keys(table.read(), new, keys) as (named, others):
+                merged = combine(named.unionByName(new.drop(ARRIVAL)))
+                table.replace(others.unionByName(merged), last_arrival=reached)
             table.discard_own_versions()
 
-    return replace(landing, after_commit=fold, result=lambda: table.read().drop(ARRIVAL))
+    return replace(landing, after_commit=fold, result=table.read)

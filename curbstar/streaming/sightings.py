@@ -1,10 +1,11 @@
 """De-duplication of a stream in which one row may be sent any number of times."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,14 +17,13 @@ def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row for each key within every Arrow batch, without a shuffle.
 
     Unlike a batch query, a stream does not combine copies before it shuffles them to their state, so all
-    copies of a row would be sent to one task.
+    copies of a row would be sent to one task. Only the keys pass through Python.
     """
-    keys = list(keys)
 
-    def firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table([*batch.select(keys).columns, np.arange(len(batch))], names=[*keys, "_row"])
-            kept = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(kept["_row_min"].to_numpy())
+    def is_first(key: pa.Array) -> pa.Array:
+        names = [field.name for field in key.type]
+        numbered = pa.table([*key.flatten(), np.arange(len(key))], names=[*names, "_row"])
+        firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+        return pa.array(np.bincount(firsts.to_numpy(), minlength=len(key)) > 0)
 
-    return rows.mapInArrow(firsts, rows.schema)
+    return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(F.struct(*keys)))

@@ -4,12 +4,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from curbstar.operators.merge import upsert
 from curbstar.operators.numbering import fill_keys
 from curbstar.plans import dimension_queries as queries
-from curbstar.plans.dimension_loads import draft_dimension, merge_dimension
+from curbstar.plans.dimension_loads import draft_dimension, history_spec, merge_dimension, update_history
 from curbstar.sources.inputs import Inputs
 from curbstar.star.dimensions import DIMENSIONS, ISSUER, TIME, VEHICLE, VIOLATION
+from curbstar.star.facts import repair_members, with_unknown_members
 from curbstar.star.staging import timed
+from curbstar.storage.scratch import materialize
 from curbstar.storage.tables import Table
 from tests.support import bag, final_plan, lose_executors, ticket, tickets, values
 
@@ -92,6 +95,52 @@ def test_unresolved_keys_point_at_the_unknown_member(spark, data, job, spec):
         assert all(row[key] == -1 if name in row.unresolved else row[key] >= 1 for name, key in keys.items())
 
 
+def test_early_facts_get_the_keys_of_their_own_members_before_and_after_the_repair(spark, awkward, home):
+    inputs, tables = Inputs(spark, awkward.folder), {each: Table(home, each.table) for each in DIMENSIONS}
+
+    def members():
+        return {dimension: table.read() for dimension, table in tables.items()}
+
+    def assert_keys_match(facts):
+        for dimension, stored in members().items():
+            columns = [*dimension.natural_key, dimension.surrogate_key]
+            keys = {row[:-1]: row[-1] for row in bag(stored, *columns) if None not in row}
+            assert all(row[-1] == keys.get(row[:-1], -1) for row in bag(facts, *columns))
+
+    for dimension, table in tables.items():
+        draft_dimension(table, dimension, timed(inputs.tickets())).publish()
+    early = materialize(with_unknown_members(inputs.batches(), inputs.fines(), members()))
+    assert_keys_match(early)
+    for dimension, table in tables.items():
+        merge_dimension(table, dimension, timed(inputs.batches()))
+    assert_keys_match(materialize(repair_members(early, members())))
+
+
+def test_a_merge_shuffles_only_the_members_that_the_batch_names(spark, home, monkeypatch):
+    plates = F.expr("explode(cast(sequence(1, 20000) AS array<string>))")
+    fleet = tickets(spark, ticket(1)).withColumn("plate_id", plates)
+    table, joined = Table(home, VEHICLE.table), []
+    draft_dimension(table, VEHICLE, timed(fleet)).publish()
+
+    def counting_upsert(stored, *arguments, **options):
+        joined.append(stored.count())
+        return upsert(stored, *arguments, **options)
+
+    monkeypatch.setattr("curbstar.plans.dimension_loads.upsert", counting_upsert)
+    batch = tickets(spark, ticket(2, plate_id="7", vehicle_color="RED"), ticket(3, plate_id=None))
+    assert merge_dimension(table, VEHICLE, timed(batch)) == range(20_001, 20_002)
+    assert joined == [1]
+    assert bag(table.read(), "vehicle_color") == {("RED",): 1, (None,): 20_000}
+
+
+def test_closed_versions_stay_in_their_files(spark, home):
+    table, closed_files = Table(home, history_spec(VEHICLE)), []
+    for batch_no, color in enumerate(["RED", "BLUE", "GREEN"]):
+        update_history(table, VEHICLE, timed(tickets(spark, ticket(1, vehicle_color=color))), batch_no)
+        closed_files.append({path for path in table.read().inputFiles() if "closed=1" in path})
+    assert closed_files[0] < closed_files[1] < closed_files[2]
+
+
 def test_the_latest_ticket_is_chosen_by_time_and_not_by_date_text(spark):
     rows = tickets(
         spark,

@@ -1,5 +1,6 @@
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from curbstar.sources.deliveries import ParquetDelivery
 from curbstar.sources.inputs import Inputs
 from curbstar.star.dimensions import ISSUER, VEHICLE
 from curbstar.star.facts import build_facts
+from curbstar.star.store import Star
 from curbstar.star.views import create_flat_view
+from tests.stops import before_each_step, stopped_before
 from tests.support import PRICES, bag, final_plan, frame, ticket, tickets, values, write_parquet
 
 AUGUST, SEPTEMBER = "08/01/2022", "09/01/2022"
@@ -114,16 +117,69 @@ def test_policy_spares_other_months_and_ignores_a_repeated_delivery(spark, star,
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
-def test_an_upsert_rewrites_only_the_files_that_lose_a_fact(spark, star, fines, configure, threshold):
-    build_star(star, tickets(spark, ticket(1), ticket(2)), fines)
-    first = files_of_month(star, 7)
+def test_an_upsert_rewrites_only_the_months_that_lose_a_fact(spark, star, fines, configure, threshold):
+    build_star(star, tickets(spark, ticket(1), ticket(2, issue_date=AUGUST)), fines)
+    july, august = files_of_month(star, 7), files_of_month(star, 8)
     BatchLoad(star, tickets(spark, ticket(3), ticket(4)), fines, "new", fact_writes.upsert_by_summons).run()
-    both = files_of_month(star, 7)
+    assert files_of_month(star, 7) > july
 
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     BatchLoad(star, tickets(spark, ticket(3, issue_date=AUGUST)), fines, "fix", fact_writes.upsert_by_summons).run()
-    assert bag(star.facts.read(), "summons_number", "month") == Counter([(1, 7), (2, 7), (3, 8), (4, 7)])
-    assert files_of_month(star, 7) & both == first != both
+    assert bag(star.facts.read(), "summons_number", "month") == Counter([(1, 7), (2, 8), (3, 8), (4, 7)])
+    assert files_of_month(star, 8) > august
+
+
+@pytest.mark.parametrize("job", ["compact", "reprice", "upsert"])
+def test_named_months_are_never_empty_or_doubled_while_they_are_replaced(spark, star, fines, job):
+    summer = tickets(spark, ticket(1), ticket(2, issue_date=AUGUST))
+    untouched = ticket(5, issue_date=SEPTEMBER, violation_code=2)
+    build_star(star, tickets(spark, ticket(3), ticket(4, issue_date=AUGUST), untouched), fines)
+    BatchLoad(star, summer, fines, "more").run()
+    name, steps = f"{star.database}.fact_tickets", []
+
+    def look(step):
+        steps.append(step)
+        spark.catalog.refreshTable(name)
+        assert values(spark.table(name), "summons_number") == [1, 2, 3, 4, 5]
+
+    run = {
+        "compact": lambda: maintenance.compact(star),
+        "reprice": lambda: maintenance.reprice(star, frame(spark, [(1, Decimal(7))], schemas.FINES)),
+        "upsert": BatchLoad(star, summer, fines, "again", fact_writes.upsert_by_summons).run,
+    }[job]
+    with stopped_before(lambda step: "SET LOCATION" in step):
+        run()
+    with before_each_step(look):
+        run()
+    assert sum("SET LOCATION" in step for step in steps) == 2
+    assert not any("month=9" in step for step in steps)
+    assert set(spark.table(name).inputFiles()) == set(star.facts.read().inputFiles())
+
+
+def test_a_rebuilt_star_is_wholly_old_or_wholly_new_at_every_step(spark, star, fines):
+    build_star(star, tickets(spark, ticket(1, plate_id="OLD")), fines)
+    view, seen = create_flat_view(star), set()
+
+    def look(step):
+        seen.update(bag(Star(spark, star.location.path).fact_listing(), "summons_number", "plate_id"))
+        if spark.catalog.tableExists(f"{star.database}.fact_tickets"):
+            seen.add(tuple(spark.table(view).select("summons_number", "plate_id").first()))
+
+    with before_each_step(look):
+        build_star(star, tickets(spark, ticket(2, plate_id="NEW", issue_date="01/01/2024")), fines)
+    assert seen == {(1, "OLD"), (2, "NEW")}
+    assert not list(Path(star.location.path).rglob("year=2022"))
+
+
+def test_a_load_after_a_stopped_rebuild_renews_all_names_and_removes_nothing_of_another_run(spark, star, fines):
+    build_star(star, tickets(spark, ticket(1, plate_id="OLD")), fines)
+    first_build, later_run = star.build.folder, Star(spark, star.location.path, star.database)
+    with stopped_before(lambda step: step.startswith("DROP")):
+        build_star(later_run, tickets(spark, ticket(2, plate_id="NEW")), fines)
+    BatchLoad(later_run, tickets(spark, ticket(3)), fines, "next").merge_dimensions()
+    assert bag(spark.table(create_flat_view(star)), "summons_number", "plate_id") == Counter([(2, "NEW")])
+    build_star(later_run, tickets(spark, ticket(4)), fines)
+    assert [folder.path for folder in star.superseded()] == [first_build.path]
 
 
 def test_named_tables_have_the_members_before_the_facts_arrive(spark, star, fines):
@@ -179,12 +235,23 @@ def test_compaction_sizes_files_by_rows_and_changes_no_row(spark, star, fines):
         star.facts.append(summer)
     before, september = bag(star.facts.read()), files_of_month(star, 9)
 
-    report = maintenance.compact(star, max_files=3, min_rows_per_file=20)
+    report = maintenance.compact(star, max_files=3, min_rows_per_file=20, target_bytes=None)
     assert bag(report, "month", "files_before", "files_after") == Counter([(7, 5, 3), (8, 5, 2), (9, 1, 1)])
     assert bag(spark.table(f"{star.database}.fact_tickets")) == before
     assert files_of_month(star, 9) == september
 
 
+def test_compaction_spares_well_sized_files_and_otherwise_aims_at_the_target(spark, star, fines):
+    build_star(star, tickets(spark, *map(ticket, range(50))), fines)
+    july = star.facts.read()
+    for _ in range(3):
+        star.facts.append(july)
+    file_bytes = july.select("_metadata.file_size").first()[0]
+    for target_bytes, files in [(2 * file_bytes, 4), (3 * file_bytes, 2)]:
+        report = maintenance.compact(star, min_rows_per_file=1, target_bytes=target_bytes)
+        assert values(report, "files_after") == [files]
+
+
 def test_repricing_changes_only_listed_fines(spark, star, fines):
     build_star(star, tickets(spark, ticket(1), ticket(2, violation_code=9), ticket(3, issue_date=AUGUST)), fines)
     details, august = bag(star.facts.read().drop("fine_amount")), files_of_month(star, 8)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from curbstar.operators.components import connected_components
 from curbstar.operators.conform import conform
 from curbstar.operators.copies import drop_copies
-from curbstar.operators.joins import distinct_lookup, fits_broadcast, lookup_join, salted_join
-from curbstar.operators.merge import add_versions, unseen, upsert
+from curbstar.operators.joins import distinct_lookup, fits_broadcast, lookup_join, lookup_joins, salted_join
+from curbstar.operators.merge import add_versions, split_by_keys, unseen, upsert
 from curbstar.operators.numbering import fill_keys, number_in_order, total_before
 from curbstar.operators.ranking import best_per_key, top_per_group
 from curbstar.schemas import AMOUNT, INT, TEXT, schema_of
@@ -132,6 +132,37 @@ def test_only_stored_rows_within_the_threshold_are_broadcast(spark, configure, h
     assert "SortMergeJoin" in final_plan(lookup_join(rows, stored, ["id"]))
 
 
+def test_small_files_of_very_many_rows_are_not_broadcast(spark, home):
+    spark.range(5_000_000, numPartitions=1).write.orc(home.path)
+    stored = spark.read.orc(home.path)
+    assert stored.select("_metadata.file_size").first()[0] < 1 << 20
+    assert not fits_broadcast(stored)
+
+
+def test_one_pass_finds_the_hot_keys_of_several_joins(spark, many_tasks):
+    rows = spark.range(600_000).selectExpr("id", "if(id % 2 = 0, 7, id) AS a", "if(id % 3 > 0, 8, id) AS b", "1L AS c")
+    keys = spark.range(600_000)
+    lookups = {
+        ("a",): keys.selectExpr("id AS a", "id AS x"),
+        ("b", "c"): keys.selectExpr("id AS b", "1L AS c", "id AS y"),
+    }
+    joined = lookup_joins(rows, lookups, "inner", key_source=rows)
+    per_task = values(joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(a = x AND b = y) AS rows")), "rows")
+    assert sum(per_task) == 600_000
+    assert max(per_task) < 200_000
+    assert "Aggregate" not in final_plan(joined.where("id < 9"))
+
+
+def test_a_split_by_keys_shuffles_only_the_batch(spark, many_tasks):
+    stored = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    with split_by_keys(stored, stored.where("key IS NULL OR key % 50 = 0"), ["key"]) as (named, others):
+        assert bag(named).keys() >= {(None,), *((key,) for key in range(50, 100_000, 50))}
+        assert bag(named) + bag(others) == bag(stored)
+        assert named.count() < 2100
+        shuffles = [line for line in final_plan(others.union(named)).splitlines() if "hashpartitioning" in line]
+        assert all("hashpartitioning(_word" in line or "_groupingexpression" in line for line in shuffles)
+
+
 def test_upsert_updates_adds_and_keeps(spark):
     stored = frame(
         spark,

@@ -8,7 +8,7 @@ from curbstar import schemas
 from curbstar.sources import queries
 from curbstar.sources.fine_csv import newest_price_list
 from curbstar.sources.text_files import read_lines, read_small_files
-from curbstar.sources.ticket_csv import parse_records
+from curbstar.sources.ticket_csv import parse_files, parse_records
 from tests.support import bag, final_plan, frame
 
 READERS = [
@@ -64,6 +64,22 @@ def test_lines_are_numbered_across_splits_and_line_ends(spark, configure, tmp_pa
     assert {(row.line_no, row.line) for row in found} == set(enumerate(lines, 1))
 
 
+def test_files_are_parsed_from_one_copy_and_rejects_keep_their_line_numbers(spark, configure, tmp_path, home):
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    # Every ninth line is empty and every tenth malformed, made up for the test.
+    lines = {n: "" if n % 9 == 0 else f"{n},PLATE{',extra' * (n % 10 == 0)}" for n in range(2, 301)}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join(["Summons Number,Plate ID", *lines.values()]))
+    (tmp_path / "in" / "b.csv").write_bytes(b"Plate ID,Summons Number\rPLATE,1\rPlate ID,Summons Number")
+
+    good, malformed = parse_files(str(tmp_path / "in"), home)
+    rejected = [(number, line) for number, line in lines.items() if "extra" in line]
+    assert bag(malformed, "line_no", "line") == Counter([*rejected, (3, "Plate ID,Summons Number")])
+    numbers = [1, *(number for number, line in lines.items() if line.endswith("PLATE"))]
+    assert bag(good, "summons_number", "plate_id") == Counter((number, "PLATE") for number in numbers)
+    assert sum(spark.read.parquet((home / name).path).count() > 100 for name in home.list_names()) == 1
+
+
 def test_the_newest_price_list_is_read_from_files(spark, tmp_path):
     (tmp_path / "2022.csv").write_bytes(b"CODE ,FINE_AMOUNT\n1,10.00\n3,30.00\n")
     (tmp_path / "2023.csv").write_bytes(b"CODE ,FINE_AMOUNT\r1,11.00\r2,0.00\r01,12.5")

@@ -83,8 +83,10 @@ def test_partitions_are_replaced_by_content_or_by_name(spark, table):
     assert table.read_partitions([(2023, 3)]).select("_metadata.file_path").collect() == untouched
 
 
-@pytest.mark.parametrize("moves_allowed", range(6))
+@pytest.mark.parametrize("moves_allowed", range(3))
 def test_a_change_survives_a_stop_at_any_move(spark, home, table, monkeypatch, moves_allowed):
+    """The moves are the note, the file that is added to March, and the note again."""
+
     def change(target):
         target.replace_partitions(rows(spark, 12, 32), [(2023, 1), (2023, 2)], "change")
 
@@ -99,19 +101,20 @@ def test_a_change_survives_a_stop_at_any_move(spark, home, table, monkeypatch, m
         patched.setattr(Location, "move_to", limited_move)
         change(table)
 
-    reopened = Table(home, MONTHLY)
+    reopened, files = Table(home, MONTHLY), set(Path(home.path).rglob("*"))
     assert values(reopened.read(), "id") == ([12, 31, 32] if moves_allowed else [11, 21, 31])
+    assert set(Path(home.path).rglob("*")) == files
     change(reopened)
     assert values(reopened.read(), "id") == [12, 31, 32]
 
 
-@pytest.mark.parametrize("direction", ["replaced", "attempt"])
-def test_a_change_survives_a_stop_between_the_copy_and_the_delete_of_a_move(spark, table, monkeypatch, direction):
+@pytest.mark.parametrize("suffix", [".moving", ".parquet", ".done"])
+def test_a_change_survives_a_stop_between_the_copy_and_the_delete_of_a_move(spark, table, monkeypatch, suffix):
     move = Location.move_to
 
     def copy_and_stop(source, target):
         """The first half of a move on an object store."""
-        if not (source.name.endswith(".parquet") and f"/change/{direction}" in source.path + target.path):
+        if not target.name.endswith(suffix):
             return move(source, target)
         Path(target.path).parent.mkdir(parents=True, exist_ok=True)
         shutil.copy(source.path, target.path)
@@ -119,8 +122,10 @@ def test_a_change_survives_a_stop_between_the_copy_and_the_delete_of_a_move(spar
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setattr(Location, "move_to", copy_and_stop)
-        table.replace_partitions(rows(spark, 12), change_id="change")
-    assert values(table.read(), "id") == [12, 21, 31]
+        table.replace_partitions(rows(spark, 12, 22), [(2023, 1)], "change")
+    assert values(table.read(), "id") == [12, 21, 22, 31]
+    table.append(rows(spark, 23))
+    assert values(table.read(), "id") == [12, 21, 22, 23, 31]
 
 
 def test_superseded_folders_are_listed_and_only_own_versions_removed(spark, home, table):
@@ -130,7 +135,7 @@ def test_superseded_folders_are_listed_and_only_own_versions_removed(spark, home
     writer.replace_partitions(rows(spark, 15), change_id="fix")
     writer.discard_own_versions()
     assert not first.exists()
-    assert [folder.name for folder in writer.superseded()] == [second.name, foreign.name, "replaced"]
+    assert [folder.name for folder in writer.superseded()] == [second.name, foreign.name, "month=1"]
 
 
 def test_the_catalog_follows_the_stored_table(spark, home, table):
@@ -186,3 +191,9 @@ def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_checkpoint_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"})
+    assert shared_folder(session).path == "file:/warehouse/curbstar-scratch"

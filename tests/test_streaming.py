@@ -1,7 +1,10 @@
 import time
 from dataclasses import replace
+from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbstar import schemas
 from curbstar.plans.loads import build_star
@@ -124,6 +127,42 @@ def test_totals_make_up_for_a_stop_and_count_no_arrival_twice(inbox, home, fines
     assert values(job().catch_up(), "total_fines") == [150]
 
 
+@pytest.mark.parametrize("spec", ["daily_fines", "vehicle_state"])
+def test_totals_keep_every_row_when_the_clock_steps_back(spark, inbox, home, fines, monkeypatch, spec):
+    for number, now in enumerate(["2030-01-01", "2020-01-01", "2020-01-01"], 1):
+        monkeypatch.setattr(F, "current_timestamp", lambda: F.to_timestamp(F.lit(now)))
+        inbox.deliver([ticket(number, plate_id=str(number), issuing_agency=str(number))])
+        assert STATEFUL_JOBS[spec](inbox.stream(), None, fines, home).catch_up().count() == number
+    assert sorted(path.name for path in Path(home.path).rglob("arrival=*")) == ["arrival=0", "arrival=1", "arrival=2"]
+
+
+def test_a_rebuilt_star_gets_no_batch_that_came_before(spark, inbox, star, fines):
+    def run():
+        return values(jobs.load_continuously(inbox.stream(), fines, star).catch_up(), "summons_number")
+
+    build_star(star, tickets(spark, ticket(1)), fines)
+    inbox.deliver([ticket(2, batch_no=1)])
+    assert run() == [1, 2]
+    build_star(star, tickets(spark, ticket(9)), fines)
+    assert run() == [9]
+    inbox.deliver([ticket(2, batch_no=1)])
+    assert run() == [2, 9]
+
+
+def test_a_small_streamed_month_gets_one_file(inbox, home, fines):
+    inbox.deliver(map(ticket, range(200)))
+    assert len(jobs.stage_continuously(inbox.stream(), fines, home).catch_up().inputFiles()) == 1
+
+
+def test_the_payments_of_one_summons_are_matched_in_several_tasks(spark, inbox, home, tmp_path):
+    ledger = Inbox(spark, tmp_path / "ledger", schemas.PAYMENTS)
+    inbox.deliver([ticket(1)])
+    ledger.deliver({"payment_id": key, "summons_number": 1, "paid_at": datetime(2022, 7, 5)} for key in range(400))
+    per_file = bag(jobs.match_payments(inbox.stream(), ledger.stream(), home).catch_up(), "_metadata.file_path")
+    assert per_file.total() == 400
+    assert max(per_file.values()) < 300
+
+
 def test_a_running_stream_keeps_its_table_current(inbox, home):
     job = jobs.track_vehicles(inbox.stream(), home)
     arrivals = [ticket(1, vehicle_color="RED"), ticket(2, vehicle_color="BLUE", issue_date="07/05/2022")]
