@@ -3,21 +3,29 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstar import schemas
 from curbstar.plans import fact_writes, maintenance
-from curbstar.plans.file_loads import csv_quarantine, load_incremental, load_initial
+from curbstar.plans.archiving import archive_before
+from curbstar.plans.file_loads import load_incremental, load_initial
+from curbstar.plans.payment_loads import POSTED_PAYMENTS, WAITING_PAYMENTS, post_payments
+from curbstar.plans.publishing import publish_folders
+from curbstar.plans.withdrawal import withdraw
 from curbstar.quality import deliveries
 from curbstar.quality.integrity import check_integrity
 from curbstar.reports import stored
 from curbstar.session import get_session
 from curbstar.sources.deliveries import CsvDelivery, Delivery, ParquetDelivery
 from curbstar.sources.inputs import read_parquet
+from curbstar.sources.ticket_csv import CSV_REJECTS
+from curbstar.star.staging import on_clock
 from curbstar.star.store import DEFAULT_DATABASE, Star
 from curbstar.star.views import create_flat_view
+from curbstar.storage.locations import Location
 from curbstar.storage.scratch import cached
 from curbstar.streaming.jobs import load_continuously
 from curbstar.streaming.runner import read_stream
@@ -35,6 +43,12 @@ REPORTS = {
     "vehicle-types": stored.by_vehicle_type,
     "violations": stored.by_violation,
 }
+ANALYSES = {
+    "daily-trend": stored.daily_trend,
+    "cube": stored.dashboard_cube,
+    "chain-of-command": stored.chain_of_command,
+    "repeat-offenders": stored.repeat_offenders,
+}
 
 _ROWS_SHOWN = 100
 
@@ -42,6 +56,7 @@ _ROWS_SHOWN = 100
 def audit(spark: SparkSession, options: Namespace) -> None:
     """Account for every row of a delivery without loading it."""
     with _delivery(options).opened(spark) as (tickets, fines, malformed):
+        tickets = on_clock(tickets, options.true_clock)
         if options.rejects:
             deliveries.rejected_rows(tickets).write.parquet(options.rejects)
         counts = deliveries.audit(tickets, fines, per=())
@@ -50,7 +65,7 @@ def audit(spark: SparkSession, options: Namespace) -> None:
 
 def initial_load(spark: SparkSession, options: Namespace) -> None:
     """Build the star from a first delivery, replacing whatever it held."""
-    load_initial(_star(spark, options), _delivery(options))
+    load_initial(_star(spark, options), _delivery(options), options.true_clock)
 
 
 def incremental_load(spark: SparkSession, options: Namespace) -> None:
@@ -69,8 +84,8 @@ def stream_load(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the months of the fact table that have too many files."""
-    _deliver(maintenance.compact(_star(spark, options), options.max_files), options)
+    """Rewrite the months of the fact table that have many small files."""
+    _deliver(maintenance.compact(_star(spark, options), options.max_files, target_bytes=options.file_mb << 20), options)
 
 
 def reprice(spark: SparkSession, options: Namespace) -> None:
@@ -86,28 +101,58 @@ def check(spark: SparkSession, options: Namespace) -> int:
         return 0 if findings.where("repeated_keys + orphan_facts > 0").isEmpty() else 1
 
 
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Bring a plain Parquet copy of the five tables up to date, in folders whose paths never change."""
+    publish_folders(_star(spark, options), Location(spark, options.target))
+
+
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Move old facts to an archive star, and drop the members that only they used."""
+    archive_before(_star(spark, options), Star(spark, options.archive, f"{options.database}_archive"), options.before)
+
+
+def withdraw_batch(spark: SparkSession, options: Namespace) -> None:
+    """Undo the facts and the dimension changes of a batch that was appended under the load id batch-N."""
+    withdraw(_star(spark, options), read_parquet(spark, options.deliveries, schemas.TICKET_BATCHES), options.batch_no)
+
+
+def load_payments(spark: SparkSession, options: Namespace) -> None:
+    """Post the waiting payments, and those of a ledger, whose tickets have been loaded."""
+    post_payments(_star(spark, options), options.batch_no, options.payments and _ledger(spark, options))
+
+
 def superseded(spark: SparkSession, options: Namespace) -> None:
-    """List the old versions and replaced files that a retention policy may remove."""
-    for table in _star(spark, options).tables:
-        for folder in table.superseded():
-            print(folder.path)
+    """List the old builds, old versions and replaced partitions that a retention policy may remove."""
+    for folder in _star(spark, options).superseded():
+        print(folder.path)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Report the stored tickets and their fines."""
-    _deliver(REPORTS[options.name](_star(spark, options)), options)
+    _deliver((REPORTS | ANALYSES)[options.name](_star(spark, options)), options)
 
 
 def recovery(spark: SparkSession, options: Namespace) -> None:
     """Report how much of each agency's fines has been recovered."""
-    ledger = read_parquet(spark, options.payments, schemas.PAYMENTS)
-    _deliver(stored.recovery_by_agency(_star(spark, options), ledger), options)
+    _deliver(stored.recovery_by_agency(_star(spark, options), _ledger(spark, options)), options)
+
+
+def aging(spark: SparkSession, options: Namespace) -> None:
+    """Report the unpaid fines by their age."""
+    _deliver(stored.aging(_star(spark, options), _ledger(spark, options), options.closing_date), options)
+
+
+def refresh_reports(spark: SparkSession, options: Namespace) -> None:
+    """Store the five standing reports as named tables, and say where they lie."""
+    for table in stored.refresh_report_tables(_star(spark, options), _ledger(spark, options), options.closing_date):
+        print(table.spec.name, table.current().folder.path)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a query over the five tables, the view tickets_flat and the table csv_rejects."""
+    """Run a query over the five tables, the view tickets_flat, and the tables of CSV rejects and payments."""
     star, before = _star(spark, options), spark.catalog.currentDatabase()
-    star.refresh_names([table for table in (*star.tables, csv_quarantine(star)) if table.exists()])
+    side_tables = map(star.side_table, (CSV_REJECTS, POSTED_PAYMENTS, WAITING_PAYMENTS))
+    star.refresh_names([table for table in (*star.tables, *side_tables) if table.exists()])
     create_flat_view(star)
     spark.catalog.setCurrentDatabase(star.database)
     try:
@@ -121,13 +166,17 @@ def _star(spark: SparkSession, options: Namespace) -> Star:
 
 
 def _delivery(options: Namespace) -> Delivery:
-    return FORMATS[options.format](options.tickets, options.fines, options.true_clock)
+    return FORMATS[options.format](options.tickets, options.fines)
 
 
 def _prices(spark: SparkSession, options: Namespace) -> DataFrame:
     return FORMATS[options.format].read_prices(spark, options.fines)
 
 
+def _ledger(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_parquet(spark, options.payments, schemas.PAYMENTS)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -136,14 +185,16 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    star, prices, tickets, policy, output = (ArgumentParser(add_help=False) for _ in range(5))
+    star, prices, tickets, clock, policy, ledger, closing, output = (ArgumentParser(add_help=False) for _ in range(8))
     star.add_argument("--star", required=True, help="the folder that holds the five tables")
     star.add_argument("--database", default=DEFAULT_DATABASE, help="the database of their names (%(default)s)")
     prices.add_argument("--fines", required=True, help="the price list; of several CSV files, the last by name counts")
     prices.add_argument("--format", choices=FORMATS, default="csv", help="of --tickets and --fines (%(default)s)")
     tickets.add_argument("--tickets", required=True, help="a ticket file, a folder of them, or a pattern")
-    tickets.add_argument("--true-clock", action="store_true", help="respect A and P, so that 0400P is 16:00")
+    clock.add_argument("--true-clock", action="store_true", help="respect A and P, so that 0400P is 16:00")
     policy.add_argument("--policy", choices=POLICIES, default="append", help="for stored facts (%(default)s)")
+    ledger.add_argument("--payments", required=True, help="the payment ledger, as Parquet")
+    closing.add_argument("--closing-date", required=True, type=date.fromisoformat, help="the day of reckoning")
     output.add_argument("--output", help="a new folder for the whole result as Parquet; else its first rows are shown")
 
     parser = ArgumentParser(prog="curbstar", description=__doc__)
@@ -155,24 +206,36 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own
 
-    command(audit, tickets, prices, output).add_argument(
+    command(audit, tickets, clock, prices, output).add_argument(
         "--rejects", help="a new folder for the tickets that cannot become facts, each with its reason"
     )
-    command(initial_load, star, tickets, prices)
+    command(initial_load, star, tickets, clock, prices)
     command(incremental_load, star, tickets, prices, policy).add_argument(
         "--load-id", required=True, help="the delivery's name; each name takes effect once"
     )
     streaming = command(stream_load, star, prices, policy)
     streaming.add_argument("--batches", required=True, help="the folder in which the batches arrive")
     streaming.add_argument("--follow", type=int, metavar="SECONDS", help="keep running, and look this often")
-    command(compact, star, output).add_argument(
-        "--max-files", type=int, default=maintenance.MAX_FILES, help="in each month (%(default)s)"
-    )
+    compaction = command(compact, star, output)
+    compaction.add_argument("--file-mb", type=int, default=maintenance.TARGET_FILE_BYTES >> 20, help="to aim at")
+    compaction.add_argument("--max-files", type=int, help="in each month, whatever their size")
     command(reprice, star, prices, output)
+    command(publish, star).add_argument("--target", required=True, help="the folder that holds the five copies")
+    archiving = command(archive, star)
+    archiving.add_argument("--archive", required=True, help="the folder of the archive star")
+    archiving.add_argument("--before", required=True, type=date.fromisoformat, help="the first day that stays")
+    withdrawal = command(withdraw_batch, star)
+    withdrawal.add_argument("--deliveries", required=True, help="all raw tickets as Parquet, with batch_no from 0")
+    withdrawal.add_argument("--batch-no", required=True, type=int, help="the batch to withdraw")
+    posting = command(load_payments, star)
+    posting.add_argument("--payments", help="a ledger, as Parquet; without one only waiting payments are tried")
+    posting.add_argument("--batch-no", required=True, type=int, help="the latest delivery, noted on each posting")
     command(check, star, output)
     command(superseded, star)
-    command(report, star, output).add_argument("name", choices=REPORTS)
-    command(recovery, star, output).add_argument("--payments", required=True, help="the payment ledger, as Parquet")
+    command(report, star, output).add_argument("name", choices=REPORTS | ANALYSES)
+    command(recovery, star, ledger, output)
+    command(aging, star, ledger, closing, output)
+    command(refresh_reports, star, ledger, closing)
     command(sql, star, output).add_argument("query")
     return parser
 

@@ -43,9 +43,9 @@ def by_officer(facts: DataFrame, issuers: DataFrame, key: Sequence[str] = ISSUER
     return lookup_join(officers, ranks, ["tickets"]).select(*officers.columns, "ticket_rank")
 
 
-def chain_of_command(facts: DataFrame, issuers: DataFrame) -> DataFrame:
+def chain_of_command(facts: DataFrame, issuers: DataFrame, key: Sequence[str] = ISSUER.natural_key) -> DataFrame:
     """Officers, tickets and fines at each ``depth``: 0 overall, 1 by agency, 2 by command, 3 by squad."""
-    officers = facts.groupBy(*OFFICER).agg(*tickets_and_fines()).join(issuers, OFFICER)
+    officers = facts.groupBy(*key).agg(*tickets_and_fines()).join(issuers, list(key))
     depth = len(_CHAIN_OF_COMMAND) - F.bit_count(F.grouping_id())
     totals = officers.rollup(*_CHAIN_OF_COMMAND).agg(
         depth.alias("depth"), F.count("*").alias("officers"), *summed_tickets_and_fines()

@@ -3,11 +3,16 @@
 Attributes such as an agency or a description are those of the fact's member in the dimension.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
 
 from curbstar.reports import officers, payments, periods, vehicles, violations
+from curbstar.schemas import schema_of
+from curbstar.session import side_by_side
 from curbstar.star.dimensions import ISSUER, TIME, VEHICLE, VIOLATION
 from curbstar.star.store import Star
+from curbstar.storage.tables import Table, TableSpec
 
 
 def by_time_of_year(star: Star) -> DataFrame:
@@ -33,3 +38,52 @@ def by_violation(star: Star) -> DataFrame:
 def recovery_by_agency(star: Star, ledger: DataFrame) -> DataFrame:
     """How much of each agency's fines the payment ledger shows as recovered."""
     return payments.recovery_by_agency(star.ticket_facts([ISSUER, TIME]), ledger)
+
+
+def daily_trend(star: Star) -> DataFrame:
+    """Each precinct's daily tickets, with a seven-day average and the fines since 1 January."""
+    return periods.daily_trend(star.ticket_facts([VIOLATION, TIME]))
+
+
+def dashboard_cube(star: Star) -> DataFrame:
+    """Totals for every subset of quarter, agency and body type."""
+    members, keys = star.members([VEHICLE, ISSUER]), ([VEHICLE.surrogate_key], [ISSUER.surrogate_key])
+    return vehicles.dashboard_cube(star.ticket_facts([TIME]), members[VEHICLE], members[ISSUER], *keys)
+
+
+def chain_of_command(star: Star) -> DataFrame:
+    """Totals overall, by agency, by command and by squad."""
+    return officers.chain_of_command(star.facts.read(), star.dimensions[ISSUER].read(), [ISSUER.surrogate_key])
+
+
+def repeat_offenders(star: Star) -> DataFrame:
+    """Vehicles with five or more tickets within any 30 days."""
+    offenders = vehicles.repeat_offenders(star.ticket_facts([TIME]), key=[VEHICLE.surrogate_key])
+    plates = star.dimensions[VEHICLE].read().select(VEHICLE.surrogate_key, *VEHICLE.natural_key)
+    return plates.join(offenders, VEHICLE.surrogate_key).drop(VEHICLE.surrogate_key)
+
+
+def aging(star: Star, ledger: DataFrame, closing_date: datetime.date) -> DataFrame:
+    """The open bills by their age on the closing date."""
+    return payments.aging(star.ticket_facts([TIME]), ledger, closing_date)
+
+
+def refresh_report_tables(star: Star, ledger: DataFrame, closing_date: datetime.date) -> list[Table]:
+    """Store the five standing reports as named tables beside the star's own, each replacing its earlier version."""
+    reports = {
+        "daily_ticket_trend": daily_trend,
+        "tickets_cube": dashboard_cube,
+        "fines_rollup_by_agency": chain_of_command,
+        "repeat_offenders": repeat_offenders,
+        "unpaid_fines_aging": lambda star: aging(star, ledger, closing_date),
+    }
+
+    def store(name: str) -> Table:
+        rows = reports[name](star)
+        table = star.side_table(TableSpec(name, schema_of(**{field.name: field.dataType for field in rows.schema})))
+        table.replace(rows)
+        return table
+
+    tables = list(side_by_side(star.spark, store, reports).values())
+    star.refresh_names(tables)
+    return tables

@@ -14,7 +14,6 @@ from curbstar.star.dimensions import ISSUER, VEHICLE
 from curbstar.storage.scratch import materialize
 
 PLATE = list(VEHICLE.natural_key)
-_TICKET_IDENTITY = ["summons_number", "event_time", *PLATE]
 
 
 def by_body_type(facts: DataFrame, vehicles: DataFrame, key: Sequence[str] = VEHICLE.natural_key) -> DataFrame:
@@ -26,22 +25,29 @@ def by_body_type(facts: DataFrame, vehicles: DataFrame, key: Sequence[str] = VEH
     return compared.select(*totals.columns, ratio(F.col("tickets"), F.col("all_tickets")).alias("ticket_share"))
 
 
-def dashboard_cube(facts: DataFrame, vehicles: DataFrame, issuers: DataFrame) -> DataFrame:
+def dashboard_cube(
+    facts: DataFrame,
+    vehicles: DataFrame,
+    issuers: DataFrame,
+    vehicle_key: Sequence[str] = VEHICLE.natural_key,
+    issuer_key: Sequence[str] = ISSUER.natural_key,
+) -> DataFrame:
     """Tickets, distinct vehicles and fines for every subset of quarter, agency and body type.
 
     A distinct count in a cube would shuffle every vehicle eight times. Instead, one of a vehicle's cells
     is marked to stand for it in each subset, and the cube only adds up the marks.
     """
-    agencies = materialize(issuers.select(*ISSUER.natural_key, "issuing_agency"))
+    agencies = materialize(issuers.select(*issuer_key, "issuing_agency"))
+    identity = ["summons_number", "event_time", *vehicle_key]
     cells = (
-        lookup_join(facts.drop("issuing_agency"), agencies, ISSUER.natural_key, spread_by=_TICKET_IDENTITY)
-        .groupBy(*PLATE, F.quarter("event_time").alias("quarter"), "issuing_agency")
+        lookup_join(facts.drop("issuing_agency"), agencies, issuer_key, spread_by=identity)
+        .groupBy(*vehicle_key, F.quarter("event_time").alias("quarter"), "issuing_agency")
         .agg(*tickets_and_fines())
-        .join(vehicles, PLATE)
+        .join(vehicles, list(vehicle_key))
     )
 
     def is_first(*within: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*PLATE, *within).orderBy("quarter", "issuing_agency")) == 1
+        return F.row_number().over(Window.partitionBy(*vehicle_key, *within).orderBy("quarter", "issuing_agency")) == 1
 
     marks = {"overall": is_first(), "in_quarter": is_first("quarter"), "in_agency": is_first("issuing_agency")}
     axes = {"by_quarter": "quarter", "by_agency": "issuing_agency", "by_body_type": "vehicle_body_type"}
@@ -61,16 +67,18 @@ def dashboard_cube(facts: DataFrame, vehicles: DataFrame, issuers: DataFrame) ->
     return cube.select(*axes, *axes.values(), "tickets", distinct_vehicles.alias("vehicles"), "total_fines")
 
 
-def repeat_offenders(facts: DataFrame, min_tickets: int = 5, span_days: int = 30) -> DataFrame:
+def repeat_offenders(
+    facts: DataFrame, min_tickets: int = 5, span_days: int = 30, key: Sequence[str] = VEHICLE.natural_key
+) -> DataFrame:
     """Vehicles with at least ``min_tickets`` within some ``span_days`` in a row, and their worst span."""
-    days = facts.groupBy(*PLATE, F.unix_date(day_of("event_time")).alias("day")).agg(*tickets_and_fines())
-    vehicle = Window.partitionBy(*PLATE)
+    days = facts.groupBy(*key, F.unix_date(day_of("event_time")).alias("day")).agg(*tickets_and_fines())
+    vehicle = Window.partitionBy(*key)
     in_span = F.sum("tickets").over(vehicle.orderBy("day").rangeBetween(1 - span_days, 0))
     spans = days.withColumn("in_span", in_span).withColumn("peak_tickets", F.max("in_span").over(vehicle))
     peak_end = F.min(F.when(F.col("in_span") == F.col("peak_tickets"), F.col("day")))
     return (
         spans.where(F.col("peak_tickets") >= min_tickets)
-        .groupBy(*PLATE, "peak_tickets")
+        .groupBy(*key, "peak_tickets")
         .agg(F.date_from_unix_date(peak_end).alias("peak_end"), *summed_tickets_and_fines())
     )
 

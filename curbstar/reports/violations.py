@@ -1,4 +1,4 @@
-"""What is ticketed, and where."""
+"""What is ticketed, and where. City-wide windows run only over totals, whose number codes and precincts bound."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from curbstar.functions.measures import ratio, summed_tickets_and_fines, tickets_and_fines
 from curbstar.functions.text import tidy
 from curbstar.operators.ranking import top_per_group
-from curbstar.operators.totals import with_grand_total
 
 _PRECINCT = "violation_precinct"
 
@@ -23,18 +22,17 @@ def by_violation(facts: DataFrame) -> DataFrame:
     totals = wordings.groupBy("violation_code").agg(
         shortest["text"].alias("description"), tickets, F.max("fine_amount").alias("fine_amount"), fines
     )
-    compared = with_grand_total(totals, "total_fines", "all_fines")
-    return compared.select(*totals.columns, ratio(F.col("total_fines"), F.col("all_fines")).alias("fine_share"))
+    return totals.withColumn("fine_share", ratio(F.col("total_fines"), F.sum("total_fines").over(Window.partitionBy())))
 
 
 def top_violations(facts: DataFrame, k: int = 5) -> DataFrame:
     """Each precinct's ``k`` most ticketed codes. A ``lift`` above 1 marks a code as typical of the precinct."""
     counts = facts.groupBy(_PRECINCT, "violation_code").agg(F.count("*").alias("tickets"))
     in_precinct = ratio(F.col("tickets"), F.sum("tickets").over(Window.partitionBy(_PRECINCT)))
-    in_city = ratio(F.sum("tickets").over(Window.partitionBy("violation_code")), F.col("all_tickets"))
+    all_tickets = F.sum("tickets").over(Window.partitionBy())
+    in_city = ratio(F.sum("tickets").over(Window.partitionBy("violation_code")), all_tickets)
     shares = (
-        with_grand_total(counts, "tickets", "all_tickets")
-        .withColumn("city_share", in_city)
+        counts.withColumn("city_share", in_city)
         .withColumn("precinct_share", in_precinct)
         .withColumn("lift", F.col("precinct_share") / F.col("city_share"))
     )

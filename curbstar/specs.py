@@ -7,16 +7,17 @@ relations that are defined once in ``sources/sql/csv_relations.sql`` and ``star/
 from importlib.resources import files
 
 
-def _read(package: str, name: str) -> str:
+def sql_text(package: str, name: str) -> str:
+    """The content of a package's file ``name``."""
     return (files(f"curbstar.{package}") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def with_shared_relations(query: str) -> str:
     """A query over the shared relations as one self-contained statement."""
-    shared = f"{_read('sources', 'csv_relations').strip()},\n{_read('star', 'ticket_relations')}"
+    shared = f"{sql_text('sources', 'csv_relations').strip()},\n{sql_text('star', 'ticket_relations')}"
     return f"WITH\n{shared}\nSELECT * FROM (\n{query}\n)"
 
 
 def spec_sql(package: str, name: str) -> str:
     """The self-contained statement ``name`` of a package."""
-    return with_shared_relations(_read(package, name))
+    return with_shared_relations(sql_text(package, name))

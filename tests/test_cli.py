@@ -8,7 +8,7 @@ from itertools import count
 import pytest
 
 from curbstar import schemas
-from curbstar.cli import REPORTS, main
+from curbstar.cli import ANALYSES, REPORTS, main
 from curbstar.plans.queries import empty_star
 from curbstar.star.dimensions import VEHICLE
 from tests.support import bag, ticket, values, write_parquet
@@ -89,6 +89,11 @@ def test_every_report_accounts_for_all_facts(loaded, name):
     assert (sum(values(report, "tickets")), sum(values(report, "total_fines"))) == (2, 50)
 
 
+@pytest.mark.parametrize(("name", "rows"), list(zip(ANALYSES, [2, 8, 4, 0], strict=True)))
+def test_every_analysis_runs_on_the_stored_star(loaded, name, rows):
+    assert loaded.result("report", name).count() == rows
+
+
 def test_recovery_is_reported_from_a_ledger(loaded, tmp_path):
     entry = {"payment_id": 1, "summons_number": 1, "paid_at": datetime(2022, 8, 1), "amount": Decimal("20.00")}
     ledger = write_parquet(tmp_path / "ledger.parquet", [entry, entry], schemas.PAYMENTS)
@@ -104,6 +109,28 @@ def test_the_true_clock_respects_the_marker(console):
     assert values(console.seeded("--true-clock").result("sql", "SELECT hour FROM dim_time"), "hour") == [9, 16]
 
 
+def test_later_loads_follow_the_clock_of_the_star(console):
+    write_parquet(console.folder / "inbox" / "1.parquet", [ticket(7, violation_time="0500P")], schemas.TICKET_BATCHES)
+    inputs = ["--batches", str(console.folder / "inbox"), "--fines", console.file("fines.csv", PRICE_LIST)]
+    assert console.seeded("--true-clock").run("stream-load", *inputs) == 0
+    assert values(console.result("sql", "SELECT hour FROM tickets_flat"), "hour") == [9, 16, 17]
+
+
+def test_a_star_is_kept_up_from_the_command_line(spark, console):
+    entry = {"payment_id": 1, "summons_number": 1, "paid_at": datetime(2022, 8, 1), "amount": Decimal("20.00")}
+    ledger = ["--payments", write_parquet(console.folder / "ledger.parquet", [entry], schemas.PAYMENTS)]
+    closing, archive, copy = ["--closing-date", "2022-08-02"], console.folder / "archive", console.folder / "copy"
+    assert bag(console.seeded().result("aging", *ledger, *closing)) == Counter([("1-30", 1, 50, 30)])
+    assert console.run("refresh-reports", *ledger, *closing) == 0
+    assert values(spark.table(f"{console.star.database}.daily_ticket_trend"), "tickets") == [1, 1]
+    assert console.run("load-payments", *ledger, "--batch-no", "0") == 0
+    assert console.run("archive", "--archive", str(archive), "--before", "2022-08-01") == 0
+    paid = console.result("sql", "SELECT plate_id FROM fact_payments JOIN dim_vehicle USING (vehicle_sk)")
+    assert values(paid, "plate_id") == ["AAA111"]
+    assert console.run("publish", "--target", str(copy)) == 0
+    assert values(spark.read.parquet(str(copy / "fact_tickets")), "summons_number") == [2]
+
+
 def test_a_load_takes_effect_once_and_is_then_compacted_and_repriced(console, capsys):
     assert console.seeded().run("incremental-load", *console.delivery(LATER), "--load-id", "august") == 0
     assert console.run("incremental-load", "--tickets", "gone", "--fines", "gone", "--load-id", "august") == 0
@@ -113,7 +140,7 @@ def test_a_load_takes_effect_once_and_is_then_compacted_and_repriced(console, ca
 
     capsys.readouterr()
     assert console.run("superseded") == 0
-    folders = [line.removeprefix(f"{console.star.location.path}/") for line in capsys.readouterr().out.splitlines()]
+    folders = [line.removeprefix(f"{console.star.build.folder.path}/") for line in capsys.readouterr().out.splitlines()]
     tables = Counter(folder.partition("/")[0] for folder in folders)
     # The batch changes no violation and no issuer, so those tables are not rewritten.
     assert tables == {"dim_vehicle": 1, "fact_tickets": 2}
