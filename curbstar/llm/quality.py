@@ -43,7 +43,7 @@ def measure(docs: DataFrame, pieces: PieceModel, byte_ranks: ByteRanks) -> DataF
 
 
 def learn_bands(measured: DataFrame) -> DataFrame:
-    """For each ``band_group`` and measure, the ``middle`` and ``spread`` of all distinct texts that pass the base rules."""
+    """Each measure's ``middle`` and ``spread`` by ``band_group``, over the distinct texts that pass the base rules."""
     texts = measured.where("NOT base_failed").select("band_group", "text_hash", "n_words", *MIN_SPREADS).distinct()
 
     def quantile(value: Column, share: float) -> Column:

@@ -50,7 +50,9 @@ def test_the_sample_has_the_ids_of_whole_texts_and_decodes_to_itself(spark):
     assert bag(queries.bpe_round_trip(spark, sample_folder())) == Counter(map(digests, sample_rows("documents")))
 
 
-@pytest.mark.parametrize(("chunk_chars", "overlap_chars", "long_words"), [(7, 0, 50), (40, 16, 500), (65_536, 256, 300_000)])
+@pytest.mark.parametrize(
+    ("chunk_chars", "overlap_chars", "long_words"), [(7, 0, 50), (40, 16, 500), (65_536, 256, 300_000)]
+)
 def test_chunks_and_odd_rows_change_no_id(spark, byte_ranks, chunk_chars, overlap_chars, long_words):
     long_text = prose(1, long_words)
     rows = [*enumerate(AWKWARD_TEXTS), (7, None), (8, ""), (9, long_text), (9, long_text), (None, long_text + "!")]

@@ -14,7 +14,8 @@ from tests.support import bag, frame
 
 TURNS = "conv_id bigint, turn int, role string, text string"
 DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
-HOSTILE = st.lists(st.sampled_from(["<", "/", "turn>", "image 0>", "&", "lt;", "amp;", "#10;", "\n", "\\", "é"])).map("".join)
+FRAGMENTS = ["<", "/", "turn>", "image 0>", "&", "lt;", "amp;", "#10;", "\n", "\\", "é"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def digests(conv_id, turns):
@@ -89,5 +90,6 @@ def test_odd_rows_are_formatted_by_the_stated_rules(spark, byte_ranks):
         digests(None, [("assistant", "twice")] * 2),
         digests(2, [("assistant", long_text)]),
     ]
-    assert bag(chat_digests(chat.format_conversations(turns, chat.text_parts(), byte_ranks)), *DIGESTS) == Counter(expected)
+    formatted = chat.format_conversations(turns, chat.text_parts(), byte_ranks)
+    assert bag(chat_digests(formatted), *DIGESTS) == Counter(expected)
     assert chat_digests(chat.format_conversations(turns.limit(0), chat.text_parts(), byte_ranks)).isEmpty()

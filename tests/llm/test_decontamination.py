@@ -51,7 +51,7 @@ def test_the_randomised_decomposition_finds_the_leading_directions(spark):
 
 def test_latent_search_recalls_what_comparing_all_passages_finds(spark):
     items, draw = [words(seed, 40) for seed in range(400)], random.Random(0)
-    blurred = [" ".join(word if draw.random() > seed % 6 / 10 else "other" for word in items[seed]) for seed in range(200)]
+    blurred = [" ".join(word if draw.random() > n % 6 / 10 else "other" for word in items[n]) for n in range(200)]
     texts = [amid_prose(1000 + seed, passage) for seed, passage in enumerate(blurred)]
     idf = decontamination.inverse_frequencies(documents(spark, enumerate(texts)))
     hashed = plain_words(pa.array(map(" ".join, items)))
@@ -83,7 +83,8 @@ def test_exactly_the_sample_documents_that_quote_an_item_are_marked(spark):
     expected = {doc_id: [item for item in sorted(items) if items[item] in text] for doc_id, text in texts.items()}
     marked = queries.benchmark_contamination(spark, sample_folder()).collect()
     assert {row.doc_id: row.item_ids for row in marked} == expected
-    assert {row.doc_id for row in marked if row.contaminated} == {doc_id for doc_id in expected if expected[doc_id]} != set()
+    assert all(row.contaminated == bool(row.item_ids) for row in marked)
+    assert any(expected.values())
 
 
 def test_paraphrases_are_leaks_and_mere_shared_words_are_not(spark):

@@ -20,6 +20,7 @@ STORY = f"<h1>Bridge closed</h1><p>{FIRST}</p><h2>Reactions</h2><p>{SECOND}</p><
 STORY_TEXT = "\n\n".join(["Bridge closed", FIRST, "Reactions", SECOND, "One", "Two", "End"])
 LINKS = "<ul>" + "<li><a href='/'>Another story that you might like, in full.</a></li>" * 20 + "</ul>"
 REMARKS = f"<div><p>{SECOND} I disagree, strongly.</p></div>" * 10
+FRAGMENTS = "<p> </p> <li> <td> <a> </a> <div> </div> </body> <script> <!-- <![ < > &# ; x".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article></main>"
@@ -61,7 +62,7 @@ def test_text_is_decoded_and_broken_markup_is_tolerated(page, text):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <a> </a> <div> </div> </body> <script> <!-- <![ < > &# ; x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_breaks_the_parser(parts):
     assert isinstance(main_text("".join(parts)), str)
 

@@ -26,7 +26,8 @@ TWO_LANGUAGES = [(make(seed, 60), lang) for seed in range(20) for make, lang in
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_languages(frame(spark, [*TWO_LANGUAGES, (None, "cc"), ("123", "cc"), ("unlabelled", None)], LABELLED), BRIEF)
+    unusable = [(None, "cc"), ("123", "cc"), ("unlabelled", None)]
+    return fit_languages(frame(spark, TWO_LANGUAGES + unusable, LABELLED), BRIEF)
 
 
 def test_backpropagation_agrees_with_finite_differences():

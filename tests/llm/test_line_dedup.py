@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 
 from curbstar.llm import line_dedup, line_sets, queries
 from tests.llm.support import documents, prose, sample_folder, sample_rows, with_clashing_columns
-from tests.support import bag, lose_executors
+from tests.support import lose_executors
 
 
 def is_similar(a, b, threshold):
-    return len(a & b) * threshold.denominator >= len(a | b) * threshold.numerator
+    shared = len(a & b)
+    return shared * threshold.denominator >= (len(a) + len(b) - shared) * threshold.numerator
 
 
 def plainly_cleaned(rows, threshold=Fraction(4, 5)):
@@ -26,7 +27,8 @@ def plainly_cleaned(rows, threshold=Fraction(4, 5)):
         for line in text.split("\n"):
             tokens = frozenset(line.encode().lower().split())
             sizes = range(int(len(tokens) * threshold), int(len(tokens) / threshold) + 1) if tokens else ()
-            if not any(is_similar(tokens, other, threshold) for size in sizes for other in earlier_by_size.get(size, ())):
+            earlier = (other for size in sizes for other in earlier_by_size.get(size, ()))
+            if not any(is_similar(tokens, other, threshold) for other in earlier):
                 kept.append(line)
             earlier_by_size.setdefault(len(tokens), set()).add(tokens)
         cleaned[doc_id] = "\n".join(kept)
@@ -65,7 +67,8 @@ def test_the_filters_leave_similar_sets_a_common_posting(sets, threshold, max_pa
     slots = line_sets.packed_by_slot(line_sets.prefix_postings(found, threshold), 3)["postings"].to_pylist()
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(line_sets, "_MAX_PARTNERS", max_partners)
-        kept = np.concatenate([line_sets.with_partners(np.frombuffer(slot, line_sets.POSTING), threshold) for slot in slots])
+        unpacked = (np.frombuffer(slot, line_sets.POSTING) for slot in slots)
+        kept = np.concatenate([line_sets.with_partners(postings, threshold) for postings in unpacked])
     posted = {tokens: set(kept["token"][kept["line"] == line]) for tokens, line in zip(sets, found.digests())}
     assert all(posted[a] & posted[b] for a, b in combinations(sets, 2) if is_similar(a, b, threshold))
 

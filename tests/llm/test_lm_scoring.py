@@ -70,17 +70,19 @@ def test_the_recursions_equal_listing_every_segmentation(model):
 
 
 def test_the_sample_has_the_plain_base_scores_and_adapting_helps_unseen_texts(spark, model):
-    rows = [(row["doc_id"], row["text"], zlib.crc32(b"%d" % row["doc_id"]) % 10 == 0) for row in sample_rows("documents")]
+    texts = sorted((row["doc_id"], row["text"]) for row in sample_rows("documents"))
+    rows = [(doc_id, text, zlib.crc32(b"%d" % doc_id) % 10 == 0) for doc_id, text in texts]
     scored = sorted(queries.document_likelihood(spark, sample_folder()).collect())
-    assert [tuple(row)[:6] for row in scored] == list(plain_base(sorted(rows)))
-    unseen = [(row.score, text) for row, (_, text, held) in zip(scored, sorted(rows)) if held and 300 < len(text) < 1500]
+    assert [tuple(row)[:6] for row in scored] == list(plain_base(rows))
+    unseen = [(row.score, text) for row, (_, text, held) in zip(scored, rows) if held and 300 < len(text) < 1500]
     assert unseen
     assert all(plain_log10(text, model) < score < 0 for score, text in unseen)
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 5])
 def test_odd_rows_score_alike_whether_words_are_joined_or_broadcast(spark, model, broadcast_words):
-    texts = [(1, None), (2, ""), (3, prose(3, 40)), (3, prose(3, 40)), (4, "The\x0bTHE É " + "ab" * 3000), (9, "the new")]
+    texts = [(1, None), (2, ""), (3, prose(3, 40)), (3, prose(3, 40))]
+    texts += [(4, "The\x0bTHE É " + "ab" * 3000), (9, "the new")]
     docs = with_clashing_columns(documents(spark, [*texts, (None, "the")]))
     scored = score_documents(docs, F.col("doc_id") > 5, model, adaptation=0, broadcast_words=broadcast_words)
     found = sorted(scored.collect(), key=lambda row: row.doc_id or 99)

@@ -46,11 +46,13 @@ def test_fertility_is_that_of_tokenising_the_whole_text(measurer, pieces, byte_r
 
 
 def test_entropy_runs_from_one_token_repeated_to_all_different():
-    assert [relative_entropy(np.array(ids)) for ids in ([7] * 4, [1, 1, 2, 2], [1, 2, 3, 4])] == pytest.approx([0, 0.5, 1])
+    entropies = [relative_entropy(np.array(ids)) for ids in ([7] * 4, [1, 1, 2, 2], [1, 2, 3, 4])]
+    assert entropies == pytest.approx([0, 0.5, 1])
 
 
 def test_the_script_is_that_of_most_letters():
-    assert [main_script(text.encode()) for text in ("ab привет", "été 中", "12 €", "ᚠ")] == ["Cyrillic", "Latin", None, "Other"]
+    expected = {"ab привет": "Cyrillic", "été 中": "Latin", "12 €": None, "ᚠ": "Other"}
+    assert {text: main_script(text.encode()) for text in expected} == expected
 
 
 def test_the_sample_keeps_good_documents_and_loses_junk(spark):
@@ -71,7 +73,8 @@ def test_each_language_or_script_has_its_own_bands_and_copies_do_not_move_them(s
         return "".join(chr(0x16A0 + ord(letter) % 32) if letter != " " else " " for letter in prose(seed, 200))
 
     noise = " ".join(random.Random(number).randbytes(6).hex() for number in range(200))
-    rows = [(seed, prose(seed, 200), "aa") for seed in range(20)] + [(seed, runic(seed), None) for seed in range(20, 40)]
+    rows = [(seed, prose(seed, 200), "aa") for seed in range(20)]
+    rows += [(seed, runic(seed), None) for seed in range(20, 40)]
     rows += [(40, runic(40), "aa"), (41, " | ".join(words(41, 200)), "aa")] + [(50 + n, noise, "aa") for n in range(50)]
     kept = quality.drop_low_quality(frame(spark, rows, "doc_id bigint, text string, lang string"), pieces, byte_ranks)
     assert values(kept, "doc_id") == list(range(40))

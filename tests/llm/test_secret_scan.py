@@ -33,7 +33,8 @@ def made_up_finding(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    unusable = [(None, None, 0, 1, True), ("a", "text", 3, 99, False), ("a", "text", None, 2, True), ("a", "text", 0, 2, None)]
+    unusable = [(None, None, 0, 1, True), ("a", "text", 3, 99, False)]
+    unusable += [("a", "text", None, 2, True), ("a", "text", 0, 2, None)]
     return fit_secret_model(frame(spark, [*map(made_up_finding, range(600)), *unusable], FINDINGS), max_findings=500)
 
 
@@ -69,7 +70,8 @@ def test_the_forest_removes_false_positives_among_unseen_findings(spark, model):
 def test_odd_rows_are_scanned_whole(spark, model):
     path, text, start, *_ = made_up_finding(2000)
     padding = f"{prose(1, 200_000)} {'a' * 500_000} "
-    rows = [(1, None, path), (2, "", None), (None, text, None), (3, text, path), (3, text, path), (4, padding + text, path)]
+    rows = [(1, None, path), (2, "", None), (None, text, None), (3, text, path), (3, text, path)]
+    rows += [(4, padding + text, path)]
     docs = with_clashing_columns(frame(spark, rows, DOCS))
     expected = [(None, start), (3, start), (3, start), (4, len(padding) + start)]
     assert bag(scan_for_secrets(docs, model), "doc_id", "start") == Counter(expected)
