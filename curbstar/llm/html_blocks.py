@@ -43,6 +43,7 @@ class TagPath:
     names: str = ""
     parent: "TagPath | None" = None
     children: dict[tuple[str, str], "TagPath"] = field(default_factory=dict)
+    elements: int = 0
 
 
 @dataclass
@@ -61,13 +62,14 @@ class PageParser(HTMLParser):
     def __init__(self, is_unwanted=lambda names: False) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.paths = [TagPath("body")]
+        self.paths = [TagPath("body", elements=1)]
         self._is_unwanted = is_unwanted
         # The open elements: tag, path of the nearest block, and whether their text is unseen.
         self._open = [("body", self.paths[0], False)]
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._after_break = False
 
     def parse(self, html: str) -> "PageParser":
         # Browsers take any marked section for a comment, while the standard parser rejects unknown ones.
@@ -78,10 +80,11 @@ class PageParser(HTMLParser):
         return self
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self._pieces.append(" ")
-        elif tag == "hr":
+        if tag == "hr" or (tag == "br" and self._after_break):
             self._end_block()
+        elif tag == "br":
+            self._pieces.append(" ")
+            self._after_break = True
         if tag in VOID_TAGS or tag in _FRAME_TAGS:
             return
         self._close_implied(tag)
@@ -89,6 +92,9 @@ class PageParser(HTMLParser):
         names = ""
         if attrs:
             given = {name: value or "" for name, value in attrs}
+            if given.get("class", tag) == "section" and not self._is_unwanted(given.get("id", "")):
+                # A section's id is an anchor to link to, and would give every section a path of its own.
+                given.pop("id", None)
             names = _DIGITS.sub("", " ".join(given[name] for name in _NAMING_ATTRIBUTES if name in given))
             unseen = unseen or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         if tag in BLOCK_TAGS:
@@ -97,6 +103,7 @@ class PageParser(HTMLParser):
                 path.children[tag, names] = TagPath(tag, names, path)
                 self.paths.append(path.children[tag, names])
             path = path.children[tag, names]
+            path.elements += 1
         elif names and not (self._open_tags["pre"] or self._open_tags["code"]):
             unseen = unseen or self._is_unwanted(names)
         self._open.append((tag, path, unseen or tag in UNSEEN_TAGS))
@@ -114,6 +121,7 @@ class PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._pieces.append(data)
+            self._after_break = self._after_break and data.isspace()
             if self._open_tags["a"]:
                 self._link_chars += len(" ".join(data.split()))
 

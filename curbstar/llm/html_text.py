@@ -1,14 +1,15 @@
 """The main text of web pages by tag-path ratios (after Wu, Li, Hu and Wu, CIKM 2013).
 
-An article's paragraphs share a path from the root, and carry more text and punctuation, in all and for each
-node, than the paths of menus and teasers. These four figures are taken for each path, smoothed over the tree of
-paths so that headings and lists are carried by the paragraphs beside them, fused into one score and held against
-a threshold. Paths that the markup itself declares to be page furniture, or that are mostly links, count as empty.
+An article's paragraphs share a path from the root, and carry more text and punctuation, for each box and for each
+node, than the paths of menus, teasers and comments. These four figures are taken for each path, smoothed over the
+tree of paths so that headings and lists are carried by the paragraphs beside them, fused into one score and held
+against a threshold. Paths that the markup declares to be page furniture, or that are mostly links, count as empty.
 """
 
 import math
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -38,6 +39,10 @@ _PUNCTUATION = re.compile("[.,;:!?،؟।、。！，？]")
 _INWARD, _OUTWARD, _PAGE_WIDE = 0.5, 0.35, 0.3
 # A title is short and often has a box of its own, so its score is raised.
 _TITLE_BOOST = 2.5
+# The weight of text outside the page's articles, in a box without a title, and outside the box of the best path.
+_OUTSIDE_ARTICLE, _UNTITLED, _OUTSIDE_BEST_BOX = 0.25, 0.5, 0.35
+
+Figures = dict[TagPath, tuple[float, ...]]
 
 
 @dataclass
@@ -51,7 +56,7 @@ class _Totals:
 def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = THRESHOLD) -> DataFrame:
     """Add ``text``, replacing any such column: the article's blocks in page order, parted by an empty line.
 
-    Character references are decoded, and white space in a block, line breaks included, becomes one blank. A null
+    Character references are decoded, and white space in a block, or a single ``<br>``, becomes one blank. A null
     or empty page, or one with nothing but furniture, gives an empty text. Pages of any length are read whole,
     each for itself, so repeated rows and nulls in other columns make no difference.
     """
@@ -64,7 +69,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     page = PageParser(is_unwanted=lambda names: bool(_furniture_words(names))).parse(html)
     scores = path_scores(page.paths, page.blocks)
     least = threshold * max(scores.values(), default=0)
-    return "\n\n".join(block.text for block in page.blocks if scores.get(block.path, -1) >= least)
+    chosen = {path for path, score in scores.items() if score * (_TITLE_BOOST if path.tag == "h1" else 1) >= least}
+    return "\n\n".join(block.text for block in page.blocks if block.path in chosen)
 
 
 def path_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
@@ -79,34 +85,53 @@ def path_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, floa
 
     in_article = _below(paths, lambda path: path.parent.tag == "article")
     furniture = _furniture(paths, totals, in_article)
+    box_of = {paths[0]: paths[0]}
+    for path in paths[1:]:
+        box_of[path] = path if _is_box(path, in_article) else box_of[path.parent]
     figures = {
-        path: _figures(total)
+        path: _figures(total, box_of[path].elements)
         for path, total in totals.items()
         if path not in furniture and (total.link_chars <= MAX_LINK_SHARE * total.chars or _is_title(path, in_article))
     }
-    smoothed = _smoothed(paths, figures, in_article)
-    return {path: math.prod(smoothed[path]) ** 0.25 * (_TITLE_BOOST if path.tag == "h1" else 1) for path in figures}
+    if not figures:
+        return {}
+    figures = _favouring(figures, lambda path: box_of[path].tag == "article", _OUTSIDE_ARTICLE)
+    titled = {box_of[path] for path in figures if path.tag == "h1"}
+    contenders = _favouring(figures, lambda path: box_of[path] in titled, _UNTITLED)
+    best = max(contenders, key=lambda path: math.prod(contenders[path]))
+    figures = _favouring(figures, lambda path: box_of[path] is box_of[best], _OUTSIDE_BEST_BOX)
+    smoothed = _smoothed(paths, figures, box_of)
+    return {path: math.prod(smoothed[path]) ** 0.25 for path in figures}
+
+
+def _figures(total: _Totals, boxes: int) -> tuple[float, ...]:
+    """Text length and punctuation, for each box and for each node. One is added so that no figure is zero."""
+    chars, marks = total.chars - total.link_chars + 1, total.marks + 1
+    return chars / min(boxes, total.nodes), chars / total.nodes, marks / min(boxes, total.nodes), marks / total.nodes
 
 
-def _figures(total: _Totals) -> tuple[float, ...]:
-    """Text length and punctuation, each in all and for each node. One is added so that no figure is zero."""
-    chars, marks = total.chars - total.link_chars + 1, total.marks + 1
-    return chars, chars / total.nodes, marks, marks / total.nodes
+def _favouring(figures: Figures, is_favoured: Callable[[TagPath], bool], weight: float) -> Figures:
+    """The figures with those of all other paths weighed down."""
+    return {path: own if is_favoured(path) else tuple(weight * each for each in own) for path, own in figures.items()}
+
+
+def _is_box(path: TagPath, in_article: set[TagPath]) -> bool:
+    """Prose elements, plain sections and all within an article are no boxes; a table cell with blocks in it is one."""
+    if path in in_article or (path.names or path.tag) == "section":
+        return False
+    return path.tag not in PROSE_TAGS or (path.tag == "td" and bool(path.children))
 
 
 def _is_title(path: TagPath, in_article: set[TagPath]) -> bool:
     return path.tag in HEADING_TAGS and path in in_article
 
 
-def _smoothed(
-    paths: list[TagPath], figures: dict[TagPath, tuple[float, ...]], in_article: set[TagPath]
-) -> dict[TagPath, tuple[float, ...]]:
+def _smoothed(paths: list[TagPath], figures: Figures, box_of: dict[TagPath, TagPath]) -> Figures:
     """Raise each figure to that of any other path, less the decay on the way there: up the tree, then down."""
     smoothed = defaultdict(lambda: (0.0,) * 4, figures)
 
     def passing(path: TagPath, share: float) -> float:
-        """Prose elements, and all elements of an article, are no boxes; a table cell with blocks in it is one."""
-        if path in in_article or (path.tag in PROSE_TAGS and not (path.tag == "td" and path.children)):
+        if box_of[path] is not path:
             return 1.0
         return share if path.parent.parent else _PAGE_WIDE
 
@@ -139,7 +164,7 @@ def _furniture(paths: list[TagPath], totals: dict[TagPath, _Totals], in_article:
     return _below(paths, is_marked)
 
 
-def _below(paths: list[TagPath], is_top) -> set[TagPath]:
+def _below(paths: list[TagPath], is_top: Callable[[TagPath], bool]) -> set[TagPath]:
     """The paths that ``is_top`` accepts, and all that lead through them."""
     found = set()
     for path in paths[1:]:

@@ -30,11 +30,15 @@ LAYOUTS = {
     "no names": f"<div><div>{STORY}</div></div><div>{LINKS}</div><div><p>Imprint, contact.</p></div>Stray words.",
     "table": f"<table><tr><td class=a>{LINKS}<td class=b>{STORY}<td class=c><p>Weather: fine.</p></table>",
     "long comments": f"<div class=post>{STORY}</div><div id=comments><h3>10 comments</h3>{REMARKS}</div>",
+    "unnamed comments": f"<div class=a><div class=b>{STORY}</div><div class=c>{REMARKS}</div></div>",
+    "unnamed long notice": f"<div class=a><p>{FIRST}</p></div><div class=b>{STORY}</div>",
+    "teasers as articles": f"<div class=a>{STORY}</div><div>{'<article><p>Read on, now.</p></article>' * 9}</div>",
     "furniture inside": f"<article><div class='ad-slot'>Buy, buy.</div>{STORY}<div class=shareBar>Share it.</div>"
     f"<form><p>Sign up, now.</p></form><section class=comment-list>{REMARKS}</section></article>",
     "wrapped": f"<form><div class='page has-sidebar'><div>{STORY}</div><div class=sidebar>{FIRST}</div></div></form>",
     "unseen": f"<div>{STORY}<p hidden>a</p><p style='display: none'>b</p><script>'</p>c'</script><!-- d --></div>",
     "sections": "<article>" + STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header><section>"),
+    "anchored sections": "<div><section id=one>" + STORY.replace("<ul>", "</section><section id=two><ul>"),
     "bare": f"<title>Site</title>{STORY}<div><p>Imprint, contact.</p></div>",
 }
 
@@ -48,6 +52,7 @@ def test_the_article_is_found_in_any_layout(layout):
     ("page", "text"),
     [
         ("<p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;c<b>d</b><br>e </p>", "a&b <i> é cd e"),
+        ("<div>one<br> <br>two<br>more</div>", "one\n\ntwo more"),
         ("<p>one<p><b>two<p>three</i></div>", "one\n\ntwo\n\nthree"),
         ("<p>Some words and <a href='/'>a link</a>.</p>", "Some words and a link."),
         ("<p>cut off</p><p cla", "cut off"),
