@@ -1,10 +1,11 @@
 """Running Python over Arrow batches of text, in slices small enough for bounded memory and warm CPU caches."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +20,31 @@ from curbstar.storage.scratch import work_folder
 SLICE_BYTES = 2 << 20
 
 _supplied_contexts = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once for each application, so that they need not have it installed."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    package, content = Path(__file__).resolve().parents[1], io.BytesIO()
+    with _supplying:
+        if spark.sparkContext not in _supplied_contexts:
+            folder = work_folder(spark, "library")
+            archive = folder / "curbstar_modules.zip"
+            archive.write_bytes(_zipped_modules())
+            folder.file_system.deleteOnExit(folder.hadoop_path)
+            spark.sparkContext.addPyFile(archive.uri)
+            _supplied_contexts.add(spark.sparkContext)
+
+
+def _zipped_modules() -> bytes:
+    content, unvisited = io.BytesIO(), [("curbstar", files("curbstar"))]
     with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = work_folder(spark, "library") / f"{package.name}_modules.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri)
-    _supplied_contexts.add(context)
+        while unvisited:
+            name, entry = unvisited.pop()
+            if entry.is_dir():
+                unvisited += [(f"{name}/{inner.name}", inner) for inner in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    return content.getvalue()
 
 
 def whole_text(column: str | Column = "text") -> Column:
