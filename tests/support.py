@@ -38,6 +38,8 @@ PLAIN_TICKET = {
 }
 PRICES = [{"code": 1, "fine_amount": Decimal("50.00")}, {"code": 2, "fine_amount": Decimal("0.00")}]
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 def ticket(summons_number: int, **changes) -> dict:
     """A loadable ticket with the given changes."""
@@ -112,12 +114,14 @@ class DataSet:
             write_parquet(folder / f"{name}.parquet", tables.get(name, []), schema)
         return cls(str(folder))
 
-    def run_sql(self, statement: str) -> tuple[list[str], list[tuple]]:
+    def run_sql(self, statement: str) -> tuple[dict[str, str], list[tuple]]:
+        """The statement's columns with their types as Spark names them, and its rows."""
         with duckdb.connect() as connection:
             for name in INPUT_SCHEMAS:
                 connection.read_parquet(f"{self.folder}/{name}.parquet").create_view(name)
             result = connection.sql(statement)
-            return result.columns, result.fetchall()
+            types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)
+            return dict(zip(result.columns, types, strict=True)), result.fetchall()
 
     def query(self, statement: str) -> list[tuple]:
         """The rows of a statement over the tables and the shared relations."""
@@ -129,7 +133,7 @@ class DataSet:
     def assert_equals_sql(self, result: DataFrame, statement: str) -> None:
         columns, expected = self.run_sql(statement)
         actual = result.collect()
-        assert result.columns == columns
+        assert result.dtypes == list(columns.items())
         assert len(actual) == len(expected)
         for got, wanted in zip(_in_order(actual), _in_order(expected), strict=True):
             assert all(map(_same_cell, got, wanted)), f"{got} != {wanted}"

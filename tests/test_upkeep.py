@@ -50,7 +50,7 @@ def test_refreshed_reports_equal_their_sql_over_the_corrected_star(spark, awkwar
     for name in "daily_ticket_trend tickets_cube fines_rollup_by_agency repeat_offenders unpaid_fines_aging".split():
         statement = with_shared_relations(f"WITH {sql_text('plans', relations)} FROM ({sql_text('reports', name)})")
         columns, _ = awkward.run_sql(statement)
-        awkward.assert_equals_sql(together.where(together.report == name).select(columns), statement)
+        awkward.assert_equals_sql(together.where(together.report == name).select(*columns), statement)
 
 
 def test_published_folders_hold_only_current_rows_for_any_reader(spark, star, fines, home):
