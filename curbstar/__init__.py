@@ -1,3 +1,3 @@
 """Build, maintain and analyse a star schema of parking tickets with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
