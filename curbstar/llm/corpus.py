@@ -54,21 +54,6 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return join_by_key(docs, keys.select(KEY).distinct(), "left_anti").select("row.*")
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
-    """All rows whose ``columns`` occur in ``wanted``, and some others, found without a shuffle of ``rows``.
-
-    This is a Bloom filter of at most 2**20 words, however many rows are wanted; more of them only let more through.
-    """
-    scatter = F.xxhash64(*columns)
-    word = F.shiftrightunsigned(scatter, 44).alias("filter_word")
-    positions = (F.shiftright(scatter, by).bitwiseAND(63).cast("int") for by in (0, 6))
-    first, second = (F.call_function("shiftleft", F.expr("1L"), position) for position in positions)
-    bits = first.bitwiseOR(second)
-    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
-    probed = rows.select("*", word).join(F.broadcast(words), "filter_word")
-    return probed.where(F.col("filter_bits").bitwiseAND(bits) == bits).select(rows.columns)
-
-
 def held_out(folds: int) -> Column:
     """Whether the document is in the one of ``folds`` parts that models must not learn from, or has no id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))

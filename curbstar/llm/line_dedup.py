@@ -21,9 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbstar.llm import line_sets
-from curbstar.llm.corpus import KEY, WORD_PATTERN, document_key, join_by_key, probably_among, unpacked
+from curbstar.llm.corpus import KEY, WORD_PATTERN, document_key, join_by_key, unpacked
 from curbstar.llm.sums import SHARD_SCHEMA, add_shards, as_shards
 from curbstar.llm.tasks import ranges, ship_library, text_function, text_slices, whole_text, widened
+from curbstar.operators.bloom import KeyFilter
 from curbstar.operators.joins import lookup_join, salted_join
 from curbstar.operators.ranking import top_per_group
 from curbstar.storage.locations import Location
@@ -31,7 +32,7 @@ from curbstar.storage.scratch import materialize, shuffles_released, temporary_f
 
 THRESHOLD = 0.8
 # How many of a token's earliest lines are tried in each pass before the last, which tries all.
-LEADERS = (2, 64)
+LEADERS = (1, 16)
 
 _PLACE = [*KEY, "line_no"]
 _POSTINGS_PER_SLOT = 100_000
@@ -147,37 +148,47 @@ def _tokens_of(postings: DataFrame, texts: DataFrame, scratch: Location) -> Data
 
     wanted = materialize(postings.select("line", "first.*").distinct(), scratch)
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    found = probably_among(lines, wanted, _PLACE).distinct().join(wanted, _PLACE)
+    found = KeyFilter(wanted, _PLACE).passing(lines).distinct().join(wanted, _PLACE)
     tokens = text_function(texts.sparkSession, lambda: token_lists, "array<bigint>")
     return materialize(found.select("line", tokens("text").alias("tokens")), scratch)
 
 
 def _with_earlier_match(postings: DataFrame, tokens: DataFrame, threshold: Fraction, scratch: Location) -> DataFrame:
     """Each ``line`` that is similar to a different set with an earlier first place."""
+    unsettled, relevant, settled = postings, postings, []
+    for leaders in LEADERS:
+        # The line after the leaders has no other earlier lines either, so this pass finishes it too.
+        earliest = materialize(top_per_group(relevant, ["token"], ["first"], leaders + 1), scratch)
+        pairs = salted_join(unsettled, _as_other(earliest.where(F.col("place") <= leaders)), ["token"])
+        settled.append(_verified(pairs, tokens, threshold, scratch))
+        unsettled = unsettled.join(settled[-1], "line", "left_anti").join(earliest, ["token", "line"], "left_anti")
+        unsettled = materialize(unsettled, scratch)
+        if unsettled.isEmpty():
+            break
+        relevant = KeyFilter(unsettled, ["token"]).passing(postings)
+    else:
+        settled.append(_verified(salted_join(_as_other(relevant), unsettled, ["token"]), tokens, threshold, scratch))
+    return reduce(DataFrame.union, settled)
+
+
+def _verified(pairs: DataFrame, tokens: DataFrame, threshold: Fraction, scratch: Location) -> DataFrame:
+    """Of postings paired with others: each ``line`` whose other is earlier, passes the filters and is similar."""
     share = threshold / (1 + threshold)
 
     def enough(overlap: str) -> str:
         return f"{overlap} * {share.denominator}L >= (size + other_size) * {share.numerator}L"
 
-    def as_other(rows: DataFrame) -> DataFrame:
-        return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != "token"})
-
     differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in line_sets.SIGNATURE)
     most_overlap = f"least(rest, other_rest, (size + other_size - ({differing})) div 2)"
-    may_match = f"other_first < first AND {enough(most_overlap)}"
-
-    unsettled, settled = postings, []
-    for leaders in (*LEADERS, None):
-        if settled:
-            unsettled = materialize(unsettled.join(settled[-1], "line", "left_anti"), scratch)
-        if leaders:
-            pairs = salted_join(unsettled, as_other(top_per_group(postings, ["token"], ["first"], leaders)), ["token"])
-        else:
-            pairs = salted_join(as_other(postings), unsettled, ["token"])
-        pairs = pairs.where(may_match).select("line", "size", "other_line", "other_size").distinct()
-        pairs = materialize(pairs, scratch)
-        with_other = lookup_join(pairs, as_other(tokens), ["other_line"])
-        with_both = lookup_join(with_other, tokens, ["line"], key_source=pairs, spread_by=["other_line"])
-        verified = with_both.where(enough("size(array_intersect(tokens, other_tokens))"))
-        settled.append(materialize(verified.select("line").distinct(), scratch))
-    return reduce(DataFrame.union, settled)
+    candidates = pairs.where(f"other_first < first AND {enough(most_overlap)}")
+    candidates = materialize(candidates.select("line", "size", "other_line", "other_size").distinct(), scratch)
+    joined = candidates
+    for sets, line in ((_as_other(tokens), "other_line"), (tokens, "line")):
+        needed = KeyFilter(candidates, [line]).passing(sets)
+        joined = salted_join(joined, needed, [line], key_source=candidates, spread_by=["line", "other_line"])
+    similar = joined.where(enough("size(array_intersect(tokens, other_tokens))"))
+    return materialize(similar.select("line").distinct(), scratch)
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != "token"})

@@ -4,15 +4,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curbstar.llm.corpus import probably_among
 from curbstar.llm.sums import summed
 from curbstar.llm.tasks import each_text, slices, text_function
 from curbstar.llm.words import hashed_words
-from tests.support import values
+
+FRAGMENTS = ["a", "b", "é", "\0", " ", "\n", "\x0b", "\x1c", "abcdefgh" * 2]
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "b", "é", "\0", " ", "\n", "\x0b", "\x1c", "abcdefgh" * 2])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     found = hashed_words(pa.array(["skipped", *texts], pa.string())[1:])
     expected = [text.encode().split() for text in texts]
@@ -27,19 +27,15 @@ def test_slices_cover_all_rows_and_set_a_large_one_apart():
 
 def test_arrays_of_all_tasks_are_added(spark):
     def histogram(batches):
-        return sum((np.bincount(batch["id"].to_numpy() % 40_000, minlength=60_000) for batch in batches), np.zeros(60_000))
+        counts = (np.bincount(batch["id"].to_numpy() % 40_000, minlength=60_000) for batch in batches)
+        return sum(counts, np.zeros(60_000))
 
     total = summed(spark.range(0, 80_000, numPartitions=5), histogram, 3, 20_000)
     assert [set(row) for row in total] == [{2}, {2}, {0}]
 
 
-def test_the_bloom_filter_loses_nothing_and_lets_little_through(spark):
-    passed = set(values(probably_among(spark.range(100_000), spark.range(0, 100_000, 50), ["id"]), "id"))
-    assert passed >= set(range(0, 100_000, 50))
-    assert len(passed) < 2100
-
-
 def test_bytes_that_are_no_text_reach_python_as_replacement_characters(spark):
     # Corrupt text, made up for the test.
     rows = spark.range(1).select(F.unhex(F.lit("61FF")).cast("string").alias("text"))
-    assert rows.select(text_function(spark, lambda: each_text(ascii), "string")("text")).first()[0] == ascii("a\N{REPLACEMENT CHARACTER}")
+    spelled_out = text_function(spark, lambda: each_text(ascii), "string")
+    assert rows.select(spelled_out("text")).first()[0] == ascii("a\N{REPLACEMENT CHARACTER}")
