@@ -79,7 +79,10 @@ def fits_broadcast(stored: DataFrame, max_bytes: int | None = None) -> bool:
     spark, files = stored.sparkSession, stored.inputFiles()
     limit = _broadcast_threshold(spark) if max_bytes is None else max_bytes
     sizes = (Location(spark, unquote(uri)).size() for uri in files)
-    return bool(files) and all(size <= limit for size in accumulate(sizes)) and stored.count() * _MIN_ROW_BYTES <= limit
+    if not files or any(size > limit for size in accumulate(sizes)):
+        return False
+    # The files are small, so one task can count their rows and spare the count its shuffle.
+    return stored.coalesce(1).count() * _MIN_ROW_BYTES <= limit
 
 
 def frequent_keys(

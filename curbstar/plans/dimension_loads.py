@@ -30,7 +30,7 @@ def _keyed(members: DataFrame, dimension: Dimension, after: int = 0) -> Iterator
 def draft_dimension(table: Table, dimension: Dimension, timed: DataFrame) -> Version:
     """Write the dimension from scratch, with keys from 1, as a version that is not published yet."""
     with _keyed(dimension.members(timed), dimension) as keyed:
-        return table.draft(keyed.rows)
+        return table.draft(keyed.rows, last_key=keyed.last_key)
 
 
 def merge_dimension(table: Table, dimension: Dimension, timed: DataFrame) -> range:

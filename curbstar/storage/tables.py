@@ -7,8 +7,8 @@ So a table is replaced by writing a new numbered folder and marking it as publis
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,18 +60,19 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Version:
-    """One numbered folder of a table."""
+    """One numbered folder of a table. A draft also holds the values that it is to be published with."""
 
     spec: TableSpec
     folder: Location
+    draft_properties: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def changes(self) -> ChangeLog:
         return ChangeLog(self.folder, len(self.spec.partition_by))
 
-    def publish(self, **properties: object) -> Version:
+    def publish(self) -> Version:
         """Make this the table's current version, in the same step as the values that describe it."""
-        publish(self.folder, properties)
+        publish(self.folder, self.draft_properties)
         return self
 
     def read(self) -> DataFrame:
@@ -120,15 +121,15 @@ class Table:
         values = ", ".join(f"({', '.join(f'{value:d}' for value in partition)})" for partition in partitions)
         return self.read().where(f"({', '.join(self.spec.partition_by)}) IN ({values})" if values else "false")
 
-    def draft(self, rows: DataFrame) -> Version:
+    def draft(self, rows: DataFrame, **properties: object) -> Version:
         """Write the next version without publishing it. The rows may be computed from the current one."""
-        version = Version(self.spec, self._versions.begin())
+        version = Version(self.spec, self._versions.begin(), properties)
         self.spec.write(rows, version.folder)
         return version
 
     def replace(self, rows: DataFrame, **properties: object) -> Version:
         """Replace all rows and partitions. If the write fails, the table stays as it was."""
-        return self.draft(rows).publish(**properties)
+        return self.draft(rows, **properties).publish()
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add rows, creating the table if need be. A ``change_id`` that was used before adds nothing."""
