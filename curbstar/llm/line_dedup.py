@@ -25,7 +25,7 @@ from curbstar.llm.corpus import KEY, WORD_PATTERN, document_key, join_by_key, un
 from curbstar.llm.sums import SHARD_SCHEMA, add_shards, as_shards
 from curbstar.llm.tasks import ranges, ship_library, text_function, text_slices, whole_text, widened
 from curbstar.operators.bloom import KeyFilter
-from curbstar.operators.joins import lookup_join, salted_join
+from curbstar.operators.joins import salted_join
 from curbstar.operators.ranking import top_per_group
 from curbstar.storage.locations import Location
 from curbstar.storage.scratch import materialize, shuffles_released, temporary_folder
@@ -67,15 +67,16 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     texts = docs.select(*document_key(), whole_text().alias("text"))
     with temporary_folder(spark) as scratch, shuffles_released(spark):
         places, token_counts = _places_and_counts(texts, scratch)
-        sets = places.groupBy("line").agg(F.min(F.struct(_PLACE)).alias("first"), F.count("*").alias("copies"))
-        sets = materialize(sets, scratch)
-        postings = _promising_postings(texts, token_counts, exact_threshold).join(sets.drop("copies"), "line")
-        postings = materialize(postings, scratch)
-        similar = _with_earlier_match(postings, _tokens_of(postings, texts, scratch), exact_threshold, scratch)
-
-        judged = sets.join(similar.withColumn("similar", F.lit(True)), "line", "left").where("similar OR copies > 1")
-        later = lookup_join(places, materialize(judged, scratch), ["line"])
-        later = later.where(F.col("similar") | (F.struct(_PLACE) > F.col("first")))
+        postings = materialize(_promising_postings(texts, token_counts, exact_threshold), scratch)
+        # Most lines have neither a copy nor a possible match, and take no further part.
+        involved = places.groupBy("line").count().where("count > 1").select("line").union(postings.select("line"))
+        places = materialize(KeyFilter(involved, ["line"]).passing(places), scratch)
+        sets = materialize(places.groupBy("line").agg(F.min(F.struct(_PLACE)).alias("first")), scratch)
+        postings = materialize(postings.join(sets, "line"), scratch)
+        similar = _with_earlier_match(postings, _tokens_of(postings, docs, scratch), exact_threshold, scratch)
+
+        # Joining by place rather than by set leaves no hot key, however many copies a line has.
+        later = places.join(sets.join(similar, "line", "left_anti").select("first.*"), _PLACE, "left_anti")
         return materialize(later.groupBy(KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
 
 
@@ -139,7 +140,7 @@ def _promising_postings(texts: DataFrame, token_counts: np.ndarray, threshold: F
     return packed.groupBy("slot").applyInArrow(sift, _POSTING_SCHEMA).distinct()
 
 
-def _tokens_of(postings: DataFrame, texts: DataFrame, scratch: Location) -> DataFrame:
+def _tokens_of(postings: DataFrame, docs: DataFrame, scratch: Location) -> DataFrame:
     """The whole set ``tokens`` of each posted ``line``, read from its first place."""
 
     def token_lists(lines: pa.Array) -> pa.Array:
@@ -147,7 +148,8 @@ def _tokens_of(postings: DataFrame, texts: DataFrame, scratch: Location) -> Data
         return pa.ListArray.from_arrays(np.append(sets.starts, len(sets.tokens)), sets.tokens.view(np.int64))
 
     wanted = materialize(postings.select("line", "first.*").distinct(), scratch)
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    texts = KeyFilter(wanted, KEY).passing(docs.select(*document_key(), "text"))
+    lines = texts.select(*KEY, F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "text"))
     found = KeyFilter(wanted, _PLACE).passing(lines).distinct().join(wanted, _PLACE)
     tokens = text_function(texts.sparkSession, lambda: token_lists, "array<bigint>")
     return materialize(found.select("line", tokens("text").alias("tokens")), scratch)
