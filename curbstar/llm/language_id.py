@@ -18,7 +18,9 @@ from curbstar.llm.corpus import with_fields
 from curbstar.llm.gru import PADDING, BiGRU, train
 from curbstar.llm.tasks import ranges, text_function, whole_text
 from curbstar.llm.words import raw_bytes
-from curbstar.operators.ranking import top_per_group
+from curbstar.operators.joins import lookup_join
+from curbstar.storage.locations import Location
+from curbstar.storage.scratch import materialize, temporary_folder
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -31,7 +33,7 @@ _WINDOWS_AT_ONCE = 512
 class Training:
     """The network's size, and the bounded sample that it learns from.
 
-    The sample has one excerpt of ``excerpt_chars`` from each of at most ``texts_per_language`` distinct texts of a
+    The sample has one excerpt of ``excerpt_chars`` from each of about ``texts_per_language`` distinct texts of a
     language, and of at most ``max_texts`` in all. Texts and excerpts are chosen by hash, so training is repeatable.
     """
 
@@ -78,7 +80,8 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone. Rows without a language or a letter are ignored; copies count once."""
-    sample = _sample(labelled, training).toArrow()
+    with temporary_folder(labelled.sparkSession) as scratch:
+        sample = _sample(labelled, training, scratch).toArrow()
     languages = sorted(set(sample["lang"].to_pylist()))
     random = np.random.default_rng(training.seed)
     network = BiGRU.untrained(training.units, len(languages), random)
@@ -99,12 +102,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, identified("text"))
 
 
-def _sample(labelled: DataFrame, training: Training) -> DataFrame:
+def _sample(labelled: DataFrame, training: Training, scratch: Location) -> DataFrame:
     """The excerpts with their ``lang``. Texts are chosen by their hashes, so that only the chosen ones move."""
     texts = labelled.select("lang", whole_text().alias("text"), F.xxhash64("text").alias("draw"))
     texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    draws = top_per_group(texts.select("lang", "draw").distinct(), ["lang"], ["draw"], training.texts_per_language)
-    chosen = texts.join(F.broadcast(draws.orderBy("place", "lang").limit(training.max_texts)), ["lang", "draw"])
+    draws = materialize(texts.select("lang", "draw").distinct(), scratch)
+    draws = lookup_join(draws, materialize(draws.groupBy("lang").count(), scratch), ["lang"])
+    # Hashes are uniform, so a text's place among those of its language follows from its hash without a sort.
+    draws = draws.withColumn("place", (F.col("draw") / 2.0**64 + 0.5) * F.col("count"))
+    draws = draws.where(F.col("place") <= training.texts_per_language).orderBy("place", "lang")
+    chosen = texts.join(F.broadcast(draws.limit(training.max_texts)), ["lang", "draw"])
     start = 1 + F.pmod("draw", F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))).cast("int")
     excerpts = chosen.select("lang", "draw", F.substring("text", start, training.excerpt_chars).alias("excerpt"))
     return excerpts.distinct().orderBy("lang", "draw")
