@@ -8,17 +8,22 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
+import regex
 
 # Words by which people name a credential.
 CREDENTIAL_WORDS = ("auth", "bearer", "credential", "key", "passwd", "password", "pwd", "secret", "token")
 # What makes a candidate, which is each pattern's group. Where candidates overlap, the earlier rule names them.
 RULES = {
-    "private_key": r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----\s+([A-Za-z0-9+/=]{16,}(?:\r?\n[A-Za-z0-9+/=]+)*)",
-    "web_token": r"(eyJ(?<![\w-]eyJ)[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})",
-    "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{3,256})@",
-    "assignment": f"(?i:{'|'.join(CREDENTIAL_WORDS)})"
-    + r"""["']?[ \t]*(?::=|=>|[:=])[ \t]*["']?([^\s"',;]{6,})""",
-    "random_string": r"(?a)(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))([\w+/-]+={0,2})",
+    "private_key": re.compile(
+        r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----\s+([A-Za-z0-9+/=]{16,}(?:\r?\n[A-Za-z0-9+/=]+)*)"
+    ),
+    "web_token": re.compile(r"(eyJ(?<![\w-]eyJ)[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})"),
+    "url_password": re.compile(r"://[^\s:/@]{1,64}:([^\s/@]{3,256})@"),
+    # Looking for the sign, and only then back for the name, is many times faster, but needs the other engine.
+    "assignment": regex.compile(
+        r"""[:=](?<=(?i:\L<names>)["']?[ \t]*.)[=>]?[ \t]*["']?([^\s"',;]{6,})""", names=CREDENTIAL_WORDS
+    ),
+    "random_string": re.compile(r"(?a)(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))([\w+/-]+={0,2})"),
 }
 MEASURES = (
     "length",
@@ -38,7 +43,6 @@ MEASURES = (
 # Words in prose, paths and identifiers, also where only a capital parts them.
 NAME_WORD = "[A-Z]?[a-z]+|[A-Z]+(?![a-z])"
 
-_PATTERNS = {rule: re.compile(pattern) for rule, pattern in RULES.items()}
 _NAME_WORD = re.compile(NAME_WORD)
 _ASSIGNING = re.compile(r"""[:=]>?\s*["']?$""")
 _CONTEXT_CHARS = 48
@@ -55,7 +59,7 @@ def find_candidates(text: str) -> Iterator[Candidate]:
     """The candidates of a whole text, in order, those that overlap joined into one."""
     found = sorted(
         (*match.span(1), priority)
-        for priority, pattern in enumerate(_PATTERNS.values())
+        for priority, pattern in enumerate(RULES.values())
         for match in pattern.finditer(text)
     )
     joined = []

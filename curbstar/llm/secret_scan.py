@@ -51,8 +51,7 @@ def fit_secret_model(findings: DataFrame, max_findings: int = MAX_FINDINGS, seed
     spark = findings.sparkSession
     ship_library(spark)
     with temporary_folder(spark) as scratch:
-        excerpts = _excerpts(findings).distinct()
-        sample = materialize(excerpts.orderBy(F.xxhash64(*excerpts.columns)).limit(max_findings), scratch)
+        sample = materialize(_chosen_by_hash(_excerpts(findings), max_findings), scratch)
         if sample.select("label").distinct().count() < 2:
             return SecretModel([], None)
         dictionary = _dictionary(sample)
@@ -108,6 +107,13 @@ def _excerpts(findings: DataFrame) -> DataFrame:
     )
 
 
+def _chosen_by_hash(rows: DataFrame, most: int) -> DataFrame:
+    """The ``most`` distinct rows with the least hashes. Only about twice as many are shuffled."""
+    draw = F.xxhash64(*rows.columns)
+    (distinct,) = rows.agg(F.approx_count_distinct(draw)).first()
+    return rows.where((draw / 2.0**64 + 0.5) * distinct <= 2 * most).distinct().orderBy(draw).limit(most)
+
+
 def _name_words(text: str) -> Column:
     return F.transform(F.regexp_extract_all(whole_text(text), F.lit(NAME_WORD), 0), F.lower)
 
