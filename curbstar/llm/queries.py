@@ -15,6 +15,7 @@ from curbstar.llm import bpe, chat, decontamination, html_text, language_id, lin
 from curbstar.llm.corpus import held_out, read_table
 from curbstar.llm.lattice import UnigramModel
 from curbstar.llm.vocabularies import ByteRanks, PieceModel
+from curbstar.operators.bloom import KeyFilter
 
 SCORING_FOLDS = 10
 LANGUAGE_FOLDS = 5
@@ -84,7 +85,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give each one's counts and digests of its turns and its trained text.
 
-    A digest needs the segments in order, so they stream through one task, a batch at a time.
+    A conversation of one segment is read where it lies. Only longer ones are shuffled: a digest needs their
+    segments in order, so these stream through one task, a batch at a time.
     """
     schema = StructType.fromDDL(_CHAT_DIGESTS)
     arrow_schema = to_arrow_schema(schema)
@@ -95,8 +97,10 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
-    return in_order.mapInArrow(digest, schema)
+    continued = KeyFilter(formatted.where("segment IS DISTINCT FROM 0"), ["conv_id"])
+    gathered = continued.passing(formatted).repartition("conv_id")
+    in_order = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    return continued.failing(formatted).mapInArrow(digest, schema).union(in_order.mapInArrow(digest, schema))
 
 
 def _digest_ids(token_ids: pa.Array) -> pa.Array:
