@@ -24,6 +24,9 @@ from pyspark.sql.types import DataType
 from curbstar.llm.bpe import text_encoder
 from curbstar.llm.tasks import ship_library, whole_text
 from curbstar.llm.vocabularies import ByteRanks
+from curbstar.operators.joins import lookup_join
+from curbstar.operators.numbering import number_in_order
+from curbstar.storage.scratch import materialize, temporary_folder
 
 TRAINED_ROLE = "assistant"
 TURNS_PER_SEGMENT = 1000
@@ -47,6 +50,7 @@ _NEEDS_ESCAPE = re.compile(r"<(?=/?turn>|(?:image|audio|document|attachment) [0-
 _ENTITY = re.compile("|".join(_CHARACTERS))
 _TURN = re.compile(r"<turn>([^\n]*)\n(.*?)</turn>\n", re.DOTALL)
 _SEGMENTS_AT_ONCE = 256
+_TURN_ORDER = ("turn", "role", "parts")
 
 
 @dataclass(frozen=True)
@@ -160,13 +164,16 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn`` and ``role``; ``parts`` is an array of structs with any of ``PART_FIELDS``.
 
     A conversation gives one row for each ``segment`` of ``turns_per_segment`` turn numbers, so that even an endless
-    one is spread over tasks. A row has the ``text``, ``n_turns``, ``n_tokens`` with attachments expanded, the
-    ``loss_spans`` over the assistant's own text, and the ``attachments`` in the order of their placeholders.
+    one is spread over tasks. Where tied numbers put more turns than that in a segment, it continues in further
+    rows, whose ``piece`` counts from 0. A row has the ``text``, ``n_turns``, ``n_tokens`` with attachments expanded,
+    the ``loss_spans`` over the assistant's own text, and the ``attachments`` in the order of their placeholders.
 
     Null roles, texts and parts are empty, and a part without a type is text. Turns without a number come last, in
     a null segment. Ties are ordered by role and content, and repeated rows are repeated turns. Rows without a
     ``conv_id`` are one conversation. Texts of any length are kept whole. Other columns are ignored.
     """
+    if turns_per_segment < 1:
+        raise ValueError("turns_per_segment must be positive")
     ship_library(turns.sparkSession)
     result_type = DataType.fromDDL(_FORMATTED)
     arrow_type = to_arrow_type(result_type)
@@ -185,11 +192,28 @@ def format_conversations(
                 yield pa.array(map(formatted, batch.slice(start, _SEGMENTS_AT_ONCE).to_pylist()), arrow_type)
 
     rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), parts.alias("parts"))
-    segments = rows.groupBy("conv_id", F.floor(F.col("turn") / turns_per_segment).alias("segment")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", _all_fields(rows).alias("parts")))).alias("turns")
-    )
+    rows = rows.withColumns({"segment": F.floor(F.col("turn") / turns_per_segment), "parts": _all_fields(rows)})
+    pieces = _with_pieces(rows, turns_per_segment).groupBy("conv_id", "segment", "piece")
+    segments = pieces.agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
     results = segments.withColumn("result", F.arrow_udf(format_segments, result_type)("turns"))
-    return results.select("conv_id", "segment", "result.*")
+    return results.select("conv_id", "segment", "piece", "result.*")
+
+
+def _with_pieces(rows: DataFrame, most_turns: int) -> DataFrame:
+    """Add ``piece``, which cuts each segment into runs of up to ``most_turns``. Only crowded segments are sorted."""
+    keyed = rows.withColumn("key", F.struct("conv_id", "segment"))
+    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > most_turns).select("key"))
+    only_piece = F.lit(0).cast("bigint")
+    if crowded.isEmpty():
+        return rows.withColumn("piece", only_piece)
+    with temporary_folder(rows.sparkSession) as scratch:
+        # A stored serial number lets the sort part even exact copies, and in the same way after a retry.
+        tied = lookup_join(keyed, crowded, ["key"], "left_semi").withColumn("serial", F.monotonically_increasing_id())
+        placed = number_in_order(materialize(tied, scratch), ["key", *_TURN_ORDER, "serial"], "place")
+    starts = materialize(placed.groupBy("key").agg(F.min("place").alias("start")))
+    cut = lookup_join(placed, starts, ["key"]).withColumn("piece", F.expr(f"(place - start) div {most_turns:d}"))
+    uncut = lookup_join(keyed, crowded, ["key"], "left_anti").withColumn("piece", only_piece)
+    return uncut.select(*rows.columns, "piece").union(cut.select(*rows.columns, "piece"))
 
 
 def _all_fields(rows: DataFrame) -> Column:

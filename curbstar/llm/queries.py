@@ -97,9 +97,9 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    continued = KeyFilter(formatted.where("segment IS DISTINCT FROM 0"), ["conv_id"])
+    continued = KeyFilter(formatted.where("segment IS DISTINCT FROM 0 OR piece > 0"), ["conv_id"])
     gathered = continued.passing(formatted).repartition("conv_id")
-    in_order = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    in_order = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"), "piece")
     return continued.failing(formatted).mapInArrow(digest, schema).union(in_order.mapInArrow(digest, schema))
 
 

@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -93,3 +94,21 @@ def test_odd_rows_are_formatted_by_the_stated_rules(spark, byte_ranks):
     formatted = chat.format_conversations(turns, chat.text_parts(), byte_ranks)
     assert bag(chat_digests(formatted), *DIGESTS) == Counter(expected)
     assert chat_digests(chat.format_conversations(turns.limit(0), chat.text_parts(), byte_ranks)).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_tied_and_copied_turns_never_overfill_a_row(spark, byte_ranks, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    said = {
+        None: [(0, "assistant", f"answer {number:02}") for number in range(25)],
+        1: [(3, "user", "first")] + [(None, "assistant", "again")] * 21,
+        2: [(0, "user", "short"), (1, "assistant", "enough")],
+    }
+    turns = frame(spark, [(key, *turn) for key in said for turn in reversed(said[key])], TURNS)
+    formatted = chat.format_conversations(turns, chat.text_parts(), byte_ranks, turns_per_segment=10)
+    assert bag(formatted, "conv_id", "segment", "piece", "n_turns") == Counter(
+        [(None, 0, 0, 10), (None, 0, 1, 10), (None, 0, 2, 5), (1, 0, 0, 1)]
+        + [(1, None, 0, 10), (1, None, 1, 10), (1, None, 2, 1), (2, 0, 0, 2)]
+    )
+    expected = Counter(digests(key, [turn[1:] for turn in said[key]]) for key in said)
+    assert bag(chat_digests(formatted), *DIGESTS) == expected
