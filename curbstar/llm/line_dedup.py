@@ -36,6 +36,7 @@ LEADERS = (1, 16)
 
 _PLACE = [*KEY, "line_no"]
 _POSTINGS_PER_SLOT = 100_000
+_TASK_GROUPS = 8
 _POSTING_SCHEMA = "token int, line bigint, size int, rest int, " + ", ".join(f"{s} bigint" for s in line_sets.SIGNATURE)
 
 
@@ -160,7 +161,8 @@ def _with_earlier_match(postings: DataFrame, tokens: DataFrame, threshold: Fract
     unsettled, relevant, settled = postings, postings, []
     for leaders in LEADERS:
         # The line after the leaders has no other earlier lines either, so this pass finishes it too.
-        earliest = materialize(top_per_group(relevant, ["token"], ["first"], leaders + 1), scratch)
+        contenders = relevant if leaders == 1 else _thinned(relevant, leaders + 1)
+        earliest = materialize(top_per_group(contenders, ["token"], ["first"], leaders + 1), scratch)
         pairs = salted_join(unsettled, _as_other(earliest.where(F.col("place") <= leaders)), ["token"])
         settled.append(_verified(pairs, tokens, threshold, scratch))
         unsettled = unsettled.join(settled[-1], "line", "left_anti").join(earliest, ["token", "line"], "left_anti")
@@ -173,6 +175,12 @@ def _with_earlier_match(postings: DataFrame, tokens: DataFrame, threshold: Fract
     return reduce(DataFrame.union, settled)
 
 
+def _thinned(postings: DataFrame, count: int) -> DataFrame:
+    """A token's earliest ``count`` postings within each group of tasks, so that no one task hears from them all."""
+    grouped = postings.withColumn("task_group", F.spark_partition_id() % _TASK_GROUPS)
+    return top_per_group(grouped, ["token", "task_group"], ["first"], count).select(postings.columns)
+
+
 def _verified(pairs: DataFrame, tokens: DataFrame, threshold: Fraction, scratch: Location) -> DataFrame:
     """Of postings paired with others: each ``line`` whose other is earlier, passes the filters and is similar."""
     share = threshold / (1 + threshold)
