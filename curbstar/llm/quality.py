@@ -4,6 +4,9 @@ Public vocabularies were fitted to ordinary prose, so they cut lists, markup, sh
 shorter tokens, into raw bytes, or into the same few tokens again and again. What is ordinary depends on the
 language, so each language has its own bands, and each script for texts whose language is not known. A band lies
 around the median of the corpus and is wider for short texts, whose figures scatter more.
+
+The corpus holds the very junk that the bands are to reject. So near copies count once, a large source is weighed
+down, and texts that lie far from the bulk of their group are set aside before the band is fixed.
 """
 
 from functools import reduce
@@ -30,42 +33,44 @@ MIN_SPREADS = {"chars_per_token": 0.5, "byte_fallback_share": 0.15, "token_entro
 # Beyond this length a text's figures get no steadier, and any text may have this many odd words.
 _STEADY_WORDS, _ODD_WORDS = 500, 5
 _QUARTILE_RANGE_OF_NORMAL = 1.349
+# The ceiling of a quartile range, in distances from the median to the nearer quartile; a symmetric group has 2.
+# Junk that has captured the other quartile cannot stretch it, while a language that really varies gets a wide band.
+_MAX_QUARTILE_RANGE = 2.5
+# The bulk of a group lies within this many standard deviations, and is sought this many times.
+_BULK_WIDTH, _BULK_PASSES = 3.0, 2
+# A source counts for at most this share of its group's families, or for this many average sources if that is more.
+_MAX_SOURCE_SHARE, _MAX_AVERAGE_SOURCES = 0.25, 2
+# Percentiles take whole numbers as weights.
+_FULL_WEIGHT = 1000
 
 
 def measure(docs: DataFrame, pieces: PieceModel, byte_ranks: ByteRanks) -> DataFrame:
-    """For each row, stored: ``KEY``, ``doc_id``, the ``MEASURES``, ``base_failed`` and the ``band_group``."""
+    """For each row, stored: ``KEY``, ``doc_id``, ``source_hash``, the ``MEASURES``, ``base_failed``, ``band_group``."""
     measured = text_function(docs.sparkSession, lambda: each_text(TextMeasurer(pieces, byte_ranks)), MEASURES)
-    lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
-    rows = docs.select(*document_key(), "doc_id", lang, measured("text").alias("measures"))
-    rows = rows.select(*KEY, "doc_id", "measures.*", F.coalesce("lang", "measures.script").alias("band_group"))
+    lang, source = _optional(docs, "lang"), _optional(docs, "source")
+    source_hash = F.when(source.isNotNull(), F.xxhash64(source)).alias("source_hash")
+    rows = docs.select(*document_key(), "doc_id", source_hash, lang.alias("lang"), measured("text").alias("measures"))
+    band_group = F.coalesce("lang", "measures.script").alias("band_group")
+    rows = rows.select(*KEY, "doc_id", "source_hash", "measures.*", band_group)
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     return materialize(rows.withColumn("base_failed", failed))
 
 
 def learn_bands(measured: DataFrame) -> DataFrame:
-    """Each measure's ``middle`` and ``spread`` by ``band_group``, over the distinct texts that pass the base rules."""
-    texts = measured.where("NOT base_failed").select("band_group", "text_hash", "n_words", *MIN_SPREADS).distinct()
-
-    def quantile(value: Column, share: float) -> Column:
-        # Rounding bounds the number of distinct values, and with it the memory of an exact percentile.
-        return F.percentile(F.round(value, 3), share)
+    """Each measure's ``middle`` and ``spread`` by ``band_group``, from all texts that pass the base rules.
 
-    def band(name: str) -> Column:
-        deviation = (quantile(F.col(name), 0.75) - quantile(F.col(name), 0.25)) / _QUARTILE_RANGE_OF_NORMAL
-        spread = F.greatest(deviation / quantile(_scatter(), 0.5), F.lit(MIN_SPREADS[name]))
-        return F.struct(quantile(F.col(name), 0.5).alias("middle"), spread.alias("spread")).alias(f"{name}_band")
-
-    return materialize(texts.groupBy("band_group").agg(*map(band, MIN_SPREADS)))
+    The bands describe the bulk of a group, so ordinary texts must hold clearly more than half of its weight.
+    """
+    families = _weighted_families(measured.where("NOT base_failed AND band_group IS NOT NULL"))
+    bands = _bands(families)
+    for _ in range(_BULK_PASSES):
+        bands = _bands(lookup_join(families, bands, ["band_group"], "left").where(_inside_bands(_BULK_WIDTH)))
+    return bands
 
 
 def judge(measured: DataFrame, bands: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     """Add ``kept``: the base rules hold and no measure is outside its band. A band's edge is inside."""
-
-    def inside(name: str) -> Column:
-        band = F.col(f"{name}_band")
-        return band.isNull() | (F.abs(F.col(name) - band["middle"]) <= band_width * band["spread"] * _scatter())
-
-    kept = F.when(F.col("base_failed"), False).otherwise(reduce(and_, map(inside, MIN_SPREADS)))
+    kept = F.when(F.col("base_failed"), False).otherwise(_inside_bands(band_width))
     return lookup_join(measured, bands, ["band_group"], "left").select(*measured.columns, kept.alias("kept"))
 
 
@@ -75,8 +80,9 @@ def assess_quality(
     """Measure every row and judge it by the bands of the same corpus.
 
     A null or empty text has counts of zero and null fertility, and fails the base rules. Texts are measured whole.
-    A null or absent ``lang`` gives way to the script. Repeated rows are all returned, but count once towards a
-    band. Null ids stay null, and other columns are ignored.
+    A null or absent ``lang`` gives way to the script. Copies and near copies are all returned, but count once
+    towards a band. A large ``source`` has a limited say in it; a null or absent one is not taken for a source.
+    Null ids stay null, and other columns are ignored.
     """
     measured = measure(docs, pieces, byte_ranks)
     return judge(measured, learn_bands(measured), band_width)
@@ -92,6 +98,48 @@ def drop_low_quality(
     return without(docs, assess_quality(docs, pieces, byte_ranks, band_width).where("NOT kept"))
 
 
+def _optional(docs: DataFrame, name: str) -> Column:
+    return (F.col(name) if name in docs.columns else F.lit(None)).cast("string")
+
+
+def _weighted_families(texts: DataFrame) -> DataFrame:
+    """The mean figures of each family of near copies, with a ``weight`` that is less if its source is large."""
+    means = (F.avg(name).alias(name) for name in ("n_words", *MIN_SPREADS))
+    families = materialize(texts.groupBy("band_group", "family").agg(F.min("source_hash").alias("source_hash"), *means))
+    source = ["band_group", "source_hash"]
+    sizes = families.groupBy(source).count()
+    limit = F.greatest(_MAX_SOURCE_SHARE * F.sum("count"), _MAX_AVERAGE_SOURCES * F.avg("count"))
+    limits = materialize(sizes.groupBy("band_group").agg(limit.alias("most")))
+    large = lookup_join(sizes, limits, ["band_group"]).where("source_hash IS NOT NULL AND count > most")
+    weights = materialize(large.select(*source, F.ceil(_FULL_WEIGHT * F.col("most") / F.col("count")).alias("weight")))
+    return lookup_join(families, weights, source, "left").fillna(_FULL_WEIGHT, "weight")
+
+
+def _bands(families: DataFrame) -> DataFrame:
+    """Each measure's weighted median and its spread, held between floor and ceiling, by ``band_group``."""
+
+    def quantiles(value: Column, shares: float | list[float]) -> Column:
+        # Rounding bounds the number of distinct values, and with it the memory of an exact percentile.
+        return F.percentile(F.round(value, 3), shares, F.col("weight"))
+
+    def band(name: str) -> Column:
+        low, middle, high = (quantiles(F.col(name), [0.25, 0.5, 0.75])[at] for at in range(3))
+        ceiling = _MAX_QUARTILE_RANGE * F.least(middle - low, high - middle)
+        deviation = F.least(high - low, ceiling) / _QUARTILE_RANGE_OF_NORMAL
+        spread = F.greatest(deviation / quantiles(_scatter(), 0.5), F.lit(MIN_SPREADS[name]))
+        return F.struct(middle.alias("middle"), spread.alias("spread")).alias(f"{name}_band")
+
+    return materialize(families.groupBy("band_group").agg(*map(band, MIN_SPREADS)))
+
+
+def _inside_bands(width: float) -> Column:
+    def inside(name: str) -> Column:
+        band = F.col(f"{name}_band")
+        return band.isNull() | (F.abs(F.col(name) - band["middle"]) <= width * band["spread"] * _scatter())
+
+    return reduce(and_, map(inside, MIN_SPREADS))
+
+
 def _scatter() -> Column:
     """How much the figures of a text of ``n_words`` scatter, relative to those of one word."""
     words = F.greatest("n_words", F.lit(1))

@@ -1,5 +1,6 @@
 """What the quality rules measure in one text: repetition, and how well public vocabularies fit it."""
 
+import zlib
 from collections import Counter
 from functools import lru_cache
 
@@ -7,6 +8,7 @@ import numpy as np
 import regex
 
 from curbstar.llm.vocabularies import ByteRanks, EncodingCache, PieceModel
+from curbstar.llm.words import mixed
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
@@ -14,7 +16,7 @@ WINDOW_WORDS = 5
 SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Bengali Tamil Thai Han Hiragana Katakana Hangul".split()
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "script string, chars_per_token double, byte_fallback_share double, token_entropy double"
+    "script string, chars_per_token double, byte_fallback_share double, token_entropy double, family bigint"
 )
 
 _SCRIPT = regex.compile("|".join(rf"(?P<{script}>\p{{{script}}})" for script in SCRIPTS) + r"|(?P<Other>\p{L})")
@@ -22,6 +24,7 @@ _NOT_ASCII_LETTERS = bytes(byte for byte in range(256) if not bytes([byte]).isal
 _ASCII = bytes(range(128))
 # Entropy grows with the length of a text, so it is taken over stretches of about this many tokens.
 _ENTROPY_TOKENS = 128
+_PLACE_FACTORS = mixed(np.arange(1, WINDOW_WORDS + 1, dtype=np.uint64)).view(np.int64) | 1
 
 
 class TextMeasurer:
@@ -46,7 +49,7 @@ class TextMeasurer:
         content = text.encode()
         words = content.split()
         if not words:
-            return 0, 0, 0, 0, 0, None, None, None, None
+            return 0, 0, 0, 0, 0, None, None, None, None, None
         word_chars = len(text) - (len(content) - sum(map(len, words)))
         lines = [line for line in content.split(b"\n") if line and not line.isspace()]
         encoded = self._cache.ids(words)
@@ -62,6 +65,7 @@ class TextMeasurer:
             word_chars / mean_tokens,
             np.count_nonzero(self._is_fallback[ids]) / max(len(ids), 1),
             relative_entropy(ids),
+            family(words),
         )
 
 
@@ -75,6 +79,12 @@ def repeated_words(words: list[bytes]) -> int:
     return np.count_nonzero(np.convolve(repeated, np.ones(WINDOW_WORDS, bool)))
 
 
+def family(words: list[bytes]) -> int:
+    """A key that copies of a text share, and most near copies: the least and the greatest hash of its windows."""
+    windows = np.convolve(np.fromiter(map(zlib.crc32, words), np.int64, len(words)), _PLACE_FACTORS, "valid")
+    return int(windows.min()) >> 1 ^ int(windows.max())
+
+
 def relative_entropy(ids: np.ndarray) -> float:
     """The tokens' entropy within equal stretches of the text, as a share of that of tokens which all differ."""
     if len(ids) < 2:

@@ -80,6 +80,39 @@ def test_each_language_or_script_has_its_own_bands_and_copies_do_not_move_them(s
     assert values(kept, "doc_id") == list(range(40))
 
 
+def table_row(seed):
+    # Junk made up for the test: words parted by bars.
+    return " | ".join(words(seed, 200))
+
+
+def near_copy(seed):
+    return f"{table_row(41)} | page{seed}"
+
+
+@pytest.mark.parametrize(
+    ("junk", "count", "sources"),
+    [(table_row, 60, 1), (table_row, 60, 20), (near_copy, 60, 20), (table_row, 180, 1), (near_copy, 600, 20)],
+)
+def test_much_junk_neither_widens_nor_moves_the_bands(spark, pieces, byte_ranks, junk, count, sources):
+    rows = [(seed, prose(seed, 200), f"site{seed % 20}") for seed in range(120)]
+    rows += [(seed, junk(seed), f"site{seed % sources}") for seed in range(120, 120 + count)]
+    docs = frame(spark, rows, "doc_id bigint, text string, source string")
+    assert values(quality.drop_low_quality(docs, pieces, byte_ranks), "doc_id") == list(range(120))
+
+
+def test_small_sources_of_junk_do_not_outweigh_a_large_clean_one(spark, pieces, byte_ranks):
+    rows = [(seed, prose(seed, 200), "library") for seed in range(180)]
+    rows += [(seed, table_row(seed), f"site{seed}") for seed in range(180, 200)]
+    docs = frame(spark, rows, "doc_id bigint, text string, source string")
+    assert values(quality.drop_low_quality(docs, pieces, byte_ranks), "doc_id") == list(range(180))
+
+
+def test_a_language_that_really_varies_gets_a_wide_band(spark, pieces, byte_ranks):
+    measured = quality.measure(documents(spark, [(seed, prose(seed, 200)) for seed in range(100)]), pieces, byte_ranks)
+    varied = measured.withColumn("chars_per_token", 3 + measured.doc_id / 50)
+    assert quality.judge(varied, quality.learn_bands(varied)).where("NOT kept").isEmpty()
+
+
 def test_odd_rows_each_get_a_verdict(spark, pieces, byte_ranks):
     numbers = " ".join(map(str, range(30)))
     rows = [(1, None), (2, ""), (3, prose(3, 50)), (3, prose(3, 50)), (None, prose(4, 200_000)), (5, numbers)]
