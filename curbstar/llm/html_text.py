@@ -4,6 +4,7 @@ An article's paragraphs share a path from the root, and carry more text and punc
 node, than the paths of menus, teasers and comments. These four figures are taken for each path, smoothed over the
 tree of paths so that headings and lists are carried by the paragraphs beside them, fused into one score and held
 against a threshold. Paths that the markup declares to be page furniture, or that are mostly links, count as empty.
+A story that no ``<article>`` encloses may run over several boxes side by side, which then count as one.
 """
 
 import math
@@ -39,8 +40,10 @@ _PUNCTUATION = re.compile("[.,;:!?،؟।、。！，？]")
 _INWARD, _OUTWARD, _PAGE_WIDE = 0.5, 0.35, 0.3
 # A title is short and often has a box of its own, so its score is raised.
 _TITLE_BOOST = 2.5
-# The weight of text outside the page's articles, in a box without a title, and outside the box of the best path.
-_OUTSIDE_ARTICLE, _UNTITLED, _OUTSIDE_BEST_BOX = 0.25, 0.5, 0.35
+# The weight of text outside the page's articles, in a box without a title, and outside the boxes of the story.
+_OUTSIDE_ARTICLE, _UNTITLED, _OUTSIDE_STORY = 0.25, 0.5, 0.35
+# A box beside the best one is part of the story if a path in it reaches this share of the best path's score.
+_CLOSE_TO_BEST = 0.6
 
 Figures = dict[TagPath, tuple[float, ...]]
 
@@ -99,9 +102,37 @@ def path_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, floa
     titled = {box_of[path] for path in figures if path.tag == "h1"}
     contenders = _favouring(figures, lambda path: box_of[path] in titled, _UNTITLED)
     best = max(contenders, key=lambda path: math.prod(contenders[path]))
-    figures = _favouring(figures, lambda path: box_of[path] is box_of[best], _OUTSIDE_BEST_BOX)
-    smoothed = _smoothed(paths, figures, box_of)
-    return {path: math.prod(smoothed[path]) ** 0.25 for path in figures}
+    story = _story_boxes(best, figures, box_of, titled)
+    figures = _favouring(figures, lambda path: box_of[path] in story, _OUTSIDE_STORY)
+    shared = tuple(map(max, zip(*(own for path, own in figures.items() if box_of[path] in story))))
+    smoothed = _smoothed(paths, figures | dict.fromkeys(story, shared), box_of)
+    return {path: _fused(smoothed[path]) for path in figures}
+
+
+def _story_boxes(best: TagPath, figures: Figures, box_of: dict[TagPath, TagPath], titled: set[TagPath]) -> set[TagPath]:
+    """The best path's box and the siblings whose text comes close to it, but for those ahead of the story's title."""
+    home = box_of[best]
+    if home.tag == "article" or not home.parent:
+        return {home}
+    # Boxes are siblings even if each has wrappers of its own, which hold nothing else.
+    holder = {}
+    for path in box_of:
+        parent = path.parent
+        is_wrapped = parent and parent.parent and len(parent.children) == 1 and parent.elements == path.elements
+        holder[path] = holder[parent] if is_wrapped else parent
+    close = {box_of[path] for path, own in figures.items() if _is_close(own, figures[best])}
+    boxes = [path for path in box_of if path in close and holder[path] is holder[home]]
+    ahead = boxes[: boxes.index(home) + 1]
+    return set(boxes[max((at for at, box in enumerate(ahead) if box in titled), default=0) :])
+
+
+def _is_close(own: tuple[float, ...], best: tuple[float, ...]) -> bool:
+    """By all four figures, or by those for each node alone, since an introduction has few paragraphs."""
+    return max(_fused(own) / _fused(best), _fused(own[1::2]) / _fused(best[1::2])) >= _CLOSE_TO_BEST
+
+
+def _fused(figures: tuple[float, ...]) -> float:
+    return math.prod(figures) ** (1 / len(figures))
 
 
 def _figures(total: _Totals, boxes: int) -> tuple[float, ...]:

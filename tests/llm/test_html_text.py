@@ -48,6 +48,18 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == STORY_TEXT
 
 
+@pytest.mark.parametrize("around", ["{}", "<div class=page>{}</div>"])
+@pytest.mark.parametrize("box", ["<div class={}>{}</div>", "<div class={}><div class=inner>{}</div></div>"])
+@pytest.mark.parametrize("title", [[], ["Bridge closed"]])
+@pytest.mark.parametrize(("opening", "further"), [(1, 1), (2, 2), (1, 12), (12, 1)])
+def test_a_story_split_over_sibling_boxes_is_kept_whole(around, box, title, opening, further):
+    intro = "".join(f"<h1>{line}</h1>" for line in title) + f"<p>{FIRST}</p>" * opening
+    body = "<h2>Reactions</h2>" + f"<p>{SECOND}</p>" * further + "<ul><li>One<li>Two</ul>"
+    parts = {"intro": intro, "a": "<p>Buy now, pay later.</p>", "body": body, "b": LINKS}
+    page = around.format("".join(box.format(*part) for part in parts.items()))
+    assert main_text(page).split("\n\n") == [*title, *[FIRST] * opening, "Reactions", *[SECOND] * further, "One", "Two"]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
