@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbstar import schemas
 from curbstar.operators.bloom import KeyFilter
-from curbstar.operators.joins import lookup_join
+from curbstar.operators.joins import lookup_joins
 from curbstar.operators.stack import stack
 from curbstar.schemas import BIGINT, INT, SUMMONS, schema_of
 from curbstar.star.dimensions import KEY_COLUMNS, Dimension
@@ -34,16 +34,17 @@ def post_payments(star: Star, batch_no: int, ledger: DataFrame | None = None) ->
     skipped, so a ledger may be sent again and a run that stopped may be repeated.
     """
     posted, waiting = star.side_table(POSTED_PAYMENTS), star.side_table(WAITING_PAYMENTS)
-    entries = waiting.read() if waiting.exists() else WAITING_PAYMENTS.no_rows(star.spark)
+    entries = offered = waiting.read() if waiting.exists() else WAITING_PAYMENTS.no_rows(star.spark)
     if ledger is not None:
-        entries = entries.unionByName(ledger.select(entries.columns)).dropDuplicates(_ID)
+        offered = offered.unionByName(ledger.select(offered.columns))
+        entries = offered.dropDuplicates(_ID)
+    if posted.exists():
+        entries = entries.join(KeyFilter(offered, _ID).passing(posted.read()), _ID, "left_anti")
     with temporary_folder(star.spark) as scratch:
-        if posted.exists():
-            entries = entries.join(KeyFilter(entries, _ID).passing(posted.read()), _ID, "left_anti")
-        entries = materialize(entries, scratch)
-        tickets = _first_tickets(star, entries, scratch)
-        posted.append(lookup_join(entries, tickets, [SUMMONS]).withColumn("posted_batch", F.lit(batch_no)))
-        waiting.replace(lookup_join(entries, tickets, [SUMMONS], "left_anti"))
+        tickets = _first_tickets(star, offered, scratch).withColumn("posted_batch", F.lit(batch_no))
+        matched = materialize(lookup_joins(entries, {(SUMMONS,): tickets}, "left", key_source=offered), scratch)
+        posted.append(matched.where("posted_batch IS NOT NULL"))
+        waiting.replace(matched.where("posted_batch IS NULL"))
     star.refresh_names([posted, waiting])
 
 
@@ -61,8 +62,19 @@ def keys_in_use(star: Star, dimension: Dimension) -> DataFrame:
 
 
 def _first_tickets(star: Star, entries: DataFrame, scratch: Location) -> DataFrame:
-    """The surrogate keys of the earliest fact of each summons that is paid for; natural keys settle ties."""
-    paid_for = KeyFilter(entries, [SUMMONS]).passing(star.facts.read().select(SUMMONS, *SURROGATE_KEYS))
+    """The surrogate keys of the earliest fact of each summons that is paid for; natural keys settle ties.
+
+    Only a summons whose facts differ in their keys leaves a choice, so only such facts are joined to their members.
+    """
+    facts = star.facts.read().select(SUMMONS, *SURROGATE_KEYS)
+    differ = F.expr(" OR ".join(f"min({key}) < max({key})" for key in SURROGATE_KEYS)).alias("differ")
+    paid_for = KeyFilter(entries, [SUMMONS]).passing(facts).groupBy(SUMMONS)
+    summonses = materialize(paid_for.agg(differ, *(F.min(key).alias(key) for key in SURROGATE_KEYS)), scratch)
+    agreed, disputed = summonses.where("NOT differ").drop("differ"), summonses.where("differ").select(SUMMONS)
+    if disputed.isEmpty():
+        return agreed
+    rivals = materialize(KeyFilter(disputed, [SUMMONS]).passing(facts).distinct(), scratch)
     first = F.min(F.struct("event_time", *KEY_COLUMNS, *SURROGATE_KEYS)).alias("first")
-    firsts = with_members(paid_for, star.members()).groupBy(SUMMONS).agg(first)
-    return materialize(firsts.select(SUMMONS, *(f"first.{key}" for key in SURROGATE_KEYS)), scratch)
+    firsts = with_members(rivals, star.members()).groupBy(SUMMONS).agg(first)
+    chosen = firsts.join(disputed, SUMMONS, "left_semi").select(SUMMONS, *(f"first.{key}" for key in SURROGATE_KEYS))
+    return agreed.unionByName(materialize(chosen, scratch))

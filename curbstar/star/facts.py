@@ -9,8 +9,9 @@ from curbstar import schemas
 from curbstar.functions.times import year_and_month
 from curbstar.operators.copies import FINGERPRINT, with_fingerprint
 from curbstar.operators.joins import lookup_joins
+from curbstar.schemas import SUMMONS
 from curbstar.star.dimensions import DIMENSIONS, KEY_COLUMNS, Dimension
-from curbstar.star.staging import priced, timed
+from curbstar.star.staging import priced, ticket_time, timed
 from curbstar.storage.tables import TableSpec
 
 FACTS = TableSpec("fact_tickets", schemas.FACT_TICKETS, partition_by=("year", "month"))
@@ -42,7 +43,8 @@ def repair_members(early: DataFrame, members: Members) -> DataFrame:
     """Look up again those stored rows of :func:`with_unknown_members` that came before their members."""
     is_complete = F.col("unresolved") == ""
     waiting = early.where(~is_complete).drop(*SURROGATE_KEYS)
-    return early.where(is_complete).unionByName(_mark_unknown(_with_keys(waiting, members, "left", waiting)))
+    repaired = lookup_joins(waiting, _key_maps(members), "left", key_source=waiting)
+    return early.where(is_complete).unionByName(_mark_unknown(repaired))
 
 
 def with_members(facts: DataFrame, members: Members, identity: Sequence[str] = FACT_IDENTITY) -> DataFrame:
@@ -57,17 +59,20 @@ def _resolved(tickets: DataFrame, fines: DataFrame, members: Members, how: str)
     Those columns shrink to a fingerprint before the first shuffle. The details that are only carried
     along travel as one struct, which keeps the code generated for five joins small enough to be compiled.
     """
-    with_time = timed(tickets)
     details = [name for name in tickets.columns if name not in (*_UNKEPT, *KEY_COLUMNS)]
     kept = [*KEY_COLUMNS, "event_time", *FINGERPRINT, f"struct({', '.join(details)}) AS details"]
-    rows = with_fingerprint(with_time, _UNKEPT).selectExpr(*kept).distinct()
-    rows = priced(_with_keys(rows, members, how, with_time), fines).withColumns(year_and_month("event_time"))
+    rows = with_fingerprint(timed(tickets), _UNKEPT).selectExpr(*kept)
+    # Not filtered by time, so that a pass over the other keys parses none.
+    key_source = tickets.withColumn("event_time", ticket_time())
+    # Half of the fingerprint spreads rows as well as all of it, and the other half can go once copies are dropped.
+    spread_by = [*KEY_COLUMNS, "event_time", "details", FINGERPRINT[0]]
+    rows = lookup_joins(rows, _key_maps(members), how, key_source, spread_by, distinct_within=[SUMMONS])
+    rows = priced(rows, fines).withColumns(year_and_month("event_time"))
     return rows.select("*", "details.*").drop("details", *FINGERPRINT)
 
 
-def _with_keys(rows: DataFrame, members: Members, how: str, key_source: DataFrame) -> DataFrame:
-    keys = {each.natural_key: members[each].select(*each.natural_key, each.surrogate_key) for each in DIMENSIONS}
-    return lookup_joins(rows, keys, how, key_source)
+def _key_maps(members: Members) -> dict[tuple[str, ...], DataFrame]:
+    return {each.natural_key: members[each].select(*each.natural_key, each.surrogate_key) for each in DIMENSIONS}
 
 
 def _mark_unknown(rows: DataFrame) -> DataFrame:

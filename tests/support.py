@@ -1,6 +1,7 @@
 """Builders for small inputs, and comparisons of results. All tickets here are made up for the tests."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -83,6 +84,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle in the plan carries."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
 def lose_executors(spark: SparkSession) -> None:
     """Forget all cached blocks and shuffle output, as Spark does when the executors that held them are gone."""
     environment = spark._jsc.sc().env()

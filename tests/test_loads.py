@@ -17,7 +17,7 @@ from curbstar.star.facts import build_facts
 from curbstar.star.store import Star
 from curbstar.star.views import create_flat_view
 from tests.stops import before_each_step, stopped_before
-from tests.support import PRICES, bag, final_plan, frame, ticket, tickets, values, write_parquet
+from tests.support import PRICES, bag, final_plan, frame, shuffled_columns, ticket, tickets, values, write_parquet
 
 AUGUST, SEPTEMBER = "08/01/2022", "09/01/2022"
 
@@ -80,6 +80,17 @@ def test_facts_are_built_with_one_time_parse_and_one_narrow_shuffle(spark, sampl
     assert plan.count("RLIKE(issue_date") == 1
 
 
+def test_copies_are_dropped_in_the_shuffle_of_a_dimension_join(spark, star, fines, configure):
+    delivery = tickets(spark, ticket(1), ticket(1), ticket(1, vehicle_color="RED"), ticket(2, plate_id=None))
+    build_star(star, delivery, fines)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = build_facts(delivery, fines, star.members())
+    assert sum("_fingerprint_low" in columns for columns in shuffled_columns(facts)) == 1
+    assert "details" not in "".join(line for line in final_plan(facts).splitlines() if "Exchange hash" in line)
+    assert values(facts, "summons_number") == [1, 1]
+    assert bag(facts) == bag(star.facts.read())
+
+
 def test_a_merge_keeps_keys_and_agency_and_an_old_load_is_not_applied_again(spark, star, fines):
     build_star(star, tickets(spark, ticket(1, plate_id="ABSENT"), ticket(2, issuing_agency="POL")), fines)
     keys = bag(star.dimensions[VEHICLE].read(), "plate_id", "vehicle_sk")

@@ -153,6 +153,15 @@ def test_one_pass_finds_the_hot_keys_of_several_joins(spark, many_tasks):
     assert "Aggregate" not in final_plan(joined.where("id < 9"))
 
 
+@pytest.mark.parametrize(("identifier", "distinct", "thinned"), [("id div 2", 100_000, False), ("id % 2", 2, True)])
+def test_lookup_joins_drop_copies_and_thin_out_large_groups_first(spark, many_tasks, identifier, distinct, thinned):
+    rows = spark.range(200_000).selectExpr(f"{identifier} AS number").selectExpr("*", "nullif(number % 2, 0) AS key")
+    lookups = {("key",): spark.range(3).selectExpr("id AS key", "-id AS found")}
+    joined = lookup_joins(rows, lookups, "left", key_source=rows, distinct_within=["number"])
+    assert bag(joined.groupBy("found").count()) == Counter([(None, distinct // 2), (-1, distinct // 2)])
+    assert ("hashpartitioning(number" in final_plan(joined.where("number < 9"))) == thinned
+
+
 def test_a_split_by_keys_shuffles_only_the_batch(spark, many_tasks):
     stored = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
     with split_by_keys(stored, stored.where("key IS NULL OR key % 50 = 0"), ["key"]) as (named, others):

@@ -17,6 +17,7 @@ from curbstar.plans.withdrawal import withdraw
 from curbstar.quality.integrity import check_integrity
 from curbstar.specs import sql_text, with_shared_relations
 from curbstar.star.dimensions import ISSUER, TIME, VEHICLE
+from curbstar.star.facts import with_members
 from tests.stops import stopped_before
 from tests.support import bag, frame, ticket, tickets, values
 
@@ -88,6 +89,22 @@ def test_a_payment_is_posted_once_and_for_good(spark, star, fines):
     assert values(spark.table(f"{star.database}.fact_payments"), "payment_id") == [1, 2]
 
 
+def test_posting_looks_up_members_only_where_a_summons_has_differing_facts(spark, star, fines, monkeypatch):
+    rivals = [ticket(3, plate_id="A", issue_date=AUGUST), ticket(3, plate_id="C"), ticket(3, plate_id="B")]
+    build_star(star, tickets(spark, ticket(1), ticket(2), ticket(2, house_number="5"), *rivals), fines)
+    entries, joined = [(number, number, datetime(2022, 1, 1), Decimal(5), None) for number in (1, 2, 3, 4)], []
+
+    def watched_join(facts, *arguments, **options):
+        joined.extend(values(facts, "summons_number"))
+        return with_members(facts, *arguments, **options)
+
+    monkeypatch.setattr("curbstar.plans.payment_loads.with_members", watched_join)
+    post_payments(star, 0, frame(spark, entries, schemas.PAYMENTS))
+    assert joined == [3, 3, 3]
+    expected = Counter([(1, "AAA111"), (2, "AAA111"), (3, "B"), (4, None)])
+    assert bag(payment_listing(star), "payment_id", "plate_id") == expected
+
+
 def test_withdrawals_undo_facts_and_attributes_but_no_key(spark, star, fines):
     batches = [
         [ticket(1, vehicle_color="RED"), ticket(9, issue_date=SEPTEMBER, plate_id="OTHER")],
