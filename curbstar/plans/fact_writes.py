@@ -5,19 +5,31 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from curbstar.operators.joins import distinct_lookup, lookup_join
+from curbstar.operators.bloom import KeyFilter
+from curbstar.operators.joins import distinct_lookup, fits_broadcast, lookup_join
 from curbstar.operators.merge import split_by_keys
 from curbstar.schemas import SUMMONS
+from curbstar.star.staging import loadable
 from curbstar.storage.locations import Location
 from curbstar.storage.scratch import materialize, temporary_folder
 from curbstar.storage.tables import Table
 
 
 class BatchFacts(NamedTuple):
-    """A batch's fact rows, and their summons numbers, copies included, which cost far less to compute."""
+    """A batch's raw tickets, and the function that turns all or some of them into facts."""
 
-    rows: DataFrame
-    numbers: DataFrame
+    tickets: DataFrame
+    resolve: Callable[[DataFrame], DataFrame]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The facts of all the tickets."""
+        return self.resolve(self.tickets)
+
+    @property
+    def numbers(self) -> DataFrame:
+        """The summons numbers of those facts, copies included, which cost far less to compute."""
+        return loadable(self.tickets).select(SUMMONS)
 
 
 FactPolicy = Callable[[Table, BatchFacts, str], None]
@@ -29,10 +41,16 @@ def append_all(table: Table, facts: BatchFacts, load_id: str) -> None:
 
 
 def append_new(table: Table, facts: BatchFacts, load_id: str) -> None:
-    """Append only the facts whose summons number is not stored yet."""
+    """Append only the facts whose summons number is not stored yet. No fact is built from the other tickets."""
     with temporary_folder(table.spark) as scratch:
-        known = _already_stored(table, facts, [SUMMONS], scratch)
-        table.append(lookup_join(facts.rows, known, [SUMMONS], "left_anti", key_source=facts.numbers), load_id)
+        tickets = facts.tickets
+        numbers = materialize(tickets.select(SUMMONS).distinct(), scratch)
+        known = _already_stored(table, numbers, [SUMMONS], scratch)
+        if not fits_broadcast(known):
+            # A large file has come again. The filter drops nearly all of it unshuffled, and the join drops the rest.
+            unknown = KeyFilter(materialize(numbers.join(known, SUMMONS, "left_anti"), scratch), [SUMMONS])
+            tickets, known = unknown.passing(tickets), materialize(unknown.passing(known), scratch)
+        table.append(facts.resolve(lookup_join(tickets, known, [SUMMONS], "left_anti")), load_id)
 
 
 def upsert_by_summons(table: Table, facts: BatchFacts, load_id: str) -> None:
@@ -42,7 +60,8 @@ def upsert_by_summons(table: Table, facts: BatchFacts, load_id: str) -> None:
     """
     spec = table.spec
     with temporary_folder(table.spark) as scratch:
-        outdated = _already_stored(table, facts, [SUMMONS, *spec.partition_by], scratch)
+        offered = materialize(facts.numbers.distinct(), scratch)
+        outdated = _already_stored(table, offered, [SUMMONS, *spec.partition_by], scratch)
         months = outdated.select(*spec.partition_by).distinct().collect()
         numbers = outdated.select(SUMMONS).distinct()
         with split_by_keys(table.read_partitions(months), outdated, [SUMMONS]) as (named, others):
@@ -56,10 +75,9 @@ def replace_months(table: Table, facts: BatchFacts, load_id: str) -> None:
     table.replace_partitions(facts.rows, change_id=load_id)
 
 
-def _already_stored(table: Table, facts: BatchFacts, columns: Sequence[str], scratch: Location) -> DataFrame:
-    """The distinct ``columns`` of the stored facts that bear one of the batch's summons numbers.
+def _already_stored(table: Table, numbers: DataFrame, columns: Sequence[str], scratch: Location) -> DataFrame:
+    """The distinct ``columns`` of the stored facts that bear one of a batch's distinct summons ``numbers``.
 
     The numbers of a usual batch can be broadcast, and then the fact table is not shuffled.
     """
-    numbers = materialize(facts.numbers.distinct(), scratch)
     return materialize(distinct_lookup(table.read().select(*columns), numbers, [SUMMONS], "left_semi"), scratch)

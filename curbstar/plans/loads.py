@@ -2,15 +2,15 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from curbstar.plans.dimension_loads import draft_dimension, merge_dimension
 from curbstar.plans.fact_writes import BatchFacts, FactPolicy, append_all
-from curbstar.schemas import SUMMONS
 from curbstar.session import side_by_side
 from curbstar.star.facts import build_facts
-from curbstar.star.staging import loadable, on_clock, timed
+from curbstar.star.staging import on_clock, timed
 from curbstar.star.store import Build, Star
 
 log = logging.getLogger(__name__)
@@ -89,5 +89,5 @@ class BatchLoad:
 
     def write_facts(self) -> None:
         """Resolve the tickets against the stored dimensions, and store the facts as the policy says."""
-        rows = build_facts(self.star.on_its_clock(self.tickets), self.fines, self.star.members())
-        self.policy(self.star.facts, BatchFacts(rows, loadable(self.tickets).select(SUMMONS)), self.load_id)
+        resolve = partial(build_facts, fines=self.fines, members=self.star.members())
+        self.policy(self.star.facts, BatchFacts(self.star.on_its_clock(self.tickets), resolve), self.load_id)

@@ -140,6 +140,22 @@ def test_an_upsert_rewrites_only_the_months_that_lose_a_fact(spark, star, fines,
     assert files_of_month(star, 8) > august
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_no_fact_is_built_from_a_ticket_that_is_known(spark, star, fines, configure, monkeypatch, threshold):
+    build_star(star, tickets(spark, ticket(1), ticket(2, plate_id=None), ticket(None)), fines)
+    batch, built = tickets(spark, ticket(1), ticket(2), ticket(2), ticket(2, house_number="5"), ticket(None)), []
+
+    def watched_build(rows, *arguments, **options):
+        built.append(bag(rows, "summons_number"))
+        return build_facts(rows, *arguments, **options)
+
+    monkeypatch.setattr("curbstar.plans.loads.build_facts", watched_build)
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    BatchLoad(star, batch, fines, "again", fact_writes.append_new).run()
+    assert built == [{(2,): 3, (None,): 1}]
+    assert bag(star.facts.read(), "summons_number") == {(1,): 1, (2,): 2, (None,): 2}
+
+
 @pytest.mark.parametrize("job", ["compact", "reprice", "upsert"])
 def test_named_months_are_never_empty_or_doubled_while_they_are_replaced(spark, star, fines, job):
     summer = tickets(spark, ticket(1), ticket(2, issue_date=AUGUST))
