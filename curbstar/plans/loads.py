@@ -89,5 +89,5 @@ class BatchLoad:
 
     def write_facts(self) -> None:
         """Resolve the tickets against the stored dimensions, and store the facts as the policy says."""
-        resolve = partial(build_facts, fines=self.fines, members=self.star.members())
+        resolve = partial(build_facts, fines=self.fines, members=self.star.members(), sparse=True)
         self.policy(self.star.facts, BatchFacts(self.star.on_its_clock(self.tickets), resolve), self.load_id)

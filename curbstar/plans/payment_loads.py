@@ -75,6 +75,6 @@ def _first_tickets(star: Star, entries: DataFrame, scratch: Location) -> DataFra
         return agreed
     rivals = materialize(KeyFilter(disputed, [SUMMONS]).passing(facts).distinct(), scratch)
     first = F.min(F.struct("event_time", *KEY_COLUMNS, *SURROGATE_KEYS)).alias("first")
-    firsts = with_members(rivals, star.members()).groupBy(SUMMONS).agg(first)
+    firsts = with_members(rivals, star.members(), sparse=True).groupBy(SUMMONS).agg(first)
     chosen = firsts.join(disputed, SUMMONS, "left_semi").select(SUMMONS, *(f"first.{key}" for key in SURROGATE_KEYS))
     return agreed.unionByName(materialize(chosen, scratch))

@@ -26,9 +26,12 @@ Members = Mapping[Dimension, DataFrame]
 _UNKEPT = [name for name in schemas.TICKET_COLUMNS if name not in (*FACTS.schema.names, *KEY_COLUMNS)]
 
 
-def build_facts(tickets: DataFrame, fines: DataFrame, members: Members) -> DataFrame:
-    """The fact rows of one delivery. A ticket with a null in a natural key finds no member and is left out."""
-    return _resolved(tickets, fines, members, "inner").selectExpr(*FACTS.schema.names)
+def build_facts(tickets: DataFrame, fines: DataFrame, members: Members, sparse: bool = False) -> DataFrame:
+    """The fact rows of one delivery. A ticket with a null in a natural key finds no member and is left out.
+
+    ``sparse`` is for a delivery that names only some of the members, and spares the others a shuffle.
+    """
+    return _resolved(tickets, fines, members, "inner", sparse).selectExpr(*FACTS.schema.names)
 
 
 def with_unknown_members(tickets: DataFrame, fines: DataFrame, members: Members) -> DataFrame:
@@ -47,13 +50,15 @@ def repair_members(early: DataFrame, members: Members) -> DataFrame:
     return early.where(is_complete).unionByName(_mark_unknown(repaired))
 
 
-def with_members(facts: DataFrame, members: Members, identity: Sequence[str] = FACT_IDENTITY) -> DataFrame:
+def with_members(
+    facts: DataFrame, members: Members, identity: Sequence[str] = FACT_IDENTITY, sparse: bool = False
+) -> DataFrame:
     """Stored facts with the natural keys and attributes that their surrogate keys stand for."""
     described = {(dimension.surrogate_key,): stored.drop(*FACTS.partition_by) for dimension, stored in members.items()}
-    return lookup_joins(facts.drop(*KEY_COLUMNS), described, "inner", key_source=facts, spread_by=identity)
+    return lookup_joins(facts.drop(*KEY_COLUMNS), described, "inner", facts, spread_by=identity, sparse=sparse)
 
 
-def _resolved(tickets: DataFrame, fines: DataFrame, members: Members, how: str) -> DataFrame:
+def _resolved(tickets: DataFrame, fines: DataFrame, members: Members, how: str, sparse: bool = False) -> DataFrame:
     """The staged tickets with their fines and surrogate keys, less the columns that no fact keeps.
 
     Those columns shrink to a fingerprint before the first shuffle. The details that are only carried
@@ -66,7 +71,7 @@ def _resolved(tickets: DataFrame, fines: DataFrame, members: Members, how: str)
     key_source = tickets.withColumn("event_time", ticket_time())
     # Half of the fingerprint spreads rows as well as all of it, and the other half can go once copies are dropped.
     spread_by = [*KEY_COLUMNS, "event_time", "details", FINGERPRINT[0]]
-    rows = lookup_joins(rows, _key_maps(members), how, key_source, spread_by, distinct_within=[SUMMONS])
+    rows = lookup_joins(rows, _key_maps(members), how, key_source, spread_by, distinct_within=[SUMMONS], sparse=sparse)
     rows = priced(rows, fines).withColumns(year_and_month("event_time"))
     return rows.select("*", "details.*").drop("details", *FINGERPRINT)
 

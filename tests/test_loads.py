@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbstar import schemas
+from curbstar.operators import joins
 from curbstar.plans import fact_writes, maintenance, queries
 from curbstar.plans.file_loads import load_initial
 from curbstar.plans.loads import BatchLoad, build_star
@@ -156,6 +157,22 @@ def test_no_fact_is_built_from_a_ticket_that_is_known(spark, star, fines, config
     assert bag(star.facts.read(), "summons_number") == {(1,): 1, (2,): 2, (None,): 2}
 
 
+def test_a_batch_is_joined_only_to_the_members_that_it_names(spark, star, fines, configure, monkeypatch):
+    build_star(star, tickets(spark, *(ticket(n, plate_id=str(n)) for n in range(500))), fines)
+    join, vehicles = joins._join_with_salts, []
+
+    def watched_join(rows, lookup, keys, *arguments):
+        if "plate_id" in keys:
+            vehicles.extend(values(lookup, "plate_id"))
+        return join(rows, lookup, keys, *arguments)
+
+    monkeypatch.setattr(joins, "_join_with_salts", watched_join)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    BatchLoad(star, tickets(spark, ticket(500, plate_id="7"), ticket(501, plate_id="NEW")), fines, "few").run()
+    assert vehicles == ["7", "NEW"]
+    assert values(star.fact_listing().where("summons_number >= 500"), "plate_id") == ["7", "NEW"]
+
+
 @pytest.mark.parametrize("job", ["compact", "reprice", "upsert"])
 def test_named_months_are_never_empty_or_doubled_while_they_are_replaced(spark, star, fines, job):
     summer = tickets(spark, ticket(1), ticket(2, issue_date=AUGUST))

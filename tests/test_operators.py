@@ -162,6 +162,14 @@ def test_lookup_joins_drop_copies_and_thin_out_large_groups_first(spark, many_ta
     assert ("hashpartitioning(number" in final_plan(joined.where("number < 9"))) == thinned
 
 
+@pytest.mark.parametrize("kind", ["bigint", "int"])
+def test_a_sparse_lookup_finds_every_match(spark, many_tasks, kind):
+    rows = frame(spark, [(3,), (3,), (None,), (5000,)], f"key {kind}")
+    lookups = {("key",): spark.range(1000).selectExpr("id AS key", "-id AS found")}
+    joined = lookup_joins(rows, lookups, "left", key_source=rows, sparse=True)
+    assert bag(joined) == Counter([(3, -3), (3, -3), (None, None), (5000, None)])
+
+
 def test_a_split_by_keys_shuffles_only_the_batch(spark, many_tasks):
     stored = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
     with split_by_keys(stored, stored.where("key IS NULL OR key % 50 = 0"), ["key"]) as (named, others):
