@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from curbstar.operators.bloom import KeyFilter
-from curbstar.operators.joins import distinct_lookup, fits_broadcast, lookup_join
+from curbstar.operators.joins import distinct_lookup, fits_broadcast, lookup_join, named_part
 from curbstar.operators.merge import split_by_keys
 from curbstar.schemas import SUMMONS
 from curbstar.star.staging import loadable
@@ -78,6 +78,9 @@ def replace_months(table: Table, facts: BatchFacts, load_id: str) -> None:
 def _already_stored(table: Table, numbers: DataFrame, columns: Sequence[str], scratch: Location) -> DataFrame:
     """The distinct ``columns`` of the stored facts that bear one of a batch's distinct summons ``numbers``.
 
-    The numbers of a usual batch can be broadcast, and then the fact table is not shuffled.
+    Numbers that are too many to broadcast are put in a filter first, so the fact table is never shuffled whole.
     """
-    return materialize(distinct_lookup(table.read().select(*columns), numbers, [SUMMONS], "left_semi"), scratch)
+    stored = table.read().select(*columns)
+    if not fits_broadcast(numbers):
+        stored = materialize(named_part(stored, numbers, [SUMMONS]), scratch)
+    return materialize(distinct_lookup(stored, numbers, [SUMMONS], "left_semi"), scratch)

@@ -173,6 +173,23 @@ def test_a_batch_is_joined_only_to_the_members_that_it_names(spark, star, fines,
     assert values(star.fact_listing().where("summons_number >= 500"), "plate_id") == ["7", "NEW"]
 
 
+@pytest.mark.parametrize(("policy", "august"), [(fact_writes.append_new, []), (fact_writes.upsert_by_summons, [7])])
+def test_only_facts_that_a_batch_names_are_matched_to_it(spark, star, fines, configure, monkeypatch, policy, august):
+    build_star(star, tickets(spark, *map(ticket, range(500))), fines)
+    matched = []
+
+    def watched_lookup(rows, *arguments):
+        matched.extend(values(rows, "summons_number"))
+        return joins.distinct_lookup(rows, *arguments)
+
+    monkeypatch.setattr(fact_writes, "distinct_lookup", watched_lookup)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    BatchLoad(star, tickets(spark, ticket(7, issue_date=AUGUST), ticket(500)), fines, "few", policy).run()
+    assert matched == [7]
+    assert values(star.facts.read(), "summons_number") == list(range(501))
+    assert values(star.facts.read().where("month = 8"), "summons_number") == august
+
+
 @pytest.mark.parametrize("job", ["compact", "reprice", "upsert"])
 def test_named_months_are_never_empty_or_doubled_while_they_are_replaced(spark, star, fines, job):
     summer = tickets(spark, ticket(1), ticket(2, issue_date=AUGUST))
