@@ -1,6 +1,5 @@
 """Upkeep of the stored fact table. Each month is switched in one step, so a failure loses or doubles no row."""
 
-from itertools import accumulate
 from math import ceil, inf
 
 from pyspark.sql import DataFrame
@@ -44,12 +43,13 @@ def compact(
 
     A month needs a file for every ``target_bytes``, but no more than one for every ``min_rows_per_file`` rows or
     part thereof, nor more than ``max_files``. One whose files have half the target size on average is spared,
-    unless it exceeds ``max_files``. Each new file is written by its own task.
+    unless it exceeds ``max_files``. Each new file is written by its own task, straight from the old files.
     """
     if any(limit is not None and limit < 1 for limit in (max_files, min_rows_per_file, target_bytes)):
         raise ValueError("max_files, min_rows_per_file and target_bytes must be at least 1")
     star.facts.current().changes.finish_moves()
-    before = materialize(partition_sizes(star.facts.read()))
+    facts = star.facts.read()
+    before = materialize(partition_sizes(facts))
     targets = {}
     for month in before.collect():
         by_size = ceil(month.bytes / target_bytes) if target_bytes else inf
@@ -58,7 +58,7 @@ def compact(
         if needed < month.files and not well_sized:
             targets[month.year, month.month] = needed
     if targets:
-        star.facts.replace_partitions(_one_task_per_file(star, targets), targets, rebalance=False)
+        star.facts.rewrite_partitions({month: _in_files(facts, *month, files) for month, files in targets.items()})
     star.refresh_names([star.facts])
     after = partition_sizes(star.facts.read()).withColumnRenamed("files", "files_after")
     return after.join(before.select(*_MONTH, F.col("files").alias("files_before")), _MONTH).select(
@@ -66,15 +66,10 @@ def compact(
     )
 
 
-def _one_task_per_file(star: Star, targets: dict[tuple[int, int], int]) -> DataFrame:
-    """Deal each month's rows over its own tasks by their place in the old files, which no retry changes."""
-    first_tasks = accumulate(targets.values(), initial=0)
-    shares = [(*month, files, first) for (month, files), first in zip(targets.items(), first_tasks)]
-    months = star.spark.createDataFrame(shares, "year int, month int, files int, first_task int")
-    rows = star.facts.read_partitions(targets)
-    rows = rows.withColumn("scatter", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    task = (F.col("first_task") + F.pmod("scatter", "files")).cast("int")
-    return rows.join(F.broadcast(months), _MONTH).repartitionById(sum(targets.values()), task)
+def _in_files(facts: DataFrame, year: int, month: int, files: int) -> DataFrame:
+    """A month's rows with one task for each new file. They are shuffled only if they are read in too few parts."""
+    rows = facts.where((F.col("year") == year) & (F.col("month") == month))
+    return rows.coalesce(files) if files == 1 or rows.rdd.getNumPartitions() >= files else rows.repartition(files)
 
 
 def reprice(star: Star, fines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from curbstar import schemas
@@ -313,6 +314,28 @@ def test_compaction_spares_well_sized_files_and_otherwise_aims_at_the_target(spa
         assert values(report, "files_after") == [files]
 
 
+def test_compaction_shuffles_no_fact_and_switches_no_month_unless_all_are_written(spark, star, fines, monkeypatch):
+    build_star(star, tickets(spark, ticket(1), ticket(2, issue_date=AUGUST)), fines)
+    star.facts.append(star.facts.read())
+    before, files = bag(star.facts.read()), set(star.facts.read().inputFiles())
+    save, shuffles, failing = DataFrameWriter.save, [], ["month=8"]
+
+    def watched_save(writer, path):
+        shuffles.extend(shuffled_columns(writer._df))
+        if any(month in path for month in failing):
+            raise InterruptedError(path)
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched_save)
+    with pytest.raises(InterruptedError):
+        maintenance.compact(star)
+    assert set(star.facts.read().inputFiles()) == files
+    failing.clear()
+    assert values(maintenance.compact(star), "files_after") == [1, 1]
+    assert shuffles == []
+    assert bag(spark.table(f"{star.database}.fact_tickets")) == before
+
+
 def test_repricing_changes_only_listed_fines(spark, star, fines):
     build_star(star, tickets(spark, ticket(1), ticket(2, violation_code=9), ticket(3, issue_date=AUGUST)), fines)
     details, august = bag(star.facts.read().drop("fine_amount")), files_of_month(star, 8)
