@@ -38,7 +38,7 @@ def merge_dimension(table: Table, dimension: Dimension, timed: DataFrame) -> ran
 
     Known members keep their key and take the batch's attributes; absent members stay. So stored facts
     keep their meaning, and merging the same batch again writes nothing. Members that the batch does not
-    name are copied from file to file, and neither shuffled nor cached.
+    name are copied from file to file, and neither shuffled nor cached. The batch is read once.
     """
     stored, offered, key = table.read(), dimension.members(timed), dimension.natural_key
     taken = last_key(table, dimension)
@@ -47,7 +47,7 @@ def merge_dimension(table: Table, dimension: Dimension, timed: DataFrame) -> ran
             if keyed.added:
                 table.append(keyed.rows)
     else:
-        with split_by_keys(stored, timed, key) as (named, others):
+        with cached(offered), split_by_keys(stored, offered, key) as (named, others):
             merged = upsert(named, offered, key, dimension.fixed, flag="changed")
             with _keyed(merged, dimension, taken) as keyed:
                 if keyed.added or not merged.where("changed").isEmpty():

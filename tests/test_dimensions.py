@@ -133,6 +133,20 @@ def test_a_merge_shuffles_only_the_members_that_the_batch_names(spark, home, mon
     assert bag(table.read(), "vehicle_color") == {("RED",): 1, (None,): 20_000}
 
 
+def test_a_merge_reads_the_batch_once(spark, home):
+    table, reads = Table(home, VEHICLE.table), spark.sparkContext.accumulator(0)
+    draft_dimension(table, VEHICLE, timed(tickets(spark, ticket(1)))).publish()
+
+    def counted(plate):
+        reads.add(1)
+        return plate
+
+    batch = timed(tickets(spark, ticket(2, vehicle_color="RED"), ticket(3, plate_id="NEW")))
+    assert merge_dimension(table, VEHICLE, batch.withColumn("plate_id", F.udf(counted)("plate_id"))) == range(2, 3)
+    assert reads.value == 2
+    assert bag(table.read(), "plate_id", "vehicle_color") == {("AAA111", "RED"): 1, ("NEW", None): 1}
+
+
 def test_closed_versions_stay_in_their_files(spark, home):
     table, closed_files = Table(home, history_spec(VEHICLE)), []
     for batch_no, color in enumerate(["RED", "BLUE", "GREEN"]):

@@ -14,7 +14,7 @@ from curbstar.operators.merge import add_versions, split_by_keys, unseen, upsert
 from curbstar.operators.numbering import fill_keys, number_in_order, total_before
 from curbstar.operators.ranking import best_per_key, top_per_group
 from curbstar.schemas import AMOUNT, INT, TEXT, schema_of
-from curbstar.storage.scratch import materialize
+from curbstar.storage.scratch import cached, materialize
 from tests.support import bag, final_plan, frame, values
 
 TARGET = schema_of(code=INT, amount=AMOUNT, note=TEXT)
@@ -180,6 +180,15 @@ def test_a_split_by_keys_shuffles_only_the_batch(spark, many_tasks):
         assert all("hashpartitioning(_word" in line or "_groupingexpression" in line for line in shuffles)
 
 
+def test_a_few_cached_rows_take_one_task_and_change_no_setting(spark, configure):
+    configure("spark.sql.shuffle.partitions", "64")
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    configure(setting, "false")
+    with cached(spark.range(1000).selectExpr("id % 500 AS key").distinct()) as rows:
+        assert values(rows.groupBy(F.spark_partition_id()).count(), "count") == [500]
+        assert spark.conf.get(setting) == "false"
+
+
 def test_upsert_updates_adds_and_keeps(spark):
     stored = frame(
         spark,
