@@ -59,13 +59,13 @@ def _withdrawal_id(batch_no: int) -> str:
 def _remove_facts(star: Star, faulty: DataFrame, change_id: str, scratch: Location) -> None:
     """Remove one stored fact for each of the batch's. Fines are not compared, since they may have been repriced."""
     no_fines = TableSpec("fines", schemas.FINES).no_rows(star.spark)
-    facts = materialize(build_facts(faulty, no_fines, star.members()), scratch)
+    facts = materialize(build_facts(faulty, no_fines, star.members(), sparse=True), scratch)
     months = facts.select(*FACTS.partition_by).distinct().collect()
     content = F.struct(*(name for name in FACTS.schema.names if name != "fine_amount")).alias("content")
     with split_by_keys(star.facts.read_partitions(months), facts, [SUMMONS]) as (named, others):
-        counted = named.select("*", content).join(facts.groupBy(content).count(), "content", "left")
+        counted = named.select(content, "fine_amount").join(facts.groupBy(content).count(), "content", "left")
         numbered = counted.withColumn("copy", F.row_number().over(Window.partitionBy("content").orderBy("fine_amount")))
-        kept = numbered.where("copy > coalesce(count, 0)").select(others.columns)
+        kept = numbered.where("copy > coalesce(count, 0)").select("content.*", "fine_amount")
         star.facts.replace_partitions(others.unionByName(FACTS.rebalanced(kept)), months, change_id, rebalance=False)
 
 

@@ -18,8 +18,9 @@ from curbstar.quality.integrity import check_integrity
 from curbstar.specs import sql_text, with_shared_relations
 from curbstar.star.dimensions import ISSUER, TIME, VEHICLE
 from curbstar.star.facts import with_members
+from curbstar.storage.tables import Table
 from tests.stops import stopped_before
-from tests.support import bag, frame, ticket, tickets, values
+from tests.support import bag, frame, shuffled_columns, ticket, tickets, values
 
 AUGUST, SEPTEMBER = "08/01/2022", "09/01/2022"
 
@@ -135,6 +136,24 @@ def test_withdrawals_undo_facts_and_attributes_but_no_key(spark, star, fines):
         withdraw(star, deliveries, 3)
 
 
+def test_a_withdrawal_shuffles_each_column_of_a_fact_once(spark, star, fines, monkeypatch):
+    deliveries = frame(spark, [ticket(1, batch_no=0), ticket(1, batch_no=1)], schemas.TICKET_BATCHES)
+    build_star(star, tickets(spark, ticket(1)), fines)
+    BatchLoad(star, tickets(spark, ticket(1)), fines, batch_load_id(1)).run()
+    replace, shuffles = Table.replace_partitions, []
+
+    def watched_replace(table, rows, *arguments, **options):
+        shuffles.extend(shuffled_columns(rows))
+        replace(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "replace_partitions", watched_replace)
+    withdraw(star, deliveries, 1)
+    compared = [columns for columns in shuffles if "content" in columns]
+    assert compared
+    assert not any("street_name" in columns for columns in compared)
+    assert bag(star.facts.read(), "summons_number", "fine_amount") == Counter([(1, 50)])
+
+
 @pytest.mark.parametrize("stop_in", ["archive", "live"])
 def test_archiving_survives_a_stop_and_never_reuses_a_key(spark, star, fines, stop_in):
     archive, cutoff = empty_star(spark), date(2022, 8, 15)
